@@ -1,0 +1,135 @@
+"""The part of writing named files that runs inside tasks."""
+
+import hashlib
+import posixpath
+import re
+from collections.abc import Iterable, Iterator
+from itertools import count, groupby, takewhile
+from operator import itemgetter
+from uuid import uuid4
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+
+from sparkbi.storage import open_store, write_text
+
+STAGED_SCHEMA = """
+    path string, piece bigint, planned bigint, header string, draft string, piece_records bigint, piece_bytes bigint
+"""
+RECEIPT_SCHEMA = "path string, stored_as string, pieces bigint, row_count bigint, size_bytes bigint, verified boolean"
+
+_READ_BYTES = 1024 * 1024
+_LONGEST_NAME_BYTES = 240
+_RESERVED_NAME = re.compile(r"\.{0,2}|%.*|_reports|_staging-.*|.*\.part-\d{5,}(\.[^.]*)?", re.DOTALL)
+
+
+def stored_name(path: str, piece: int = 0) -> str:
+    """Where a piece lies below the target. Different paths never meet, and none leaves the target.
+
+    Ordinary names stay as they are. Empty and reserved ones and ``..`` get a leading ``%``, and names that no
+    file system takes are replaced by their hash.
+    """
+    name = "/".join(map(_safe_segment, path.split("/")))
+    stem, extension = posixpath.splitext(name)
+    return f"{stem}.part-{piece:05d}{extension}" if piece else name
+
+
+def count_csv_records(store: fs.FileSystem, path: str) -> int:
+    """The number of line ends outside quotes in a file of any size."""
+    records = quotes_before = 0
+    with store.open_input_stream(path, compression=None) as stream:
+        while chunk := stream.read(_READ_BYTES):
+            data = np.frombuffer(chunk, np.uint8)
+            quotes, line_ends = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+            records += int(np.count_nonzero((quotes_before + np.searchsorted(quotes, line_ends)) % 2 == 0))
+            quotes_before += len(quotes)
+    return records
+
+
+def stage_pieces(
+    batches: Iterable[pa.RecordBatch], staging: str, target: str, is_csv: bool
+) -> Iterator[pa.RecordBatch]:
+    """Stream each piece into a draft file of this task attempt's own, and read it back."""
+    store, staging_path = open_store(staging)
+    target_path = open_store(target)[1]
+    folders = set()
+    for opening, runs in groupby(_runs(batches), key=itemgetter(0)):
+        draft = uuid4().hex
+        draft_path = f"{staging_path}/{draft}"
+        records = -1
+        with store.open_output_stream(draft_path, compression=None) as stream:
+            for _, text, rows in runs:
+                stream.write(text)
+                records += rows
+        if is_csv:
+            records = count_csv_records(store, draft_path) - bool(opening["text"])
+        folders.add(posixpath.dirname(f"{target_path}/{stored_name(opening['path'])}"))
+        staged = {
+            "path": opening["path"],
+            "piece": opening["piece"],
+            "planned": opening["planned"],
+            "header": opening["text"],
+            "draft": draft,
+            "piece_records": records,
+            "piece_bytes": store.get_file_info(draft_path).size,
+        }
+        yield pa.RecordBatch.from_pylist([staged])
+    for folder in folders:
+        store.create_dir(folder)
+
+
+def publish_pieces(batches: Iterable[pa.RecordBatch], staging: str, target: str) -> Iterator[pa.RecordBatch]:
+    """Give the drafts of verified files their final names. Running this twice does no harm."""
+    store, staging_path = open_store(staging)
+    target_path = open_store(target)[1]
+
+    def publish(staged: dict) -> str:
+        name = stored_name(staged["path"], staged["piece"])
+        if store.get_file_info(f"{target_path}/{name}").type == fs.FileType.Directory:
+            name = posixpath.join(posixpath.dirname(name), "%" + posixpath.basename(name))
+        draft, final = f"{staging_path}/{staged['draft']}", f"{target_path}/{name}"
+        try:
+            store.move(draft, final)
+        except OSError:
+            moved_earlier = not store.get_file_info(draft).is_file
+            if not (moved_earlier and store.get_file_info(final).size == staged["piece_bytes"]):
+                raise
+        return name
+
+    def empty_surplus_pieces(staged: dict) -> None:
+        later = (stored_name(staged["path"], piece) for piece in count(staged["pieces"]))
+        for name in takewhile(lambda name: store.get_file_info(f"{target_path}/{name}").is_file, later):
+            write_text(f"{target}/{name}", staged["header"])
+
+    for batch in batches:
+        names = []
+        for staged in batch.to_pylist():
+            # An earlier, longer version of the file must not show through behind this one.
+            if staged["verified"] and staged["piece"] == 0:
+                empty_surplus_pieces(staged)
+            names.append(publish(staged) if staged["verified"] else None)
+        receipts = batch.select(["path", "pieces", "row_count", "size_bytes", "verified"])
+        yield receipts.add_column(1, "stored_as", pa.array(names, batch["path"].type))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Buffer, int]]:
+    """Cut batches where a piece opens. Each run is its piece's opening row, its text and its number of rows."""
+    opening = None
+    for batch in batches:
+        starts = pc.indices_nonzero(batch["path"].is_valid())
+        openings = dict(zip(starts.to_pylist(), batch.take(starts).to_pylist()))
+        bounds = sorted({0, *openings, batch.num_rows})
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), pa.scalar("", batch["text"].type))
+        for start, end, text in zip(bounds, bounds[1:], texts):
+            opening = openings.get(start, opening)
+            yield opening, text.as_buffer(), end - start
+
+
+def _safe_segment(segment: str) -> str:
+    encoded = segment.encode()
+    if len(encoded) > _LONGEST_NAME_BYTES or "\0" in segment:
+        extension = re.search(r"\.[A-Za-z0-9]{1,8}\Z|\Z", segment).group()
+        return f"%{hashlib.sha256(encoded).hexdigest()}{extension}"
+    return f"%{segment}" if _RESERVED_NAME.fullmatch(segment) else segment
