@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbi.functions.csv_text import csv_header, csv_line
-from sparkbi.functions.names import named
+from sparkbi.functions.names import named, record_of
 from sparkbi.functions.paths import path_text
 from sparkbi.operators.matching import RuleIndex, mentioned_columns
 from sparkbi.plans.configs import read_configs, recipient_list
@@ -37,7 +37,8 @@ def export_segments(segments: DataFrame, lines: DataFrame, target: str, partner:
         F.sum("_lines").alias("row_count"), F.count_distinct(named(partner)).alias("partner_count")
     )
     manifest = materialize(segments.drop("filters").join(sizes, "path", "left").fillna(0, ["row_count", "partner_count"]))
-    rendered = lines.select(*map(named, columns), csv_line(lines.schema).alias("line"))
+    # Rendered before it is matched, a line is rendered once however many segments it belongs to.
+    rendered = lines.select(*map(named, columns), csv_line(record_of(lines.columns)).alias("line"))
     write_files(index.match(rendered), manifest.withColumn("header", F.lit(csv_header(lines.columns))), target)
     return save_report(manifest, target, "segments")
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkbi.dashboards.filters import job_tiles, read_dashboard_jobs
-from sparkbi.functions.csv_text import csv_cells, csv_line
+from sparkbi.functions.csv_text import csv_cells
 from sparkbi.functions.filter_maps import filtered_file_name, override_filters
-from sparkbi.functions.names import named
+from sparkbi.functions.names import named, record_of
 from sparkbi.functions.paths import path_text
 from sparkbi.operators.joins import as_lookup, join_on
 from sparkbi.operators.matching import RuleIndex, mentioned_columns
@@ -85,7 +85,7 @@ def export_tiles(queries: DataFrame, lines: DataFrame, target: str) -> DataFrame
     names = F.array(F.coalesce("dimension", F.lit("dimension")), *map(F.lit, FIGURES[1:]))
     is_written = F.col("status") == "written"
     write_files(
-        figures.where(is_written).withColumn("line", csv_line(figures.select(*FIGURES).schema)),
+        figures.where(is_written).withColumn("line", record_of(FIGURES)),
         files.where(is_written).withColumn("names", names).withColumn("header", csv_cells("names")),
         target,
         order_by=["dimension_value"],

@@ -1,9 +1,9 @@
 """What the services' answers mean, for new calls and for those in the call log alike."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbi.functions.json_text import json_integer, json_members, json_string
+from sparkbi.functions.json_text import json_integer, json_members, json_string, parse_json
 from sparkbi.functions.text import is_filled
 from sparkbi.registry import job
 from sparkbi.sources.tables import read_table
@@ -18,32 +18,50 @@ ACCEPTED_STATUS = {PROFILE: 200, IMPORT: 202}
 USER_DAY = ("table_partition", "external_id")
 
 
-def classify_answers(calls: DataFrame, answer: str = "body") -> DataFrame:
-    """Add each answer's ``api_status``, ``message`` and ``detail``, and whether it is ``ok`` for its ``service``."""
-    service = F.col("service")
-    accepted = F.when(service == TRACK, F.col("message") == ACCEPTED_MESSAGE)
-    for name, status in ACCEPTED_STATUS.items():
-        accepted = accepted.when(service == name, F.col("api_status") == status)
-    return (
-        calls.withColumn("_members", json_members(F.col(answer), ["status", "message", "title"]))
-        .withColumns(
-            {"api_status": json_integer(F.col("_members.status")), "message": json_string(F.col("_members.message"))}
-        )
-        .withColumns(
-            {"detail": F.coalesce("message", json_string(F.col("_members.title"))), "ok": F.coalesce(accepted, F.lit(False))}
-        )
-        .drop("_members")
-    )
+def answer_message(body: Column) -> Column:
+    """An answer's top-level message, for comparing with a known one."""
+    return parse_json(body, "struct<message: string>")["message"]
+
+
+def answer_status(body: Column) -> Column:
+    """An answer's top-level status if it is an unquoted integer, otherwise null."""
+    return parse_json(body, "struct<status: bigint>")["status"]
+
+
+def is_accepted(service: Column, body: Column) -> Column:
+    """Whether an answer says that the service took the request. Only the member that decides is read."""
+    return _accepts(service, answer_message(body), answer_status(body))
+
+
+def classify_answers(calls: DataFrame) -> DataFrame:
+    """Replace each call's ``body`` with its ``api_status``, its ``detail`` text and whether it was ``ok``."""
+    members = calls.withColumn("body", json_members(F.col("body"), ["status", "message", "title"]))
+    status, message = json_integer(F.col("body.status")), json_string(F.col("body.message"))
+    detail = F.coalesce(message, json_string(F.col("body.title")))
+    verdicts = {"api_status": status, "detail": detail, "ok": _accepts(F.col("service"), message, status)}
+    return members.withColumns(verdicts).drop("body")
+
+
+def with_verdicts(calls: DataFrame) -> DataFrame:
+    """Add whether each logged call was ``ok``."""
+    return calls.withColumn("ok", is_accepted(F.col("service"), F.col("body")))
 
 
 def track_calls(log: DataFrame) -> DataFrame:
-    """The logged row upserts that name a user, classified, with that user as ``external_id``."""
+    """The logged row upserts that name a user, with that user as ``external_id`` and their verdicts."""
     calls = log.where((F.col("service") == TRACK) & is_filled(F.col("user_key")))
-    return classify_answers(calls).withColumnRenamed("user_key", "external_id")
+    return with_verdicts(calls).withColumnRenamed("user_key", "external_id")
+
+
+def _accepts(service: Column, message: Column, status: Column) -> Column:
+    accepted = F.when(service == TRACK, message == ACCEPTED_MESSAGE)
+    for name, expected in ACCEPTED_STATUS.items():
+        accepted = accepted.when(service == name, status == expected)
+    return F.coalesce(accepted, F.lit(False))
 
 
 @job
 def delivery_answer_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw answers in the call log into one outcome per call."""
     calls = read_table(spark, data_dir, "delivery_log").select("call_id", "service", "user_key", "body").distinct()
-    return classify_answers(calls).drop("body", "message")
+    return classify_answers(calls)

@@ -12,6 +12,7 @@ from sparkbi.delivery.rows import USER_TABLE
 from sparkbi.delivery.senders import Sender, stand_in_csv_import, stand_in_ndjson_import
 from sparkbi.functions.csv_text import csv_header, csv_line
 from sparkbi.functions.json_text import json_record, parse_json
+from sparkbi.functions.names import record_of
 from sparkbi.functions.text import is_filled
 from sparkbi.operators.numbering import number_rows, split_rows
 from sparkbi.readiness.polls import TableName, TableNotReady, require_loaded
@@ -35,11 +36,11 @@ def csv_uploads(table: DataFrame, splits: int, key: str = "record_id") -> DataFr
     """The table's splits as CSV bodies with a header: one or more per split, even for an empty one."""
     spark = table.sparkSession
     numbered = split_rows(table, [key], splits)
-    content = numbered.drop("split_no", "split_position").schema
+    content = numbered.drop("split_no", "split_position").columns
     upload_no = F.expr(f"split_position div {ROWS_PER_UPLOAD.of(spark)}").alias("upload_no")
-    lines = numbered.select("split_no", upload_no, key, "row_num", csv_line(content).alias("line"))
+    lines = numbered.select("split_no", upload_no, key, "row_num", csv_line(record_of(content)).alias("line"))
     every_split = spark.range(splits, numPartitions=1).selectExpr("int(id) AS split_no", "0L AS upload_no")
-    body = F.concat_ws("\n", F.lit(csv_header(content.names)), _lines_in_order(), F.lit(""))
+    body = F.concat_ws("\n", F.lit(csv_header(content)), _lines_in_order(), F.lit(""))
     return (
         lines.unionByName(every_split, allowMissingColumns=True)
         .groupBy("split_no", "upload_no")

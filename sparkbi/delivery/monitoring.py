@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkbi.delivery.answers import IMPORT, USER_DAY, classify_answers, track_calls
+from sparkbi.delivery.answers import IMPORT, USER_DAY, track_calls, with_verdicts
 from sparkbi.functions.dates import clock_text, shifted
 from sparkbi.functions.text import is_filled
 from sparkbi.registry import job
@@ -24,7 +24,7 @@ def summarize_runs(log: DataFrame, utc_offset: timedelta) -> DataFrame:
     """Per service and snapshot: its calls, and how many users, or splits of a bulk import, got through."""
     unit = F.when(F.col("service") == IMPORT, F.col("split_no").cast("string")).otherwise(F.col("user_key"))
     units = (
-        classify_answers(log)
+        with_verdicts(log)
         .groupBy("service", "table_partition", unit.alias("unit"))
         .agg(F.count_distinct("call_id").alias("calls"), F.bool_or("ok").alias("ok"), F.max("sent_at").alias("sent_at"))
     )

@@ -7,16 +7,16 @@ Calls happen only while the log is written, so reading a job's result never send
 import time
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from sparkbi.delivery.answers import classify_answers
+from sparkbi.delivery.answers import ACCEPTED_STATUS, answer_status, is_accepted
 from sparkbi.delivery.senders import Sender
 from sparkbi.storage import exists, qualify
 
@@ -34,7 +34,7 @@ class Delivery:
     """Requests to one ``service``, told apart by the columns ``key``, with their outcomes kept in ``folder``.
 
     An outcome is a request's columns with the ``answer`` or the sender's ``error``, ``sent_at``, ``latency_ms``,
-    and what the answer means: ``api_status``, ``detail`` and ``ok``.
+    and what the answer means: ``api_status`` and ``ok``.
     """
 
     service: str
@@ -60,10 +60,9 @@ class Delivery:
 
     def send(self, requests: DataFrame) -> str:
         """Send every request, those of one partition in their order, and return the folder of the outcomes."""
-        call = partial(_call_sender, sender=self.sender, stop_on_error=self.stop_on_error, keep_bodies=self.keep_bodies)
         folder = f"{self.folder}/{uuid4().hex}"
         observation = Observation()
-        calls = requests.mapInArrow(call, self._log_schema(requests)).observe(observation, F.min("error").alias("error"))
+        calls = self._calls(requests).observe(observation, F.min("error").alias("error"))
         # With this committer a task's outcomes count as soon as it ends, so a stopped run keeps what it has done.
         calls.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(folder)
         if self.stop_on_error and observation.get["error"]:
@@ -79,13 +78,23 @@ class Delivery:
     def _has_log(self, requests: DataFrame) -> bool:
         return exists(qualify(requests.sparkSession, self.folder))
 
-    def _log_schema(self, requests: DataFrame) -> StructType:
+    def _calls(self, requests: DataFrame) -> DataFrame:
+        call = partial(_call_sender, sender=self.sender, stop_on_error=self.stop_on_error, keep_bodies=self.keep_bodies)
+        return requests.mapInArrow(call, self._call_schema(requests)).withColumns(self._verdicts)
+
+    @cached_property
+    def _verdicts(self) -> dict[str, Column]:
+        service, answer = F.lit(self.service), F.col("answer")
+        status = answer_status(answer) if self.service in ACCEPTED_STATUS else F.lit(None).cast("bigint")
+        return {"service": service, "api_status": status, "ok": is_accepted(service, answer)}
+
+    def _call_schema(self, requests: DataFrame) -> StructType:
         kept = [field for field in requests.schema if self.keep_bodies or field.name != "body"]
         return StructType([*kept, *from_arrow_schema(_CALL_SCHEMA, prefer_timestamp_ntz=True)])
 
     def _read(self, requests: DataFrame, folder: str) -> DataFrame:
-        log = requests.sparkSession.read.schema(self._log_schema(requests)).parquet(folder, recursiveFileLookup=True)
-        return classify_answers(log.withColumn("service", F.lit(self.service)), "answer")
+        schema = self._call_schema(requests).add("service", "string").add("api_status", "long").add("ok", "boolean")
+        return requests.sparkSession.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def spread(requests: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbi.delivery.answers import TRACK, USER_DAY, classify_answers
+from sparkbi.delivery.answers import TRACK, USER_DAY, answer_message
 from sparkbi.operators.joins import join_on
 from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report
@@ -74,9 +74,9 @@ def count_examples(users: DataFrame, log: DataFrame) -> DataFrame:
 
     These counts are all that fitting and judging a model need, and their number doesn't grow with the users.
     """
-    calls = classify_answers(log.where((F.col("service") == TRACK) & F.col("user_key").isNotNull()))
+    calls = log.where((F.col("service") == TRACK) & F.col("user_key").isNotNull())
     labels = calls.groupBy("table_partition", F.col("user_key").alias("external_id")).agg(
-        F.bool_or(F.col("message").eqNullSafe(REJECTION_MESSAGE)).cast("double").alias("label")
+        F.bool_or(answer_message(F.col("body")).eqNullSafe(REJECTION_MESSAGE)).cast("double").alias("label")
     )
     return join_on(with_traits(users), labels, USER_DAY).groupBy("table_partition", *TRAITS, "label").count()
 

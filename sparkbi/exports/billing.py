@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkbi.functions.csv_text import csv_header, csv_line
+from sparkbi.functions.csv_text import csv_header
+from sparkbi.functions.names import record_of
 from sparkbi.functions.paths import path_text
 from sparkbi.operators.columns import select_except
 from sparkbi.operators.joins import as_lookup
@@ -49,7 +50,7 @@ def export_accounts(
     shared = select_except(listed, NAMING_COLUMNS)
     exported = shared.join(saved.select(ACCOUNT, "path"), ACCOUNT).select("path", *shared.columns)
     write_files(
-        exported.select("path", csv_line(shared.schema).alias("line")),
+        exported.select("path", record_of(shared.columns).alias("line")),
         saved.withColumn("header", F.lit(csv_header(shared.columns))),
         target,
     )

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbi.functions.csv_text import csv_header, csv_line
-from sparkbi.functions.names import named
+from sparkbi.functions.csv_text import csv_header
+from sparkbi.functions.names import named, record_of
 from sparkbi.functions.paths import path_text
 from sparkbi.operators.columns import select_except
 from sparkbi.operators.joins import with_group_size
@@ -93,8 +93,8 @@ def select_fragment(table: DataFrame, column: str, value: object, excluded: Sequ
 
 
 def _render(table: DataFrame, layout: FragmentLayout) -> tuple[DataFrame, Column]:
-    shared = select_except(table, layout.excluded).schema
-    return table.select(layout.path().alias("path"), csv_line(shared).alias("line")), F.lit(csv_header(shared.names))
+    shared = select_except(table, layout.excluded).columns
+    return table.select(layout.path().alias("path"), record_of(shared).alias("line")), F.lit(csv_header(shared))
 
 
 @job

@@ -7,8 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbi.functions.csv_text import csv_header, csv_line
-from sparkbi.functions.names import named
+from sparkbi.functions.csv_text import csv_header
+from sparkbi.functions.names import named, record_of
 from sparkbi.functions.paths import path_text
 from sparkbi.operators.columns import drop_columns, select_except, strip_line_breaks
 from sparkbi.registry import job
@@ -27,16 +27,16 @@ def export_named_reports(
 
     A file that fails its check is withheld and doesn't stop the others; the report ``receipts`` lists all.
     """
-    shared = select_except(table, [name]).schema
+    shared = select_except(table, [name]).columns
     path = path_text(f"{folder}/", named(name), "/", named(name), "_", named(suffix), ".csv").alias("path")
-    header = F.lit(csv_header(shared.names)).alias("header")
+    header = F.lit(csv_header(shared)).alias("header")
     reports = materialize(
         table.groupBy(named(name), named(suffix))
         .agg(F.count("*").alias("row_count"))
         .select(named(name), named(suffix), path, header, "row_count")
     )
     files = reports.groupBy("path", "header").agg(F.sum("row_count").alias("row_count"))
-    receipts = write_files(table.select(path, csv_line(shared).alias("line")), files, target, strict=False)
+    receipts = write_files(table.select(path, record_of(shared).alias("line")), files, target, strict=False)
     save_report(receipts, target, "receipts")
     return reports
 

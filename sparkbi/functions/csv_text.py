@@ -4,22 +4,27 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DatetimeType, NumericType, StructField
 
 from sparkbi.functions.names import quoted
 
+# RFC 4180 quoting, nothing trimmed, line ends inside values untouched. Null is written as nothing and empty
+# text as "", so the two stay apart.
+CSV_DIALECT = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+TIME_FORMATS = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
+
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
-# Null is written as nothing and empty text as "", so the two stay apart.
-_FIELD_SQL = """
-    CASE WHEN ({text} = '' AND {quote_empty}) OR contains({text}, ',') OR contains({text}, '"')
-              OR contains({text}, chr(10)) OR contains({text}, chr(13))
-         THEN concat('"', replace({text}, '"', '""'), '"')
-         ELSE coalesce({text}, '') END
-"""
-
 
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of one record, or null if the line is malformed.
@@ -36,9 +41,9 @@ def csv_fields(line: Column) -> Column:
     return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), F.transform(written, unquote))
 
 
-def csv_line(fields: Iterable[StructField]) -> Column:
-    """The given columns of a row as one record, without a line end."""
-    return F.expr(f"concat_ws(',', {', '.join(_field_sql(field) for field in fields)})")
+def csv_line(record: Column) -> Column:
+    """A struct as one record, without a line end."""
+    return F.coalesce(F.to_csv(record, CSV_DIALECT | TIME_FORMATS), F.lit(""))
 
 
 def csv_cells(column: str, quote_empty: bool = True) -> Column:
@@ -47,17 +52,14 @@ def csv_cells(column: str, quote_empty: bool = True) -> Column:
     A lone empty cell is quoted in any case, because readers skip blank lines.
     """
     cells = quoted(column)
-    field = _FIELD_SQL.format(text="cell", quote_empty="true" if quote_empty else f"size({cells}) = 1")
-    return F.expr(f"array_join(transform({cells}, cell -> {field}), ',')")
+    return F.expr(
+        f"""array_join(transform({cells}, cell -> CASE
+            WHEN cell = '' AND ({quote_empty} OR size({cells}) = 1) OR cell RLIKE r'[",\\r\\n]'
+            THEN concat('"', replace(cell, '"', '""'), '"')
+            ELSE cell END), ',', '')"""
+    )
 
 
 def csv_header(names: Iterable[str]) -> str:
     """Column names as a header record."""
     return ",".join('"' + name.replace('"', '""') + '"' if set(name) & set(',"\r\n') else name for name in names)
-
-
-def _field_sql(field: StructField) -> str:
-    text = f"cast({quoted(field.name)} AS string)"
-    if isinstance(field.dataType, (NumericType, BooleanType, DatetimeType)):
-        return f"coalesce({text}, '')"
-    return _FIELD_SQL.format(text=text, quote_empty="true")

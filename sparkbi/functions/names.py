@@ -1,5 +1,7 @@
 """Column names taken literally, whatever dots, spaces or backticks they hold."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def quoted(name: str) -> str:
 def named(name: str) -> Column:
     """The column called ``name``."""
     return F.col(quoted(name))
+
+
+def record_of(names: Iterable[str]) -> Column:
+    """A struct of the columns with these names."""
+    return F.expr(f"struct({', '.join(map(quoted, names))})")

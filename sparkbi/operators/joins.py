@@ -1,8 +1,9 @@
 """Joins that hold up when one key carries a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkbi.functions.names import quoted
@@ -12,17 +13,21 @@ from sparkbi.workspace import materialize_with
 _ROW_OVERHEAD_BYTES = 64
 
 
-def measure(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize ``rows`` and tell whether they are small enough to broadcast."""
-    size = F.expr(f"coalesce(sum(octet_length(cast(struct(*) AS string)) + {_ROW_OVERHEAD_BYTES}L), 0)")
-    stored, metrics = materialize_with(rows, size=size)
-    return stored, metrics["size"] <= BROADCAST_BYTES.of(rows.sparkSession)
+def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` with the named aggregates and ``is_small``, which tells if they may be broadcast."""
+    size = f"coalesce(sum(octet_length(cast(struct(*) AS string)) + {_ROW_OVERHEAD_BYTES}L), 0)"
+    return materialize_with(rows, is_small=F.expr(f"{size} <= {BROADCAST_BYTES.of(rows.sparkSession)}"), **metrics)
+
+
+def lookup_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`as_lookup`, taking the named aggregates in the same pass."""
+    stored, measured = measure(rows, **metrics)
+    return (F.broadcast(stored) if measured["is_small"] else stored), measured
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join: computed once, and broadcast only if it measures small."""
-    stored, is_small = measure(rows)
-    return F.broadcast(stored) if is_small else stored
+    return lookup_with(rows)[0]
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -80,7 +80,8 @@ def _with_integer_key(rows: DataFrame, order_by: Sequence[str], within: Sequence
 
 def _with_offsets(blocks: DataFrame, number_bits: int) -> DataFrame:
     """Running totals over blocks. Where there are too many for one task, they are put in blocks in turn."""
-    blocks, is_small = measure(blocks)
+    blocks, metrics = measure(blocks)
+    is_small = metrics["is_small"]
     if is_small or number_bits <= _BLOCK_BITS:
         offsets = blocks.selectExpr(
             "*",

@@ -49,25 +49,43 @@ def measure_cells(lines: DataFrame, keys: Sequence[str], name: str, value: str,
     )
 
 
-def measure_layouts(cells: DataFrame, table_key: str) -> DataFrame:
-    """Per long table: its ``measures`` by first appearance, its ``line_count`` and whether it ``has_repeats``."""
-    per_measure = cells.groupBy(table_key, "measure").agg(
-        F.min("first_line").alias("first_line"),
-        F.sum("line_count").alias("line_count"),
-        F.bool_or(F.col("line_count") > 1).alias("has_repeats"),
-    )
-    appearance = F.when(F.col("measure").isNotNull(), F.struct("first_line", "measure"))
-    return per_measure.groupBy(table_key).agg(
-        F.sort_array(F.collect_list(appearance))["measure"].alias("measures"),
+def gather_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` with its cells as parallel arrays, its ``line_count`` and whether it ``has_repeats``."""
+    gathered = F.expr("collect_list(struct(measure, value, first_line)) FILTER (WHERE measure IS NOT NULL)")
+    return cells.groupBy(*map(quoted, keys)).agg(
+        gathered["measure"].alias("cell_measures"),
+        gathered["value"].alias("cell_values"),
+        gathered["first_line"].alias("cell_lines"),
         F.sum("line_count").alias("line_count"),
-        F.bool_or("has_repeats").alias("has_repeats"),
+        F.expr("bool_or(line_count > 1) AS has_repeats"),
     )
 
 
-def gather_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per ``keys`` with the map ``value_of`` from measure to value."""
-    entry = F.when(F.col("measure").isNotNull(), F.struct("measure", "value"))
-    return cells.groupBy(*map(quoted, keys)).agg(F.map_from_entries(F.collect_list(entry)).alias("value_of"))
+def value_of(measure: Column) -> Column:
+    """A gathered row's value for a measure, null if it has none."""
+    return F.get("cell_values", F.array_position("cell_measures", measure).cast("int") - 1)
+
+
+def measure_layouts(rows: DataFrame, table_key: str) -> DataFrame:
+    """Per table: its ``measures`` by first appearance, ``row_count``, ``line_count`` and ``has_repeats``."""
+    is_first = "FILTER (WHERE coalesce(place, 0) = 0)"
+    per_measure = (
+        rows.selectExpr("*", "posexplode_outer(cell_measures) AS (place, measure)")
+        .groupBy(table_key, "measure")
+        .agg(
+            F.expr("min(cell_lines[place]) AS first_line"),
+            F.expr(f"count(*) {is_first} AS row_count"),
+            F.expr(f"sum(line_count) {is_first} AS line_count"),
+            F.expr("bool_or(has_repeats) AS has_repeats"),
+        )
+    )
+    appearances = "collect_list(struct(first_line, measure)) FILTER (WHERE measure IS NOT NULL)"
+    return per_measure.groupBy(table_key).agg(
+        F.expr(f"sort_array({appearances}).measure AS measures"),
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("sum(line_count) AS line_count"),
+        F.expr("bool_or(has_repeats) AS has_repeats"),
+    )
 
 
 def arrange_values(rows: DataFrame, layouts: DataFrame, table_key: str) -> DataFrame:
@@ -75,13 +93,11 @@ def arrange_values(rows: DataFrame, layouts: DataFrame, table_key: str) -> DataF
 
     Values are an array because each table has columns of its own. Tables without a layout are left out.
     """
-    values = F.transform("measures", lambda measure: F.try_element_at("value_of", measure))
-    return join_on(rows, layouts, [table_key]).withColumn("values", values)
+    arranged = join_on(rows.drop("line_count", "has_repeats"), layouts, [table_key])
+    return arranged.withColumn("values", F.transform("measures", value_of))
 
 
-def pivot_strict(
-    lines: DataFrame, order: str, name: str = MEASURE_NAMES, value: str = MEASURE_VALUES
-) -> DataFrame:
+def pivot_strict(lines: DataFrame, order: str, name: str = MEASURE_NAMES, value: str = MEASURE_VALUES) -> DataFrame:
     """Pivot one long table, with measures in order of first appearance. A repeated cell is an error.
 
     Every column but ``order``, ``name`` and ``value`` is a dimension, and null dimensions are kept.
@@ -92,7 +108,7 @@ def pivot_strict(
     )
     if metrics["repeats"]:
         raise PivotError(f"{metrics['repeats']} cells occur more than once")
-    return _spread(cells, dimensions, F.min("first_line"))
+    return _spread(cells, dimensions, rank="first_line")
 
 
 def pivot_mean(lines: DataFrame, name: str = MEASURE_NAMES, value: str = MEASURE_VALUES) -> DataFrame:
@@ -109,7 +125,8 @@ def pivot_mean(lines: DataFrame, name: str = MEASURE_NAMES, value: str = MEASURE
     )
     if metrics["bad"]:
         raise PivotError(f"{metrics['bad']} values are no numbers")
-    return _spread(cells.dropna(subset=[quoted(column) for column in cells.columns]), dimensions, F.min("measure"))
+    is_complete = " AND ".join(f"{quoted(column)} IS NOT NULL" for column in cells.columns)
+    return _spread(cells.where(is_complete), dimensions, rank="measure")
 
 
 def normalize_view(lines: DataFrame, order: str) -> DataFrame:
@@ -117,13 +134,14 @@ def normalize_view(lines: DataFrame, order: str) -> DataFrame:
     return pivot_strict(lines, order) if MEASURE_VALUES in lines.columns else lines
 
 
-def _spread(cells: DataFrame, dimensions: Sequence[str], rank: Column) -> DataFrame:
+def _spread(cells: DataFrame, dimensions: Sequence[str], rank: str) -> DataFrame:
     limit = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    ranked = cells.where(F.col("measure").isNotNull()).groupBy("measure").agg(rank.alias("rank"))
+    ranked = cells.where("measure IS NOT NULL").groupBy("measure").agg(F.min(rank).alias("rank"))
     measures = [row.measure for row in ranked.orderBy("rank").take(limit + 1)]
     if len(measures) > limit:
         raise PivotError(f"More than {limit} measures; raise spark.sql.pivotMaxValues to make them all columns")
-    return gather_cells(cells, dimensions).select(
-        *map(quoted, dimensions),
-        *(F.try_element_at("value_of", F.lit(measure)).alias(measure) for measure in measures),
+    rows = cells.groupBy(*map(quoted, dimensions)).agg(
+        F.expr("map_from_entries(collect_list(struct(measure, value)) FILTER (WHERE measure IS NOT NULL)) AS cells")
     )
+    values = (F.try_element_at("cells", F.lit(measure)).alias(measure) for measure in measures)
+    return rows.select(*map(quoted, dimensions), *values)

@@ -1,6 +1,7 @@
 """JSON job configs as a typed table."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,31 +62,8 @@ def parse_configs(files: DataFrame) -> DataFrame:
     ``csv_filter`` and ``pdf_filter`` are filter maps. Beside each, a ``_form`` column tells whether it was
     written as an ``object``, as some other ``text``, or not at all.
     """
-    schema = f"struct<{', '.join(f'`{key}`: {kind}' for key, kind in _KEY_TYPES.items())}>"
-    config = F.col("config")
-
-    def view_entry(entry: Column) -> Column:
-        members = {key: F.try_variant_get(entry, f"$.{key}", "variant") for key in ("view_name", "view_format")}
-        return F.struct(*(json_string(member).alias(key) for key, member in members.items()))
-
-    return (
-        files.where(F.col("file_path").endswith(".json"))
-        .withColumn("config", parse_json(F.col("body"), schema))
-        .select(
-            "file_path",
-            "job_kind",
-            "body",
-            config.isNotNull().alias("is_object"),
-            _missing_keys().alias("missing_keys"),
-            F.to_json(config["dagId"]).alias("written_id"),
-            *(json_string(config[key]).alias(name) for key, name in _TEXT_KEYS.items()),
-            *(parse_filter_map(config[key]).alias(name) for key, name in _FILTER_KEYS.items()),
-            *(_filter_form(key).alias(f"{name}_form") for key, name in _FILTER_KEYS.items()),
-            F.transform(json_elements(config["viewNames"]), view_entry).alias("views"),
-            F.transform(json_elements(config["emails"]), json_string).alias("emails"),
-            json_integer(config["splits"]).alias("splits"),
-        )
-    )
+    config, settings = _config_expressions()
+    return files.where("endswith(file_path, '.json')").withColumn("config", config).select("*", *settings).drop("config")
 
 
 def read_configs(spark: SparkSession, data_dir: str, config_dir: str | None = None) -> DataFrame:
@@ -115,6 +93,29 @@ def validate_configs(configs: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _config_expressions() -> tuple[Column, list[Column]]:
+    """The parsed document, and the settings taken from it. These are many expressions, so they are built once."""
+    schema = f"struct<{', '.join(f'`{key}`: {kind}' for key, kind in _KEY_TYPES.items())}>"
+    config = F.col("config")
+
+    def view_entry(entry: Column) -> Column:
+        members = {key: F.try_variant_get(entry, f"$.{key}", "variant") for key in ("view_name", "view_format")}
+        return F.struct(*(json_string(member).alias(key) for key, member in members.items()))
+
+    return parse_json(F.col("body"), schema), [
+        config.isNotNull().alias("is_object"),
+        _missing_keys().alias("missing_keys"),
+        F.to_json(config["dagId"]).alias("written_id"),
+        *(json_string(config[key]).alias(name) for key, name in _TEXT_KEYS.items()),
+        *(parse_filter_map(config[key]).alias(name) for key, name in _FILTER_KEYS.items()),
+        *(_filter_form(key).alias(f"{name}_form") for key, name in _FILTER_KEYS.items()),
+        F.transform(json_elements(config["viewNames"]), view_entry).alias("views"),
+        F.transform(json_elements(config["emails"]), json_string).alias("emails"),
+        json_integer(config["splits"]).alias("splits"),
+    ]
+
+
 def _missing_keys() -> Column:
     def if_missing(key: str) -> str:
         is_null = f"is_variant_null(config.`{key}`)" if _KEY_TYPES[key] == "variant" else "false"

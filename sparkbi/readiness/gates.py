@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sparkbi.operators.joins import as_lookup, join_on
 from sparkbi.plans.configs import DELIVERY_KINDS, read_configs
 from sparkbi.plans.refresh import REFRESH_KEY, read_dependencies
-from sparkbi.readiness.polls import TABLE_KEY, gate_message, read_answers, table_states
+from sparkbi.readiness.polls import TABLE_KEY, gate_message, says_ready, table_states
 from sparkbi.registry import job
 from sparkbi.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def gate_refreshes(dependencies: DataFrame, polls: DataFrame) -> DataFrame:
 def blocking_tables(dependencies: DataFrame, polls: DataFrame) -> DataFrame:
     """For each needed table that isn't loaded: the refreshes that wait for it, and those that wait for it alone."""
     states = (
-        read_answers(polls)
+        polls.withColumn("ready", says_ready(F.col("body")))
         .groupBy(*TABLE_KEY)
         .agg(
             F.max_by("ready", F.struct("polled_at", "poll_id")).alias("ready"),

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbi.functions.json_text import json_members, json_string
+from sparkbi.functions.json_text import json_members, json_string, parse_json
 from sparkbi.operators.joins import as_lookup, join_on
 from sparkbi.registry import job
 from sparkbi.sources.tables import read_table
@@ -42,12 +42,17 @@ class TableNotReady(RuntimeError):
     """A job's source table hasn't finished loading."""
 
 
+def says_ready(body: Column) -> Column:
+    """Whether an answer says that its table is loaded; cheaper than reading all of the answer."""
+    return _is_ready(parse_json(body, "struct<status: string>")["status"])
+
+
 def read_answers(polls: DataFrame) -> DataFrame:
     """Add the ``status`` and ``error`` that each ``body`` states, and whether it says ``ready``."""
     return (
         polls.withColumn("_answer", json_members(F.col("body"), ["status", "error"]))
         .withColumns({key: json_string(F.col(f"_answer.{key}")) for key in ("status", "error")})
-        .withColumn("ready", F.coalesce(F.col("status").rlike(rf"(?i)\A{READY_STATUS}\z"), F.lit(False)))
+        .withColumn("ready", _is_ready(F.col("status")))
         .drop("_answer")
     )
 
@@ -68,9 +73,8 @@ def require_loaded(polls: DataFrame, table: TableName) -> None:
     """Stop with :class:`TableNotReady` unless the table's newest poll says that it is loaded."""
     for column, value in table._asdict().items():
         polls = polls.where(F.col(column) == value)
-    newest = polls.orderBy(F.desc("polled_at"), F.desc("poll_id")).limit(1)
-    verdicts = read_answers(newest).select(gate_message()).collect()
-    message = verdicts[0][0] if verdicts else FAILURE_PREFIX + UNKNOWN_FAILURE
+    verdict = table_states(polls).select(gate_message()).collect()
+    message = verdict[0][0] if verdict else FAILURE_PREFIX + UNKNOWN_FAILURE
     if message != READY_MESSAGE:
         raise TableNotReady(f"{'.'.join(table)}: {message}")
 
@@ -90,8 +94,8 @@ def daily_waits(polls: DataFrame, patience_seconds: int) -> DataFrame:
     """Per table and day: when polling began, when the table was first ready, and how many polls that took."""
     day_key = [*TABLE_KEY, "poll_day"]
     polls = polls.withColumn("poll_day", F.col("polled_at").cast("date"))
-    first_ready = F.min(F.when(F.col("ready"), F.col("polled_at"))).alias("ready_at")
-    ready_times = as_lookup(read_answers(polls).groupBy(*day_key).agg(first_ready))
+    first_ready = F.min(F.when(says_ready(F.col("body")), F.col("polled_at"))).alias("ready_at")
+    ready_times = as_lookup(polls.groupBy(*day_key).agg(first_ready))
     ready_at = F.col("ready_at")
     waits = (
         join_on(polls, ready_times, day_key)
@@ -106,6 +110,10 @@ def daily_waits(polls: DataFrame, patience_seconds: int) -> DataFrame:
     return waits.withColumn("outcome", F.when(ready_at.isNull(), "never").when(in_time, "in_time").otherwise("late"))
 
 
+def _is_ready(status: Column) -> Column:
+    return F.coalesce(status.rlike(rf"(?i)\A{READY_STATUS}\z"), F.lit(False))
+
+
 @job
 def status_poll_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every raw readiness answer into its status, its error and a verdict."""

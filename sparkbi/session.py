@@ -15,6 +15,9 @@ _DEFAULTS = {
     "spark.speculation": "false",
     # Recording the Python call site of each column expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same steps per day, split and batch, so generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -58,19 +58,21 @@ def stage_pieces(
     for opening, runs in groupby(_runs(batches), key=itemgetter(0)):
         draft = uuid4().hex
         draft_path = f"{staging_path}/{draft}"
-        records = -1
+        header = "" if opening["header"] is None else opening["header"] + "\n"
+        records = 0
         with store.open_output_stream(draft_path, compression=None) as stream:
-            for _, text, rows in runs:
+            stream.write(header.encode())
+            for _, text, lines in runs:
                 stream.write(text)
-                records += rows
+                records += lines
         if is_csv:
-            records = count_csv_records(store, draft_path) - bool(opening["text"])
+            records = count_csv_records(store, draft_path) - bool(header)
         folders.add(posixpath.dirname(f"{target_path}/{stored_name(opening['path'])}"))
         staged = {
             "path": opening["path"],
             "piece": opening["piece"],
             "planned": opening["planned"],
-            "header": opening["text"],
+            "header": header,
             "draft": draft,
             "piece_records": records,
             "piece_bytes": store.get_file_info(draft_path).size,
@@ -115,16 +117,18 @@ def publish_pieces(batches: Iterable[pa.RecordBatch], staging: str, target: str)
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Buffer, int]]:
-    """Cut batches where a piece opens. Each run is its piece's opening row, its text and its number of rows."""
+    """Cut batches where the piece changes. A run is its piece's first row, its text and its number of lines."""
+    piece_of = itemgetter("path", "piece")
     opening = None
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["path"].is_valid())
-        openings = dict(zip(starts.to_pylist(), batch.take(starts).to_pylist()))
-        bounds = sorted({0, *openings, batch.num_rows})
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), pa.scalar("", batch["text"].type))
-        for start, end, text in zip(bounds, bounds[1:], texts):
-            opening = openings.get(start, opening)
-            yield opening, text.as_buffer(), end - start
+    for batch in filter(len, batches):
+        changes = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in piece_of(batch)))
+        starts = [0, *(index + 1 for index in pc.indices_nonzero(changes).to_pylist())]
+        for first, start, end in zip(batch.take(starts).to_pylist(), starts, [*starts[1:], len(batch)]):
+            if opening is None or piece_of(first) != piece_of(opening):
+                opening = first
+            lines = batch["text"][start:end].drop_null()
+            text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), pa.scalar("", lines.type))
+            yield opening, text[0].as_buffer(), len(lines)
 
 
 def _safe_segment(segment: str) -> str:

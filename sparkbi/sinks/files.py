@@ -10,14 +10,15 @@ other tasks write: ``name.csv``, ``name.part-00001.csv`` and so on, each with th
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sparkbi.operators.joins import as_lookup, join_on
-from sparkbi.operators.numbering import number_rows
+from sparkbi.functions.csv_text import csv_line
+from sparkbi.operators.joins import join_on, lookup_with
 from sparkbi.settings import ROWS_PER_PIECE
 from sparkbi.sinks import file_tasks
 from sparkbi.storage import open_store, qualify
@@ -40,7 +41,8 @@ def write_files(
     """Write each planned file below ``target``, replacing an earlier file of that name.
 
     Args:
-        lines: ``path`` and ``line``, without a line end. Lines of a path that isn't planned are left out.
+        lines: ``path`` and ``line``, which is text without a line end, or a struct to write as a CSV record.
+            Lines of a path that isn't planned are left out.
         files: the plan, one row per ``path`` with its ``header`` (null for none) and ``row_count``.
         order_by: columns that sort the lines of a file and tell them apart.
         position: instead of ``order_by``, a column that already numbers the lines of a file from 0.
@@ -52,13 +54,16 @@ def write_files(
     """
     target = qualify(lines.sparkSession, target)
     staging = f"{target}/_staging-{uuid4().hex}"
-    content = _arrange(lines, files, [position] if position else order_by, position)
+    stage = partial(file_tasks.stage_pieces, staging=staging, target=target, is_csv=is_csv)
+    drafts = [
+        _as_text(pieces).mapInArrow(stage, file_tasks.STAGED_SCHEMA)
+        for pieces in _cut_into_pieces(lines, files, order_by, position)
+    ]
     store, staging_path = open_store(staging)
     store.create_dir(staging_path)
     try:
-        stage = partial(file_tasks.stage_pieces, staging=staging, target=target, is_csv=is_csv)
         staged, metrics = materialize_with(
-            _verify(content.mapInArrow(stage, file_tasks.STAGED_SCHEMA)),
+            _verify(reduce(DataFrame.union, drafts)),
             mismatches=F.count_if(~F.col("verified")),
             continuations=F.count_if(F.col("piece") > 0),
         )
@@ -74,51 +79,61 @@ def write_files(
         store.delete_dir(staging_path)
 
 
-def _arrange(lines: DataFrame, files: DataFrame, order_by: Sequence[str], position: str | None) -> DataFrame:
-    """The text of every piece in writing order. The first row of a piece names it and carries the header."""
+def _cut_into_pieces(
+    lines: DataFrame, files: DataFrame, order_by: Sequence[str], position: str | None
+) -> list[DataFrame]:
+    """The lines in writing order. The first row of each ``path`` and ``piece`` carries the file's plan."""
     piece_rows = ROWS_PER_PIECE.of(lines.sparkSession)
-    plan = as_lookup(
-        files.selectExpr("path", "header", "row_count", f"greatest(ceil(row_count / {piece_rows}), 1) AS pieces")
+    pieces = f"greatest(ceil(row_count / {piece_rows}), 1) AS pieces"
+    plan, metrics = lookup_with(
+        files.selectExpr("path", "header", "row_count AS planned", pieces),
+        large_pieces=F.expr("sum(if(pieces > 1, pieces, 0))"),
     )
-    planned = join_on(lines.select("path", "line", *order_by), plan.select("path", "pieces"), ["path"])
-    body = _with_piece(planned, plan, order_by, position, piece_rows).selectExpr(
-        "path", "piece", *order_by, "concat(line, chr(10)) AS text"
-    )
-    openings = plan.selectExpr(
-        "path",
-        "explode(sequence(0L, pieces - 1)) AS piece",
-        "coalesce(concat(header, chr(10)), '') AS text",
-        "row_count AS planned",
+    order_by = [position] if position else list(order_by)
+    lines = lines.select("path", "line", *order_by)
+    if position:
+        return [_hash_pieces(lines, plan, f"least({position} div {piece_rows}, pieces - 1)", order_by)]
+    if not metrics["large_pieces"]:
+        return [_hash_pieces(lines, plan, "0L", order_by)]
+    if not order_by:
+        # The input partition is part of the hash so that even equal lines spread out.
+        return [_hash_pieces(lines, plan, "pmod(xxhash64(line, spark_partition_id()), pieces)", order_by)]
+    ranges = (
+        join_on(lines, plan.where("pieces > 1").drop("pieces"), ["path"])
+        .repartitionByRange(metrics["large_pieces"], "path", *order_by)
+        .sortWithinPartitions("path", *order_by)
+        .withColumn("piece", F.spark_partition_id().cast("bigint"))
     )
-    is_line = F.col("planned").isNull()
+    return [_hash_pieces(lines, plan.where("pieces = 1"), "0L", order_by), ranges]
+
+
+def _hash_pieces(lines: DataFrame, plan: DataFrame, piece: str, order_by: Sequence[str]) -> DataFrame:
+    """Bring each piece together behind a row without a line, which also makes sure that empty files exist."""
+    body = join_on(lines, plan.select("path", "pieces"), ["path"]).selectExpr("* EXCEPT (pieces)", f"{piece} AS piece")
+    openings = plan.selectExpr("path", "header", "planned", "explode(sequence(0L, pieces - 1)) AS piece")
+    # Paths start alike, so a hash as the first sort key saves most comparisons.
     return (
         openings.unionByName(body, allowMissingColumns=True)
         .repartition("path", "piece")
-        .sortWithinPartitions(F.xxhash64("path", "piece"), "path", "piece", is_line, *order_by)
-        .select(F.when(~is_line, F.col("path")).alias("path"), "piece", "planned", "text")
+        .sortWithinPartitions(F.expr("xxhash64(path, piece)"), "path", "piece", F.expr("planned IS NULL"), *order_by)
     )
 
 
-def _with_piece(
-    lines: DataFrame, plan: DataFrame, order_by: Sequence[str], position: str | None, piece_rows: int
-) -> DataFrame:
-    if position:
-        return lines.withColumn("piece", F.expr(f"least({position} div {piece_rows}, pieces - 1)"))
-    if not order_by:
-        # The input partition is part of the hash so that even equal lines spread out.
-        return lines.withColumn("piece", F.expr("pmod(xxhash64(line, spark_partition_id()), pieces)"))
-    whole = lines.where("pieces = 1").withColumn("piece", F.lit(0))
-    if plan.where("pieces > 1").isEmpty():
-        return whole
-    numbered = number_rows(lines.where("pieces > 1"), order_by, within=["path"], name="_place", start=0)
-    return whole.unionByName(_with_piece(numbered, plan, order_by, "_place", piece_rows).drop("_place"))
+def _as_text(pieces: DataFrame) -> DataFrame:
+    line = F.col("line")
+    if isinstance(pieces.schema["line"].dataType, StructType):
+        pieces = pieces.withColumn("line", F.when(line.isNotNull(), csv_line(line)))
+    return pieces.selectExpr("path", "piece", "planned", "header", "concat(line, chr(10)) AS text")
 
 
 def _verify(staged: DataFrame) -> DataFrame:
-    """Add up the pieces of each file and compare with the plan."""
+    """Number the pieces of each file from 0, add them up, and compare with the plan."""
     # A fixed number of partitions keeps publishing parallel: its cost lies in the files, not in these few bytes.
-    spread = staged.repartition(staged.sparkSession.sparkContext.defaultParallelism, "path")
-    file = Window.partitionBy("path")
-    return spread.withColumns(
-        {"row_count": F.sum("piece_records").over(file), "size_bytes": F.sum("piece_bytes").over(file)}
-    ).withColumns({"pieces": F.count("*").over(file), "verified": F.col("row_count") == F.col("planned")})
+    return staged.repartition(staged.sparkSession.sparkContext.defaultParallelism, "path").selectExpr(
+        "* EXCEPT (piece, piece_records)",
+        "row_number() OVER (PARTITION BY path ORDER BY piece) - 1 AS piece",
+        "count(*) OVER (PARTITION BY path) AS pieces",
+        "sum(piece_records) OVER (PARTITION BY path) AS row_count",
+        "sum(piece_bytes) OVER (PARTITION BY path) AS size_bytes",
+        "sum(piece_records) OVER (PARTITION BY path) = planned AS verified",
+    )

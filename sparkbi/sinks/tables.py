@@ -6,18 +6,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbi.sources.csv import CSV_DIALECT
+from sparkbi.functions.csv_text import CSV_DIALECT, TIME_FORMATS
 from sparkbi.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
 
 REPORTS_FOLDER = "_reports"
 
-_TIME_FORMATS = {
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-}
-
 
 def save_table(rows: DataFrame, target: str, name: str) -> DataFrame:
     """Store ``rows`` as the table ``name``, replacing an earlier copy, and return it as stored."""
@@ -41,6 +36,6 @@ def save_counts(spark: SparkSession, counts: Mapping[str, int], target: str, nam
 def save_csv(rows: DataFrame, target: str, name: str, gzip: bool = False) -> str:
     """Write a table as a folder of CSV pieces, each with the header, and return the folder's path."""
     path = table_path(target, name, "csv.gz" if gzip else "csv")
-    writer = rows.write.mode("overwrite").options(**CSV_DIALECT, **_TIME_FORMATS)
-    writer.csv(path, compression="gzip" if gzip else "none")
+    writer = rows.write.mode("overwrite").options(**CSV_DIALECT, **TIME_FORMATS)
+    writer.csv(path, header=True, compression="gzip" if gzip else "none")
     return path

@@ -5,15 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting, nothing trimmed, line ends inside values untouched, times to the microsecond.
-CSV_DIALECT = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from sparkbi.functions.csv_text import CSV_DIALECT
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -23,7 +15,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     for null is something else, so it is given one that no file holds.
     """
     options = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false", "nullValue": uuid4().hex}
-    return spark.read.schema(schema).options(**CSV_DIALECT, **options).csv(path)
+    return spark.read.schema(schema).options(**CSV_DIALECT, **options).csv(path, header=True)
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:

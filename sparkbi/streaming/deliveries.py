@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbi.delivery.answers import USER_DAY, classify_answers, track_calls
+from sparkbi.delivery.answers import USER_DAY, track_calls, with_verdicts
 from sparkbi.delivery.profiles import newest_rows
 from sparkbi.functions.text import is_filled
 from sparkbi.operators.joins import join_on
@@ -75,7 +75,7 @@ def track_confirmations(users: DataFrame, log: DataFrame, target: str, every: st
 
 
 def _as_window_counts(calls: DataFrame, window: str) -> DataFrame:
-    return classify_answers(calls).select(
+    return with_verdicts(calls).select(
         "service",
         F.window("sent_at", window)["start"].alias("window_start"),
         F.lit(1).cast("bigint").alias("call_count"),

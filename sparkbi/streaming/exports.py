@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbi.exports.fragments import WEEKLY_LAYOUT, FragmentLayout
-from sparkbi.functions.csv_text import csv_header, csv_line
+from sparkbi.functions.csv_text import csv_header
+from sparkbi.functions.names import record_of
 from sparkbi.functions.paths import path_text
 from sparkbi.functions.text import form_encoded
 from sparkbi.operators.columns import select_except
@@ -22,7 +23,7 @@ def export_continuously(
     """Write each line once, into ``<folder>/<fragment>/<week>/batch-<number>.csv``, and describe the folders."""
     spark = lines.sparkSession
     keys = [layout.fragment, layout.week]
-    shared = select_except(lines, layout.excluded).schema
+    shared = select_except(lines, layout.excluded).columns
 
     def as_totals(rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*keys, "1L AS row_count", "line_id AS first_line_id", "line_id AS last_line_id")
@@ -39,8 +40,8 @@ def export_continuously(
     def export(batch: DataFrame, batch_no: int) -> None:
         fragment, week = (_folder_name(F.col(key)) for key in keys)
         path = path_text(f"{layout.folder}/", fragment, "/", week, f"/batch-{batch_no:08d}.csv").alias("path")
-        files = add_up(as_totals(batch)).select(path, "row_count", F.lit(csv_header(shared.names)).alias("header"))
-        write_files(batch.select(path, csv_line(shared).alias("line")), files, target)
+        files = add_up(as_totals(batch)).select(path, "row_count", F.lit(csv_header(shared)).alias("header"))
+        write_files(batch.select(path, record_of(shared).alias("line")), files, target)
         folders.upsert(batch_no, as_totals(batch))
 
     run_stream(lines, once_per_id(spark, "line_id", export, target), target, every)

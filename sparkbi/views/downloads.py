@@ -80,13 +80,13 @@ def normalize_views(lines: DataFrame, target: str) -> DataFrame:
     )
     kept = records.where(F.col("fields").isNotNull())
     plain = kept.where("form = 'plain'").select("file_name", "line_no", "fields")
-    cells, indexed = run_together(
-        lambda: materialize(_cells(kept.where("form = 'pivot'"))),
+    gathered, indexed = run_together(
+        lambda: materialize(_gather(kept.where("form = 'pivot'"))),
         lambda: number_rows(plain, ["line_no"], within=["file_name"], name="row_index", start=0),
     )
-    gathered = materialize(gather_cells(cells, ["file_name", "dimensions"]))
-    row_counts = gathered.select("file_name").union(plain.select("file_name")).groupBy("file_name").count()
-    files = as_lookup(_plan_files(lines, measure_layouts(cells, "file_name"), row_counts))
+    plain_sizes = plain.groupBy("file_name").agg(F.count("*").alias("row_count"))
+    layouts = measure_layouts(gathered, "file_name").unionByName(plain_sizes, allowMissingColumns=True)
+    files = as_lookup(_plan_files(shapes, layouts))
     accepted = files.where("form IN ('pivot', 'plain')")
 
     wide_rows = arrange_values(gathered, accepted.select("file_name", "measures", "header"), "file_name").selectExpr(
@@ -138,22 +138,22 @@ def _without_measures(cells: str) -> Column:
     return F.filter(cells, lambda _, place: (place != F.col("name_at")) & (place != F.col("value_at")))
 
 
-def _cells(records: DataFrame) -> DataFrame:
+def _gather(records: DataFrame) -> DataFrame:
+    keys = ["file_name", "dimensions"]
     long_lines = records.withColumn("dimensions", _without_measures("fields")).selectExpr(
-        "file_name", "dimensions", "fields[name_at] AS name", "fields[value_at] AS printed", "line_no"
+        *keys, "fields[name_at] AS name", "fields[value_at] AS printed", "line_no"
     )
-    return measure_cells(long_lines, ["file_name", "dimensions"], "name", "printed", "line_no")
+    return gather_cells(measure_cells(long_lines, keys, "name", "printed", "line_no"), keys)
 
 
-def _plan_files(lines: DataFrame, layouts: DataFrame, row_counts: DataFrame) -> DataFrame:
+def _plan_files(shapes: DataFrame, layouts: DataFrame) -> DataFrame:
     wide_header = F.concat(_without_measures("names"), F.coalesce("measures", F.array()))
-    files = _shapes(_headers(lines)).join(layouts, "file_name", "left").join(row_counts, "file_name", "left")
-    return files.select(
+    return shapes.join(layouts, "file_name", "left").select(
         "file_name",
         "measures",
         F.when(F.col("has_repeats"), "repeated_cell").otherwise(F.col("form")).alias("form"),
         F.when(F.col("form") == "pivot", wide_header).otherwise(F.array_prepend("names", "")).alias("header"),
-        F.coalesce("count", F.lit(0)).alias("row_count"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
     )
 
 

@@ -1,62 +1,62 @@
 """Exports of all views of the long measure table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbi.operators.joins import as_lookup
 from sparkbi.operators.numbering import number_rows
-from sparkbi.operators.pivot import arrange_values, gather_cells, measure_layouts, parse_numbers
+from sparkbi.operators.pivot import arrange_values, gather_cells, measure_layouts, parse_numbers, value_of
 from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
-from sparkbi.views.files import LINE_COLUMNS, view_path, with_row_counts, write_indexed_lines, write_wide_views
-from sparkbi.views.measures import DIMENSIONS, ROW_KEY, STANDARD_MEASURES, view_cells
+from sparkbi.views.files import LINE_COLUMNS, view_path, write_indexed_lines, write_wide_views
+from sparkbi.views.measures import DIMENSIONS, ROW_KEY, STANDARD_MEASURES, gather_views
 from sparkbi.workspace import materialize, run_folder, run_together
 
 
 def export_strict_pivots(lines: DataFrame, target: str) -> DataFrame:
     """Write each view's wide form and return its rows. Views with a repeated cell are refused and reported."""
-    cells = materialize(view_cells(lines))
-    layouts = as_lookup(measure_layouts(cells, "view_id").withColumn("path", view_path("wide")))
+    gathered = gather_views(lines)
+    layouts = as_lookup(measure_layouts(gathered, "view_id").withColumn("path", view_path("wide")))
     accepted = layouts.where("NOT has_repeats")
-    gathered = materialize(gather_cells(cells, ROW_KEY))
     rows = arrange_values(gathered, accepted, "view_id")
-    run_together(
-        lambda: write_wide_views(rows, with_row_counts(accepted, gathered), target),
-        lambda: save_report(_count_repeats(cells), target, "refused_views"),
-    )
-    return rows.select(*ROW_KEY, F.col("measures").alias("measure_names"), F.col("values").alias("measure_values"))
+    refused = gathered.where("has_repeats").groupBy("view_id").agg(F.count("*").alias("ambiguous_rows"))
+    run_together(lambda: write_wide_views(rows, accepted, target), lambda: save_report(refused, target, "refused_views"))
+    return rows.selectExpr(*ROW_KEY, "measures AS measure_names", "values AS measure_values")
 
 
-def export_mean_pivots(lines: DataFrame, target: str) -> DataFrame:
-    """Write each view's mean per dimensions and measure, and return the rows with the map ``value_of``.
+def export_mean_pivots(lines: DataFrame, target: str, shown: Mapping[str, str] = STANDARD_MEASURES) -> DataFrame:
+    """Write each view's mean per dimensions and measure, and return the rows with the ``shown`` measures.
 
     A view that holds text which is no number is refused, and reported with those texts.
     """
-    bad_value = F.when(F.col("outcome") == "bad", F.col("measure_values")).alias("bad_value")
-    cells = materialize(
+    is_usable = " AND ".join(f"{name} IS NOT NULL" for name in [*DIMENSIONS, "measure_names", "parsed_value"])
+    keys = [*ROW_KEY, "is_usable", "bad_value"]
+    cells = (
         parse_numbers(lines, "measure_values")
-        .groupBy(*ROW_KEY, F.col("measure_names").alias("measure"), bad_value)
-        .agg(F.avg("parsed_value").alias("value"), F.count("*").alias("line_count"))
+        .selectExpr("*", f"{is_usable} AS is_usable", "if(outcome = 'bad', measure_values, NULL) AS bad_value")
+        .groupBy(*keys, F.col("measure_names").alias("measure"))
+        .agg(F.avg("parsed_value").alias("value"), F.count("*").alias("line_count"), F.min("line_id").alias("first_line"))
     )
-    is_usable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*DIMENSIONS, "measure", "value"]))
-    measures = F.sort_array(F.collect_set(F.when(is_usable, F.col("measure"))))
+    gathered = materialize(gather_cells(cells, keys))
+    usable = gathered.where("is_usable")
     accepted = as_lookup(
-        cells.groupBy("view_id")
-        .agg(measures.alias("measures"), F.count("bad_value").alias("bad_cells"))
-        .where("bad_cells = 0")
+        gathered.groupBy("view_id")
+        .agg(F.count("bad_value").alias("bad_rows"))
+        .where("bad_rows = 0")
+        .join(measure_layouts(usable, "view_id"), "view_id", "left")
+        .selectExpr("view_id", "sort_array(nvl(measures, array())) AS measures", "nvl(row_count, 0) AS row_count")
         .withColumn("path", view_path("mean"))
     )
-    gathered = materialize(gather_cells(cells.where(is_usable), ROW_KEY))
-    rows = arrange_values(gathered, accepted, "view_id")
-    refused = cells.where("bad_value IS NOT NULL").groupBy("view_id", "bad_value")
+    rows = arrange_values(usable, accepted, "view_id")
+    refused = gathered.where("bad_value IS NOT NULL").groupBy("view_id", "bad_value")
     run_together(
-        lambda: write_wide_views(rows, with_row_counts(accepted, gathered), target),
+        lambda: write_wide_views(rows, accepted, target),
         lambda: save_report(refused.agg(F.sum("line_count").alias("line_count")), target, "refused_views"),
     )
-    return rows.select(*ROW_KEY, "value_of")
+    return rows.select(*ROW_KEY, *(value_of(F.lit(measure)).alias(column) for column, measure in shown.items()))
 
 
 def export_indexed_views(lines: DataFrame, target: str) -> DataFrame:
@@ -75,14 +75,6 @@ def export_long_table(lines: DataFrame, target: str, path: str = "long.csv") ->
     return write_indexed_lines(indexed, files, target, lines.columns)
 
 
-def _count_repeats(cells: DataFrame) -> DataFrame:
-    return (
-        cells.where("line_count > 1")
-        .groupBy("view_id")
-        .agg(F.count("*").alias("repeated_cells"), F.min("first_line").alias("first_line_id"))
-    )
-
-
 @job
 def country_pivot_export(
     spark: SparkSession,
@@ -102,11 +94,7 @@ def country_pivot_export(
 def view_mean_pivot_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean printed values into numbers, and export each view pivoted by their mean as a sorted CSV."""
     lines = read_table(spark, data_dir, "view_measures")
-    rows = export_mean_pivots(lines, target or run_folder(spark, "view_mean_pivot_export"))
-    return rows.select(
-        *ROW_KEY,
-        *(F.try_element_at("value_of", F.lit(measure)).alias(column) for column, measure in STANDARD_MEASURES.items()),
-    )
+    return export_mean_pivots(lines, target or run_folder(spark, "view_mean_pivot_export"))
 
 
 @job

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkbi.functions.csv_text import csv_cells, csv_header, csv_line
+from sparkbi.functions.csv_text import csv_cells, csv_header
+from sparkbi.functions.names import record_of
 from sparkbi.functions.paths import path_text
 from sparkbi.sinks.files import write_files
 from sparkbi.views.measures import DIMENSIONS
@@ -18,12 +19,6 @@ def view_path(folder: str) -> Column:
     return path_text(f"{folder}/view_", F.col("view_id"), ".csv")
 
 
-def with_row_counts(views: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add to each view the number of its ``rows``."""
-    counts = rows.groupBy("view_id").agg(F.count("*").alias("row_count"))
-    return views.join(counts, "view_id", "left").fillna(0, ["row_count"])
-
-
 def write_wide_views(rows: DataFrame, files: DataFrame, target: str) -> DataFrame:
     """Write rows of ``path``, dimensions and ``values`` into files of ``path``, ``measures`` and ``row_count``."""
     dimensions = F.array(*(F.col(name).cast("string") for name in DIMENSIONS))
@@ -42,7 +37,7 @@ def write_indexed_lines(
 ) -> DataFrame:
     """Write lines of ``path`` and ``row_index`` in that order, the index first and under an empty name."""
     return write_files(
-        lines.withColumn("line", csv_line(lines.select("row_index", *columns).schema)),
+        lines.withColumn("line", record_of(["row_index", *columns])),
         files.withColumn("header", F.lit(csv_header(["", *columns]))),
         target,
         position="row_index",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkbi.operators.joins import as_lookup, join_on
-from sparkbi.operators.pivot import measure_cells, parse_numbers
+from sparkbi.operators.pivot import gather_cells, measure_cells, parse_numbers
 from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
@@ -26,9 +26,10 @@ STANDARD_MEASURES = {
 }
 
 
-def view_cells(lines: DataFrame) -> DataFrame:
-    """The lines reduced to one row per view, dimensions and measure."""
-    return measure_cells(lines, ROW_KEY, "measure_names", "measure_values", "line_id")
+def gather_views(lines: DataFrame) -> DataFrame:
+    """The lines gathered into one stored row per view and dimensions."""
+    cells = measure_cells(lines, ROW_KEY, "measure_names", "measure_values", "line_id")
+    return materialize(gather_cells(cells, ROW_KEY))
 
 
 def pivot_standard_measures(

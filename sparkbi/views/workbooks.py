@@ -7,13 +7,13 @@ from sparkbi.catalog.lookups import view_index
 from sparkbi.functions.paths import path_text
 from sparkbi.operators.joins import as_lookup, join_on
 from sparkbi.operators.numbering import number_rows
-from sparkbi.operators.pivot import arrange_values, gather_cells, measure_layouts
+from sparkbi.operators.pivot import arrange_values, measure_layouts
 from sparkbi.plans.configs import CSV_FORMATS, read_configs
 from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
-from sparkbi.views.files import with_row_counts, write_indexed_lines, write_wide_views
-from sparkbi.views.measures import ROW_KEY, view_cells
+from sparkbi.views.files import write_indexed_lines, write_wide_views
+from sparkbi.views.measures import gather_views
 from sparkbi.workspace import materialize, run_folder, run_together
 
 
@@ -32,11 +32,10 @@ def export_workbooks(configs: DataFrame, catalog: DataFrame, lines: DataFrame, t
     Views with measures are ``pivoted`` and the others written ``plain``. One that is ``not_found``, ``empty``
     or has a ``duplicate`` cell writes nothing. Different views that claim the same file are ``withheld``.
     """
-    entries = materialize(configured_views(configs, catalog).where(F.col("view_format").isin(*CSV_FORMATS)))
-    lines = join_on(lines, as_lookup(entries.select("view_id")), ["view_id"], "semi")
-    cells = materialize(view_cells(lines))
-    gathered = materialize(gather_cells(cells, ROW_KEY))
-    outcomes = materialize(_decide(entries, with_row_counts(measure_layouts(cells, "view_id"), gathered)))
+    entries = as_lookup(configured_views(configs, catalog).where(F.col("view_format").isin(*CSV_FORMATS)))
+    lines = join_on(lines, entries.select("view_id"), ["view_id"], "semi")
+    gathered = gather_views(lines)
+    outcomes = materialize(_decide(entries, measure_layouts(gathered, "view_id")))
     files = as_lookup(
         outcomes.where("path IS NOT NULL AND NOT withheld")
         .selectExpr("location AS path", "view_id", "status", "measures", "row_count")

@@ -1,14 +1,17 @@
 """Helpers for building small inputs and comparing results."""
 
 import csv
+import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkbi.statements import statement_of
 
@@ -27,6 +30,9 @@ TABLES = (
     "view_measures",
 )
 
+# Settings under which small inputs take the paths that are meant for large ones.
+NO_BROADCASTS = {"spark.sparkbi.broadcastBytes": 1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 class DataFolder:
     """A data folder whose tables start out empty, with the schemas of those in ``template``."""
@@ -46,6 +52,58 @@ class DataFolder:
         return str(self.path)
 
 
+class CallRecorder:
+    """Notes the requests that tasks hand to a sender, in the order in which they do."""
+
+    def __init__(self, path: Path) -> None:
+        self.path = path
+        self._taken = 0
+        path.touch()
+
+    def around(self, sender: Callable, fail_when: Callable | None = None, answer: str | None = None) -> Callable:
+        """``sender``, except that it gives ``answer``, or raises without one, for the chosen requests."""
+        path = str(self.path)
+
+        def send(request):
+            with open(path, "a") as log:
+                log.write(json.dumps(request, default=str) + "\n")
+            if not (fail_when and fail_when(request)):
+                return sender(request)
+            if answer is None:
+                raise ConnectionError("no route")
+            return answer
+
+        return send
+
+    def take(self, *fields: str) -> list:
+        """The given fields of the requests since the last call."""
+        requests = [json.loads(line) for line in self.path.read_text().splitlines()[self._taken :]]
+        self._taken += len(requests)
+        return list(map(itemgetter(*fields), requests))
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as adaptive execution left it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()
