@@ -84,8 +84,10 @@ def estimate_split_bounds(table: DataFrame, key: str, splits: int) -> DataFrame:
     """Cut the key into nearly equal ranges and count each exactly. No row is sorted or shuffled."""
     if splits < 1:
         raise ValueError(f"The number of splits must be positive, not {splits}")
-    shares = [(split + 1) / splits for split in range(splits)]
-    upper_bounds = table.agg(F.percentile_approx(key, shares, _QUANTILE_ACCURACY)).first()[0] or []
+    # This sketch keeps 64-bit values as they are; percentile_approx would round large ids to doubles.
+    sketch = F.kll_sketch_agg_bigint(key, _QUANTILE_ACCURACY * 4)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([(split + 1) / splits for split in range(splits)]))
+    upper_bounds = table.agg(F.when(F.count(key) > 0, quantiles)).first()[0] or []
     split_no = sum(((F.col(key) > bound).cast("int") for bound in upper_bounds[:-1]), F.lit(0))
     every_split = table.sparkSession.range(splits, numPartitions=1).selectExpr("int(id) AS split_no")
     return (

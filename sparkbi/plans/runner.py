@@ -165,10 +165,8 @@ class JobRun:
 
     def _plan_mail(self, jobs: DataFrame) -> DataFrame:
         """Store the PDF requests, and the attachments among the stored files and those that this run wrote."""
-        objects = self._table("bucket_objects")
-        if exists(qualify(self.spark, self.storage)):
-            written = list_objects(self.spark, self.storage)
-            objects = objects.join(written, ["bucket_name", "object_name"], "anti").unionByName(written)
+        written = list_objects(self.spark, self.storage)
+        objects = self._table("bucket_objects").join(written, ["bucket_name", "object_name"], "anti").unionByName(written)
         requests = render_requests(with_dashboards(jobs, self._table("report_catalog")))
         attachments, _ = run_together(
             lambda: store_attachments(mail_jobs(jobs), objects, self.target),

@@ -22,13 +22,13 @@ RECEIPT_SCHEMA = "path string, stored_as string, pieces bigint, row_count bigint
 
 _READ_BYTES = 1024 * 1024
 _LONGEST_NAME_BYTES = 240
-_RESERVED_NAME = re.compile(r"\.{0,2}|%.*|_reports|_staging-.*|.*\.part-\d{5,}(\.[^.]*)?", re.DOTALL)
+_RESERVED_NAME = re.compile(r"\.{0,2}|!.*|_reports|_staging-.*|.*\.part-\d{5,}(\.[^.]*)?", re.DOTALL)
 
 
 def stored_name(path: str, piece: int = 0) -> str:
     """Where a piece lies below the target. Different paths never meet, and none leaves the target.
 
-    Ordinary names stay as they are. Empty and reserved ones and ``..`` get a leading ``%``, and names that no
+    Ordinary names stay as they are. Empty and reserved ones and ``..`` get a leading ``!``, and names that no
     file system takes are replaced by their hash.
     """
     name = "/".join(map(_safe_segment, path.split("/")))
@@ -90,7 +90,7 @@ def publish_pieces(batches: Iterable[pa.RecordBatch], staging: str, target: str)
     def publish(staged: dict) -> str:
         name = stored_name(staged["path"], staged["piece"])
         if store.get_file_info(f"{target_path}/{name}").type == fs.FileType.Directory:
-            name = posixpath.join(posixpath.dirname(name), "%" + posixpath.basename(name))
+            name = posixpath.join(posixpath.dirname(name), "!" + posixpath.basename(name))
         draft, final = f"{staging_path}/{staged['draft']}", f"{target_path}/{name}"
         try:
             store.move(draft, final)
@@ -135,5 +135,5 @@ def _safe_segment(segment: str) -> str:
     encoded = segment.encode()
     if len(encoded) > _LONGEST_NAME_BYTES or "\0" in segment:
         extension = re.search(r"\.[A-Za-z0-9]{1,8}\Z|\Z", segment).group()
-        return f"%{hashlib.sha256(encoded).hexdigest()}{extension}"
-    return f"%{segment}" if _RESERVED_NAME.fullmatch(segment) else segment
+        return f"!{hashlib.sha256(encoded).hexdigest()}{extension}"
+    return f"!{segment}" if _RESERVED_NAME.fullmatch(segment) else segment

@@ -1,12 +1,19 @@
 """Folders of files, read into the same shapes as the ``file_lines``, ``config_files`` and ``bucket_objects`` tables."""
 
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbi.operators.joins import as_lookup, join_on
 from sparkbi.sources.tables import read_table
-from sparkbi.storage import qualify
-from sparkbi.workspace import materialize
+from sparkbi.storage import open_store, qualify
+from sparkbi.workspace import materialize, materialize_with
+
+_ENTRY_COLUMNS = "path string, size_bytes bigint, updated_at timestamp_ntz, is_folder boolean"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,30 +50,54 @@ def read_file_lines(spark: SparkSession, data_dir: str, folder: str, files_dir:
     return read_table(spark, data_dir, "file_lines").where(F.col("folder") == folder).drop("folder")
 
 
-def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.json`` files under ``<folder>/<job kind>/``: ``file_path``, ``job_kind`` and ``body``."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    path = _relative_path(spark, folder)
-    return files.select(
-        path.alias("file_path"), F.substring_index(path, "/", 1).alias("job_kind"), F.col("value").alias("body")
-    )
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder, without reading it: its relative ``path``, ``size_bytes`` and ``updated_at``.
+
+    Spark's file sources would hold the whole listing in one process, and they skip empty and hidden files,
+    which audits must see. Here tasks list one level of folders at a time.
+    """
+    list_level = partial(_list_children, root=qualify(spark, folder))
+    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    levels = []
+    while True:
+        entries, counts = materialize_with(folders.mapInArrow(list_level, _ENTRY_COLUMNS), folders=F.count_if("is_folder"))
+        levels.append(entries.where("NOT is_folder").drop("is_folder"))
+        if not counts["folders"]:
+            return reduce(DataFrame.union, levels)
+        tasks = min(counts["folders"], spark.sparkContext.defaultParallelism)
+        folders = entries.where("is_folder").selectExpr("concat(path, '/') AS path").repartition(tasks, "path")
 
 
 def list_objects(spark: SparkSession, folder: str, bucket: str | None = None) -> DataFrame:
-    """List stored files without reading them. Like every Spark file source, this skips empty and hidden files.
+    """The stored objects of the ``bucket`` whose root is ``folder``. Without a name, each subfolder is a bucket."""
+    parts = F.split("path", "/", 2) if bucket is None else F.array(F.lit(bucket), "path")
+    return (
+        list_files(spark, folder)
+        .select(F.get(parts, 1).alias("object_name"), parts[0].alias("bucket_name"), "size_bytes", "updated_at")
+        .where("object_name IS NOT NULL")
+    )
 
-    ``folder`` is the root of the named ``bucket``; without a name, each of its subfolders is a bucket.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    path = _relative_path(spark, folder)
-    parts = F.split(path, "/", 2) if bucket is None else F.array(F.lit(bucket), path)
-    in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    return files.select(
-        F.get(parts, 1).alias("object_name"),
-        F.get(parts, 0).alias("bucket_name"),
-        F.col("length").alias("size_bytes"),
-        in_utc.alias("updated_at"),
-    ).where(F.col("object_name").isNotNull())
+
+def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.json`` files under ``<folder>/<job kind>/``, empty ones too: ``file_path``, ``job_kind`` and ``body``."""
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    empty = list_files(spark, folder).where("size_bytes = 0 AND endswith(path, '.json')").selectExpr("path", "'' AS body")
+    files = empty.union(texts.select(_relative_path(spark, folder), "value"))
+    return files.selectExpr("path AS file_path", "substring_index(path, '/', 1) AS job_kind", "body")
+
+
+def _list_children(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    store, root_path = open_store(root)
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            entries = store.get_file_info(fs.FileSelector(f"{root_path}/{folder}", allow_not_found=True))
+            columns = {
+                "path": pa.array([folder + entry.base_name for entry in entries], batch["path"].type),
+                "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
+                "updated_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us")),
+                "is_folder": pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_()),
+            }
+            yield pa.record_batch(columns)
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from sparkbi.session import build_session
-from tests.support import DataFolder
+from tests.support import CallRecorder, DataFolder
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +36,8 @@ def tables(tmp_path, data_root) -> DataFolder:
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "out put")
+
+
+@pytest.fixture
+def calls(tmp_path) -> CallRecorder:
+    return CallRecorder(tmp_path / "calls.jsonl")

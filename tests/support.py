@@ -5,12 +5,15 @@ import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 from operator import itemgetter
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkbi.statements import statement_of
@@ -98,6 +101,22 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, object]) -> Itera
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at_call(owner: type, method: str, number: int, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just ``after``, the given call of a method."""
+    original, numbers = getattr(owner, method), count(1)
+
+    def stopping(*arguments, **named):
+        if next(numbers) != number:
+            return original(*arguments, **named)
+        if after:
+            original(*arguments, **named)
+        raise RuntimeError("stopped on purpose")
+
+    with mock.patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     frame.collect()
@@ -138,6 +157,14 @@ def stored(target: str | Path, name: str, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in table.to_pylist()), key=repr)
 
 
+def write_folder(folder: Path, files: Mapping[str, str]) -> str:
+    """Write text files below a folder and return its path."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def files_in(target: str | Path) -> list[str]:
     """The delivered files below a target, without its reports and working folders."""
     names = (path.relative_to(target) for path in Path(target).rglob("*") if path.is_file())
