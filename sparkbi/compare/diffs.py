@@ -12,7 +12,7 @@ from sparkbi.compare.typed_load import REPORT_COLUMNS
 from sparkbi.functions.csv_text import csv_fields
 from sparkbi.functions.paths import path_text
 from sparkbi.functions.text import text_before
-from sparkbi.operators.joins import as_lookup, join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
 from sparkbi.sources.folders import read_file_lines
@@ -29,7 +29,7 @@ _SKETCH_BITS = 13
 
 def pair_reruns(lines: DataFrame) -> DataFrame:
     """Pair every rerun with the file that it is named after."""
-    names = lines.select(F.col("file_name").alias("original_file")).distinct()
+    names = materialize(lines.select(F.col("file_name").alias("original_file")).distinct())
     name = F.col("original_file")
     reruns = names.where(name.rlike(_RERUN_STAMP)).select(
         F.regexp_replace(name, _RERUN_STAMP, "").alias("original_file"), name.alias("rerun_file")
@@ -42,7 +42,7 @@ def two_way_diff(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     paired = _paired(lines, pairs)
     one_sided = _count_texts(paired).where("in_original = 0 OR in_rerun = 0").select(*PAIR, "line_text")
     other_file = F.when(F.col("is_rerun"), F.col("original_file")).otherwise(F.col("rerun_file"))
-    return join_on(paired, as_lookup(one_sided), [*PAIR, "line_text"], "semi").select(
+    return join_lookup(paired, Lookup.of(one_sided), [*PAIR, "line_text"], "semi").select(
         "file_name", other_file.alias("other_file"), "line_no", "line_text"
     )
 
@@ -52,7 +52,6 @@ def write_diffs(lines: DataFrame, pairs: DataFrame, target: str, date_marker: st
 
     Where nothing differs the diff file is empty. Comparisons that lead to the same name share the file.
     """
-    pairs = materialize(pairs)
     diff_file = path_text("diff_", text_before(F.col("other_file"), date_marker), ".csv")
     differences = materialize(two_way_diff(lines, pairs).withColumn("diff_file", diff_file))
     paths = pairs.select(F.explode(F.array(*PAIR)).alias("other_file")).select(diff_file.alias("path"))
@@ -68,7 +67,6 @@ def write_diffs(lines: DataFrame, pairs: DataFrame, target: str, date_marker: st
 
 def summarize_diffs(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per pair: ``same``, ``repeats_differ`` or ``different``, and by how much. Other files are ``unpaired``."""
-    pairs = materialize(pairs)
     original, rerun = F.col("in_original"), F.col("in_rerun")
     verdict = (
         F.when(F.bool_or((original == 0) | (rerun == 0)), "different")
@@ -134,7 +132,7 @@ def estimate_similarity(lines: DataFrame, pairs: DataFrame) -> DataFrame:
 def _paired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each row once for every pair that its file is in, with the side that it stands on."""
     sides = pairs.selectExpr(*PAIR, "stack(2, original_file, false, rerun_file, true) AS (file_name, is_rerun)")
-    return join_on(rows, as_lookup(sides), ["file_name"])
+    return join_lookup(rows, Lookup.of(sides), ["file_name"])
 
 
 def _count_texts(paired: DataFrame) -> DataFrame:

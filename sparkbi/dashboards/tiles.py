@@ -10,7 +10,7 @@ from sparkbi.functions.csv_text import csv_cells
 from sparkbi.functions.filter_maps import filtered_file_name, override_filters
 from sparkbi.functions.names import named, record_of
 from sparkbi.functions.paths import path_text
-from sparkbi.operators.joins import as_lookup, join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.operators.matching import RuleIndex, mentioned_columns
 from sparkbi.plans.configs import CSV_FORMATS
 from sparkbi.registry import job
@@ -80,17 +80,17 @@ def export_tiles(queries: DataFrame, lines: DataFrame, target: str) -> DataFrame
     """Run planned tile queries, write each as ``<bucket>/<folder>/<file name>``, and return their figures."""
     figures = materialize(run_saved_queries(queries, lines, QUERY_KEY))
     counts = figures.groupBy(*QUERY_KEY).agg(F.count("*").alias("row_count"))
-    files = as_lookup(queries.drop("filters").join(counts, list(QUERY_KEY), "left").fillna(0, ["row_count"]))
-    figures = join_on(figures, files, QUERY_KEY)
+    files = Lookup.of(queries.drop("filters").join(counts, list(QUERY_KEY), "left").fillna(0, ["row_count"]))
+    figures = join_lookup(figures, files, QUERY_KEY)
     names = F.array(F.coalesce("dimension", F.lit("dimension")), *map(F.lit, FIGURES[1:]))
     is_written = F.col("status") == "written"
     write_files(
         figures.where(is_written).withColumn("line", record_of(FIGURES)),
-        files.where(is_written).withColumn("names", names).withColumn("header", csv_cells("names")),
+        files.rows.where(is_written).withColumn("names", names).withColumn("header", csv_cells("names")),
         target,
         order_by=["dimension_value"],
     )
-    save_report(files, target, "tile_files")
+    save_report(files.rows, target, "tile_files")
     return figures.select(*QUERY_KEY, "dimension_value", "file_name", "line_count", "amount")
 
 

@@ -53,6 +53,35 @@ def split_overlaps(users: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def plan_splits(log: DataFrame, time_limit: timedelta) -> DataFrame:
+    """Per run: the time that its calls took, that of its slowest split, and the splits that fit the time limit.
+
+    A split makes its calls one after another. A call without an answer counts like the run's slowest answer.
+    """
+    run = ["service", "table_partition"]
+    limit_ms = int(time_limit.total_seconds() * 1000)
+    slowest_answer = F.coalesce(F.max("longest_ms").over(Window.partitionBy(*run)), F.lit(0))
+    return (
+        log.select("call_id", *run, "split_no", "latency_ms")
+        .distinct()
+        .groupBy(*run, "split_no")
+        .agg(
+            F.coalesce(F.sum("latency_ms"), F.lit(0)).alias("answered_ms"),
+            F.max("latency_ms").alias("longest_ms"),
+            F.count_if(F.col("latency_ms").isNull()).alias("unanswered"),
+        )
+        .withColumn("split_ms", F.col("answered_ms") + F.col("unanswered") * slowest_answer)
+        .groupBy(*run)
+        .agg(
+            F.count("*").alias("splits_used"),
+            F.sum("split_ms").alias("total_ms"),
+            F.max("split_ms").alias("slowest_split_ms"),
+        )
+        .withColumn("fits", F.col("slowest_split_ms") <= limit_ms)
+        .withColumn("splits_needed", F.greatest(F.ceil(F.col("total_ms") / limit_ms), F.lit(1)))
+    )
+
+
 def estimate_latency(log: DataFrame) -> DataFrame:
     """The median and tail answer times per service and snapshot."""
     calls = log.select("call_id", "service", "table_partition", "latency_ms").where("latency_ms IS NOT NULL").distinct()
@@ -110,6 +139,12 @@ def split_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_overlaps(read_table(spark, data_dir, "user_attributes"), read_table(spark, data_dir, "delivery_log"))
 
 
+@job
+def delivery_split_plan(spark: SparkSession, data_dir: str, time_limit_minutes: float = 60) -> DataFrame:
+    """Tell from each past run's answer times whether its splits fit the time limit, and how many it needs."""
+    return plan_splits(read_table(spark, data_dir, "delivery_log"), timedelta(minutes=time_limit_minutes))
+
+
 @job
 def approx_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the services' typical and tail answer times, to choose a number of splits that fits the time."""

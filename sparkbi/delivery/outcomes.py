@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from sparkbi.delivery.answers import ACCEPTED_STATUS, answer_status, is_accepted
 from sparkbi.delivery.senders import Sender
+from sparkbi.settings import shuffle_partitions
 from sparkbi.storage import exists, qualify
 
 _CALL_SCHEMA = pa.schema(
@@ -99,7 +100,7 @@ class Delivery:
 
 def spread(requests: DataFrame, by: Sequence[str]) -> DataFrame:
     """Deal requests out to a fixed number of tasks. Sending takes time per call, so few bytes can be much work."""
-    return requests.repartition(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return requests.repartition(shuffle_partitions(requests.sparkSession), *by)
 
 
 def _call_sender(

@@ -1,5 +1,6 @@
 """What the services know of each user: the merged profile store, and the changes from day to day."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from sparkbi.functions.json_text import json_record
 from sparkbi.functions.text import is_filled
 from sparkbi.operators.columns import other_columns
-from sparkbi.operators.joins import as_lookup, join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.registry import job
 from sparkbi.sinks.merged_table import MergedTable
 from sparkbi.sinks.tables import save_report
@@ -18,11 +19,11 @@ from sparkbi.workspace import materialize, run_folder
 ATTRIBUTES = ("email", "store_name", "country", "order_count", "opted_in", "last_order_at")
 
 
-def newest_rows(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+def newest_rows(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Per key, its last row by day and then ``record_id``. The columns named in ``totals`` are aggregated instead."""
-    last = F.max_by(F.struct(*other_columns(rows, [key, *totals])), F.struct("table_partition", "record_id"))
-    merged = rows.groupBy(key).agg(last.alias("_last"), *(total.alias(name) for name, total in totals.items()))
-    return merged.select(key, "_last.*", *totals)
+    last = F.max_by(F.struct(*other_columns(rows, [*keys, *totals])), F.struct("table_partition", "record_id"))
+    merged = rows.groupBy(*keys).agg(last.alias("_last"), *(total.alias(name) for name, total in totals.items()))
+    return merged.select(*keys, "_last.*", *totals)
 
 
 def merge_snapshots(users: DataFrame, target: str) -> DataFrame:
@@ -37,15 +38,13 @@ def merge_snapshots(users: DataFrame, target: str) -> DataFrame:
         "external_id", "* EXCEPT (external_id)", "table_partition AS first_partition", "1L AS upsert_count"
     )
     store = MergedTable(users.sparkSession, f"{target}/profiles", upserts.schema, _merge_profiles)
+    day = F.col("table_partition").cast("string")
+    merged_up_to = F.try_element_at(F.from_json(F.lit(json.dumps(store.notes)), "map<string, bigint>"), day)
+    due = upserts.where(merged_up_to.isNull() | (F.col("record_id") > merged_up_to)).withColumn("day", day)
     # One row per calendar day.
-    for day, last_id in sorted(upserts.groupBy("table_partition").agg(F.max("record_id")).collect()):
-        merged_up_to = store.notes.get(str(day))
-        is_due = F.col("table_partition") == day
-        if merged_up_to is not None:
-            if last_id <= merged_up_to:
-                continue
-            is_due &= F.col("record_id") > merged_up_to
-        store.upsert(store.step + 1, upserts.where(is_due), {str(day): last_id})
+    last_ids = dict(sorted(due.groupBy("day").agg(F.max("record_id")).collect()))
+    if last_ids:
+        store.upsert_each(_merge_profiles(due, ["day", "external_id"]), "day", last_ids)
     return store.read()
 
 
@@ -68,7 +67,7 @@ def snapshot_changes(users: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -
     differing = F.array(*(F.when(~now[name].eqNullSafe(before[name]), name) for name in attributes))
     kind = F.when(before.isNull(), "added").when(now.isNull(), "removed").otherwise("changed")
     return (
-        join_on(rows, as_lookup(counts_towards), ["day"])
+        join_lookup(rows, Lookup.of(counts_towards), ["day"])
         .groupBy("table_partition", "external_id")
         .agg(F.max(F.when(is_current, F.col("state"))).alias("now"), F.max(F.when(~is_current, F.col("state"))).alias("before"))
         .where(~now.dropFields("record_id").eqNullSafe(before.dropFields("record_id")))
@@ -82,8 +81,8 @@ def snapshot_changes(users: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -
     )
 
 
-def _merge_profiles(upserts: DataFrame) -> DataFrame:
-    return newest_rows(upserts, "external_id", first_partition=F.min("first_partition"), upsert_count=F.sum("upsert_count"))
+def _merge_profiles(upserts: DataFrame, keys: Sequence[str] = ("external_id",)) -> DataFrame:
+    return newest_rows(upserts, keys, first_partition=F.min("first_partition"), upsert_count=F.sum("upsert_count"))
 
 
 @job

@@ -10,7 +10,7 @@ from sparkbi.delivery.outcomes import Delivery
 from sparkbi.delivery.rows import track_payload
 from sparkbi.delivery.senders import Sender, stand_in_flaky_track, stand_in_track
 from sparkbi.functions.text import is_filled
-from sparkbi.operators.joins import join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.registry import job
 from sparkbi.sinks.tables import save_table
 from sparkbi.sources.tables import read_table
@@ -28,7 +28,7 @@ def with_call_history(users: DataFrame, log: DataFrame) -> DataFrame:
         F.count_if(~F.col("ok")).alias("past_failures"),
         F.max("sent_at").alias("last_sent_at"),
     )
-    rows = join_on(users.where(is_filled(F.col("external_id"))), history, USER_DAY, "left")
+    rows = join_lookup(users.where(is_filled(F.col("external_id"))), Lookup.of(history), USER_DAY, "left")
     return rows.fillna(0, ["call_count", "past_failures"])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbi.delivery.answers import TRACK, USER_DAY, answer_message
-from sparkbi.operators.joins import join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
@@ -42,6 +42,9 @@ TRAITS = {
 # A trait gets a weight only if its link to rejections is about this many standard errors strong.
 _REQUIRED_EVIDENCE = 3.0
 
+# Until the answers say anything about it, an address without @ counts as a little riskier than others.
+_PRIOR_WEIGHTS = {"email_without_at": 0.1}
+
 
 @dataclass(frozen=True)
 class RejectionModel:
@@ -78,20 +81,20 @@ def count_examples(users: DataFrame, log: DataFrame) -> DataFrame:
     labels = calls.groupBy("table_partition", F.col("user_key").alias("external_id")).agg(
         F.bool_or(answer_message(F.col("body")).eqNullSafe(REJECTION_MESSAGE)).cast("double").alias("label")
     )
-    return join_on(with_traits(users), labels, USER_DAY).groupBy("table_partition", *TRAITS, "label").count()
+    return join_lookup(with_traits(users), Lookup.of(labels), USER_DAY).groupBy("table_partition", *TRAITS, "label").count()
 
 
 def fit_model(examples: DataFrame) -> RejectionModel:
     """Fit a sparse model. The penalty shrinks as examples grow, so chance patterns get no weight."""
     rows, rejected = _class_counts(examples)
     if rejected in (0, rows):
-        return RejectionModel(math.log((rejected + 1) / (rows - rejected + 1)), {})
+        return RejectionModel(math.log((rejected + 1) / (rows - rejected + 1)), _PRIOR_WEIGHTS)
     rate = rejected / rows
     penalty = _REQUIRED_EVIDENCE * math.sqrt(rate * (1 - rate) / rows)
     regression = LogisticRegression(weightCol="count", family="binomial", elasticNetParam=1.0, regParam=penalty, tol=1e-4)
     fitted = regression.fit(examples.withColumn("features", array_to_vector(F.array(*TRAITS))))
     weights = {trait: float(weight) for trait, weight in zip(TRAITS, fitted.coefficients.toArray()) if weight}
-    return RejectionModel(fitted.intercept, weights)
+    return RejectionModel(fitted.intercept, _PRIOR_WEIGHTS | weights)
 
 
 def judge_model(model: RejectionModel, examples: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +62,13 @@ def patch_profiles(table: DataFrame, target: str, sender: Sender, splits: int) -
         F.when(is_filled(user), F.concat(F.lit("/"), user, F.lit("/profile"))).alias("path"),
         json_record(numbered.drop("split_no", "split_position").schema).alias("body"),
     )
-    unsent = save_report(requests.where(~is_filled(user)), target, "unsent_rows")
-    delivery = Delivery(PROFILE, sender, f"{target}/outcomes", ["record_id"], stop_on_error=True)
-    outcomes = delivery.run(requests.where(is_filled(user)))
-    return outcomes.unionByName(unsent.withColumn("ok", F.lit(False)), allowMissingColumns=True)
+
+    def send_if_addressed(request: Mapping[str, Any]) -> str | None:
+        return sender(request) if request["path"] else None
+
+    outcomes = Delivery(PROFILE, send_if_addressed, f"{target}/outcomes", ["record_id"], stop_on_error=True).run(requests)
+    save_report(outcomes.where("path IS NULL").select(*requests.columns), target, "unsent_rows")
+    return outcomes
 
 
 def resend_users(table: DataFrame, users: Sequence[str], target: str, sender: Sender) -> DataFrame:

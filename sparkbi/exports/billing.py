@@ -9,7 +9,7 @@ from sparkbi.functions.csv_text import csv_header
 from sparkbi.functions.names import record_of
 from sparkbi.functions.paths import path_text
 from sparkbi.operators.columns import select_except
-from sparkbi.operators.joins import as_lookup
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
 from sparkbi.sinks.tables import save_report
@@ -43,21 +43,21 @@ def export_accounts(
     listed = lines.where(F.col(ACCOUNT).isin(list(accounts)))
     path = path_text(f"{folder}/", F.col("folder_name"), "/", F.col("anonymized_file_name"), ".csv")
     status = F.when(F.count("*").over(Window.partitionBy("path")) > 1, "withheld").otherwise("saved")
-    files = as_lookup(
+    files = Lookup.of(
         account_names(listed).select(ACCOUNT, path.alias("path"), "row_count").withColumn("status", status)
     )
     saved = files.where("status = 'saved'")
     shared = select_except(listed, NAMING_COLUMNS)
-    exported = shared.join(saved.select(ACCOUNT, "path"), ACCOUNT).select("path", *shared.columns)
+    exported = join_lookup(shared, saved.select(ACCOUNT, "path"), [ACCOUNT]).select("path", *shared.columns)
     write_files(
         exported.select("path", record_of(shared.columns).alias("line")),
-        saved.withColumn("header", F.lit(csv_header(shared.columns))),
+        saved.rows.withColumn("header", F.lit(csv_header(shared.columns))),
         target,
     )
     wanted = lines.sparkSession.range(1).select(
         F.explode(F.lit(sorted(set(accounts))).cast("array<bigint>")).alias(ACCOUNT)
     )
-    report = wanted.join(files, ACCOUNT, "left").fillna({"status": "without_lines", "row_count": 0})
+    report = wanted.join(files.rows, ACCOUNT, "left").fillna({"status": "without_lines", "row_count": 0})
     save_report(report, target, "accounts")
     return exported
 

@@ -1,6 +1,7 @@
 """Published extracts: new versions with another column, and weekly measures in long form."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from sparkbi.registry import job
 from sparkbi.sinks.tables import save_counts, save_csv, save_table
 from sparkbi.sources.csv import read_csv
 from sparkbi.sources.tables import read_table
-from sparkbi.workspace import materialize_with, run_folder, run_together
+from sparkbi.workspace import materialize_with, run_folder
 
 WEEKLY_MEASURES = ("total_impressions", "clicks", "impression_cost_usd", "orders_att", "orders_total_amount_usd_att")
 
@@ -44,9 +45,11 @@ def add_extract_column(
     """
     if new_name == old_name:
         raise ValueError("The new version needs a name of its own, so that the old one stays as it is")
-    edited = insert_after(extract, anchor, column, F.lit(""))
-    _, edited_csv = run_together(lambda: save_csv(extract, target, old_name), lambda: save_csv(edited, target, new_name))
-    return publish_csv(extract.sparkSession, edited_csv, schema or edited.schema, target, new_name)
+    spark = extract.sparkSession
+    add_column = partial(insert_after, anchor=anchor, name=column, value=F.lit(""))
+    new_schema = add_column(extract).schema
+    dumped = read_csv(spark, save_csv(extract, target, old_name), extract.schema)
+    return publish_csv(spark, save_csv(add_column(dumped), target, new_name), schema or new_schema, target, new_name)
 
 
 def weekly_measures(extract: DataFrame, dimensions: Sequence[str], measures: Sequence[str]) -> DataFrame:

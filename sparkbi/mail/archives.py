@@ -1,0 +1,95 @@
+"""Packing the CSV files of each mail folder into the archive that its mail carries."""
+
+import shutil
+import zipfile
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparkbi.functions.paths import base_name, extension
+from sparkbi.mail.outbox import CSV_ARCHIVE, FOLDER_KEY, listed_objects, mail_jobs, own_folder
+from sparkbi.operators.numbering import number_rows
+from sparkbi.plans.configs import read_configs
+from sparkbi.registry import job
+from sparkbi.settings import shuffle_partitions
+from sparkbi.sinks.tables import save_table
+from sparkbi.sources.folders import read_objects
+from sparkbi.storage import open_replacing, open_store, qualify
+from sparkbi.workspace import run_folder
+
+# What mail servers commonly accept.
+VOLUME_BYTES = 20 * 1024 * 1024
+
+# A volume never reaches across a run of this many files, so no running total covers a whole folder.
+_FILES_PER_RUN = 10_000
+
+
+def plan_archives(jobs: DataFrame, objects: DataFrame, volume_bytes: int = VOLUME_BYTES) -> DataFrame:
+    """Assign each CSV of each mail folder to an ``archive``, as a ``member`` named by its path in the folder.
+
+    Files are taken in name order, and a further volume begins whenever their sizes pass another ``volume_bytes``.
+    """
+    csv_files = objects.where(extension(base_name(F.col("object_name"))) == ".csv")
+    members = listed_objects(jobs.select(*FOLDER_KEY).distinct(), csv_files, own_folder()).selectExpr(
+        *FOLDER_KEY, "substr(object_name, length(prefix) + 1) AS member", "size_bytes"
+    )
+    bytes_before = "sum(size_bytes) OVER (PARTITION BY bucket_name, bucket_folder, run ORDER BY place) - size_bytes"
+    further_volume = F.format_string(CSV_ARCHIVE.replace(".zip", "_%d_%d.zip"), "run", "volume")
+    return (
+        number_rows(members, ["member"], within=FOLDER_KEY, name="place", start=0)
+        .selectExpr("*", f"place div {_FILES_PER_RUN} AS run")
+        .selectExpr("*", f"({bytes_before}) div {volume_bytes} AS volume")
+        .withColumn("archive", F.when(F.expr("run + volume = 0"), CSV_ARCHIVE).otherwise(further_volume))
+        .select(*FOLDER_KEY, "archive", "member", "size_bytes")
+    )
+
+
+def write_archives(plan: DataFrame, storage_dir: str, target: str) -> DataFrame:
+    """Zip the planned files of ``storage_dir`` into ``archives/<bucket>/<folder>/``, a volume at a time per task."""
+    spark = plan.sparkSession
+    volumes = (
+        plan.repartition(shuffle_partitions(spark), *FOLDER_KEY, "archive")
+        .groupBy(*FOLDER_KEY, "archive")
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+    )
+    pack = partial(_pack, source=qualify(spark, storage_dir), target=qualify(spark, f"{target}/archives"))
+    return save_table(volumes.mapInArrow(pack, volumes.schema), target, "archives")
+
+
+def _pack(batches: Iterable[pa.RecordBatch], source: str, target: str) -> Iterator[pa.RecordBatch]:
+    store, source_path = open_store(source)
+    for batch in batches:
+        for volume in batch.to_pylist():
+            folder = f"{volume['bucket_name']}/{volume['bucket_folder']}"
+            with (
+                open_replacing(f"{target}/{folder}/{volume['archive']}") as stream,
+                zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive,
+            ):
+                for member in volume["members"]:
+                    with store.open_input_file(f"{source_path}/{folder}/{member}") as file:
+                        is_large = file.size() > zipfile.ZIP64_LIMIT // 2
+                        with archive.open(member, "w", force_zip64=is_large) as entry:
+                            shutil.copyfileobj(file, entry)
+        yield batch
+
+
+@job
+def mail_csv_archives(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    storage_dir: str | None = None,
+    volume_bytes: int = VOLUME_BYTES,
+) -> DataFrame:
+    """Divide the CSV files of each mail folder into zip archives that are small enough to mail.
+
+    The files are those of the ``bucket_objects`` table. Given a ``storage_dir`` that holds them as
+    ``<bucket>/<object name>``, it is listed instead and the archives are written too.
+    """
+    plan = plan_archives(mail_jobs(read_configs(spark, data_dir)), read_objects(spark, data_dir, storage_dir), volume_bytes)
+    if storage_dir:
+        write_archives(plan, storage_dir, target or run_folder(spark, "mail_csv_archives"))
+    return plan

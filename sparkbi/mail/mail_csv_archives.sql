@@ -1,0 +1,16 @@
+WITH members AS (
+    SELECT bucket_name, folder AS bucket_folder, object_name[length(folder) + 2:] AS member, size_bytes,
+           (row_number() OVER (PARTITION BY bucket, folder ORDER BY object_name) - 1) // 10000 AS run
+    FROM (SELECT DISTINCT bucket, folder FROM mail_jobs)
+    JOIN bucket_objects ON bucket_name = bucket AND starts_with(object_name, folder || '/')
+    WHERE ends_with(ltrim(string_split(object_name, '/')[-1], '.'), '.csv')
+)
+SELECT bucket_name, bucket_folder,
+       CASE WHEN run = 0 AND volume = 0 THEN 'CSV_files.zip'
+            ELSE format('CSV_files_{}_{}.zip', run, volume) END AS archive,
+       member, size_bytes
+FROM (
+    SELECT *, (sum(size_bytes) OVER earlier - size_bytes)::BIGINT // (20 * 1024 * 1024) AS volume
+    FROM members
+    WINDOW earlier AS (PARTITION BY bucket_name, bucket_folder, run ORDER BY member)
+)

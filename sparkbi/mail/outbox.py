@@ -8,8 +8,7 @@ from sparkbi.operators.joins import join_by_prefix
 from sparkbi.plans.configs import REPORT_KINDS, read_configs, recipient_list
 from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report, save_table
-from sparkbi.sources.folders import list_objects
-from sparkbi.sources.tables import read_table
+from sparkbi.sources.folders import read_objects
 from sparkbi.workspace import materialize, run_folder
 
 FOLDER_KEY = ("bucket_name", "bucket_folder")
@@ -89,10 +88,6 @@ def store_attachments(jobs: DataFrame, objects: DataFrame, target: str) -> DataF
     return attachments
 
 
-def _objects(spark: SparkSession, data_dir: str, storage_dir: str | None) -> DataFrame:
-    return list_objects(spark, storage_dir) if storage_dir else read_table(spark, data_dir, "bucket_objects")
-
-
 @job
 def mail_attachment_manifest(
     spark: SparkSession, data_dir: str, target: str | None = None, storage_dir: str | None = None
@@ -103,7 +98,7 @@ def mail_attachment_manifest(
     """
     jobs = mail_jobs(read_configs(spark, data_dir))
     target = target or run_folder(spark, "mail_attachment_manifest")
-    return store_attachments(jobs, _objects(spark, data_dir, storage_dir), target)
+    return store_attachments(jobs, read_objects(spark, data_dir, storage_dir), target)
 
 
 @job
@@ -111,5 +106,5 @@ def mail_recipient_outbox(
     spark: SparkSession, data_dir: str, target: str | None = None, storage_dir: str | None = None
 ) -> DataFrame:
     """Plan a separate message for each recipient, so that none sees the others, as the table ``outbox``."""
-    messages = plan_messages(mail_jobs(read_configs(spark, data_dir)), _objects(spark, data_dir, storage_dir))
+    messages = plan_messages(mail_jobs(read_configs(spark, data_dir)), read_objects(spark, data_dir, storage_dir))
     return save_table(messages, target or run_folder(spark, "mail_recipient_outbox"), "outbox")

@@ -1,40 +1,71 @@
-"""Joins that hold up when one key carries a large share of the rows."""
+"""Joins that hold up when one key carries a large share of the rows. In all of them null keys equal each other."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkbi.functions.names import quoted
-from sparkbi.settings import BROADCAST_BYTES
+from sparkbi.functions.names import named, quoted
+from sparkbi.settings import BROADCAST_BYTES, shuffle_partitions
 from sparkbi.workspace import materialize_with
 
 _ROW_OVERHEAD_BYTES = 64
 
+# Keys with at least this share of the rows are salted, so there are at most a hundred of them.
+_HOT_SHARE = 0.01
 
-def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` with the named aggregates and ``is_small``, which tells if they may be broadcast."""
-    size = f"coalesce(sum(octet_length(cast(struct(*) AS string)) + {_ROW_OVERHEAD_BYTES}L), 0)"
-    return materialize_with(rows, is_small=F.expr(f"{size} <= {BROADCAST_BYTES.of(rows.sparkSession)}"), **metrics)
 
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of a join, computed once and measured."""
 
-def lookup_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`as_lookup`, taking the named aggregates in the same pass."""
-    stored, measured = measure(rows, **metrics)
-    return (F.broadcast(stored) if measured["is_small"] else stored), measured
+    rows: DataFrame
+    is_small: bool
+    metrics: Mapping[str, Any]
 
+    @classmethod
+    def of(cls, rows: DataFrame, **metrics: Column) -> "Lookup":
+        """Materialize ``rows``, taking their size and the named aggregates in the same pass."""
+        size = F.expr(f"coalesce(sum(octet_length(cast(struct(*) AS string)) + {_ROW_OVERHEAD_BYTES}L), 0)")
+        stored, measured = materialize_with(rows, size_bytes=size, **metrics)
+        return cls(stored, measured["size_bytes"] <= BROADCAST_BYTES.of(rows.sparkSession), measured)
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join: computed once, and broadcast only if it measures small."""
-    return lookup_with(rows)[0]
+    def where(self, condition: Column | str) -> "Lookup":
+        return replace(self, rows=self.rows.where(condition))
+
+    def select(self, *columns: str) -> "Lookup":
+        return replace(self, rows=self.rows.select(*columns))
+
+
+def join_lookup(rows: DataFrame, lookup: Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join by broadcast if the lookup measured small, and otherwise by a shuffle with the hot keys salted."""
+    if lookup.is_small:
+        return join_on(rows, F.broadcast(lookup.rows), keys, how)
+    return join_salted(rows, lookup.rows, keys, how)
+
+
+def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Spread the rows of each hot key over all tasks, and give every task that key's rows of ``other``.
+
+    One pass over the keys, without a shuffle, finds the hot ones.
+    """
+    key_hash = F.xxhash64(*map(named, keys))
+    hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
+    is_hot = F.array_contains(F.expr(f"cast(array({', '.join(map(str, hot_hashes))}) AS array<bigint>)"), key_hash)
+    salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # The input partition is part of the salt so that even equal rows spread out.
+    salted = rows.withColumn("_salt", F.pmod(F.expr("hash(struct(*), spark_partition_id())"), salts))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which null keys equal each other; each key is kept once.
+    """An inner, left, semi or anti join that keeps each key column once.
 
     When neither side is broadcast, a null-safe condition gives both sides a shuffle of their own that no
-    neighbouring step shares. That is the shape in which adaptive execution splits a hot key over many tasks.
+    neighbouring step shares. That is the shape in which adaptive execution splits oversized partitions.
     """
     aliases = {key: f"_other_key_{position}" for position, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
@@ -47,20 +78,17 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return join_on(rows, sizes, keys)
 
 
-def join_by_prefix(
-    rows: DataFrame, text: str, prefixes: DataFrame, prefix: str, keys: Sequence[str] = ()
-) -> DataFrame:
+def join_by_prefix(rows: DataFrame, text: str, prefixes: DataFrame, prefix: str, keys: Sequence[str] = ()) -> DataFrame:
     """Pair each row with the ``prefixes`` that its ``text`` starts with and that agree in ``keys``.
 
     The text is cut at each length that a prefix has, which turns the search into an equality join.
     There are no more such lengths than the longest prefix has characters.
     """
-    prefixes = as_lookup(prefixes.where(F.col(prefix).isNotNull()))
-    lengths = prefixes.agg(F.collect_set(F.length(prefix))).first()[0]
+    lookup = Lookup.of(prefixes.where(F.col(prefix).isNotNull()), lengths=F.collect_set(F.length(prefix)))
     cuts = (
-        rows.withColumn("_length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
+        rows.withColumn("_length", F.explode(F.lit(sorted(lookup.metrics["lengths"])).cast("array<int>")))
         .where(F.col("_length") <= F.length(text))
         .withColumn(prefix, F.left(text, "_length"))
         .drop("_length")
     )
-    return join_on(cuts, prefixes, [*keys, prefix])
+    return join_lookup(cuts, lookup, [*keys, prefix])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkbi.functions.names import named
 from sparkbi.functions.text import comma_pieces, is_filled
 from sparkbi.operators.columns import text_columns
-from sparkbi.operators.joins import as_lookup, join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 
 
 def mentioned_columns(table: DataFrame, rules: DataFrame, names: Column) -> list[str]:
@@ -43,7 +43,7 @@ class RuleIndex:
             ),
         )
         shortest = F.get("_conditions", 0)
-        self._entries = as_lookup(
+        self._entries = Lookup.of(
             rules.withColumn("_conditions", F.sort_array(conditions))
             .where(~F.array_contains("_conditions.column", 0))
             .withColumn("_column", F.coalesce(shortest["column"], F.lit(0)))
@@ -56,7 +56,7 @@ class RuleIndex:
         """One row for each row and rule that it passes, with the columns of both."""
         values = F.array(F.lit(""), *map(named, self._columns))
         probes = rows.select("*", F.posexplode(values).alias("_column", "_value"))
-        matched = join_on(probes.where(F.col("_value").isNotNull()), self._entries, ["_column", "_value"])
+        matched = join_lookup(probes.where(F.col("_value").isNotNull()), self._entries, ["_column", "_value"])
         for number, name in zip(self._numbers(), self._columns):
             choices = F.col(f"_choices_{number}")
             matched = matched.where(choices.isNull() | F.array_contains(choices, named(name)))

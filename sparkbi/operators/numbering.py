@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from sparkbi.functions.names import named, quoted
-from sparkbi.operators.joins import measure
+from sparkbi.operators.joins import Lookup
 from sparkbi.workspace import materialize
 
 _KEY_BITS = 64
@@ -80,8 +80,8 @@ def _with_integer_key(rows: DataFrame, order_by: Sequence[str], within: Sequence
 
 def _with_offsets(blocks: DataFrame, number_bits: int) -> DataFrame:
     """Running totals over blocks. Where there are too many for one task, they are put in blocks in turn."""
-    blocks, metrics = measure(blocks)
-    is_small = metrics["is_small"]
+    measured = Lookup.of(blocks)
+    blocks, is_small = measured.rows, measured.is_small
     if is_small or number_bits <= _BLOCK_BITS:
         offsets = blocks.selectExpr(
             "*",

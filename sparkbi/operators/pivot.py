@@ -13,7 +13,7 @@ from sparkbi.functions.names import named, quoted
 from sparkbi.functions.numbers import bare_number, decimal_value, finite
 from sparkbi.functions.text import is_filled
 from sparkbi.operators.columns import other_columns
-from sparkbi.operators.joins import join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.workspace import materialize_with
 
 # The columns under which a report server exports the measures of a view.
@@ -88,12 +88,12 @@ def measure_layouts(rows: DataFrame, table_key: str) -> DataFrame:
     )
 
 
-def arrange_values(rows: DataFrame, layouts: DataFrame, table_key: str) -> DataFrame:
+def arrange_values(rows: DataFrame, layouts: Lookup, table_key: str) -> DataFrame:
     """Add to gathered rows their table's layout and their ``values`` in the order of its ``measures``.
 
     Values are an array because each table has columns of its own. Tables without a layout are left out.
     """
-    arranged = join_on(rows.drop("line_count", "has_repeats"), layouts, [table_key])
+    arranged = join_lookup(rows.drop("line_count", "has_repeats"), layouts, [table_key])
     return arranged.withColumn("values", F.transform("measures", value_of))
 
 

@@ -16,6 +16,7 @@ from sparkbi.delivery.bulk import upload_splits
 from sparkbi.delivery.outcomes import SenderError
 from sparkbi.delivery.rows import upsert_rows
 from sparkbi.delivery.senders import Sender, stand_in_csv_import, stand_in_track
+from sparkbi.mail.archives import plan_archives, write_archives
 from sparkbi.mail.outbox import mail_jobs, store_attachments
 from sparkbi.plans.configs import CSV_FORMATS, DELIVERY_KINDS, PDF_FORMATS, read_configs, validate_configs
 from sparkbi.readiness.gates import gate_deliveries
@@ -25,7 +26,7 @@ from sparkbi.sinks.tables import save_table
 from sparkbi.sources.folders import list_objects
 from sparkbi.sources.tables import read_table, table_path
 from sparkbi.storage import exists, qualify
-from sparkbi.views.workbooks import export_workbooks
+from sparkbi.views.workbooks import export_workbooks, view_render_requests
 from sparkbi.workspace import materialize, run_folder, run_together
 
 logger = logging.getLogger(__name__)
@@ -164,13 +165,15 @@ class JobRun:
         return this_job.join(tally, "job_id", "left").withColumn("problem", F.lit(None).cast("string"))
 
     def _plan_mail(self, jobs: DataFrame) -> DataFrame:
-        """Store the PDF requests, and the attachments among the stored files and those that this run wrote."""
+        """Store the PDF requests, zip the CSV files that were written, and list all that the mails carry."""
+        catalog, mailings = self._table("report_catalog"), mail_jobs(jobs)
         written = list_objects(self.spark, self.storage)
-        objects = self._table("bucket_objects").join(written, ["bucket_name", "object_name"], "anti").unionByName(written)
-        requests = render_requests(with_dashboards(jobs, self._table("report_catalog")))
-        attachments, _ = run_together(
-            lambda: store_attachments(mail_jobs(jobs), objects, self.target),
-            lambda: save_table(requests, self.target, "render_requests"),
+        earlier = self._table("bucket_objects").join(written, ["bucket_name", "object_name"], "anti")
+        attachments, *_ = run_together(
+            lambda: store_attachments(mailings, earlier.unionByName(written), self.target),
+            lambda: write_archives(plan_archives(mailings, written), self.storage, self.target),
+            lambda: save_table(render_requests(with_dashboards(jobs, catalog)), self.target, "render_requests"),
+            lambda: save_table(view_render_requests(jobs, catalog), self.target, "view_render_requests"),
         )
         return attachments
 

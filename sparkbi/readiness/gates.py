@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbi.operators.joins import as_lookup, join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.plans.configs import DELIVERY_KINDS, read_configs
 from sparkbi.plans.refresh import REFRESH_KEY, read_dependencies
 from sparkbi.readiness.polls import TABLE_KEY, gate_message, says_ready, table_states
@@ -14,7 +14,7 @@ from sparkbi.sources.tables import read_table
 def gate_deliveries(configs: DataFrame, polls: DataFrame) -> DataFrame:
     """For each delivery job that names a table: its newest poll's time, whether it is ready, and why."""
     jobs = configs.where(F.col("job_kind").isin(*DELIVERY_KINDS)).select("file_path", *TABLE_KEY).dropna()
-    return join_on(jobs, table_states(polls), TABLE_KEY, "left").select(
+    return jobs.join(table_states(polls), list(TABLE_KEY), "left").select(
         "file_path",
         F.concat_ws(".", *TABLE_KEY).alias("source_table"),
         "polled_at",
@@ -66,7 +66,7 @@ def blocking_tables(dependencies: DataFrame, polls: DataFrame) -> DataFrame:
 def _needs_with_state(dependencies: DataFrame, states: DataFrame) -> DataFrame:
     """The distinct tables of each refresh, and whether they block it. One that was never polled does."""
     needs = dependencies.withColumnRenamed("schema_name", "project").select(*REFRESH_KEY, *TABLE_KEY).distinct()
-    return join_on(needs, as_lookup(states), TABLE_KEY, "left").withColumn("blocks", F.expr("ready IS NOT TRUE"))
+    return join_lookup(needs, Lookup.of(states), TABLE_KEY, "left").withColumn("blocks", F.expr("ready IS NOT TRUE"))
 
 
 @job

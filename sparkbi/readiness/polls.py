@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbi.functions.json_text import json_members, json_string, parse_json
-from sparkbi.operators.joins import as_lookup, join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.registry import job
 from sparkbi.sources.tables import read_table
 
@@ -95,10 +95,10 @@ def daily_waits(polls: DataFrame, patience_seconds: int) -> DataFrame:
     day_key = [*TABLE_KEY, "poll_day"]
     polls = polls.withColumn("poll_day", F.col("polled_at").cast("date"))
     first_ready = F.min(F.when(says_ready(F.col("body")), F.col("polled_at"))).alias("ready_at")
-    ready_times = as_lookup(polls.groupBy(*day_key).agg(first_ready))
+    ready_times = Lookup.of(polls.groupBy(*day_key).agg(first_ready))
     ready_at = F.col("ready_at")
     waits = (
-        join_on(polls, ready_times, day_key)
+        join_lookup(polls, ready_times, day_key)
         .groupBy(*day_key)
         .agg(
             F.min("polled_at").alias("first_poll_at"),

@@ -20,8 +20,11 @@ class Limit:
 # A lookup table is broadcast only up to this measured size.
 BROADCAST_BYTES = Limit("spark.sparkbi.broadcastBytes", 32 * 1024 * 1024)
 
-# An exported file with more rows continues in further pieces, each written by a task of its own.
-ROWS_PER_PIECE = Limit("spark.sparkbi.rowsPerPiece", 1_000_000)
+# One task writes at most about this many rows of an exported file.
+ROWS_PER_CHUNK = Limit("spark.sparkbi.rowsPerChunk", 2_000_000)
+
+# An exported file beyond this size is left in the pieces that its tasks wrote.
+BYTES_PER_FILE = Limit("spark.sparkbi.bytesPerFile", 2 * 1024**3)
 
 # A bulk split with more rows is sent as several uploads.
 ROWS_PER_UPLOAD = Limit("spark.sparkbi.rowsPerUpload", 10_000)
@@ -31,3 +34,8 @@ REQUESTS_PER_WAVE = Limit("spark.sparkbi.requestsPerWave", 100_000)
 
 # A stream takes about this much input per batch, so that a long backlog is committed step by step.
 BYTES_PER_BATCH = Limit("spark.sparkbi.bytesPerBatch", 256 * 1024**3)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

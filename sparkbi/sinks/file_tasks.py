@@ -3,6 +3,7 @@
 import hashlib
 import posixpath
 import re
+import shutil
 from collections.abc import Iterable, Iterator
 from itertools import count, groupby, takewhile
 from operator import itemgetter
@@ -15,8 +16,8 @@ from pyarrow import fs
 
 from sparkbi.storage import open_store, write_text
 
-STAGED_SCHEMA = """
-    path string, piece bigint, planned bigint, header string, draft string, piece_records bigint, piece_bytes bigint
+DRAFT_SCHEMA = """
+    path string, chunk bigint, planned bigint, header string, draft string, draft_records bigint, draft_bytes bigint
 """
 RECEIPT_SCHEMA = "path string, stored_as string, pieces bigint, row_count bigint, size_bytes bigint, verified boolean"
 
@@ -48,10 +49,10 @@ def count_csv_records(store: fs.FileSystem, path: str) -> int:
     return records
 
 
-def stage_pieces(
+def stage_chunks(
     batches: Iterable[pa.RecordBatch], staging: str, target: str, is_csv: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Stream each piece into a draft file of this task attempt's own, and read it back."""
+    """Stream each chunk into a draft file of this task attempt's own, and read it back."""
     store, staging_path = open_store(staging)
     target_path = open_store(target)[1]
     folders = set()
@@ -70,12 +71,12 @@ def stage_pieces(
         folders.add(posixpath.dirname(f"{target_path}/{stored_name(opening['path'])}"))
         staged = {
             "path": opening["path"],
-            "piece": opening["piece"],
+            "chunk": opening["chunk"],
             "planned": opening["planned"],
             "header": header,
             "draft": draft,
-            "piece_records": records,
-            "piece_bytes": store.get_file_info(draft_path).size,
+            "draft_records": records,
+            "draft_bytes": store.get_file_info(draft_path).size - len(header.encode()),
         }
         yield pa.RecordBatch.from_pylist([staged])
     for folder in folders:
@@ -91,11 +92,11 @@ def publish_pieces(batches: Iterable[pa.RecordBatch], staging: str, target: str)
         name = stored_name(staged["path"], staged["piece"])
         if store.get_file_info(f"{target_path}/{name}").type == fs.FileType.Directory:
             name = posixpath.join(posixpath.dirname(name), "!" + posixpath.basename(name))
-        draft, final = f"{staging_path}/{staged['draft']}", f"{target_path}/{name}"
+        drafts, final = [f"{staging_path}/{draft}" for draft in staged["drafts"]], f"{target_path}/{name}"
         try:
-            store.move(draft, final)
+            _move_together(store, drafts, len(staged["header"].encode()), final)
         except OSError:
-            moved_earlier = not store.get_file_info(draft).is_file
+            moved_earlier = not store.get_file_info(drafts[0]).is_file
             if not (moved_earlier and store.get_file_info(final).size == staged["piece_bytes"]):
                 raise
         return name
@@ -116,15 +117,31 @@ def publish_pieces(batches: Iterable[pa.RecordBatch], staging: str, target: str)
         yield receipts.add_column(1, "stored_as", pa.array(names, batch["path"].type))
 
 
+def _move_together(store: fs.FileSystem, drafts: list[str], header_bytes: int, final: str) -> None:
+    """Turn drafts that each begin with the header into the one file ``final``."""
+    if len(drafts) == 1:
+        store.move(drafts[0], final)
+        return
+    joined = f"{drafts[0]}-{uuid4().hex}"
+    with store.open_output_stream(joined, compression=None) as output:
+        for place, draft in enumerate(drafts):
+            with store.open_input_stream(draft, compression=None) as source:
+                source.read(header_bytes if place else 0)
+                shutil.copyfileobj(source, output, _READ_BYTES)
+    store.move(joined, final)
+    for draft in drafts:
+        store.delete_file(draft)
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Buffer, int]]:
-    """Cut batches where the piece changes. A run is its piece's first row, its text and its number of lines."""
-    piece_of = itemgetter("path", "piece")
+    """Cut batches where the chunk changes. A run is its chunk's first row, its text and its number of lines."""
+    chunk_of = itemgetter("path", "chunk")
     opening = None
     for batch in filter(len, batches):
-        changes = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in piece_of(batch)))
+        changes = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in chunk_of(batch)))
         starts = [0, *(index + 1 for index in pc.indices_nonzero(changes).to_pylist())]
         for first, start, end in zip(batch.take(starts).to_pylist(), starts, [*starts[1:], len(batch)]):
-            if opening is None or piece_of(first) != piece_of(opening):
+            if opening is None or chunk_of(first) != chunk_of(opening):
                 opening = first
             lines = batch["text"][start:end].drop_null()
             text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), pa.scalar("", lines.type))

@@ -1,14 +1,16 @@
 """Many files under exact names, written in one pass.
 
 Spark's own writers choose their file names, but partners and mail jobs expect names that come from the data.
-Here Spark renders, shuffles and sorts the lines, and tasks stream them into a staging folder. Files take their
+Here Spark shuffles, sorts and renders the lines, and tasks stream them into a staging folder. Files take their
 final names only after all of them were read back and found whole, so neither a lost executor nor a stopped run
 leaves half a file behind.
 
-A file beyond ``spark.sparkbi.rowsPerPiece`` rows would tie up one task. It continues in further pieces that
-other tasks write: ``name.csv``, ``name.part-00001.csv`` and so on, each with the header.
+A large file is written in chunks by many tasks, and the chunks are then put together. Beyond
+``spark.sparkbi.bytesPerFile`` even that would tie up one task, so such a file stays in pieces:
+``name.csv``, ``name.part-00001.csv`` and so on, each with the header.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial, reduce
 from uuid import uuid4
@@ -18,12 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkbi.functions.csv_text import csv_line
-from sparkbi.operators.joins import join_on, lookup_with
-from sparkbi.settings import ROWS_PER_PIECE
+from sparkbi.operators.joins import Lookup, join_lookup
+from sparkbi.settings import BYTES_PER_FILE, ROWS_PER_CHUNK
 from sparkbi.sinks import file_tasks
 from sparkbi.storage import open_store, qualify
 from sparkbi.workspace import materialize, materialize_with
 
+# Below these numbers of rows and files, a further task costs more than it saves.
+_SMALLEST_CHUNK_ROWS = 20_000
+_FILES_PER_TASK = 200
+
 
 class ExportMismatch(RuntimeError):
     """Written files don't hold the number of records that was planned for them."""
@@ -54,86 +60,104 @@ def write_files(
     """
     target = qualify(lines.sparkSession, target)
     staging = f"{target}/_staging-{uuid4().hex}"
-    stage = partial(file_tasks.stage_pieces, staging=staging, target=target, is_csv=is_csv)
-    drafts = [
-        _as_text(pieces).mapInArrow(stage, file_tasks.STAGED_SCHEMA)
-        for pieces in _cut_into_pieces(lines, files, order_by, position)
-    ]
+    chunking = _Chunking(files)
+    stage = partial(file_tasks.stage_chunks, staging=staging, target=target, is_csv=is_csv)
+    publish = partial(file_tasks.publish_pieces, staging=staging, target=target)
+    drafts = [_as_text(chunks).mapInArrow(stage, file_tasks.DRAFT_SCHEMA) for chunks in chunking.cut(lines, order_by, position)]
     store, staging_path = open_store(staging)
     store.create_dir(staging_path)
     try:
-        staged, metrics = materialize_with(
-            _verify(reduce(DataFrame.union, drafts)),
-            mismatches=F.count_if(~F.col("verified")),
-            continuations=F.count_if(F.col("piece") > 0),
+        pieces, counts = materialize_with(
+            _as_pieces(reduce(DataFrame.union, drafts).repartition(chunking.tasks, "path")),
+            mismatches=F.expr("count_if(NOT verified)"),
+            continuations=F.expr("count_if(piece > 0)"),
         )
-        if strict and metrics["mismatches"]:
-            example = staged.where(~F.col("verified")).first()
+        if strict and counts["mismatches"]:
+            example = pieces.where("NOT verified").first()
             raise ExportMismatch(f"{example.path} holds {example.row_count} records instead of {example.planned}")
-        publish = partial(file_tasks.publish_pieces, staging=staging, target=target)
         # The first piece goes last, so that its presence means that the whole file is there.
-        if metrics["continuations"]:
-            materialize(staged.where("piece > 0").mapInArrow(publish, file_tasks.RECEIPT_SCHEMA))
-        return materialize(staged.where("piece = 0").mapInArrow(publish, file_tasks.RECEIPT_SCHEMA))
+        if counts["continuations"]:
+            continuations = pieces.where("piece > 0").repartition(chunking.tasks, "path", "piece")
+            materialize(continuations.mapInArrow(publish, file_tasks.RECEIPT_SCHEMA))
+        return materialize(pieces.where("piece = 0").mapInArrow(publish, file_tasks.RECEIPT_SCHEMA))
     finally:
         store.delete_dir(staging_path)
 
 
-def _cut_into_pieces(
-    lines: DataFrame, files: DataFrame, order_by: Sequence[str], position: str | None
-) -> list[DataFrame]:
-    """The lines in writing order. The first row of each ``path`` and ``piece`` carries the file's plan."""
-    piece_rows = ROWS_PER_PIECE.of(lines.sparkSession)
-    pieces = f"greatest(ceil(row_count / {piece_rows}), 1) AS pieces"
-    plan, metrics = lookup_with(
-        files.selectExpr("path", "header", "row_count AS planned", pieces),
-        large_pieces=F.expr("sum(if(pieces > 1, pieces, 0))"),
-    )
-    order_by = [position] if position else list(order_by)
-    lines = lines.select("path", "line", *order_by)
-    if position:
-        return [_hash_pieces(lines, plan, f"least({position} div {piece_rows}, pieces - 1)", order_by)]
-    if not metrics["large_pieces"]:
-        return [_hash_pieces(lines, plan, "0L", order_by)]
-    if not order_by:
-        # The input partition is part of the hash so that even equal lines spread out.
-        return [_hash_pieces(lines, plan, "pmod(xxhash64(line, spark_partition_id()), pieces)", order_by)]
-    ranges = (
-        join_on(lines, plan.where("pieces > 1").drop("pieces"), ["path"])
-        .repartitionByRange(metrics["large_pieces"], "path", *order_by)
-        .sortWithinPartitions("path", *order_by)
-        .withColumn("piece", F.spark_partition_id().cast("bigint"))
-    )
-    return [_hash_pieces(lines, plan.where("pieces = 1"), "0L", order_by), ranges]
+class _Chunking:
+    """How the planned files are dealt out: in chunks small enough to give every core several."""
 
+    def __init__(self, files: DataFrame) -> None:
+        spark = files.sparkSession
+        self._plan = Lookup.of(
+            files.selectExpr("path", "header", "row_count AS planned"),
+            files=F.count("*"),
+            lines=F.expr("coalesce(sum(planned), 0)"),
+            largest=F.expr("coalesce(max(planned), 0)"),
+        )
+        totals = self._plan.metrics
+        fair_share = totals["lines"] // (4 * spark.sparkContext.defaultParallelism)
+        self._rows = min(max(fair_share, _SMALLEST_CHUNK_ROWS), ROWS_PER_CHUNK.of(spark))
+        self.tasks = math.ceil(max(totals["lines"] / self._rows, totals["files"] / _FILES_PER_TASK, 1))
+
+    def cut(self, lines: DataFrame, order_by: Sequence[str], position: str | None) -> list[DataFrame]:
+        """The lines in writing order. The first row of each ``path`` and ``chunk`` carries the file's plan."""
+        order_by = [position] if position else list(order_by)
+        lines = lines.select("path", "line", *order_by)
+        if self._plan.metrics["largest"] <= self._rows:
+            return [self._by_number(lines, self._plan, "0L", order_by)]
+        if position:
+            return [self._by_number(lines, self._plan, f"{position} div {self._rows}", order_by)]
+        if not order_by:
+            # The input partition is part of the hash so that even equal lines spread out.
+            return [self._by_number(lines, self._plan, "xxhash64(line, spark_partition_id())", order_by)]
+        ranges = (
+            join_lookup(lines, self._plan.where(f"planned > {self._rows}"), ["path"])
+            .repartitionByRange(self.tasks, "path", *order_by)
+            .sortWithinPartitions("path", *order_by)
+            .withColumn("chunk", F.spark_partition_id().cast("bigint"))
+        )
+        return [self._by_number(lines, self._plan.where(f"planned <= {self._rows}"), "0L", order_by), ranges]
 
-def _hash_pieces(lines: DataFrame, plan: DataFrame, piece: str, order_by: Sequence[str]) -> DataFrame:
-    """Bring each piece together behind a row without a line, which also makes sure that empty files exist."""
-    body = join_on(lines, plan.select("path", "pieces"), ["path"]).selectExpr("* EXCEPT (pieces)", f"{piece} AS piece")
-    openings = plan.selectExpr("path", "header", "planned", "explode(sequence(0L, pieces - 1)) AS piece")
-    # Paths start alike, so a hash as the first sort key saves most comparisons.
-    return (
-        openings.unionByName(body, allowMissingColumns=True)
-        .repartition("path", "piece")
-        .sortWithinPartitions(F.expr("xxhash64(path, piece)"), "path", "piece", F.expr("planned IS NULL"), *order_by)
-    )
+    def _by_number(self, lines: DataFrame, plan: Lookup, number: str, order_by: Sequence[str]) -> DataFrame:
+        """Bring each chunk together behind a row without a line, which also makes sure that empty files exist."""
+        chunks = f"greatest(ceil(planned / {self._rows}), 1)"
+        body = join_lookup(lines, plan.select("path", "planned"), ["path"]).selectExpr(
+            "* EXCEPT (planned)", f"pmod({number}, {chunks}) AS chunk"
+        )
+        openings = plan.rows.selectExpr("*", f"explode(sequence(0L, {chunks} - 1)) AS chunk")
+        # Paths start alike, so a hash as the first sort key saves most comparisons.
+        return (
+            openings.unionByName(body, allowMissingColumns=True)
+            .repartition(self.tasks, "path", "chunk")
+            .sortWithinPartitions(F.expr("xxhash64(path, chunk)"), "path", "chunk", F.expr("planned IS NULL"), *order_by)
+        )
 
 
-def _as_text(pieces: DataFrame) -> DataFrame:
+def _as_text(chunks: DataFrame) -> DataFrame:
     line = F.col("line")
-    if isinstance(pieces.schema["line"].dataType, StructType):
-        pieces = pieces.withColumn("line", F.when(line.isNotNull(), csv_line(line)))
-    return pieces.selectExpr("path", "piece", "planned", "header", "concat(line, chr(10)) AS text")
-
-
-def _verify(staged: DataFrame) -> DataFrame:
-    """Number the pieces of each file from 0, add them up, and compare with the plan."""
-    # A fixed number of partitions keeps publishing parallel: its cost lies in the files, not in these few bytes.
-    return staged.repartition(staged.sparkSession.sparkContext.defaultParallelism, "path").selectExpr(
-        "* EXCEPT (piece, piece_records)",
-        "row_number() OVER (PARTITION BY path ORDER BY piece) - 1 AS piece",
-        "count(*) OVER (PARTITION BY path) AS pieces",
-        "sum(piece_records) OVER (PARTITION BY path) AS row_count",
-        "sum(piece_bytes) OVER (PARTITION BY path) AS size_bytes",
-        "sum(piece_records) OVER (PARTITION BY path) = planned AS verified",
+    if isinstance(chunks.schema["line"].dataType, StructType):
+        chunks = chunks.withColumn("line", F.when(line.isNotNull(), csv_line(line)))
+    return chunks.selectExpr("path", "chunk", "planned", "header", "concat(line, chr(10)) AS text")
+
+
+def _as_pieces(drafts: DataFrame) -> DataFrame:
+    """Add up each file's drafts and compare with the plan. They form one piece, or one each if the file is too large."""
+    limit = BYTES_PER_FILE.of(drafts.sparkSession)
+    return (
+        drafts.selectExpr(
+            "*",
+            "row_number() OVER (PARTITION BY path ORDER BY chunk) - 1 AS place",
+            "count(*) OVER (PARTITION BY path) AS chunks",
+            "sum(draft_records) OVER (PARTITION BY path) AS row_count",
+            "sum(draft_bytes) OVER (PARTITION BY path) AS body_bytes",
+        )
+        .selectExpr("*", f"if(body_bytes > {limit}, chunks, 1) AS pieces", f"if(body_bytes > {limit}, place, 0) AS piece")
+        .groupBy("path", "piece", "pieces", "header", "planned", "row_count", "body_bytes")
+        .agg(
+            F.expr("sort_array(collect_list(struct(chunk, draft))).draft AS drafts"),
+            F.expr("sum(draft_bytes) + octet_length(header) AS piece_bytes"),
+            F.expr("body_bytes + pieces * octet_length(header) AS size_bytes"),
+            F.expr("row_count = planned AS verified"),
+        )
     )

@@ -52,11 +52,25 @@ class MergedTable:
 
     def upsert(self, step: int, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Merge ``changes`` in and keep ``notes`` with them, unless ``step`` is committed already."""
-        if step <= self.step:
-            return
-        parts = [*self._state["parts"], self._write(self._merge(changes))]
+        if step > self.step:
+            self._commit(step, self._write(self._merge(changes)), notes or {})
+
+    def upsert_each(self, changes: DataFrame, column: str, notes: Mapping[str, Any]) -> None:
+        """Commit a step for each value of ``column`` that ``notes`` lists, in that order and with that note.
+
+        The changes of all steps are written in one pass, so they must already hold one row per value and key.
+        """
+        folder = uuid4().hex
+        changes.write.partitionBy(column).parquet(f"{self._folder}/parts/{folder}")
+        for value, note in notes.items():
+            part = f"{folder}/{column}={value}"
+            self._written_here.add(part)
+            self._commit(self.step + 1, part, {value: note})
+
+    def _commit(self, step: int, part: str, notes: Mapping[str, Any]) -> None:
+        parts = [*self._state["parts"], part]
         kept = parts if len(parts) <= self._max_parts else [self._write(self._read(parts))]
-        state = {"step": step, "parts": kept, "notes": {**self.notes, **(notes or {})}}
+        state = {"step": step, "parts": kept, "notes": {**self.notes, **notes}}
         write_text(f"{self._folder}/commits/{step:020d}.json", json.dumps(state))
         self._state = state
         if kept != parts:
@@ -65,7 +79,8 @@ class MergedTable:
     def _read(self, parts: list[str]) -> DataFrame:
         if not parts:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        rows = self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/parts/{part}" for part in parts))
+        folders = [f"{self._folder}/parts/{part}" for part in parts]
+        rows = self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
         return self._merge(rows) if len(parts) > 1 else rows
 
     def _write(self, rows: DataFrame) -> str:

@@ -8,7 +8,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbi.operators.joins import as_lookup, join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.sources.tables import read_table
 from sparkbi.storage import open_store, qualify
 from sparkbi.workspace import materialize, materialize_with
@@ -39,7 +39,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             "sum(length) OVER (PARTITION BY file_name ORDER BY range_start) - length - first_id AS shift",
         )
     )
-    located = join_on(lines, as_lookup(ranges), ["file_name", "range_start"])
+    located = join_lookup(lines, Lookup.of(ranges), ["file_name", "range_start"])
     return located.selectExpr("file_name", "id + shift AS line_no", "line_text")
 
 
@@ -78,6 +78,11 @@ def list_objects(spark: SparkSession, folder: str, bucket: str | None = None) ->
     )
 
 
+def read_objects(spark: SparkSession, data_dir: str, storage_dir: str | None = None) -> DataFrame:
+    """The objects below ``<storage_dir>/<bucket>/`` if that is given, otherwise the ``bucket_objects`` table."""
+    return list_objects(spark, storage_dir) if storage_dir else read_table(spark, data_dir, "bucket_objects")
+
+
 def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.json`` files under ``<folder>/<job kind>/``, empty ones too: ``file_path``, ``job_kind`` and ``body``."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkbi.operators.joins import as_lookup, join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 
 
 def promote_header(sheet_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -16,7 +16,7 @@ def promote_header(sheet_rows: DataFrame, columns: Mapping[str, str]) -> DataFra
     """
     places = F.array(*(F.array_position("cells", header).cast("int") - 1 for header in columns.values()))
     headers = sheet_rows.where(F.col("row_no") == 0).select("sheet_url", places.alias("places"))
-    rows = join_on(sheet_rows.where(F.col("row_no") != 0), as_lookup(headers), ["sheet_url"], "left")
+    rows = join_lookup(sheet_rows.where(F.col("row_no") != 0), Lookup.of(headers), ["sheet_url"], "left")
     return rows.select(
         "sheet_url",
         "row_no",

@@ -1,8 +1,11 @@
 """File access that works the same inside and outside tasks, on local disks, HDFS and object stores."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -45,10 +48,17 @@ def read_text(uri: str) -> str:
 
 def write_text(uri: str, text: str) -> None:
     """Write a small file so that readers see all of it or none."""
+    with open_replacing(uri) as stream:
+        stream.write(text.encode())
+
+
+@contextmanager
+def open_replacing(uri: str) -> Iterator[pa.NativeFile]:
+    """A stream whose content takes the place of the file at a qualified path once it is complete."""
     store, path = open_store(uri)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid4().hex}"
     store.create_dir(folder)
     with store.open_output_stream(draft, compression=None) as stream:
-        stream.write(text.encode())
+        yield stream
     store.move(draft, path)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sparkbi.delivery.answers import USER_DAY, track_calls, with_verdicts
 from sparkbi.delivery.profiles import newest_rows
 from sparkbi.functions.text import is_filled
-from sparkbi.operators.joins import join_on
+from sparkbi.operators.joins import Lookup, join_lookup, join_salted
 from sparkbi.registry import job
 from sparkbi.sinks.merged_table import MergedTable
 from sparkbi.sources.tables import USER_ATTRIBUTES, stream_table
@@ -17,7 +17,7 @@ from sparkbi.workspace import materialize_with, run_folder, run_together
 def track_profiles(users: DataFrame, target: str, every: str | None = None) -> DataFrame:
     """Keep each user's newest row in the stored table ``profiles``. Rows without a user are quarantined."""
     schema = users.selectExpr("user_id", "* EXCEPT (user_id)").schema
-    table = MergedTable(users.sparkSession, f"{target}/profiles", schema, lambda rows: newest_rows(rows, "user_id"))
+    table = MergedTable(users.sparkSession, f"{target}/profiles", schema, lambda rows: newest_rows(rows, ["user_id"]))
     has_user = is_filled(F.col("user_id"))
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
@@ -60,14 +60,14 @@ def track_confirmations(users: DataFrame, log: DataFrame, target: str, every: st
         batch, seen = materialize_with(batch, days=F.collect_set(F.unix_date("table_partition")))
         on_these_days = F.col("table_partition").isin([F.date_from_unix_date(F.lit(day)) for day in seen["days"]])
         new_rows = batch.where("record_id IS NOT NULL").select(*rows.columns)
-        new_answers = _earliest(batch.where("record_id IS NULL").select(*answers.columns))
-        known_answers = stored_answers.read().where(on_these_days).unionByName(new_answers)
-        waiting_rows = stored_rows.read().where(on_these_days)
-        matches = join_on(new_rows, known_answers, USER_DAY).unionByName(join_on(waiting_rows, new_answers, USER_DAY))
+        new_answers = Lookup.of(_earliest(batch.where("record_id IS NULL").select(*answers.columns)))
+        matches = join_lookup(stored_rows.read().where(on_these_days).unionByName(new_rows), new_answers, USER_DAY)
+        if stored_answers.step >= 0:
+            matches = matches.unionByName(join_salted(new_rows, stored_answers.read().where(on_these_days), USER_DAY))
         run_together(
             lambda: confirmations.upsert(batch_no, matches),
             lambda: stored_rows.upsert(batch_no, new_rows),
-            lambda: stored_answers.upsert(batch_no, new_answers),
+            lambda: stored_answers.upsert(batch_no, new_answers.rows),
         )
 
     run_stream(arrivals, confirm, target, every)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkbi.functions.csv_text import csv_cells, csv_fields
 from sparkbi.functions.numbers import DECIMAL_PATTERN
-from sparkbi.operators.joins import as_lookup, join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.operators.numbering import number_rows
 from sparkbi.operators.pivot import (
     MEASURE_NAMES,
@@ -24,7 +24,7 @@ from sparkbi.workspace import materialize, run_folder, run_together
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column: the narrowest type that fits every filled field of the well-formed lines."""
-    headers = as_lookup(_headers(lines))
+    headers = Lookup.of(_headers(lines))
     field = F.col("field")
     kind = (
         F.when(field == "", "empty")
@@ -52,8 +52,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        _headers(lines)
-        .select("file_name", F.posexplode("names").alias("column_no", "column_name"))
+        headers.rows.select("file_name", F.posexplode("names").alias("column_no", "column_name"))
         .join(kinds, ["file_name", "column_no"], "left")
         .groupBy("file_name", "column_no", "column_name")
         .agg(inferred_type.alias("inferred_type"), filled.alias("filled_count"), count_of("empty").alias("empty_count"))
@@ -66,7 +65,7 @@ def normalize_views(lines: DataFrame, target: str) -> DataFrame:
     Returns ``file_name``, ``header`` and ``cells`` for every written row. The reports ``refused_files`` and
     ``dropped_lines`` hold the rest.
     """
-    shapes = as_lookup(_shapes(_headers(lines)))
+    shapes = Lookup.of(_shapes(_headers(lines)))
     records = materialize(
         _data_lines(lines, shapes).select(
             "file_name",
@@ -86,21 +85,21 @@ def normalize_views(lines: DataFrame, target: str) -> DataFrame:
     )
     plain_sizes = plain.groupBy("file_name").agg(F.count("*").alias("row_count"))
     layouts = measure_layouts(gathered, "file_name").unionByName(plain_sizes, allowMissingColumns=True)
-    files = as_lookup(_plan_files(shapes, layouts))
+    files = Lookup.of(_plan_files(shapes.rows, layouts))
     accepted = files.where("form IN ('pivot', 'plain')")
 
     wide_rows = arrange_values(gathered, accepted.select("file_name", "measures", "header"), "file_name").selectExpr(
         "file_name", "header", "dimensions", "concat(dimensions, transform(values, value -> nvl(value, ''))) AS cells"
     )
-    plain_rows = join_on(indexed, accepted.select("file_name", "header"), ["file_name"]).selectExpr(
+    plain_rows = join_lookup(indexed, accepted.select("file_name", "header"), ["file_name"]).selectExpr(
         "file_name", "header", "row_index", "array_prepend(fields, string(row_index)) AS cells"
     )
     rows = wide_rows.unionByName(plain_rows, allowMissingColumns=True)
-    all_files = lines.select("file_name").distinct().join(files, "file_name", "left").fillna("no_header", ["form"])
+    all_files = lines.select("file_name").distinct().join(files.rows, "file_name", "left").fillna("no_header", ["form"])
     refused = all_files.where("form NOT IN ('pivot', 'plain')").selectExpr("file_name", "form AS reason")
     dropped = records.where("line_text IS NOT NULL").select("file_name", "line_no", "line_text")
     run_together(
-        lambda: _write(rows, accepted, target),
+        lambda: _write(rows, accepted.rows, target),
         lambda: save_report(refused, target, "refused_files"),
         lambda: save_report(dropped, target, "dropped_lines"),
     )
@@ -111,9 +110,9 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 0").select("file_name", csv_fields(F.col("line_text")).alias("names"))
 
 
-def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _data_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     """The lines below a header with their ``fields``, which are null if malformed or not one per name."""
-    parsed = join_on(lines.where("line_no != 0"), headers, ["file_name"]).withColumn(
+    parsed = join_lookup(lines.where("line_no != 0"), headers, ["file_name"]).withColumn(
         "fields", csv_fields(F.col("line_text"))
     )
     return parsed.withColumn("fields", F.when(F.array_size("fields") == F.array_size("names"), F.col("fields")))

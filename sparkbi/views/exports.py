@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbi.operators.joins import as_lookup
+from sparkbi.operators.joins import Lookup
 from sparkbi.operators.numbering import number_rows
 from sparkbi.operators.pivot import arrange_values, gather_cells, measure_layouts, parse_numbers, value_of
 from sparkbi.registry import job
@@ -19,11 +19,11 @@ from sparkbi.workspace import materialize, run_folder, run_together
 def export_strict_pivots(lines: DataFrame, target: str) -> DataFrame:
     """Write each view's wide form and return its rows. Views with a repeated cell are refused and reported."""
     gathered = gather_views(lines)
-    layouts = as_lookup(measure_layouts(gathered, "view_id").withColumn("path", view_path("wide")))
+    layouts = Lookup.of(measure_layouts(gathered, "view_id").withColumn("path", view_path("wide")))
     accepted = layouts.where("NOT has_repeats")
     rows = arrange_values(gathered, accepted, "view_id")
     refused = gathered.where("has_repeats").groupBy("view_id").agg(F.count("*").alias("ambiguous_rows"))
-    run_together(lambda: write_wide_views(rows, accepted, target), lambda: save_report(refused, target, "refused_views"))
+    run_together(lambda: write_wide_views(rows, accepted.rows, target), lambda: save_report(refused, target, "refused_views"))
     return rows.selectExpr(*ROW_KEY, "measures AS measure_names", "values AS measure_values")
 
 
@@ -42,7 +42,7 @@ def export_mean_pivots(lines: DataFrame, target: str, shown: Mapping[str, str] =
     )
     gathered = materialize(gather_cells(cells, keys))
     usable = gathered.where("is_usable")
-    accepted = as_lookup(
+    accepted = Lookup.of(
         gathered.groupBy("view_id")
         .agg(F.count("bad_value").alias("bad_rows"))
         .where("bad_rows = 0")
@@ -53,7 +53,7 @@ def export_mean_pivots(lines: DataFrame, target: str, shown: Mapping[str, str] =
     rows = arrange_values(usable, accepted, "view_id")
     refused = gathered.where("bad_value IS NOT NULL").groupBy("view_id", "bad_value")
     run_together(
-        lambda: write_wide_views(rows, accepted, target),
+        lambda: write_wide_views(rows, accepted.rows, target),
         lambda: save_report(refused.agg(F.sum("line_count").alias("line_count")), target, "refused_views"),
     )
     return rows.select(*ROW_KEY, *(value_of(F.lit(measure)).alias(column) for column, measure in shown.items()))

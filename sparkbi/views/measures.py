@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkbi.operators.joins import as_lookup, join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.operators.pivot import gather_cells, measure_cells, parse_numbers
 from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report
@@ -49,8 +49,8 @@ def pivot_standard_measures(
         (F.greatest(F.count(other), *occurrences) > 1).alias("ambiguous"),
     )
     rows = materialize(folded.groupBy(*ROW_KEY).agg(*(F.max(column).alias(column) for column in [*measures, "ambiguous"])))
-    ambiguous = as_lookup(rows.where("ambiguous").select(*ROW_KEY))
-    return rows.where("NOT ambiguous").drop("ambiguous"), join_on(lines, ambiguous, ROW_KEY, "semi")
+    ambiguous = Lookup.of(rows.where("ambiguous").select(*ROW_KEY))
+    return rows.where("NOT ambiguous").drop("ambiguous"), join_lookup(lines, ambiguous, ROW_KEY, "semi")
 
 
 def column_order(lines: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from sparkbi.catalog.lookups import view_index
 from sparkbi.functions.paths import path_text
-from sparkbi.operators.joins import as_lookup, join_on
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.operators.numbering import number_rows
 from sparkbi.operators.pivot import arrange_values, measure_layouts
-from sparkbi.plans.configs import CSV_FORMATS, read_configs
+from sparkbi.plans.configs import CSV_FORMATS, PDF_FORMATS, read_configs
 from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
@@ -26,17 +26,23 @@ def configured_views(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     return entries.select("*", "view.*").drop("view").join(ids, ["workbook_name", "view_name"], "left")
 
 
+def view_render_requests(configs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The views that jobs want as PDF, with the name of each file. The id is null for one that wasn't found."""
+    wanted = configured_views(configs, catalog).where(F.col("view_format").isin(*PDF_FORMATS))
+    return wanted.select("file_path", "entry_no", "view_id", F.concat("view_name", F.lit(".pdf")).alias("file_name"))
+
+
 def export_workbooks(configs: DataFrame, catalog: DataFrame, lines: DataFrame, target: str) -> DataFrame:
     """Write the views that jobs ask for as ``<bucket>/<folder>/<view>.csv``, and return how each entry ended.
 
     Views with measures are ``pivoted`` and the others written ``plain``. One that is ``not_found``, ``empty``
     or has a ``duplicate`` cell writes nothing. Different views that claim the same file are ``withheld``.
     """
-    entries = as_lookup(configured_views(configs, catalog).where(F.col("view_format").isin(*CSV_FORMATS)))
-    lines = join_on(lines, entries.select("view_id"), ["view_id"], "semi")
+    entries = Lookup.of(configured_views(configs, catalog).where(F.col("view_format").isin(*CSV_FORMATS)))
+    lines = join_lookup(lines, entries.select("view_id"), ["view_id"], "semi")
     gathered = gather_views(lines)
-    outcomes = materialize(_decide(entries, measure_layouts(gathered, "view_id")))
-    files = as_lookup(
+    outcomes = materialize(_decide(entries.rows, measure_layouts(gathered, "view_id")))
+    files = Lookup.of(
         outcomes.where("path IS NOT NULL AND NOT withheld")
         .selectExpr("location AS path", "view_id", "status", "measures", "row_count")
         .distinct()
@@ -44,10 +50,10 @@ def export_workbooks(configs: DataFrame, catalog: DataFrame, lines: DataFrame, t
     pivoted, plain = files.where("status = 'pivoted'"), files.where("status = 'plain'")
 
     def write_plain() -> None:
-        placed = join_on(lines, plain.select("view_id", "path"), ["view_id"])
-        write_indexed_lines(number_rows(placed, ["line_id"], within=["path"], name="row_index", start=0), plain, target)
+        placed = join_lookup(lines, plain.select("view_id", "path"), ["view_id"])
+        write_indexed_lines(number_rows(placed, ["line_id"], within=["path"], name="row_index", start=0), plain.rows, target)
 
-    run_together(write_plain, lambda: write_wide_views(arrange_values(gathered, pivoted, "view_id"), pivoted, target))
+    run_together(write_plain, lambda: write_wide_views(arrange_values(gathered, pivoted, "view_id"), pivoted.rows, target))
     columns = ["file_path", "entry_no", "view_name", "view_id", "status", "path", "row_count", "withheld"]
     return save_report(outcomes.select(*columns), target, "workbook_views")
 

@@ -102,7 +102,7 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, object]) -> Itera
 
 
 @contextmanager
-def stop_at_call(owner: type, method: str, number: int, after: bool = False) -> Iterator[None]:
+def stop_at_call(owner: object, method: str, number: int, after: bool = False) -> Iterator[None]:
     """Expect the block to be stopped just before, or just ``after``, the given call of a method."""
     original, numbers = getattr(owner, method), count(1)
 

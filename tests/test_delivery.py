@@ -13,7 +13,7 @@ from sparkbi.delivery.outcomes import Delivery, SenderError
 from sparkbi.delivery.profiles import attribute_change_delivery, profile_store_upsert
 from sparkbi.delivery.recovery import delivery_resume, delivery_retry_rounds
 from sparkbi.delivery.rows import attribute_row_delivery, profile_patch_delivery, selected_user_resend
-from sparkbi.sinks.merged_table import MergedTable
+from sparkbi.sinks import merged_table
 from tests.rows import REFUSAL, call, poll, user
 from tests.support import assert_as_stated, rows_of, spark_settings, stop_at_call, stored
 
@@ -131,7 +131,7 @@ def test_retries_resend_only_refusals_and_continue_after_a_stop(spark, tables, t
 
 def test_the_profile_store_continues_after_a_stop_and_takes_late_rows(spark, tables, target):
     data_dir = tables.add("user_attributes", [user(1, day=1), user(2, day=2, country="A"), user(3, day=3), user(4, "")])
-    with stop_at_call(MergedTable, "upsert", 3):
+    with stop_at_call(merged_table, "write_text", 3):
         profile_store_upsert(spark, data_dir, target)
     for _ in range(2):
         assert_as_stated(profile_store_upsert(spark, data_dir, target), profile_store_upsert, data_dir)

@@ -1,6 +1,9 @@
+import zipfile
+
+from sparkbi.mail.archives import mail_csv_archives
 from sparkbi.mail.outbox import mail_attachment_manifest, mail_recipient_outbox
 from tests.rows import config
-from tests.support import stored, write_folder
+from tests.support import files_in, stored, write_folder
 
 FILES = {"b/mail/a/x.csv": "12", "b/mail/a/old/x.pdf": "345", "b/mail/a/notes.txt": "6", "b/mail/ab/y.csv": "7"}
 
@@ -23,3 +26,14 @@ def test_the_outbox_holds_a_message_per_listed_address(spark, tables, tmp_path,
     data_dir = tables.add("config_files", [config("workbook", "a", emails=["x@example.com"] * 2)])
     mail_recipient_outbox(spark, data_dir, target, write_folder(tmp_path / "storage", FILES))
     assert stored(target, "outbox") == [("workbook/a.json", n, "x@example.com", "Figures", 3, 6) for n in (0, 1)]
+
+
+def test_csv_files_are_zipped_in_volumes_without_losing_namesakes(spark, tables, tmp_path, target):
+    storage = write_folder(tmp_path / "storage", {**FILES, "b/mail/a/old/x.csv": "890", "b/mail/a/é.csv": ""})
+    jobs = [config("workbook", "a"), config("dashboard", "same", bucketFolder="mail/a")]
+    mail_csv_archives(spark, tables.add("config_files", jobs), target, storage, volume_bytes=4)
+    archives = {name: zipfile.ZipFile(f"{target}/archives/{name}") for name in files_in(f"{target}/archives")}
+    assert {name: {member: file.read(member) for member in file.namelist()} for name, file in archives.items()} == {
+        "b/mail/a/CSV_files.zip": {"old/x.csv": b"890", "x.csv": b"12"},
+        "b/mail/a/CSV_files_0_1.zip": {"é.csv": b""},
+    }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkbi.operators import columns
 from sparkbi.operators.hierarchy import resolve_paths
-from sparkbi.operators.joins import as_lookup, join_by_prefix, join_on
+from sparkbi.operators.joins import Lookup, join_by_prefix, join_lookup, join_on
 from sparkbi.operators.matching import RuleIndex
 from sparkbi.operators.numbering import number_rows, split_rows
 from sparkbi.operators.pivot import MEASURE_NAMES, MEASURE_VALUES, PivotError, normalize_view, pivot_mean, pivot_strict
@@ -66,9 +66,19 @@ def test_impossible_splits_fail(spark, splits, only):
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
     rows = spark.range(10)
     with spark_settings(spark, {**NO_BROADCASTS, "spark.sparkbi.broadcastBytes": 5000}):
-        narrow, wide = (as_lookup(rows.withColumn("text", F.lit("x" * width))) for width in (10, 1000))
-        assert "BroadcastHashJoin" in final_plan(join_on(rows, narrow, ["id"]))
-        assert "Broadcast" not in final_plan(join_on(rows, wide, ["id"]))
+        narrow, wide = (Lookup.of(rows.withColumn("text", F.lit("x" * width))) for width in (10, 1000))
+        assert "BroadcastHashJoin" in final_plan(join_lookup(rows, narrow, ["id"]))
+        assert "Broadcast" not in final_plan(join_lookup(rows, wide, ["id"]))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_large_lookup_is_joined_with_its_hot_keys_spread_over_the_tasks(spark, how):
+    rows = spark.range(0, 9000, numPartitions=2).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key", "id")
+    other = spark.range(0, 9000, 2).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    with spark_settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(rows, Lookup.of(other), ["key"], how)
+        assert rows_of(joined) == rows_of(join_on(rows, other, ["key"], how))
+        assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 2000
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark):

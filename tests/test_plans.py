@@ -1,3 +1,4 @@
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -88,7 +89,7 @@ def test_a_second_run_takes_up_only_the_jobs_that_have_not_succeeded(spark, tabl
         tmp_path,
         config("dashboard", "text", csvFilter="{'partner_key': 'p'}", filesFormat="PDF_and_CSV"),
         config("dashboard", "gone", lookerName="Gone"),
-        config("workbook", "half", viewNames=views("Wide", "Gone")),
+        config("workbook", "half", viewNames=views("Wide", "Gone", view_format="PDF_and_CSV")),
         config("row_upsert", "rows"),
         config("row_upsert", "late", dataset="late"),
         config("row_upsert", "dropped", table="dropped"),
@@ -125,3 +126,5 @@ def test_a_second_run_takes_up_only_the_jobs_that_have_not_succeeded(spark, tabl
     assert len(calls.take("body")) == 4 + 1
     assert exported.stat().st_mtime_ns == written_at
     assert stored(target, "render_requests", "file_path", "file_name") == [("dashboard/text.json", "Sales.pdf")]
+    assert stored(target, "view_render_requests", "file_name", "view_id") == [("Gone.pdf", None), ("Wide.pdf", 1)]
+    assert zipfile.ZipFile(f"{target}/archives/b/mail/text/CSV_files.zip").read("Fees - p.csv") == exported.read_bytes()

@@ -13,7 +13,9 @@ from sparkbi.sinks.merged_table import MergedTable
 from sparkbi.sinks.tables import save_table
 from tests.support import files_in, records_in, rows_of, spark_settings
 
-SMALL_PIECES = {"spark.sparkbi.rowsPerPiece": 100}
+SMALL_CHUNKS = {"spark.sparkbi.rowsPerChunk": 100}
+SMALL_PIECES = {**SMALL_CHUNKS, "spark.sparkbi.bytesPerFile": 500}
+ORDERS = [{}, {"order_by": ["id"]}, {"position": "id"}]
 
 
 def plan(spark, **row_counts):
@@ -34,8 +36,18 @@ def test_files_get_their_exact_names_and_empty_ones_their_header(spark, target):
     assert rows_of(receipts, "stored_as", "size_bytes") == [(name, Path(target, name).stat().st_size) for name in files_in(target)]
 
 
-@pytest.mark.parametrize("order", [{}, {"order_by": ["id"]}, {"position": "id"}], ids=str)
-def test_a_large_file_continues_in_pieces(spark, target, order):
+@pytest.mark.parametrize("order", ORDERS, ids=str)
+def test_the_chunks_of_a_large_file_are_put_together(spark, target, order):
+    with spark_settings(spark, SMALL_CHUNKS):
+        receipts = write_files(numbers(spark, 1000), plan(spark, hot=1000), target, **order)
+    assert os.listdir(target) == ["hot.csv"]
+    assert rows_of(receipts, "pieces", "row_count", "size_bytes") == [(1, 1000, Path(target, "hot.csv").stat().st_size)]
+    written = [int(record[0]) for record in records_in(f"{target}/hot.csv")[1:]]
+    assert (written if order else sorted(written)) == list(range(1000))
+
+
+@pytest.mark.parametrize("order", ORDERS, ids=str)
+def test_a_file_beyond_the_size_limit_stays_in_pieces(spark, target, order):
     with spark_settings(spark, SMALL_PIECES):
         receipts = write_files(numbers(spark, 1000), plan(spark, hot=1000), target, **order)
     assert rows_of(receipts, "pieces", "row_count") == [(10, 1000)]
@@ -69,7 +81,8 @@ def test_a_mismatch_publishes_nothing_or_withholds_its_file(spark, target):
     assert os.listdir(target) == ["good.csv"]
 
 
-def test_tasks_that_are_lost_after_their_work_run_again_without_harm(spark, target, monkeypatch):
+@pytest.mark.parametrize("chunk_rows", [2, 5])
+def test_tasks_that_are_lost_after_their_work_run_again_without_harm(spark, target, monkeypatch, chunk_rows):
     def lost_once(step):
         def attempt(batches, **arguments):
             yield from step(batches, **arguments)
@@ -78,9 +91,10 @@ def test_tasks_that_are_lost_after_their_work_run_again_without_harm(spark, targ
 
         return attempt
 
-    for name in ("stage_pieces", "publish_pieces"):
+    for name in ("stage_chunks", "publish_pieces"):
         monkeypatch.setattr(file_tasks, name, lost_once(getattr(file_tasks, name)))
-    write_files(numbers(spark, 5), plan(spark, hot=5), target, position="id")
+    with spark_settings(spark, {"spark.sparkbi.rowsPerChunk": chunk_rows}):
+        write_files(numbers(spark, 5), plan(spark, hot=5), target, position="id")
     assert os.listdir(target) == ["hot.csv"]
     assert Path(target, "hot.csv").read_text() == "n\n0\n1\n2\n3\n4\n"
 

@@ -15,7 +15,8 @@ JOBS = all_jobs()
 AWKWARD_SETTINGS = {
     **NO_BROADCASTS,
     "spark.sql.session.timeZone": "America/New_York",
-    "spark.sparkbi.rowsPerPiece": 3,
+    "spark.sparkbi.rowsPerChunk": 3,
+    "spark.sparkbi.bytesPerFile": 500,
     "spark.sparkbi.rowsPerUpload": 1,
     "spark.sparkbi.requestsPerWave": 5,
 }
