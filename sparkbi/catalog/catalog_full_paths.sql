@@ -7,7 +7,8 @@ WITH RECURSIVE walks AS (
     WHERE NOT list_contains(w.visited, p.item_id)
 )
 SELECT item_id, kind,
-       CASE WHEN next_id IS NULL THEN 'rooted' WHEN list_contains(visited, next_id) THEN 'cycle' ELSE 'orphan' END AS state,
+       CASE WHEN next_id IS NULL THEN 'rooted'
+            WHEN list_contains(visited, next_id) THEN 'cycle' ELSE 'orphan' END AS state,
        CASE WHEN next_id IS NULL THEN top_id END AS root_id,
        CASE WHEN next_id IS NULL THEN (len(visited) - 1)::INT END AS depth,
        CASE WHEN next_id IS NULL THEN path END AS path

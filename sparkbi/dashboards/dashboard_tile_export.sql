@@ -1,11 +1,19 @@
-WITH queries AS (
-    SELECT file_path, tile_id, dimension,
-           title || coalesce((SELECT string_agg(' - ' || allowed, '' ORDER BY place) FROM job_filters f
-                              WHERE f.file_path = t.file_path AND filter_name = 'csvFilter'), '') || '.csv' AS file_name,
-           coalesce((SELECT list({'field': field, 'choices': [trim(p, ' ') FOR p IN string_split(effective_value, ',')]})
-                     FROM tile_filters f
-                     WHERE f.file_path = t.file_path AND f.tile_id = t.tile_id AND effective_value <> ''), []) AS conditions
-    FROM job_tiles t
+WITH suffixes AS (
+    SELECT file_path, string_agg(' - ' || allowed, '' ORDER BY place) AS suffix
+    FROM job_filters
+    WHERE filter_name = 'csvFilter'
+    GROUP BY file_path
+),
+active_filters AS (
+    SELECT file_path, tile_id,
+           list({'field': field, 'choices': [trim(p, ' ') FOR p IN string_split(effective_value, ',')]}) AS active
+    FROM tile_filters
+    WHERE effective_value <> ''
+    GROUP BY file_path, tile_id
+),
+queries AS (
+    SELECT file_path, tile_id, dimension, concat(title, suffix, '.csv') AS file_name, coalesce(active, []) AS conditions
+    FROM job_tiles LEFT JOIN suffixes USING (file_path) LEFT JOIN active_filters USING (file_path, tile_id)
     WHERE wants_csv
 )
 SELECT file_path, tile_id, texts[dimension] AS dimension_value, file_name, sum(line_count)::BIGINT AS line_count,

@@ -1,6 +1,6 @@
 SELECT j.file_path, dashboard_id,
-       coalesce(string_agg(replace(url_encode(field) || '=' || url_encode(allowed), '%20', '+'), '&' ORDER BY place), '')
-           AS dashboard_filters,
+       coalesce(string_agg(replace(url_encode(field) || '=' || url_encode(allowed), '%20', '+'),
+                           '&' ORDER BY place), '') AS dashboard_filters,
        item_name || coalesce(string_agg(' - ' || allowed, '' ORDER BY place), '') || '.pdf' AS file_name,
        1260 AS width, 5499 AS height
 FROM dashboard_jobs j

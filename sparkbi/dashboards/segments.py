@@ -36,7 +36,7 @@ def export_segments(segments: DataFrame, lines: DataFrame, target: str, partner:
     sizes = index.match(totals).groupBy("path").agg(
         F.sum("_lines").alias("row_count"), F.count_distinct(named(partner)).alias("partner_count")
     )
-    manifest = materialize(segments.drop("filters").join(sizes, "path", "left").fillna(0, ["row_count", "partner_count"]))
+    manifest = materialize(segments.drop("filters").join(sizes, "path", "left").fillna(0, sizes.columns))
     # Rendered before it is matched, a line is rendered once however many segments it belongs to.
     rendered = lines.select(*map(named, columns), csv_line(record_of(lines.columns)).alias("line"))
     write_files(index.match(rendered), manifest.withColumn("header", F.lit(csv_header(lines.columns))), target)

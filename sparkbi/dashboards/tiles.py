@@ -33,10 +33,11 @@ def run_saved_queries(queries: DataFrame, lines: DataFrame, keys: Sequence[str])
     totals = lines.groupBy(*map(named, columns)).agg(F.count("*").alias("_lines"), F.sum("amount").alias("_amount"))
     rules = queries.select(F.struct(*keys).alias("_query"), F.col("dimension").alias("_dimension"), "filters")
     candidates = (F.when(F.col("_dimension") == name, named(name)) for name in columns)
+    dimension_value = F.coalesce(*candidates, F.lit(None).cast("string"))
     return (
         RuleIndex(rules, columns)
         .match(totals.where("_lines > 0"))
-        .select("_query.*", F.coalesce(*candidates, F.lit(None).cast("string")).alias("dimension_value"), "_lines", "_amount")
+        .select("_query.*", dimension_value.alias("dimension_value"), "_lines", "_amount")
         .groupBy(*keys, "dimension_value")
         .agg(F.sum("_lines").alias("line_count"), F.sum("_amount").alias("amount"))
     )

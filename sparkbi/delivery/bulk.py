@@ -32,26 +32,35 @@ _SPLIT_SUMMARY = """
 """
 
 
-def csv_uploads(table: DataFrame, splits: int, key: str = "record_id") -> DataFrame:
-    """The table's splits as CSV bodies with a header: one or more per split, even for an empty one."""
+def csv_uploads(table: DataFrame, splits: int, key: str | None = None) -> DataFrame:
+    """The table's splits as CSV bodies with a header: one or more per split, even for an empty one.
+
+    Rows are ordered by their unique ``key``, or by all of their values if there is none.
+    """
     spark = table.sparkSession
-    numbered = split_rows(table, [key], splits)
-    content = numbered.drop("split_no", "split_position").columns
-    upload_no = F.expr(f"split_position div {ROWS_PER_UPLOAD.of(spark)}").alias("upload_no")
-    lines = numbered.select("split_no", upload_no, key, "row_num", csv_line(record_of(content)).alias("line"))
+    content = [*table.columns, "row_num"]
+    lines = split_rows(table, [key] if key else table.columns, splits).select(
+        "split_no",
+        F.expr(f"split_position div {ROWS_PER_UPLOAD.of(spark)}").alias("upload_no"),
+        F.col(key or "row_num").alias("key"),
+        "row_num",
+        csv_line(record_of(content)).alias("line"),
+    )
     every_split = spark.range(splits, numPartitions=1).selectExpr("int(id) AS split_no", "0L AS upload_no")
-    body = F.concat_ws("\n", F.lit(csv_header(content)), _lines_in_order(), F.lit(""))
     return (
         lines.unionByName(every_split, allowMissingColumns=True)
         .groupBy("split_no", "upload_no")
         .agg(
-            F.min(key).alias("first_key"), F.max(key).alias("last_key"), F.count("line").alias("record_count"), body.alias("body")
+            F.min("key").alias("first_key"),
+            F.max("key").alias("last_key"),
+            F.count("line").alias("record_count"),
+            F.concat_ws("\n", F.lit(csv_header(content)), _lines_in_order(), F.lit("")).alias("body"),
         )
         .withColumn("digest", F.xxhash64("body"))
     )
 
 
-def upload_splits(table: DataFrame, target: str, sender: Sender, splits: int, key: str = "record_id") -> DataFrame:
+def upload_splits(table: DataFrame, target: str, sender: Sender, splits: int, key: str | None = None) -> DataFrame:
     """Upload the splits one after another, and return an outcome per upload.
 
     A refusal is recorded and the run goes on; a sender error stops it. A restart skips the uploads that were
@@ -122,7 +131,8 @@ def profile_bulk_delivery(
         logger.warning("Nothing sent. %s", reason)
         return spark.createDataFrame([], _SPLIT_SUMMARY)
     target = target or run_folder(spark, "profile_bulk_delivery")
-    return summarize_splits(upload_splits(read_table(spark, data_dir, source.table_name), target, sender, splits))
+    rows = read_table(spark, data_dir, source.table_name)
+    return summarize_splits(upload_splits(rows, target, sender, splits, "record_id"))
 
 
 @job

@@ -87,7 +87,8 @@ def estimate_latency(log: DataFrame) -> DataFrame:
     calls = log.select("call_id", "service", "table_partition", "latency_ms").where("latency_ms IS NOT NULL").distinct()
     quantiles = F.percentile_approx("latency_ms", list(LATENCY_QUANTILES.values()), _QUANTILE_ACCURACY)
     return calls.groupBy("service", "table_partition").agg(
-        F.count("*").alias("call_count"), *(quantiles[place].alias(name) for place, name in enumerate(LATENCY_QUANTILES))
+        F.count("*").alias("call_count"),
+        *(quantiles[place].alias(name) for place, name in enumerate(LATENCY_QUANTILES)),
     )
 
 

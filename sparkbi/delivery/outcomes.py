@@ -51,11 +51,17 @@ class Delivery:
         sent = self.send(spread(self.unsent(requests, resend_refused), self.key))
         return self.outcomes(requests) if is_restart else self._read(requests, sent)
 
+    def history(self, requests: DataFrame) -> DataFrame:
+        """Every outcome that is stored so far for requests of this shape."""
+        if self._has_log(requests):
+            return self._read(requests, self.folder)
+        return self._calls(requests.limit(0)).limit(0)
+
     def unsent(self, requests: DataFrame, resend_refused: bool = True) -> DataFrame:
         """The requests that the service hasn't accepted yet, or just those without any outcome."""
         if not self._has_log(requests):
             return requests
-        history = self._read(requests, self.folder)
+        history = self.history(requests)
         settled = history.where("ok") if resend_refused else history
         return requests.join(settled, list(self.key), "anti")
 
@@ -72,7 +78,7 @@ class Delivery:
 
     def outcomes(self, requests: DataFrame) -> DataFrame:
         """The outcome that stands for each sent request: its latest accepted one, or else its latest."""
-        history = self._read(requests, self.folder)
+        history = self.history(requests)
         best = F.max_by(F.struct(*history.columns), F.struct("ok", "sent_at")).alias("_best")
         return history.groupBy(*self.key).agg(best).join(requests, list(self.key), "semi").select("_best.*")
 

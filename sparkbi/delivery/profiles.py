@@ -63,13 +63,13 @@ def snapshot_changes(users: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -
         "day", F.explode(F.slice("days", F.col("place") + 1, 2)).alias("table_partition")
     )
     is_current = F.col("day") == F.col("table_partition")
-    now, before = F.col("now"), F.col("before")
+    state, now, before = F.col("state"), F.col("now"), F.col("before")
     differing = F.array(*(F.when(~now[name].eqNullSafe(before[name]), name) for name in attributes))
     kind = F.when(before.isNull(), "added").when(now.isNull(), "removed").otherwise("changed")
     return (
         join_lookup(rows, Lookup.of(counts_towards), ["day"])
         .groupBy("table_partition", "external_id")
-        .agg(F.max(F.when(is_current, F.col("state"))).alias("now"), F.max(F.when(~is_current, F.col("state"))).alias("before"))
+        .agg(F.max(F.when(is_current, state)).alias("now"), F.max(F.when(~is_current, state)).alias("before"))
         .where(~now.dropFields("record_id").eqNullSafe(before.dropFields("record_id")))
         .select(
             "table_partition",

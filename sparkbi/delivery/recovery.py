@@ -33,22 +33,29 @@ def with_call_history(users: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def resume_delivery(users: DataFrame, log: DataFrame, target: str, sender: Sender) -> DataFrame:
-    """Send the rows that neither a logged call nor an earlier restart delivered, and return their outcomes."""
-    requests = (
+    """Send the rows that neither a logged call nor an earlier restart delivered, and return their outcomes.
+
+    The log stays as it is. Each restart adds its outcomes to the target, and later ones count them as calls.
+    """
+    delivery = Delivery(TRACK, sender, f"{target}/outcomes", ["record_id"])
+    undelivered = (
         with_call_history(users, log)
         .where("call_count = past_failures")
-        .select(
-            "record_id",
-            "external_id",
-            "table_partition",
-            F.when(F.col("call_count") == 0, "never_sent").otherwise("failed").alias("reason"),
-            "call_count",
-            "last_sent_at",
-            track_payload(users.schema).alias("body"),
-        )
+        .select("record_id", *USER_DAY, "call_count", "last_sent_at", track_payload(users.schema).alias("body"))
     )
-    delivery = Delivery(TRACK, sender, f"{target}/outcomes", ["record_id"])
-    return delivery.run(delivery.unsent(requests))
+    restarts = (
+        delivery.history(undelivered)
+        .groupBy("record_id")
+        .agg(F.count("*").alias("resends"), F.max("sent_at").alias("resent_at"), F.bool_or("ok").alias("accepted"))
+    )
+    totals = {"call_count": "call_count + coalesce(resends, 0)", "last_sent_at": "greatest(last_sent_at, resent_at)"}
+    requests = (
+        undelivered.join(restarts, "record_id", "left")
+        .where("accepted IS NOT TRUE")
+        .withColumns({name: F.expr(total) for name, total in totals.items()})
+        .select(*undelivered.columns)
+    )
+    return delivery.run(requests).withColumn("reason", F.expr("if(call_count = 0, 'never_sent', 'failed')"))
 
 
 def deliver_with_retries(requests: DataFrame, target: str, sender: Sender, retries: int) -> DataFrame:
@@ -58,6 +65,8 @@ def deliver_with_retries(requests: DataFrame, target: str, sender: Sender, retri
     attempts fully answered and goes on with what the unfinished one still lacks. Requests that are refused to
     the end are kept in the table ``undelivered``.
     """
+    if retries < 0:
+        raise ValueError(f"The number of retries can't be {retries}")
     accepted = []
     for attempt in range(1, retries + 2):
         delivery = Delivery(TRACK, sender, f"{target}/outcomes/attempt-{attempt}", ["record_id"])
@@ -80,7 +89,11 @@ def delivery_resume(
 
 @job
 def delivery_retry_rounds(
-    spark: SparkSession, data_dir: str, target: str | None = None, retries: int = 3, sender: Sender = stand_in_flaky_track
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    retries: int = 3,
+    sender: Sender = stand_in_flaky_track,
 ) -> DataFrame:
     """Deliver the user rows, resending only refused ones until all are accepted or the retries are used up."""
     users, log = (read_table(spark, data_dir, name) for name in ("user_attributes", "delivery_log"))

@@ -81,7 +81,8 @@ def count_examples(users: DataFrame, log: DataFrame) -> DataFrame:
     labels = calls.groupBy("table_partition", F.col("user_key").alias("external_id")).agg(
         F.bool_or(answer_message(F.col("body")).eqNullSafe(REJECTION_MESSAGE)).cast("double").alias("label")
     )
-    return join_lookup(with_traits(users), Lookup.of(labels), USER_DAY).groupBy("table_partition", *TRAITS, "label").count()
+    labelled = join_lookup(with_traits(users), Lookup.of(labels), USER_DAY)
+    return labelled.groupBy("table_partition", *TRAITS, "label").count()
 
 
 def fit_model(examples: DataFrame) -> RejectionModel:
@@ -91,7 +92,9 @@ def fit_model(examples: DataFrame) -> RejectionModel:
         return RejectionModel(math.log((rejected + 1) / (rows - rejected + 1)), _PRIOR_WEIGHTS)
     rate = rejected / rows
     penalty = _REQUIRED_EVIDENCE * math.sqrt(rate * (1 - rate) / rows)
-    regression = LogisticRegression(weightCol="count", family="binomial", elasticNetParam=1.0, regParam=penalty, tol=1e-4)
+    regression = LogisticRegression(
+        weightCol="count", family="binomial", elasticNetParam=1.0, regParam=penalty, tol=1e-4
+    )
     fitted = regression.fit(examples.withColumn("features", array_to_vector(F.array(*TRAITS))))
     weights = {trait: float(weight) for trait, weight in zip(TRAITS, fitted.coefficients.toArray()) if weight}
     return RejectionModel(fitted.intercept, _PRIOR_WEIGHTS | weights)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkbi.delivery.answers import PROFILE, TRACK
+from sparkbi.delivery.answers import PROFILE, TRACK, USER_DAY
 from sparkbi.delivery.outcomes import Delivery, spread
 from sparkbi.delivery.senders import Sender, stand_in_profile, stand_in_track
 from sparkbi.functions.json_text import json_record
@@ -34,17 +34,18 @@ def track_payload(attributes: StructType, full_envelope: bool = False) -> Column
 
 
 def upsert_rows(
-    table: DataFrame, target: str, sender: Sender, splits: int, key: str = "record_id", shown: Sequence[str] = ()
+    table: DataFrame, target: str, sender: Sender, splits: int, key: str | None = None, shown: Sequence[str] = ()
 ) -> DataFrame:
-    """Number and split a table by its unique ``key``, upsert every row, and return an outcome for each.
+    """Number and split a table, upsert every row, and return an outcome for each.
 
+    Rows are ordered and recognised by their unique ``key``, or by all of their values if there is none.
     Refusals and sender errors are recorded and the run goes on. A restart sends only what wasn't accepted.
     ``shown`` names further columns to keep with the outcomes.
     """
-    numbered = split_rows(table, [key], splits)
+    numbered = split_rows(table, [key] if key else table.columns, splits)
     body = track_payload(numbered.drop("split_no", "split_position").schema)
-    requests = numbered.select(key, *shown, "row_num", "split_no", body.alias("body"))
-    return Delivery(TRACK, sender, f"{target}/outcomes", [key]).run(requests)
+    requests = numbered.select(*filter(None, [key]), *shown, "row_num", "split_no", body.alias("body"))
+    return Delivery(TRACK, sender, f"{target}/outcomes", [key or "body"]).run(requests)
 
 
 def patch_profiles(table: DataFrame, target: str, sender: Sender, splits: int) -> DataFrame:
@@ -66,7 +67,8 @@ def patch_profiles(table: DataFrame, target: str, sender: Sender, splits: int) -
     def send_if_addressed(request: Mapping[str, Any]) -> str | None:
         return sender(request) if request["path"] else None
 
-    outcomes = Delivery(PROFILE, send_if_addressed, f"{target}/outcomes", ["record_id"], stop_on_error=True).run(requests)
+    delivery = Delivery(PROFILE, send_if_addressed, f"{target}/outcomes", ["record_id"], stop_on_error=True)
+    outcomes = delivery.run(requests)
     save_report(outcomes.where("path IS NULL").select(*requests.columns), target, "unsent_rows")
     return outcomes
 
@@ -81,7 +83,7 @@ def resend_users(table: DataFrame, users: Sequence[str], target: str, sender: Se
     numbered = number_rows(table.where(F.col("external_id").isin(list(users))), ["record_id"], name="send_no")
     body = track_payload(table.schema, full_envelope=True).alias("body")
     wave_no = F.expr(f"(send_no - 1) div {wave_size}").alias("wave_no")
-    requests = stage_by(numbered.select("record_id", "external_id", "table_partition", "send_no", body, wave_no), "wave_no")
+    requests = stage_by(numbered.select("record_id", *USER_DAY, "send_no", body, wave_no), "wave_no")
     delivery = Delivery(TRACK, sender, f"{target}/outcomes", ["record_id"])
     for number in range(max(math.ceil(requests.count() / wave_size), 1)):
         wave = requests.where(F.col("wave_no") == number)
@@ -111,7 +113,7 @@ def attribute_row_delivery(
         return spark.createDataFrame([], columns)
     rows = read_table(spark, data_dir, source.table_name)
     target = target or run_folder(spark, "attribute_row_delivery")
-    outcomes = upsert_rows(rows, target, sender, splits, shown=["external_id"])
+    outcomes = upsert_rows(rows, target, sender, splits, "record_id", shown=["external_id"])
     return outcomes.selectExpr("record_id", "external_id", "row_num", "split_no", "body AS payload", "ok")
 
 

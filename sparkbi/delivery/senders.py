@@ -52,7 +52,8 @@ class HttpSender:
             body = f"--{boundary}\r\n{disposition}\r\nContent-Type: {content_type}\r\n\r\n{body}\r\n--{boundary}--\r\n"
             content_type = f"multipart/form-data; boundary={boundary}"
         values = {name: quote(str(value), safe="") for name, value in request.items() if name != "body"}
-        prepared = Request(self.url.format_map(values), body.encode(), {"Content-Type": content_type}, method=self.method)
+        prepared = Request(self.url.format_map(values), body.encode(), method=self.method)
+        prepared.add_header("Content-Type", content_type)
         if self.authorization_variable:
             prepared.add_unredirected_header("Authorization", os.environ[self.authorization_variable])
         return prepared
@@ -93,4 +94,5 @@ def stand_in_csv_import(request: Mapping[str, Any]) -> str:
 def stand_in_ndjson_import(request: Mapping[str, Any]) -> str:
     """For dry runs: the bulk import, which takes a body if each of its lines names a user."""
     records = [json.loads(line) for line in request["body"].split("\n")]
-    return json.dumps({"status": 202 if all(record.get("user_id") for record in records) else 400, "records": len(records)})
+    is_complete = all(record.get("user_id") for record in records)
+    return json.dumps({"status": 202 if is_complete else 400, "records": len(records)})

@@ -8,13 +8,12 @@ from sparkbi.functions.dates import surrounding_days, week_suffix
 from sparkbi.operators.joins import with_group_size
 from sparkbi.registry import job
 from sparkbi.sources.tables import read_table
-from sparkbi.workspace import materialize
 
 
 def name_conflicts(lines: DataFrame) -> DataFrame:
     """Partners with several file names in a week, and file names that several partners share in a week."""
     keys = ["week_file", "partner_key", "send_file_name"]
-    triples = materialize(lines.groupBy(*keys).agg(F.count("*").alias("row_count")))
+    triples = lines.groupBy(*keys).agg(F.count("*").alias("row_count"))
     counted = with_group_size(triples, ["week_file", "partner_key"], "names_of_partner")
     counted = with_group_size(counted, ["week_file", "send_file_name"], "partners_of_name")
     return counted.where("names_of_partner > 1 OR partners_of_name > 1").select(

@@ -5,5 +5,6 @@ FROM (SELECT path, sum(row_count)::BIGINT AS lines FROM fragments GROUP BY path)
 FULL JOIN (
     SELECT object_name AS path, size_bytes
     FROM bucket_objects
-    WHERE bucket_name = 'partner-drop' AND starts_with(object_name, 'exports/weekly/') AND NOT ends_with(object_name, '/')
+    WHERE bucket_name = 'partner-drop'
+      AND starts_with(object_name, 'exports/weekly/') AND NOT ends_with(object_name, '/')
 ) USING (path)

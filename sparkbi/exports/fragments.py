@@ -56,7 +56,7 @@ def with_collisions(fragments: DataFrame) -> DataFrame:
 def export_fragments(table: DataFrame, target: str, layout: FragmentLayout = WEEKLY_LAYOUT) -> DataFrame:
     """Write every fragment that has a path of its own, verify the files, and store and return the manifest."""
     lines, header = _render(table, layout)
-    manifest = with_collisions(materialize(layout.count_fragments(table)))
+    manifest = with_collisions(layout.count_fragments(table))
     write_files(lines, manifest.where("status = 'written'").withColumn("header", header), target)
     return save_report(manifest, target, "manifest")
 
@@ -70,7 +70,7 @@ def resume_fragments(
 ) -> DataFrame:
     """Write the fragments whose ``delivered`` object is missing, empty or stale, and return them."""
     lines, header = _render(table, layout)
-    fragments = materialize(layout.count_fragments(table, F.max(named(loaded_at)).alias("last_loaded_at")))
+    fragments = layout.count_fragments(table, F.max(named(loaded_at)).alias("last_loaded_at"))
     reason = (
         F.when(F.col("size_bytes").isNull(), "missing")
         .when(F.col("size_bytes") == 0, "empty")

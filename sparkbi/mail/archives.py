@@ -89,7 +89,8 @@ def mail_csv_archives(
     The files are those of the ``bucket_objects`` table. Given a ``storage_dir`` that holds them as
     ``<bucket>/<object name>``, it is listed instead and the archives are written too.
     """
-    plan = plan_archives(mail_jobs(read_configs(spark, data_dir)), read_objects(spark, data_dir, storage_dir), volume_bytes)
+    jobs = mail_jobs(read_configs(spark, data_dir))
+    plan = plan_archives(jobs, read_objects(spark, data_dir, storage_dir), volume_bytes)
     if storage_dir:
         write_archives(plan, storage_dir, target or run_folder(spark, "mail_csv_archives"))
     return plan

@@ -74,10 +74,11 @@ def plan_messages(jobs: DataFrame, objects: DataFrame) -> DataFrame:
         .groupBy(*FOLDER_KEY)
         .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes"))
     )
+    entries = F.posexplode("emails").alias("entry_no", "recipient")
     return (
         jobs.join(folders, list(FOLDER_KEY), "left")
         .fillna(0, ["file_count", "total_bytes"])
-        .select("file_path", F.posexplode("emails").alias("entry_no", "recipient"), "subject", "file_count", "total_bytes")
+        .select("file_path", entries, "subject", "file_count", "total_bytes")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkbi.workspace import materialize_with
+from sparkbi.operators.joins import Lookup, join_lookup
 
 
 def resolve_paths(items: DataFrame) -> DataFrame:
@@ -25,11 +25,13 @@ def resolve_paths(items: DataFrame) -> DataFrame:
     is_open = F.col("state") == "open"
     open_before = None
     while True:
-        walks, metrics = materialize_with(walks, open=F.count_if(is_open))
-        if metrics["open"] in (0, open_before):
+        known = Lookup.of(walks, open=F.count_if(is_open))
+        walks = known.rows
+        if known.metrics["open"] in (0, open_before):
             break
-        open_before = metrics["open"]
-        walks = walks.where(~is_open).unionByName(_climb(walks.where(is_open), walks))
+        open_before = known.metrics["open"]
+        climbed = _climb(walks.where(is_open), known)
+        walks = walks.where(~is_open).unionByName(climbed).hint("rebalance", "item_id")
     is_rooted = F.col("state") == "rooted"
     return walks.select(
         *items.columns,
@@ -38,12 +40,12 @@ def resolve_paths(items: DataFrame) -> DataFrame:
     )
 
 
-def _climb(open_walks: DataFrame, walks: DataFrame) -> DataFrame:
-    ancestors = walks.select(
+def _climb(open_walks: DataFrame, known: Lookup) -> DataFrame:
+    ancestors = known.select(
         F.col("item_id").alias("root_id"), F.struct("state", "root_id", "depth", "path").alias("above")
     )
     return (
-        open_walks.join(ancestors, "root_id", "left")
+        join_lookup(open_walks, ancestors, ["root_id"], "left")
         .withColumns(
             {
                 "state": F.coalesce("above.state", F.lit("orphan")),

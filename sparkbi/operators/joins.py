@@ -35,7 +35,7 @@ class Lookup:
     def where(self, condition: Column | str) -> "Lookup":
         return replace(self, rows=self.rows.where(condition))
 
-    def select(self, *columns: str) -> "Lookup":
+    def select(self, *columns: Column | str) -> "Lookup":
         return replace(self, rows=self.rows.select(*columns))
 
 
@@ -55,8 +55,8 @@ def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
     is_hot = F.array_contains(F.expr(f"cast(array({', '.join(map(str, hot_hashes))}) AS array<bigint>)"), key_hash)
     salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    # The input partition is part of the salt so that even equal rows spread out.
-    salted = rows.withColumn("_salt", F.pmod(F.expr("hash(struct(*), spark_partition_id())"), salts))
+    # The input partition is a salt that a repeated task finds again, and that also spreads equal rows.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -73,9 +73,10 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the number of rows that share each row's keys, without gathering a group in one task."""
-    sizes = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias(name))
-    return join_on(rows, sizes, keys)
+    """Materialize the rows and add how many share each one's keys, without gathering a group in one task."""
+    stored = Lookup.of(rows)
+    sizes = stored.rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias(name))
+    return join_lookup(stored.rows, replace(stored, rows=sizes), keys)
 
 
 def join_by_prefix(rows: DataFrame, text: str, prefixes: DataFrame, prefix: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report, save_table
 from sparkbi.sources.folders import read_config_files
 from sparkbi.sources.tables import read_table
-from sparkbi.workspace import materialize, run_folder
+from sparkbi.workspace import run_folder
 
 REPORT_KINDS = ("dashboard", "workbook")
 DELIVERY_KINDS = ("row_upsert", "bulk_upload")
@@ -63,7 +63,8 @@ def parse_configs(files: DataFrame) -> DataFrame:
     written as an ``object``, as some other ``text``, or not at all.
     """
     config, settings = _config_expressions()
-    return files.where("endswith(file_path, '.json')").withColumn("config", config).select("*", *settings).drop("config")
+    documents = files.where("endswith(file_path, '.json')").withColumn("config", config)
+    return documents.select("*", *settings).drop("config")
 
 
 def read_configs(spark: SparkSession, data_dir: str, config_dir: str | None = None) -> DataFrame:
@@ -84,10 +85,9 @@ def validate_configs(configs: DataFrame) -> DataFrame:
         .when(F.size("missing_keys") > 0, "incomplete")
         .when(F.col("job_kind").isin(*DELIVERY_KINDS) & F.expr("(splits > 0) IS NOT TRUE"), "bad_splits")
     )
-    checked = materialize(configs.withColumn("problem", problem))
     status = F.coalesce("problem", F.when(F.col("namesakes") > 1, "duplicate_id").otherwise("ok"))
     return (
-        with_group_size(checked, ["problem", "written_id"], "namesakes")
+        with_group_size(configs.withColumn("problem", problem), ["problem", "written_id"], "namesakes")
         .withColumn("status", status)
         .drop("problem", "namesakes", "written_id")
     )

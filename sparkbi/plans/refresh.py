@@ -66,7 +66,7 @@ _PRECONDITION = """\
     table_uri: %s"""
 
 # Characters that JSON leaves as they are, but that YAML refuses or folds.
-_UNPRINTABLE = r"[\u007f-\u009f  ￾￿]"
+_UNPRINTABLE = r"[\x7f-\x9f\x{2028}\x{2029}\x{fffe}\x{ffff}]"
 
 
 def dependency_rows(sheet_rows: DataFrame) -> DataFrame:

@@ -63,8 +63,8 @@ class Ledger:
             .otherwise("failed")
         )
         step = self._table.step + 1
-        entries = results.withColumns({"step": F.lit(step), "outcome": outcome, "detail": F.coalesce("problem", "detail")})
-        self._table.upsert(step, entries)
+        entry = {"step": F.lit(step), "outcome": outcome, "detail": F.coalesce("problem", "detail")}
+        self._table.upsert(step, results.withColumns(entry))
 
 
 @dataclass(frozen=True)
@@ -94,20 +94,17 @@ class JobRun:
         jobs = configs.join(reduce(DataFrame.unionByName, ledgers), "job_id", "left")
         attachments = self._plan_mail(materialize(jobs.where("outcome IN ('succeeded', 'partial')")))
         mailed = attachments.groupBy("file_path").agg(F.count("*").alias("attachment_count"))
-        return (
-            jobs.join(mailed, "file_path", "left")
-            .selectExpr(
-                "file_path",
-                "job_kind",
-                "dag_id",
-                "coalesce(outcome, 'rejected') AS outcome",
-                "CASE WHEN outcome IS NOT NULL THEN detail WHEN status = 'ok' THEN 'unknown_kind' ELSE status END AS detail",
-                "done_count",
-                "failed_count",
-                "attachment_count",
-            )
-            .fillna(0)
+        summary = jobs.join(mailed, "file_path", "left").selectExpr(
+            "file_path",
+            "job_kind",
+            "dag_id",
+            "coalesce(outcome, 'rejected') AS outcome",
+            "if(outcome IS NULL, coalesce(nullif(status, 'ok'), 'unknown_kind'), detail) AS detail",
+            "done_count",
+            "failed_count",
+            "attachment_count",
         )
+        return save_report(summary.fillna(0), self.target, "job_outcomes")
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -124,7 +121,8 @@ class JobRun:
         problem = (
             F.when(~F.coalesce(wants_csv | wants_pdf, F.lit(False)), "unknown_format")
             .when(F.col("dashboard_id").isNull(), "dashboard_not_found")
-            .when(wants_csv & F.col("csv_filter").isNull() | wants_pdf & F.col("pdf_filter").isNull(), "unreadable_filter")
+            .when(wants_csv & F.col("csv_filter").isNull(), "unreadable_csv_filter")
+            .when(wants_pdf & F.col("pdf_filter").isNull(), "unreadable_pdf_filter")
         )
         jobs = with_dashboards(jobs, self._table("report_catalog")).withColumn("problem", problem)
         queries = materialize(plan_tile_files(jobs.where("problem IS NULL"), self._table("dashboard_tiles")))
@@ -156,8 +154,9 @@ class JobRun:
             if not exists(qualify(self.spark, table_path(self.data_dir, config.table_name))):
                 return _stopped(this_job, F.lit("table_not_found"))
             folder = f"{self.target}/deliveries/{config.job_id}"
-            deliver = _DELIVERIES[config.job_kind]
-            outcomes = deliver(self._table(config.table_name), folder, self.sender_for(config), config.splits)
+            table = self._table(config.table_name)
+            key = "record_id" if "record_id" in table.columns else None
+            outcomes = _DELIVERIES[config.job_kind](table, folder, self.sender_for(config), config.splits, key)
         except (SenderError, PySparkException, ValueError) as error:
             logger.exception("%s failed", config.file_path)
             return _stopped(this_job, F.lit(str(error)))

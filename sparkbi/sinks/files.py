@@ -10,6 +10,7 @@ A large file is written in chunks by many tasks, and the chunks are then put tog
 ``name.csv``, ``name.part-00001.csv`` and so on, each with the header.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -26,6 +27,8 @@ from sparkbi.sinks import file_tasks
 from sparkbi.storage import open_store, qualify
 from sparkbi.workspace import materialize, materialize_with
 
+logger = logging.getLogger(__name__)
+
 # Below these numbers of rows and files, a further task costs more than it saves.
 _SMALLEST_CHUNK_ROWS = 20_000
 _FILES_PER_TASK = 200
@@ -63,18 +66,22 @@ def write_files(
     chunking = _Chunking(files)
     stage = partial(file_tasks.stage_chunks, staging=staging, target=target, is_csv=is_csv)
     publish = partial(file_tasks.publish_pieces, staging=staging, target=target)
-    drafts = [_as_text(chunks).mapInArrow(stage, file_tasks.DRAFT_SCHEMA) for chunks in chunking.cut(lines, order_by, position)]
+    texts = map(_as_text, chunking.cut(lines, order_by, position))
+    drafts = reduce(DataFrame.union, (text.mapInArrow(stage, file_tasks.DRAFT_SCHEMA) for text in texts))
     store, staging_path = open_store(staging)
     store.create_dir(staging_path)
     try:
         pieces, counts = materialize_with(
-            _as_pieces(reduce(DataFrame.union, drafts).repartition(chunking.tasks, "path")),
+            _as_pieces(drafts.repartition(chunking.tasks, "path")),
             mismatches=F.expr("count_if(NOT verified)"),
             continuations=F.expr("count_if(piece > 0)"),
         )
-        if strict and counts["mismatches"]:
+        if counts["mismatches"]:
             example = pieces.where("NOT verified").first()
-            raise ExportMismatch(f"{example.path} holds {example.row_count} records instead of {example.planned}")
+            message = f"{example.path} holds {example.row_count} records instead of {example.planned}"
+            if strict:
+                raise ExportMismatch(message)
+            logger.warning("%d files or pieces are withheld, among them: %s", counts["mismatches"], message)
         # The first piece goes last, so that its presence means that the whole file is there.
         if counts["continuations"]:
             continuations = pieces.where("piece > 0").repartition(chunking.tasks, "path", "piece")
@@ -127,10 +134,11 @@ class _Chunking:
         )
         openings = plan.rows.selectExpr("*", f"explode(sequence(0L, {chunks} - 1)) AS chunk")
         # Paths start alike, so a hash as the first sort key saves most comparisons.
+        opening_first = [F.expr("xxhash64(path, chunk)"), "path", "chunk", F.expr("planned IS NULL")]
         return (
             openings.unionByName(body, allowMissingColumns=True)
             .repartition(self.tasks, "path", "chunk")
-            .sortWithinPartitions(F.expr("xxhash64(path, chunk)"), "path", "chunk", F.expr("planned IS NULL"), *order_by)
+            .sortWithinPartitions(*opening_first, *order_by)
         )
 
 
@@ -142,8 +150,8 @@ def _as_text(chunks: DataFrame) -> DataFrame:
 
 
 def _as_pieces(drafts: DataFrame) -> DataFrame:
-    """Add up each file's drafts and compare with the plan. They form one piece, or one each if the file is too large."""
-    limit = BYTES_PER_FILE.of(drafts.sparkSession)
+    """Hold each file's drafts against its plan. They form one piece, or one each if the file is too large."""
+    is_too_large = f"body_bytes > {BYTES_PER_FILE.of(drafts.sparkSession)}"
     return (
         drafts.selectExpr(
             "*",
@@ -152,7 +160,7 @@ def _as_pieces(drafts: DataFrame) -> DataFrame:
             "sum(draft_records) OVER (PARTITION BY path) AS row_count",
             "sum(draft_bytes) OVER (PARTITION BY path) AS body_bytes",
         )
-        .selectExpr("*", f"if(body_bytes > {limit}, chunks, 1) AS pieces", f"if(body_bytes > {limit}, place, 0) AS piece")
+        .selectExpr("*", f"if({is_too_large}, chunks, 1) AS pieces", f"if({is_too_large}, place, 0) AS piece")
         .groupBy("path", "piece", "pieces", "header", "planned", "row_count", "body_bytes")
         .agg(
             F.expr("sort_array(collect_list(struct(chunk, draft))).draft AS drafts"),

@@ -36,6 +36,9 @@ def save_counts(spark: SparkSession, counts: Mapping[str, int], target: str, nam
 def save_csv(rows: DataFrame, target: str, name: str, gzip: bool = False) -> str:
     """Write a table as a folder of CSV pieces, each with the header, and return the folder's path."""
     path = table_path(target, name, "csv.gz" if gzip else "csv")
+    if len(rows.columns) == 1:
+        # A lone null would be a blank line, which Spark leaves out; as empty text the row survives.
+        rows = rows.select(rows[0].cast("string")).fillna("").toDF(*rows.columns)
     writer = rows.write.mode("overwrite").options(**CSV_DIALECT, **TIME_FORMATS)
     writer.csv(path, header=True, compression="gzip" if gzip else "none")
     return path

@@ -14,7 +14,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     An empty field is null and ``""`` is empty text. Spark tells them apart only if the text that it takes
     for null is something else, so it is given one that no file holds.
     """
-    options = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false", "nullValue": uuid4().hex}
+    options = {
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        "enforceSchema": "false",
+        "nullValue": uuid4().hex,
+        # Left unset, this is the NUL character, which would then vanish from quoted values.
+        "charToEscapeQuoteEscaping": '"',
+    }
     return spark.read.schema(schema).options(**CSV_DIALECT, **options).csv(path, header=True)
 
 

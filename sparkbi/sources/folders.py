@@ -60,7 +60,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     levels = []
     while True:
-        entries, counts = materialize_with(folders.mapInArrow(list_level, _ENTRY_COLUMNS), folders=F.count_if("is_folder"))
+        children = folders.mapInArrow(list_level, _ENTRY_COLUMNS)
+        entries, counts = materialize_with(children, folders=F.count_if("is_folder"))
         levels.append(entries.where("NOT is_folder").drop("is_folder"))
         if not counts["folders"]:
             return reduce(DataFrame.union, levels)
@@ -86,8 +87,8 @@ def read_objects(spark: SparkSession, data_dir: str, storage_dir: str | None = N
 def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.json`` files under ``<folder>/<job kind>/``, empty ones too: ``file_path``, ``job_kind`` and ``body``."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    empty = list_files(spark, folder).where("size_bytes = 0 AND endswith(path, '.json')").selectExpr("path", "'' AS body")
-    files = empty.union(texts.select(_relative_path(spark, folder), "value"))
+    empty = list_files(spark, folder).where("size_bytes = 0 AND endswith(path, '.json')")
+    files = empty.selectExpr("path", "'' AS body").union(texts.select(_relative_path(spark, folder), "value"))
     return files.selectExpr("path AS file_path", "substring_index(path, '/', 1) AS job_kind", "body")
 
 

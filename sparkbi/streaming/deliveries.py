@@ -1,5 +1,7 @@
 """Following user rows and service answers while deliveries run."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,25 +15,49 @@ from sparkbi.sources.tables import USER_ATTRIBUTES, stream_table
 from sparkbi.streaming.runner import once_per_id, quarantine, run_stream
 from sparkbi.workspace import materialize_with, run_folder, run_together
 
+_ROW_SCHEMA = "record_id bigint, external_id string, table_partition date"
+_WINDOW_COUNTS = ("call_count", "failed_count", "unanswered_count")
+
+
+def profile_table(spark: SparkSession, target: str) -> MergedTable:
+    """The stored table of each user's newest row."""
+    schema = """
+        user_id string, record_id bigint, external_id string, table_partition date, email string,
+        store_name string, country string, order_count bigint, opted_in boolean, last_order_at timestamp_ntz
+    """
+    return MergedTable(spark, f"{target}/profiles", schema, lambda rows: newest_rows(rows, ["user_id"]))
+
+
+def window_table(spark: SparkSession, target: str) -> MergedTable:
+    """The stored table of the calls, failures and missing answers per service and window."""
+    schema = f"service string, window_start timestamp_ntz, {', '.join(f'{name} bigint' for name in _WINDOW_COUNTS)}"
+    return MergedTable(spark, f"{target}/windows", schema, _add_window_counts)
+
+
+def confirmation_table(spark: SparkSession, target: str) -> MergedTable:
+    """The stored table of the first accepted call for each row's user, on the row's day or the next."""
+    return MergedTable(spark, f"{target}/confirmations", f"{_ROW_SCHEMA}, confirmed_at timestamp_ntz", _earliest)
+
 
 def track_profiles(users: DataFrame, target: str, every: str | None = None) -> DataFrame:
-    """Keep each user's newest row in the stored table ``profiles``. Rows without a user are quarantined."""
-    schema = users.selectExpr("user_id", "* EXCEPT (user_id)").schema
-    table = MergedTable(users.sparkSession, f"{target}/profiles", schema, lambda rows: newest_rows(rows, ["user_id"]))
+    """Keep the profile table current. Rows without a user are quarantined."""
+    table = profile_table(users.sparkSession, target)
     has_user = is_filled(F.col("user_id"))
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        quarantine(batch.where(~has_user), target, "rows_without_user", batch_no)
-        table.upsert(batch_no, batch.where(has_user))
+        run_together(
+            lambda: quarantine(batch.where(~has_user), target, "rows_without_user", batch_no),
+            lambda: table.upsert(batch_no, batch.where(has_user)),
+        )
 
     run_stream(users, upsert, target, every)
     return table.read()
 
 
 def track_failures(log: DataFrame, target: str, every: str | None = None, window: str = "10 minutes") -> DataFrame:
-    """Keep the calls, failures and missing answers per service and window in the stored table ``windows``."""
+    """Keep the window table current, counting each call once."""
     spark = log.sparkSession
-    table = MergedTable(spark, f"{target}/windows", _as_window_counts(log, window).schema, _add_window_counts)
+    table = window_table(spark, target)
 
     def count(calls: DataFrame, batch_no: int) -> None:
         table.upsert(batch_no, _as_window_counts(calls, window))
@@ -42,23 +68,22 @@ def track_failures(log: DataFrame, target: str, every: str | None = None, window
 
 
 def track_confirmations(users: DataFrame, log: DataFrame, target: str, every: str | None = None) -> DataFrame:
-    """Keep, for each row, the first accepted call for its user on its day or the next, as ``confirmations``.
+    """Keep the confirmation table current, whichever of a row and its answer arrives first.
 
     A join of the two streams would pair every row of a busy user with every call. Instead the answers are
     reduced to the earliest per user and day, and each batch meets the stored other side for its own days only.
     """
     spark = users.sparkSession
-    rows = users.where(is_filled(F.col("external_id"))).select("record_id", "external_id", "table_partition")
+    rows = users.where(is_filled(F.col("external_id"))).select("record_id", *USER_DAY)
     is_timely = F.datediff(F.col("sent_at").cast("date"), "table_partition").between(0, 1)
     answers = track_calls(log.where(is_timely)).where("ok").select(*USER_DAY, F.col("sent_at").alias("confirmed_at"))
-    arrivals = rows.unionByName(answers, allowMissingColumns=True)
-    stored_rows = MergedTable(spark, f"{target}/_rows", rows.schema, max_parts=256)
+    stored_rows = MergedTable(spark, f"{target}/_rows", _ROW_SCHEMA, max_parts=256)
     stored_answers = MergedTable(spark, f"{target}/_answers", answers.schema, _earliest)
-    confirmations = MergedTable(spark, f"{target}/confirmations", arrivals.schema, _earliest)
+    confirmations = confirmation_table(spark, target)
 
     def confirm(batch: DataFrame, batch_no: int) -> None:
-        batch, seen = materialize_with(batch, days=F.collect_set(F.unix_date("table_partition")))
-        on_these_days = F.col("table_partition").isin([F.date_from_unix_date(F.lit(day)) for day in seen["days"]])
+        batch, seen = materialize_with(batch, days=F.collect_set(F.col("table_partition").cast("string")))
+        on_these_days = F.col("table_partition").isin([date.fromisoformat(day) for day in seen["days"]])
         new_rows = batch.where("record_id IS NOT NULL").select(*rows.columns)
         new_answers = Lookup.of(_earliest(batch.where("record_id IS NULL").select(*answers.columns)))
         matches = join_lookup(stored_rows.read().where(on_these_days).unionByName(new_rows), new_answers, USER_DAY)
@@ -70,7 +95,7 @@ def track_confirmations(users: DataFrame, log: DataFrame, target: str, every: st
             lambda: stored_answers.upsert(batch_no, new_answers.rows),
         )
 
-    run_stream(arrivals, confirm, target, every)
+    run_stream(rows.unionByName(answers, allowMissingColumns=True), confirm, target, every)
     return confirmations.read()
 
 
@@ -85,7 +110,7 @@ def _as_window_counts(calls: DataFrame, window: str) -> DataFrame:
 
 
 def _add_window_counts(counts: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in ("call_count", "failed_count", "unanswered_count"))
+    totals = (F.sum(name).alias(name) for name in _WINDOW_COUNTS)
     return counts.groupBy("service", "window_start").agg(*totals)
 
 

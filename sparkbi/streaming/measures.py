@@ -9,27 +9,36 @@ from sparkbi.sinks.merged_table import MergedTable
 from sparkbi.sources.tables import stream_table
 from sparkbi.streaming.runner import quarantine, run_stream
 from sparkbi.views.measures import STANDARD_MEASURES
-from sparkbi.workspace import run_folder
+from sparkbi.workspace import run_folder, run_together
 
 DAY_KEY = ("view_id", "country", "report_date")
 
 
-def track_means(lines: DataFrame, target: str, every: str | None = None) -> DataFrame:
-    """Keep the mean of each standard measure per view, country and day.
+def read_means(spark: SparkSession, target: str) -> DataFrame:
+    """The current mean of each standard measure per view, country and day."""
+    means = (f"try_divide({column}_sum, {column}_count) AS {column}" for column in STANDARD_MEASURES)
+    wide = _totals_table(spark, target).read().selectExpr(*DAY_KEY, *means)
+    return wide.dropna(how="all", subset=list(STANDARD_MEASURES))
 
-    The stored table ``means`` has a sum and a count per measure, because those can be merged and means can't.
-    Lines whose text is no number go to the report ``bad_values``.
-    """
-    parsed = parse_numbers(lines, "measure_values")
-    table = MergedTable(lines.sparkSession, f"{target}/means", _as_totals(parsed).schema, _add_up)
+
+def track_means(lines: DataFrame, target: str, every: str | None = None) -> DataFrame:
+    """Keep the means current. Lines whose text is no number go to the report ``bad_values``."""
+    table = _totals_table(lines.sparkSession, target)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        quarantine(batch.where("outcome = 'bad'").select(*lines.columns), target, "bad_values", batch_no)
-        table.upsert(batch_no, _as_totals(batch))
+        run_together(
+            lambda: quarantine(batch.where("outcome = 'bad'").select(*lines.columns), target, "bad_values", batch_no),
+            lambda: table.upsert(batch_no, _as_totals(batch)),
+        )
 
-    run_stream(parsed, update, target, every)
-    means = (f"try_divide({column}_sum, {column}_count) AS {column}" for column in STANDARD_MEASURES)
-    return table.read().selectExpr(*DAY_KEY, *means).dropna(how="all", subset=list(STANDARD_MEASURES))
+    run_stream(parse_numbers(lines, "measure_values"), update, target, every)
+    return read_means(lines.sparkSession, target)
+
+
+def _totals_table(spark: SparkSession, target: str) -> MergedTable:
+    """What is stored is a sum and a count per measure, because those can be merged and means can't."""
+    totals = ", ".join(f"{column}_sum double, {column}_count bigint" for column in STANDARD_MEASURES)
+    return MergedTable(spark, f"{target}/means", f"view_id bigint, country string, report_date date, {totals}", _add_up)
 
 
 def _as_totals(parsed: DataFrame) -> DataFrame:

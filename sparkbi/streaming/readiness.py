@@ -13,15 +13,24 @@ from sparkbi.workspace import materialize, run_folder
 _STATE_COLUMNS = ("poll_id", "polled_at", "status", "ready", "poll_count")
 
 
+def readiness_table(spark: SparkSession, target: str) -> MergedTable:
+    """The stored table of each warehouse table's newest poll and number of polls."""
+    schema = """
+        project string, dataset string, table_name string,
+        poll_id bigint, polled_at timestamp_ntz, status string, ready boolean, poll_count bigint
+    """
+    return MergedTable(spark, f"{target}/readiness", schema, _latest_states)
+
+
 def track_readiness(polls: DataFrame, target: str, every: str | None = None) -> DataFrame:
-    """Keep each table's newest poll and number of polls in the stored table ``readiness``.
+    """Keep the readiness table current. The running aggregate, one small row per table, is the stream's state."""
+    table = readiness_table(polls.sparkSession, target)
 
-    The running aggregate is one small row per table and lives in the stream's state.
-    """
-    states = table_states(polls, F.count("*").alias("poll_count")).select(*TABLE_KEY, *_STATE_COLUMNS)
-    table = MergedTable(polls.sparkSession, f"{target}/readiness", states.schema, _latest_states)
-    # The state is committed only if its batch is computed, also when the table has that batch already.
-    run_stream(states, lambda batch, batch_no: table.upsert(batch_no, materialize(batch)), target, every, "update")
+    def upsert(states: DataFrame, batch_no: int) -> None:
+        # The state is committed only if its batch is computed, even when the table has that batch already.
+        table.upsert(batch_no, materialize(states))
+
+    run_stream(table_states(polls, F.count("*").alias("poll_count")), upsert, target, every, "update")
     return table.read()
 
 

@@ -44,11 +44,16 @@ def pivot_standard_measures(
     # The listed measures of a row fold into one group at once. Any others stay apart until they are counted.
     other = F.when(~name.isin(*measures.values()), name)
     occurrences = [F.count_if(name == measure) for measure in measures.values()]
-    folded = lines.groupBy(*ROW_KEY, other.alias("other")).agg(
-        *(F.min(F.when(name == measure, F.col("measure_values"))).alias(column) for column, measure in measures.items()),
-        (F.greatest(F.count(other), *occurrences) > 1).alias("ambiguous"),
+    values = {column: F.when(name == measure, F.col("measure_values")) for column, measure in measures.items()}
+    rows = materialize(
+        lines.groupBy(*ROW_KEY, other.alias("other"))
+        .agg(
+            *(F.max(value).alias(column) for column, value in values.items()),
+            (F.greatest(F.count(other), *occurrences) > 1).alias("ambiguous"),
+        )
+        .groupBy(*ROW_KEY)
+        .agg(*(F.max(column).alias(column) for column in [*measures, "ambiguous"]))
     )
-    rows = materialize(folded.groupBy(*ROW_KEY).agg(*(F.max(column).alias(column) for column in [*measures, "ambiguous"])))
     ambiguous = Lookup.of(rows.where("ambiguous").select(*ROW_KEY))
     return rows.where("NOT ambiguous").drop("ambiguous"), join_lookup(lines, ambiguous, ROW_KEY, "semi")
 

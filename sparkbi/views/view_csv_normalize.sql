@@ -15,7 +15,8 @@ long_lines AS (
 layouts AS (
     SELECT file_name, dimension_names, list(measure ORDER BY first_line) AS measures
     FROM (SELECT file_name, dimension_names, measure, min(line_no) AS first_line FROM long_lines GROUP BY ALL)
-    WHERE file_name NOT IN (SELECT file_name FROM long_lines GROUP BY file_name, dimensions, measure HAVING count(*) > 1)
+    WHERE file_name NOT IN (SELECT file_name FROM long_lines
+                            GROUP BY file_name, dimensions, measure HAVING count(*) > 1)
     GROUP BY ALL
 )
 SELECT file_name, dimension_names || measures AS header,

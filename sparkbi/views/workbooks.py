@@ -49,11 +49,15 @@ def export_workbooks(configs: DataFrame, catalog: DataFrame, lines: DataFrame, t
     )
     pivoted, plain = files.where("status = 'pivoted'"), files.where("status = 'plain'")
 
+    def write_pivoted() -> None:
+        write_wide_views(arrange_values(gathered, pivoted, "view_id"), pivoted.rows, target)
+
     def write_plain() -> None:
         placed = join_lookup(lines, plain.select("view_id", "path"), ["view_id"])
-        write_indexed_lines(number_rows(placed, ["line_id"], within=["path"], name="row_index", start=0), plain.rows, target)
+        indexed = number_rows(placed, ["line_id"], within=["path"], name="row_index", start=0)
+        write_indexed_lines(indexed, plain.rows, target)
 
-    run_together(write_plain, lambda: write_wide_views(arrange_values(gathered, pivoted, "view_id"), pivoted.rows, target))
+    run_together(write_pivoted, write_plain)
     columns = ["file_path", "entry_no", "view_name", "view_id", "status", "path", "row_count", "withheld"]
     return save_report(outcomes.select(*columns), target, "workbook_views")
 

@@ -20,7 +20,20 @@ from tests.rows import (
     views,
 )
 
-TEXTS = [None, "", " padded ", "NULL", "None", 'say "hi", ok', "a\r\nb\rc\nd", "\\", "\\\\tn\\\tn", " 😀é", "#", '"']
+TEXTS = [
+    None,
+    "",
+    " padded ",
+    "NULL",
+    "None",
+    'say "hi", ok',
+    "a\r\nb\rc\nd",
+    "\\",
+    "\\\\tn\\\tn",
+    "\N{LINE SEPARATOR}😀é",
+    "#",
+    '"',
+]
 
 # An hour that New York's clocks skip, and a time before the epoch that isn't a whole millisecond.
 SKIPPED_HOUR = datetime(2022, 3, 13, 2, 30, 0, 999_999)
@@ -101,7 +114,8 @@ AWKWARD_TABLES = {
             (name, "b", size, datetime(2022, 9, 17 + size % 2))
             for size, name in enumerate(
                 ["mail/d1/", "mail/d1", "mail/d1/a.csv", "mail/d1/x//a.csv", "mail/d1/.csv", "mail/d1/..a.pdf"]
-                + ["mail/d1/a.CSV", "mail/d1/a.csv.zip", "mail/d1/a.", "mail/d12/b.csv", "mail/d%/c\n.csv", "top", "/r.csv"]
+                + ["mail/d1/a.CSV", "mail/d1/a.csv.zip", "mail/d1/a.", "mail/d12/b.csv", "mail/d%/c\n.csv"]
+                + ["top", "/r.csv"]
             )
         ),
     ],
@@ -210,7 +224,10 @@ AWKWARD_TABLES = {
         *sheet(["Headless"], url="a/b/c/d/e//g", first=3),
     ],
     "ads_extract": [
-        *({"date_day": date(2022, 1, 1 + n), "site": text, "priority": "03", "clicks": 0.1 * n} for n, text in enumerate(TEXTS)),
+        *(
+            {"date_day": date(2022, 1, 1 + n), "site": text, "priority": "03", "clicks": 0.1 * n}
+            for n, text in enumerate(TEXTS)
+        ),
         *[{}] * 2,
         {"site": "NA", "orders_cre": 5e-324, "orders_print_cre": float("inf"), "orders_views_cre": float("nan")},
     ],
@@ -258,10 +275,16 @@ AWKWARD_TABLES = {
         ),
         config("dashboard", "empty", lookerName="éXITO", csvFilter={"country": "", "city": ""}, bucketFolder=""),
         config("dashboard", "city", csvFilter={"city": "Old"}, bucketFolder=None, emails="a@example.com"),
-        config("dashboard", "text", csvFilter="""{'b': "d'Alba, ,x", "a": 'say "hi"', 'n': 1}""", pdfFilter="{'cut': 'x'"),
+        config(
+            "dashboard", "text", csvFilter="""{'b': "d'Alba, ,x", "a": 'say "hi"', 'n': 1}""", pdfFilter="{'cut': 'x'"
+        ),
         config("dashboard", "forms", csvFilter=["x"], pdfFilter=None, lookerName=7, dagId=7),
         config("dashboard", "gone", lookerName="Sales ", csvFilter={}, pdfFilter="", filesFormat="PDF"),
-        config("workbook", "w1", viewNames=[*views("View 10", view_format="PDF"), *views(*(f"View {n}" for n in range(10, 17)))]),
+        config(
+            "workbook",
+            "w1",
+            viewNames=[*views("View 10", view_format="PDF"), *views(*(f"View {n}" for n in range(10, 17)))],
+        ),
         config("workbook", "w2", viewNames=[None, *views("View 13", "View_13", None)], bucketFolder=...),
         config("workbook", "w3", workbookName="Twin", viewNames=views("View 10")),
         config("workbook", "w4", viewNames="View 10"),

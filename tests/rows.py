@@ -58,7 +58,13 @@ def config(kind, name, **settings):
     source = {"project": "core-prod", "dataset": "outbound", "table": "user_attributes", "splits": 2}
     no_filter = {"none": {}}
     defaults = {
-        "dashboard": {"lookerName": "Sales", "csvFilter": no_filter, "pdfFilter": no_filter, "filesFormat": "CSV", **mail},
+        "dashboard": {
+            "lookerName": "Sales",
+            "csvFilter": no_filter,
+            "pdfFilter": no_filter,
+            "filesFormat": "CSV",
+            **mail,
+        },
         "workbook": {"workbookName": "Book", "viewNames": [], **mail},
         "bulk_upload": source,
         "row_upsert": {**source, "apiCredentialsInAirflow": "variable"},

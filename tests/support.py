@@ -194,5 +194,6 @@ def _ordered_rows(table: pa.Table) -> list[tuple]:
 def _same_value(actual: object, expected: object) -> bool:
     """Sums of doubles depend on the order in which they are added."""
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-11, abs_tol=1e-9) or math.isnan(actual) and math.isnan(expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-11, abs_tol=1e-9)
     return actual == expected

@@ -22,7 +22,11 @@ def test_a_job_is_described_with_its_settings(capsys):
 
 def test_settings_are_read_by_their_type():
     assignments = ["target=007", 'users=["007"]', "sender=sparkbi.delivery.senders:stand_in_profile"]
-    assert parse_settings(selected_user_resend, assignments) == {"target": "007", "users": ["007"], "sender": stand_in_profile}
+    assert parse_settings(selected_user_resend, assignments) == {
+        "target": "007",
+        "users": ["007"],
+        "sender": stand_in_profile,
+    }
 
 
 def test_an_unknown_setting_is_a_usage_error(capsys):

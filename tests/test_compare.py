@@ -31,10 +31,20 @@ def test_a_typed_load_stores_good_lines_and_quarantines_the_rest(spark, tables,
 
 
 def test_similarity_of_files_far_larger_than_their_sketches(spark):
-    texts = {"base": "id", "reordered": "(id * 7919) % 200000", "half": "id + 100000", "apart": "-id - 1", "few": "id % 2000"}
+    texts = {
+        "base": "id",
+        "reordered": "(id * 7919) % 200000",
+        "half": "id + 100000",
+        "apart": "-id - 1",
+        "few": "id % 2000",
+    }
     stacked = ", ".join(f"'{name}', string({text})" for name, text in texts.items())
-    lines = spark.range(0, 200_000, numPartitions=5).selectExpr(f"stack({len(texts)}, {stacked}) AS (file_name, line_text)")
-    pairs = spark.createDataFrame([("base", name) for name in list(texts)[1:]], "original_file string, rerun_file string")
+    lines = spark.range(0, 200_000, numPartitions=5).selectExpr(
+        f"stack({len(texts)}, {stacked}) AS (file_name, line_text)"
+    )
+    pairs = spark.createDataFrame(
+        [("base", name) for name in list(texts)[1:]], "original_file string, rerun_file string"
+    )
     similarity = dict(rows_of(estimate_similarity(lines, pairs), "rerun_file", "similarity"))
     assert similarity["reordered"] == 1
     assert similarity == pytest.approx({"reordered": 1, "half": 1 / 3, "apart": 0, "few": 0.01}, abs=0.02)

@@ -8,11 +8,11 @@ from urllib.error import HTTPError
 import pytest
 
 from sparkbi.delivery import senders
-from sparkbi.delivery.bulk import profile_bulk_delivery, profile_ndjson_delivery
+from sparkbi.delivery.bulk import profile_bulk_delivery, profile_ndjson_delivery, upload_splits
 from sparkbi.delivery.outcomes import Delivery, SenderError
 from sparkbi.delivery.profiles import attribute_change_delivery, profile_store_upsert
 from sparkbi.delivery.recovery import delivery_resume, delivery_retry_rounds
-from sparkbi.delivery.rows import attribute_row_delivery, profile_patch_delivery, selected_user_resend
+from sparkbi.delivery.rows import attribute_row_delivery, profile_patch_delivery, selected_user_resend, upsert_rows
 from sparkbi.sinks import merged_table
 from tests.rows import REFUSAL, call, poll, user
 from tests.support import assert_as_stated, rows_of, spark_settings, stop_at_call, stored
@@ -46,12 +46,24 @@ def test_row_delivery_goes_on_after_errors_and_a_restart_sends_the_rest(spark, l
     assert_as_stated(second, attribute_row_delivery, data_dir)
 
 
+def test_a_table_without_a_key_is_delivered_whole_and_only_once(spark, target, calls):
+    table = spark.sql("SELECT * FROM VALUES ('b'), ('a'), ('a') AS users(external_id)")
+    for _ in range(2):
+        outcomes = upsert_rows(table, f"{target}/rows", calls.around(senders.stand_in_track), splits=2)
+    assert rows_of(outcomes, "row_num", "split_no", "ok") == [(1, 0, True), (2, 0, True), (3, 1, True)]
+    assert len(calls.take("body")) == 3
+    upload_splits(table, f"{target}/bulk", calls.around(senders.stand_in_csv_import), splits=2)
+    assert calls.take("body") == ["external_id,row_num\na,1\na,2\n", "external_id,row_num\nb,3\n"]
+
+
 def test_splits_go_in_order_and_a_restart_skips_accepted_ones(spark, loaded, target, calls):
     data_dir = loaded.add("user_attributes", [user(n) for n in range(9)])
 
     def upload(fail_when=None, answer=None):
         sender = calls.around(senders.stand_in_csv_import, fail_when, answer)
-        return rows_of(profile_bulk_delivery(spark, data_dir, target, splits=4, sender=sender), "split_no", "api_status")
+        return rows_of(
+            profile_bulk_delivery(spark, data_dir, target, splits=4, sender=sender), "split_no", "api_status"
+        )
 
     with pytest.raises(SenderError, match="no route"):
         upload(lambda request: request["split_no"] == 1)
@@ -69,7 +81,9 @@ def test_splits_go_in_order_and_a_restart_skips_accepted_ones(spark, loaded, tar
 def test_a_large_split_goes_as_several_uploads(spark, loaded, target, calls):
     data_dir = loaded.add("user_attributes", [user(n) for n in range(9)])
     with spark_settings(spark, {"spark.sparkbi.rowsPerUpload": 2}):
-        summary = profile_bulk_delivery(spark, data_dir, target, splits=2, sender=calls.around(senders.stand_in_csv_import))
+        summary = profile_bulk_delivery(
+            spark, data_dir, target, splits=2, sender=calls.around(senders.stand_in_csv_import)
+        )
     assert calls.take("split_no") == [0, 0, 0, 1, 1]
     assert rows_of(summary, "split_no", "records_received") == [(0, 5), (1, 4)]
 
@@ -109,10 +123,12 @@ def test_each_selected_user_gets_their_rows_in_order(spark, tables, target, call
 def test_each_restart_sends_exactly_the_rows_that_it_returns(spark, tables, target, calls):
     tables.add("delivery_log", [call(1, "done"), call(2, "failed", REFUSAL)])
     data_dir = tables.add("user_attributes", [user(1, "done"), user(2, "failed"), user(3, "new"), user(4, "new")])
-    for refused, expected in [(4, [2, 3, 4]), (None, [4]), (None, [])]:
+    at_first = [(2, "failed", 1), (3, "never_sent", 0), (4, "never_sent", 0)]
+    for refused, expected in [(4, at_first), (None, [(4, "failed", 1)]), (None, [])]:
         sender = calls.around(senders.stand_in_track, lambda request, n=refused: request["record_id"] == n, REFUSAL)
         result = delivery_resume(spark, data_dir, target, sender)
-        assert sorted(calls.take("record_id")) == [row[0] for row in rows_of(result)] == expected
+        assert rows_of(result, "record_id", "reason", "call_count") == expected
+        assert sorted(calls.take("record_id")) == [row[0] for row in expected]
 
 
 def test_retries_resend_only_refusals_and_continue_after_a_stop(spark, tables, target, calls):
@@ -155,7 +171,9 @@ def test_changes_are_written_per_day_with_their_current_values(spark, tables, ta
 def test_http_requests_quote_their_path_and_take_the_secret_from_the_environment(monkeypatch):
     # The token is made up for the test.
     monkeypatch.setenv("PROFILE_AUTHORIZATION", "Bearer made-up")
-    sender = senders.HttpSender("https://example.com/{user_id}/profile", "PATCH", authorization_variable="PROFILE_AUTHORIZATION")
+    sender = senders.HttpSender(
+        "https://example.com/{user_id}/profile", "PATCH", authorization_variable="PROFILE_AUTHORIZATION"
+    )
     request = sender.prepare({"user_id": "../a b", "body": "é"})
     assert (request.method, request.full_url) == ("PATCH", "https://example.com/..%2Fa%20b/profile")
     assert (request.data, request.get_header("Authorization")) == ("é".encode(), "Bearer made-up")
@@ -163,10 +181,13 @@ def test_http_requests_quote_their_path_and_take_the_secret_from_the_environment
 
 def test_http_uploads_are_form_files_and_refusals_are_answers(monkeypatch):
     def refuse(request, timeout):
-        form = email.message_from_bytes(f"Content-Type: {request.get_header('Content-type')}\n\n".encode() + request.data)
+        form = email.message_from_bytes(
+            f"Content-Type: {request.get_header('Content-type')}\n\n".encode() + request.data
+        )
         [upload] = form.get_payload()
         assert (upload.get_param("name", header="content-disposition"), upload.get_payload()) == ("file", "a,b\n")
         raise HTTPError(request.full_url, 503, "Busy", {}, io.BytesIO(REFUSAL.encode()))
 
     monkeypatch.setattr(senders, "urlopen", refuse)
-    assert senders.HttpSender("https://example.com", content_type="text/csv", upload_field="file")({"body": "a,b\n"}) == REFUSAL
+    sender = senders.HttpSender("https://example.com", content_type="text/csv", upload_field="file")
+    assert sender({"body": "a,b\n"}) == REFUSAL

@@ -93,6 +93,8 @@ def test_risk_is_learned_from_earlier_days_alone_and_can_be_scored_from_the_stor
     scored = rows_of(delivery_rejection_model(spark, data_dir, target))
     assert all((risk > 0.5) == (users[n]["country"] is None) for n, _, risk in scored)
     tables.add("delivery_log", answers([5, 6], "A"))
-    assert [row[2] for row in rows_of(delivery_rejection_model(spark, data_dir))] == pytest.approx([row[2] for row in scored])
+    assert [row[2] for row in rows_of(delivery_rejection_model(spark, data_dir))] == pytest.approx(
+        [row[2] for row in scored]
+    )
     all_days = delivery_rejection_model(spark, data_dir, score_from="2000-01-01", stored_model=f"{target}/model.json")
     assert set(scored) < set(rows_of(all_days))

@@ -34,7 +34,9 @@ def test_each_fragment_becomes_one_file_and_colliding_ones_none(spark, tables, t
     assert files_in(target) == ["exports/weekly/2022-09-11/p.csv", "exports/weekly/None/n.csv"]
     header, *records = records_in(f"{target}/exports/weekly/2022-09-11/p.csv")
     assert header == ["line_id", *tables.schemas["settlement_lines"].names[4:]]
-    assert {int(r[0]): r[header.index("description")] for r in records} == {n: text or "" for n, text in enumerate(TEXTS)}
+    assert {int(r[0]): r[header.index("description")] for r in records} == {
+        n: text or "" for n, text in enumerate(TEXTS)
+    }
     assert line_ids(target, "exports/weekly/None/n.csv") == [52, 52]
     assert set(stored(target, "_reports/manifest")) == set(rows_of(manifest))
 
@@ -65,7 +67,9 @@ def test_a_resumed_export_leaves_finished_files_alone(spark, tables, target):
     write_folder(Path(target, folder), dict.fromkeys(listing, "kept"))
     tables.add("bucket_objects", [(f"{folder}/{name}", "partner-drop", *state) for name, state in listing.items()])
     names = [*listing, "missing"]
-    due = fragment_export_resume(spark, tables.add("settlement_lines", [line(n, name=name) for n, name in enumerate(names)]), target)
+    due = fragment_export_resume(
+        spark, tables.add("settlement_lines", [line(n, name=name) for n, name in enumerate(names)]), target
+    )
     assert rows_of(due, "path", "reason") == [(f"{folder}/{name}", name) for name in sorted(names[1:])]
     assert Path(target, folder, "done").read_text() == "kept"
     assert [line_ids(target, f"{folder}/{name}") for name in names[1:]] == [[1], [2], [3]]
@@ -101,9 +105,13 @@ def test_reports_with_equal_paths_share_their_file(spark, tables, target):
 
 def test_configured_tables_are_compressed_whole_and_replaced_by_a_rerun(spark, tables, target, tmp_path):
     lines = AWKWARD_TABLES["settlement_lines"]
-    write_folder(tmp_path, {"export.json": json.dumps({"tables": ["settlement_lines", "ads_extract"], "target": target})})
+    write_folder(
+        tmp_path, {"export.json": json.dumps({"tables": ["settlement_lines", "ads_extract"], "target": target})}
+    )
     for copies in (1, 2):
-        exports = gzip_table_export(spark, tables.add("settlement_lines", lines), config=f"{tmp_path}/export.json").collect()
+        exports = gzip_table_export(
+            spark, tables.add("settlement_lines", lines), config=f"{tmp_path}/export.json"
+        ).collect()
         assert [(export.path, export.row_count) for export in exports] == [
             ("settlement_lines.csv.gz", copies * len(lines)),
             ("ads_extract.csv.gz", 0),
@@ -121,7 +129,9 @@ def test_a_failed_extract_load_keeps_the_published_copy(spark, target):
     assert stored(target, "_reports/load_counts") == [(1,)]
     assert [piece.read_text() for piece in Path(target, "old.csv").glob("part-*")] == ["priority,clicks\n03,1.0\n"]
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD_IN_PARSING"):
-        add_extract_column(extract, target, "old", "new", "note", "priority", "priority string, note string, clicks long")
+        add_extract_column(
+            extract, target, "old", "new", "note", "priority", "priority string, note string, clicks long"
+        )
     assert stored(target, "new") == [("03", "", 1.0)]
 
 

@@ -5,7 +5,7 @@ import io
 import json
 import posixpath
 import re
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from urllib.parse import quote_plus
 
 import pyarrow as pa
@@ -94,13 +94,16 @@ def test_form_encoding_is_that_of_query_strings(spark, values):
 @columns_of_examples
 @given(values=texts("/.a😀\n"))
 def test_object_names_split_like_paths(spark, values):
-    parts = F.array(paths.parent_folder(F.col("value")), paths.base_name(F.col("value")), paths.extension(paths.base_name(F.col("value"))))
+    path = F.col("value")
+    parts = F.array(paths.parent_folder(path), paths.base_name(path), paths.extension(paths.base_name(path)))
     expected = [[*value.rpartition("/")[::2], posixpath.splitext(value)[1]] for value in values]
     assert evaluate(spark, parts, values) == expected
 
 
 def test_slug(spark):
-    assert evaluate(spark, text.slug(F.col("value")), ["Owner's Daily/Weekly (by Zone) É"]) == ["owners_daily_and_weekly_by_zone_é"]
+    assert evaluate(spark, text.slug(F.col("value")), ["Owner's Daily/Weekly (by Zone) É"]) == [
+        "owners_daily_and_weekly_by_zone_é"
+    ]
 
 
 def test_week_suffix_is_the_sunday_before_the_week(spark):
@@ -109,7 +112,7 @@ def test_week_suffix_is_the_sunday_before_the_week(spark):
 
 
 def test_local_clock_text_cuts_the_fraction(spark):
-    local = dates.clock_text(dates.shifted(F.lit(str(datetime(2022, 1, 1, 1, 0, 0, 999_999))).cast("timestamp_ntz"), timedelta(hours=-3)))
+    local = dates.clock_text(dates.shifted(F.expr("TIMESTAMP_NTZ'2022-01-01 01:00:00.999999'"), timedelta(hours=-3)))
     assert evaluate(spark, local, [0]) == ["2021-12-31 22:00:00"]
 
 

@@ -38,7 +38,9 @@ def test_rows_can_be_numbered_by_text_and_several_columns(spark):
 
 
 def test_numbering_brings_no_table_into_one_partition(spark):
-    assert "SinglePartition" not in final_plan(split_rows(spark.range(200_000), ["id"], 10).where("id = 7 OR row_num = 1"))
+    assert "SinglePartition" not in final_plan(
+        split_rows(spark.range(200_000), ["id"], 10).where("id = 7 OR row_num = 1")
+    )
 
 
 @pytest.mark.parametrize(("rows", "splits"), [(10, 3), (11, 4), (3, 5), (0, 2), (7, 1), (12, 4)])
@@ -73,7 +75,9 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_large_lookup_is_joined_with_its_hot_keys_spread_over_the_tasks(spark, how):
-    rows = spark.range(0, 9000, numPartitions=2).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key", "id")
+    rows = spark.range(0, 9000, numPartitions=32).selectExpr(
+        "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key", "id"
+    )
     other = spark.range(0, 9000, 2).selectExpr("nullif(id, 0) AS key", "-id AS value")
     with spark_settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
         joined = join_lookup(rows, Lookup.of(other), ["key"], how)
@@ -82,7 +86,9 @@ def test_a_large_lookup_is_joined_with_its_hot_keys_spread_over_the_tasks(spark,
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark):
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 > 0, NULL, id) AS key", "md5(string(id)) AS text")
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "if(id % 3 > 0, NULL, id) AS key", "md5(string(id)) AS text"
+    )
     sizes = rows.groupBy("key").count()
     thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -112,7 +118,9 @@ def test_rules_match_as_if_each_were_tried_on_each_row(spark):
     def passes(row, field, allowed):
         return not allowed or dict(zip("nab", row)).get(field) in [piece.strip() for piece in allowed.split(",")]
 
-    index = RuleIndex(spark.createDataFrame(rules, "rule int, filters array<struct<field string, allowed string>>"), "ab")
+    index = RuleIndex(
+        spark.createDataFrame(rules, "rule int, filters array<struct<field string, allowed string>>"), "ab"
+    )
     matched = index.match(spark.createDataFrame(rows, "n int, a string, b string"))
     expected = [(row[0], rule) for row in rows for rule, filters in rules if all(passes(row, *f) for f in filters)]
     assert rows_of(matched, "n", "rule") == expected

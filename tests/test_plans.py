@@ -36,7 +36,9 @@ def test_config_folders_load_into_a_typed_table_and_a_quarantine(spark, tmp_path
 
 
 def test_the_readiness_step_stops_a_job_and_says_why(spark, tables):
-    polls = read_table(spark, tables.add("status_polls", [poll(1, "a"), poll(2, "b", '{"error": "down"}')]), "status_polls")
+    polls = read_table(
+        spark, tables.add("status_polls", [poll(1, "a"), poll(2, "b", '{"error": "down"}')]), "status_polls"
+    )
     require_loaded(polls, TableName.parse("core-prod.outbound.a"))
     for table, reason in {"b": "ETL FAIL: down", "never": "ETL FAIL: Unknown status or error"}.items():
         with pytest.raises(TableNotReady, match=reason):
@@ -71,7 +73,10 @@ def test_refresh_documents_are_yaml_and_shared_folders_are_withheld(spark, table
             {"type": "dq-api-ws", "name": "y_loaded", "table_uri": None},
         ],
         "stages": [
-            {"name": "refresh_extract", "steps": [{**step, "target": {"type": "workbook", "name": name, "project": "yes"}}]}
+            {
+                "name": "refresh_extract",
+                "steps": [{**step, "target": {"type": "workbook", "name": name, "project": "yes"}}],
+            }
         ],
     }
     assert stored(target, "_reports/shared_folders", "target_name") == [("Twin",), ("twin",)]
@@ -122,7 +127,11 @@ def test_a_second_run_takes_up_only_the_jobs_that_have_not_succeeded(spark, tabl
     written_at = exported.stat().st_mtime_ns
 
     tables.add("status_polls", [poll(3, "user_attributes", dataset="late")])
-    assert run(upload_fails=False) == {**first, "late": ("succeeded", None, 4, 0, 0), "bulk": ("succeeded", None, 2, 0, 0)}
+    assert run(upload_fails=False) == {
+        **first,
+        "late": ("succeeded", None, 4, 0, 0),
+        "bulk": ("succeeded", None, 2, 0, 0),
+    }
     assert len(calls.take("body")) == 4 + 1
     assert exported.stat().st_mtime_ns == written_at
     assert stored(target, "render_requests", "file_path", "file_name") == [("dashboard/text.json", "Sales.pdf")]

@@ -33,7 +33,9 @@ def test_files_get_their_exact_names_and_empty_ones_their_header(spark, target):
     assert sorted(os.listdir(target)) == ["empty.csv", "hot.csv"]
     assert Path(target, "empty.csv").read_text() == "n\n"
     assert records_in(f"{target}/hot.csv") == [["n"], *([str(n)] for n in range(3, 25_000))]
-    assert rows_of(receipts, "stored_as", "size_bytes") == [(name, Path(target, name).stat().st_size) for name in files_in(target)]
+    assert rows_of(receipts, "stored_as", "size_bytes") == [
+        (name, Path(target, name).stat().st_size) for name in files_in(target)
+    ]
 
 
 @pytest.mark.parametrize("order", ORDERS, ids=str)
@@ -100,7 +102,21 @@ def test_tasks_that_are_lost_after_their_work_run_again_without_harm(spark, targ
 
 
 def test_no_name_leaves_the_target_or_meets_another(spark, target):
-    paths = ["../x", "!../x", "/x", "x", "./x", "a", "a/b", "a/", "a//b", "nul\0", "é" * 200, "x.part-00001", "_reports/m.gz"]
+    paths = [
+        "../x",
+        "!../x",
+        "/x",
+        "x",
+        "./x",
+        "a",
+        "a/b",
+        "a/",
+        "a//b",
+        "nul\0",
+        "é" * 200,
+        "x.part-00001",
+        "_reports/m.gz",
+    ]
     lines = spark.createDataFrame(pa.table({"path": paths, "line": [str(n) for n in range(len(paths))]}))
     receipts = write_files(lines, lines.selectExpr("path", "string(NULL) AS header", "1L AS row_count"), target)
     assert os.listdir(Path(target).parent) == [Path(target).name]

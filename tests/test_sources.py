@@ -1,10 +1,13 @@
 import os
 from datetime import datetime
+from itertools import product
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from sparkbi.sources.csv import read_inferred_csv
+from sparkbi.sinks.tables import save_csv
+from sparkbi.sources.csv import read_csv, read_inferred_csv
 from sparkbi.sources.folders import list_objects, read_config_files, read_lines
 from sparkbi.workspace import materialize, shared_folder
 from tests.support import rows_of, spark_settings, write_folder
@@ -22,7 +25,12 @@ def test_lines_are_numbered_across_the_ranges_of_a_large_file(spark, tmp_path):
 
 
 def test_only_json_files_are_configs(spark, tmp_path):
-    files = {"workbook/a.json": "{\n}", "workbook/a.json.bak": "{}", "dashboard/b.JSON": "{}", "dashboard/empty.json": ""}
+    files = {
+        "workbook/a.json": "{\n}",
+        "workbook/a.json.bak": "{}",
+        "dashboard/b.JSON": "{}",
+        "dashboard/empty.json": "",
+    }
     assert rows_of(read_config_files(spark, write_folder(tmp_path, files))) == [
         ("dashboard/empty.json", "dashboard", ""),
         ("workbook/a.json", "workbook", "{\n}"),
@@ -36,10 +44,26 @@ def test_objects_are_listed_with_size_and_utc_time(spark, tmp_path):
         objects = rows_of(list_objects(spark, folder))
     assert [row[:3] for row in objects] == [("mail/.csv", "b", 0), ("mail/a.csv", "b", 3), ("x/_y/z/deep", "b", 1)]
     assert objects[1][3] == datetime(1970, 1, 2)
-    assert rows_of(list_objects(spark, f"{folder}/b/x", "named"), "bucket_name", "object_name") == [("named", "_y/z/deep")]
+    assert rows_of(list_objects(spark, f"{folder}/b/x", "named"), "bucket_name", "object_name") == [
+        (
+            "named", "_y/z/deep"
+        )
+    ]
     assert rows_of(list_objects(spark, f"{folder}/nowhere")) == []
 
 
+def test_every_short_text_of_awkward_characters_survives_a_csv_round_trip(spark, target):
+    characters = ',"\r\n \t\\#a\0\N{ZERO WIDTH NO-BREAK SPACE}'
+    texts = [None, *("".join(text) for length in range(5) for text in product(characters, repeat=length))]
+    table = spark.createDataFrame(pa.table({"first": texts, "last": texts}))
+    assert rows_of(read_csv(spark, save_csv(table, target, "texts"), table.schema)) == rows_of(table)
+
+
+def test_a_table_of_one_column_keeps_its_null_rows_in_csv(spark, target):
+    table = spark.sql("SELECT * FROM VALUES (1), (NULL) AS numbers(n)")
+    assert rows_of(read_csv(spark, save_csv(table, target, "numbers"), "n string")) == [("",), ("1",)]
+
+
 def test_types_of_foreign_files_are_inferred(spark, tmp_path):
     folder = write_folder(tmp_path, {"view.csv": 'Zone,Seats,Rating\r\n"a ""b""\r\nc",1,2\r\nd,,2.5\r\n'})
     view = read_inferred_csv(spark, folder)

@@ -84,7 +84,9 @@ def test_a_failed_or_contested_view_does_not_stop_the_others(spark, tables, targ
     assert list(files) == ["b/mail/a/Plain.csv", "b/mail/a/Wide.csv", "b/mail/b/Plain.csv"]
     assert files["b/mail/a/Wide.csv"][:2] == ["country,report_date,branch,Sales,Orders", "Arland,2022-09-12,far,,9"]
     assert files["b/mail/b/Plain.csv"][1:] == ["0,Valdoria,2022-09-12,b,,", "1,Valdoria,2022-09-12,a,,"]
-    withheld = [path for is_withheld, path in stored(target, "_reports/workbook_views", "withheld", "file_path") if is_withheld]
+    withheld = [
+        path for is_withheld, path in stored(target, "_reports/workbook_views", "withheld", "file_path") if is_withheld
+    ]
     assert withheld == ["workbook/b.json", "workbook/c.json"]
 
 
