@@ -1,4 +1,4 @@
-"""The command line: list the jobs, describe one, or run one."""
+"""The command line: list, describe and run jobs, and check whether a table is loaded."""
 
 import argparse
 import inspect
@@ -8,35 +8,17 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from sparkbi.readiness.polls import READY_MESSAGE, TableName, TableNotReady, require_loaded
 from sparkbi.registry import all_jobs
 from sparkbi.session import build_session
+from sparkbi.sources.tables import read_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    parser = _build_parser(list(jobs))
-    options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, function in jobs.items():
-            print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
-        return
-    function = jobs[options.job]
-    if options.command == "describe":
-        print(inspect.getdoc(function), end="\n\n")
-        for name, parameter in _job_parameters(function).items():
-            print(f"  {name} = {getattr(parameter.default, '__name__', repr(parameter.default))}")
-        return
-    try:
-        settings = parse_settings(function, options.settings)
-    except (ValueError, ImportError, AttributeError) as error:
-        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sparkbi").setLevel(logging.INFO)
-    result = function(build_session(options.master), options.data_dir, **settings)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    options = _build_parser().parse_args(arguments)
+    options.command(options)
 
 
 def parse_settings(function: Callable, assignments: Sequence[str]) -> dict[str, Any]:
@@ -61,17 +43,57 @@ def _job_parameters(function: Callable) -> dict[str, inspect.Parameter]:
     return {name: parameter for name, parameter in parameters.items() if parameter.default is not parameter.empty}
 
 
-def _build_parser(names: Sequence[str]) -> argparse.ArgumentParser:
+def _list(_: argparse.Namespace) -> None:
+    for name, function in all_jobs().items():
+        print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+
+
+def _describe(options: argparse.Namespace) -> None:
+    function = all_jobs()[options.job]
+    print(inspect.getdoc(function), end="\n\n")
+    for name, parameter in _job_parameters(function).items():
+        print(f"  {name} = {getattr(parameter.default, '__name__', repr(parameter.default))}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    function = all_jobs()[options.job]
+    try:
+        settings = parse_settings(function, options.settings)
+    except (ValueError, ImportError, AttributeError) as error:
+        raise SystemExit(f"Bad setting: {error}") from error
+    result = function(build_session(options.master), options.data_dir, **settings)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
+def _gate(options: argparse.Namespace) -> None:
+    polls = read_table(build_session(options.master), options.data_dir, "status_polls")
+    try:
+        require_loaded(polls, options.table)
+    except TableNotReady as reason:
+        raise SystemExit(str(reason)) from reason
+    print(READY_MESSAGE)
+
+
+def _build_parser() -> argparse.ArgumentParser:
+    with_job = argparse.ArgumentParser(add_help=False)
+    with_job.add_argument("job", choices=list(all_jobs()), metavar="job")
+    with_data = argparse.ArgumentParser(add_help=False)
+    with_data.add_argument("data_dir", help="the folder that holds the input tables")
+    with_data.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+
     parser = argparse.ArgumentParser(prog="sparkbi", description="Reshape, check and deliver reporting data.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    commands.add_parser("describe", help="show what a job does and its settings").add_argument(
-        "job", choices=names, metavar="job"
-    )
-    run = commands.add_parser("run", help="run a job")
-    run.add_argument("job", choices=names, metavar="job")
-    run.add_argument("data_dir", help="the folder that holds the input tables")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+    describe = commands.add_parser("describe", parents=[with_job], help="show what a job does and its settings")
+    describe.set_defaults(command=_describe)
+    run = commands.add_parser("run", parents=[with_job, with_data], help="run a job")
     run.add_argument("settings", nargs="*", metavar="name=value", help="settings of the job, such as its target")
     run.add_argument("--output", help="store the result as Parquet in this new folder instead of showing it")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    run.set_defaults(command=_run)
+    gate = commands.add_parser("gate", parents=[with_data], help="fail unless a table has finished loading")
+    gate.add_argument("table", type=TableName.parse, help="project.dataset.table")
+    gate.set_defaults(command=_gate)
     return parser

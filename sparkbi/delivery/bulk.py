@@ -1,6 +1,5 @@
 """Deliveries with many rows per request. A request holds a bounded number of rows, however large the table."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,15 +14,13 @@ from sparkbi.functions.json_text import json_record, parse_json
 from sparkbi.functions.names import record_of
 from sparkbi.functions.text import is_filled
 from sparkbi.operators.numbering import number_rows, split_rows
-from sparkbi.readiness.polls import TableName, TableNotReady, require_loaded
+from sparkbi.readiness.polls import TableName, is_loaded
 from sparkbi.registry import job
 from sparkbi.settings import ROWS_PER_UPLOAD
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
 from sparkbi.workspace import run_folder, stage_by
 
-logger = logging.getLogger(__name__)
-
 PROFILE_FIELDS = ("user_id", "store_name", "order_count", "last_order_at")
 
 _SPLIT_SUMMARY = """
@@ -125,10 +122,7 @@ def profile_bulk_delivery(
     While the table isn't loaded, nothing is sent and the result is empty.
     """
     source = TableName.parse(table)
-    try:
-        require_loaded(read_table(spark, data_dir, "status_polls"), source)
-    except TableNotReady as reason:
-        logger.warning("Nothing sent. %s", reason)
+    if not is_loaded(read_table(spark, data_dir, "status_polls"), source):
         return spark.createDataFrame([], _SPLIT_SUMMARY)
     target = target or run_folder(spark, "profile_bulk_delivery")
     rows = read_table(spark, data_dir, source.table_name)

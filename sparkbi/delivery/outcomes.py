@@ -20,11 +20,15 @@ from sparkbi.delivery.answers import ACCEPTED_STATUS, answer_status, is_accepted
 from sparkbi.delivery.senders import Sender
 from sparkbi.settings import shuffle_partitions
 from sparkbi.storage import exists, qualify
+from sparkbi.workspace import SMALL_ROW_GROUPS
 
 _CALL_SCHEMA = pa.schema(
     {"answer": pa.string(), "error": pa.string(), "sent_at": pa.timestamp("us"), "latency_ms": pa.int32()}
 )
 
+# A task's outcomes count as soon as it ends, so that a stopped run keeps what it has done.
+_COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 class SenderError(RuntimeError):
     """A sender raised in a delivery that doesn't go on after that. The outcomes up to there are stored."""
@@ -70,8 +74,7 @@ class Delivery:
         folder = f"{self.folder}/{uuid4().hex}"
         observation = Observation()
         calls = self._calls(requests).observe(observation, F.min("error").alias("error"))
-        # With this committer a task's outcomes count as soon as it ends, so a stopped run keeps what it has done.
-        calls.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(folder)
+        calls.write.options(**SMALL_ROW_GROUPS, **_COMMIT_PER_TASK).parquet(folder)
         if self.stop_on_error and observation.get["error"]:
             raise SenderError(observation.get["error"])
         return folder
@@ -87,13 +90,14 @@ class Delivery:
 
     def _calls(self, requests: DataFrame) -> DataFrame:
         call = partial(_call_sender, sender=self.sender, stop_on_error=self.stop_on_error, keep_bodies=self.keep_bodies)
-        return requests.mapInArrow(call, self._call_schema(requests)).withColumns(self._verdicts)
+        calls = requests.mapInArrow(call, self._call_schema(requests))
+        return calls.withColumn("service", F.lit(self.service)).withColumns(self._verdicts)
 
     @cached_property
     def _verdicts(self) -> dict[str, Column]:
-        service, answer = F.lit(self.service), F.col("answer")
+        answer = F.col("answer")
         status = answer_status(answer) if self.service in ACCEPTED_STATUS else F.lit(None).cast("bigint")
-        return {"service": service, "api_status": status, "ok": is_accepted(service, answer)}
+        return {"api_status": status, "ok": is_accepted(F.col("service"), answer)}
 
     def _call_schema(self, requests: DataFrame) -> StructType:
         kept = [field for field in requests.schema if self.keep_bodies or field.name != "body"]

@@ -1,6 +1,5 @@
 """Deliveries with one request per row."""
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -15,15 +14,13 @@ from sparkbi.delivery.senders import Sender, stand_in_profile, stand_in_track
 from sparkbi.functions.json_text import json_record
 from sparkbi.functions.text import is_filled
 from sparkbi.operators.numbering import number_rows, split_rows
-from sparkbi.readiness.polls import TableName, TableNotReady, require_loaded
+from sparkbi.readiness.polls import TableName, is_loaded
 from sparkbi.registry import job
 from sparkbi.settings import REQUESTS_PER_WAVE
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
 from sparkbi.workspace import run_folder, stage_by
 
-logger = logging.getLogger(__name__)
-
 USER_TABLE = "core-prod.outbound.user_attributes"
 
 
@@ -34,17 +31,24 @@ def track_payload(attributes: StructType, full_envelope: bool = False) -> Column
 
 
 def upsert_rows(
-    table: DataFrame, target: str, sender: Sender, splits: int, key: str | None = None, shown: Sequence[str] = ()
+    table: DataFrame,
+    target: str,
+    sender: Sender,
+    splits: int,
+    key: str | None = None,
+    shown: Sequence[str] = (),
+    only_split: int | None = None,
 ) -> DataFrame:
-    """Number and split a table, upsert every row, and return an outcome for each.
+    """Number and split a table, upsert every row or those of one split, and return an outcome for each.
 
     Rows are ordered and recognised by their unique ``key``, or by all of their values if there is none.
     Refusals and sender errors are recorded and the run goes on. A restart sends only what wasn't accepted.
     ``shown`` names further columns to keep with the outcomes.
     """
-    numbered = split_rows(table, [key] if key else table.columns, splits)
+    keys = [key] if key else []
+    numbered = split_rows(table, keys or table.columns, splits, only_split)
     body = track_payload(numbered.drop("split_no", "split_position").schema)
-    requests = numbered.select(*filter(None, [key]), *shown, "row_num", "split_no", body.alias("body"))
+    requests = numbered.select(*keys, *shown, "row_num", "split_no", body.alias("body"))
     return Delivery(TRACK, sender, f"{target}/outcomes", [key or "body"]).run(requests)
 
 
@@ -99,21 +103,19 @@ def attribute_row_delivery(
     table: str = USER_TABLE,
     splits: int = 10,
     sender: Sender = stand_in_track,
+    only_split: int | None = None,
 ) -> DataFrame:
     """Once the table is loaded, number it, cut it into splits and upsert every row into the row service.
 
     While the table isn't loaded, nothing is sent and the result is empty.
     """
     source = TableName.parse(table)
-    try:
-        require_loaded(read_table(spark, data_dir, "status_polls"), source)
-    except TableNotReady as reason:
-        logger.warning("Nothing sent. %s", reason)
+    if not is_loaded(read_table(spark, data_dir, "status_polls"), source):
         columns = "record_id bigint, external_id string, row_num bigint, split_no int, payload string, ok boolean"
         return spark.createDataFrame([], columns)
     rows = read_table(spark, data_dir, source.table_name)
     target = target or run_folder(spark, "attribute_row_delivery")
-    outcomes = upsert_rows(rows, target, sender, splits, "record_id", shown=["external_id"])
+    outcomes = upsert_rows(rows, target, sender, splits, "record_id", ["external_id"], only_split)
     return outcomes.selectExpr("record_id", "external_id", "row_num", "split_no", "body AS payload", "ok")
 
 

@@ -1,6 +1,5 @@
 """The weekly export: one CSV per partner and week, named from the data."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,15 +11,13 @@ from sparkbi.functions.names import named, record_of
 from sparkbi.functions.paths import path_text
 from sparkbi.operators.columns import select_except
 from sparkbi.operators.joins import with_group_size
-from sparkbi.readiness.polls import TableName, TableNotReady, require_loaded
+from sparkbi.readiness.polls import TableName, is_loaded
 from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
 from sparkbi.workspace import materialize, run_folder
 
-logger = logging.getLogger(__name__)
-
 PARTNER_BUCKET = "partner-drop"
 
 
@@ -115,10 +112,7 @@ def fragment_export(
     source = TableName.parse(table)
     rows = read_table(spark, data_dir, source.table_name)
     layout = FragmentLayout(fragment, week, name, excluded)
-    try:
-        require_loaded(read_table(spark, data_dir, "status_polls"), source)
-    except TableNotReady as reason:
-        logger.warning("Nothing exported. %s", reason)
+    if not is_loaded(read_table(spark, data_dir, "status_polls"), source):
         return with_collisions(layout.count_fragments(rows.limit(0)))
     return export_fragments(rows, target or run_folder(spark, "fragment_export"), layout)
 

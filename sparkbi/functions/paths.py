@@ -29,8 +29,7 @@ def parent_folder(path: Column) -> Column:
 
 def extension(file_name: Column) -> Column:
     """From the last dot on; leading dots don't count, so ``.csv`` has no extension."""
-    stem = F.ltrim(file_name, F.lit("."))
-    return F.when(stem.contains("."), F.concat(F.lit("."), F.substring_index(stem, ".", -1))).otherwise("")
+    return F.regexp_extract(file_name, r"(?s)\A\.*+.*(\.[^.]*+)\z", 1)
 
 
 def path_piece(path: Column, position: int) -> Column:

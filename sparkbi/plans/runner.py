@@ -1,27 +1,26 @@
 """One run of all configured jobs, with a ledger that lets a stopped run continue."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbi.catalog.lookups import with_dashboards
 from sparkbi.dashboards.filters import render_requests
 from sparkbi.dashboards.tiles import export_tiles, plan_tile_files
 from sparkbi.delivery.bulk import upload_splits
-from sparkbi.delivery.outcomes import SenderError
 from sparkbi.delivery.rows import upsert_rows
 from sparkbi.delivery.senders import Sender, stand_in_csv_import, stand_in_track
 from sparkbi.mail.archives import plan_archives, write_archives
 from sparkbi.mail.outbox import mail_jobs, store_attachments
 from sparkbi.plans.configs import CSV_FORMATS, DELIVERY_KINDS, PDF_FORMATS, read_configs, validate_configs
+from sparkbi.plans.ledger import Ledger, job_id, tally
 from sparkbi.readiness.gates import gate_deliveries
 from sparkbi.registry import job
-from sparkbi.sinks.merged_table import MergedTable
 from sparkbi.sinks.tables import save_report, save_table
 from sparkbi.sources.folders import list_objects
 from sparkbi.sources.tables import read_table, table_path
@@ -33,7 +32,6 @@ logger = logging.getLogger(__name__)
 
 _DELIVERIES = {"row_upsert": upsert_rows, "bulk_upload": upload_splits}
 _STAND_INS: Mapping[str, Sender] = {"row_upsert": stand_in_track, "bulk_upload": stand_in_csv_import}
-_LEDGER_SCHEMA = "job_id string, step int, outcome string, detail string, done_count bigint, failed_count bigint"
 
 
 def stand_in_for(config: Row) -> Sender:
@@ -41,32 +39,6 @@ def stand_in_for(config: Row) -> Sender:
     return _STAND_INS[config.job_kind]
 
 
-class Ledger:
-    """How the jobs of one kind have ended so far. A job is its config's path and text, so an edited one is new."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = MergedTable(spark, folder, _LEDGER_SCHEMA, _latest_entries)
-
-    def entries(self) -> DataFrame:
-        return self._table.read().drop("step")
-
-    def unfinished(self, jobs: DataFrame) -> DataFrame:
-        return jobs.join(self.entries().where("outcome = 'succeeded'"), "job_id", "anti")
-
-    def record(self, results: DataFrame, stopped_as: str = "failed") -> None:
-        """Note each job's ``done_count`` and ``failed_count``, or the ``problem`` that stopped it."""
-        results = results.fillna(0, ["done_count", "failed_count"])
-        outcome = (
-            F.when(F.col("problem").isNotNull(), stopped_as)
-            .when(F.col("failed_count") == 0, "succeeded")
-            .when(F.col("done_count") > 0, "partial")
-            .otherwise("failed")
-        )
-        step = self._table.step + 1
-        entry = {"step": F.lit(step), "outcome": outcome, "detail": F.coalesce("problem", "detail")}
-        self._table.upsert(step, results.withColumns(entry))
-
-
 @dataclass(frozen=True)
 class JobRun:
     """Runs jobs over the tables in ``data_dir``. Report jobs of a kind share one pass over their data."""
@@ -82,11 +54,7 @@ class JobRun:
 
     def run(self, configs: DataFrame) -> DataFrame:
         """Run every valid job that hasn't succeeded in this target yet, and tell how each job stands."""
-        configs = materialize(
-            validate_configs(_accept_text_filters(configs)).withColumn(
-                "job_id", F.sha2(F.to_json(F.array("file_path", "body")), 256)
-            )
-        )
+        configs = materialize(validate_configs(_accept_text_filters(configs)).withColumn("job_id", job_id()))
         valid = configs.where("status = 'ok'")
         runners = {"dashboard": self._run_dashboards, "workbook": self._run_workbooks}
         runners |= dict.fromkeys(DELIVERY_KINDS, self._run_deliveries)
@@ -113,7 +81,8 @@ class JobRun:
         ledger = Ledger(self.spark, f"{self.target}/ledger/{kind}")
         jobs = ledger.unfinished(configs.where(F.col("job_kind") == kind))
         if not jobs.isEmpty():
-            runner(jobs, ledger)
+            with _failing_alone(jobs, ledger):
+                runner(jobs, ledger)
         return ledger.entries()
 
     def _run_dashboards(self, jobs: DataFrame, ledger: Ledger) -> None:
@@ -128,7 +97,7 @@ class JobRun:
         queries = materialize(plan_tile_files(jobs.where("problem IS NULL"), self._table("dashboard_tiles")))
         export_tiles(queries, self._table("settlement_lines"), self.storage)
         failure = F.when(~F.col("status").isin("written", "shared"), F.col("status"))
-        ledger.record(jobs.join(_tally(queries, "file_path", failure), "file_path", "left"))
+        ledger.record(jobs.join(tally(queries.groupBy("file_path"), failure), "file_path", "left"))
 
     def _run_workbooks(self, jobs: DataFrame, ledger: Ledger) -> None:
         views = export_workbooks(jobs, self._table("report_catalog"), self._table("view_measures"), self.storage)
@@ -137,31 +106,29 @@ class JobRun:
             .when(F.col("row_count").isNull(), F.col("status"))
             .when(F.col("path").isNull(), "no_folder")
         )
-        results = jobs.join(_tally(views, "file_path", failure), "file_path", "left")
+        results = jobs.join(tally(views.groupBy("file_path"), failure), "file_path", "left")
         ledger.record(results.withColumn("problem", F.when(F.col("views").isNull(), "unreadable_views")))
 
     def _run_deliveries(self, jobs: DataFrame, ledger: Ledger) -> None:
         gate = gate_deliveries(jobs, self._table("status_polls"))
         gated = materialize(jobs.join(gate, "file_path", "left").fillna({"ready": False, "message": "no_source_table"}))
-        ledger.record(_stopped(gated.where("NOT ready"), F.col("message")), stopped_as="waiting")
+        ledger.record_stopped(gated.where("NOT ready"), F.col("message"), "waiting")
         # Each delivery has a table and a service of its own, so these jobs are started one by one.
         for config in gated.where("ready").toLocalIterator():
-            ledger.record(self._deliver(config))
+            this_job = gated.where(F.col("job_id") == config.job_id)
+            with _failing_alone(this_job, ledger):
+                if exists(qualify(self.spark, table_path(self.data_dir, config.table_name))):
+                    ledger.record(self._deliver(config))
+                else:
+                    ledger.record_stopped(this_job, "table_not_found")
 
     def _deliver(self, config: Row) -> DataFrame:
-        this_job = self.spark.range(1, numPartitions=1).select(F.lit(config.job_id).alias("job_id"))
-        try:
-            if not exists(qualify(self.spark, table_path(self.data_dir, config.table_name))):
-                return _stopped(this_job, F.lit("table_not_found"))
-            folder = f"{self.target}/deliveries/{config.job_id}"
-            table = self._table(config.table_name)
-            key = "record_id" if "record_id" in table.columns else None
-            outcomes = _DELIVERIES[config.job_kind](table, folder, self.sender_for(config), config.splits, key)
-        except (SenderError, PySparkException, ValueError) as error:
-            logger.exception("%s failed", config.file_path)
-            return _stopped(this_job, F.lit(str(error)))
-        tally = _tally(outcomes.withColumn("job_id", F.lit(config.job_id)), "job_id", F.when(~F.col("ok"), "refused"))
-        return this_job.join(tally, "job_id", "left").withColumn("problem", F.lit(None).cast("string"))
+        folder = f"{self.target}/deliveries/{config.job_id}"
+        table = self._table(config.table_name)
+        key = "record_id" if "record_id" in table.columns else None
+        outcomes = _DELIVERIES[config.job_kind](table, folder, self.sender_for(config), config.splits, key)
+        counts = tally(outcomes.groupBy(), F.when(~F.col("ok"), "refused"))
+        return counts.withColumns({"job_id": F.lit(config.job_id), "problem": F.lit(None).cast("string")})
 
     def _plan_mail(self, jobs: DataFrame) -> DataFrame:
         """Store the PDF requests, zip the CSV files that were written, and list all that the mails carry."""
@@ -184,25 +151,14 @@ def _accept_text_filters(configs: DataFrame) -> DataFrame:
     )
 
 
-def _tally(items: DataFrame, key: str, failure: Column) -> DataFrame:
-    """Per job: how many of its files or requests went through, how many didn't, and the kinds of failure."""
-    kinds = F.array_join(F.sort_array(F.collect_set(failure)), ", ")
-    return items.groupBy(key).agg(
-        F.count_if(failure.isNull()).alias("done_count"),
-        F.count(failure).alias("failed_count"),
-        F.nullif(kinds, F.lit("")).alias("detail"),
-    )
-
-
-def _stopped(jobs: DataFrame, problem: Column) -> DataFrame:
-    return jobs.select("job_id", problem.alias("problem")).selectExpr(
-        "*", "string(NULL) AS detail", "0L AS done_count", "0L AS failed_count"
-    )
-
-
-def _latest_entries(entries: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("step", "outcome", "detail", "done_count", "failed_count")).alias("latest")
-    return entries.groupBy("job_id").agg(latest).select("job_id", "latest.*")
+@contextmanager
+def _failing_alone(jobs: DataFrame, ledger: Ledger) -> Iterator[None]:
+    """Whatever goes wrong in the block fails these jobs, and no others."""
+    try:
+        yield
+    except Exception as error:
+        logger.exception("A job failed")
+        ledger.record_stopped(ledger.unfinished(jobs), str(error).strip().partition("\n")[0] or type(error).__name__)
 
 
 @job

@@ -1,5 +1,6 @@
 """The answers of the service that reports on table loads."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.registry import job
 from sparkbi.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 TABLE_KEY = ("project", "dataset", "table_name")
 
 # The status of a loaded table, and the messages that a readiness check ends with.
@@ -79,6 +82,16 @@ def require_loaded(polls: DataFrame, table: TableName) -> None:
         raise TableNotReady(f"{'.'.join(table)}: {message}")
 
 
+def is_loaded(polls: DataFrame, table: TableName) -> bool:
+    """The readiness check for a job that does nothing, instead of failing, while its table is loading."""
+    try:
+        require_loaded(polls, table)
+    except TableNotReady as reason:
+        logger.warning("Skipped. %s", reason)
+        return False
+    return True
+
+
 def classify_polls(polls: DataFrame) -> DataFrame:
     """One verdict per poll: ``ready``, ``not_ready``, ``error`` or ``unknown``."""
     verdict = (

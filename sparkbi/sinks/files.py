@@ -105,7 +105,7 @@ class _Chunking:
         totals = self._plan.metrics
         fair_share = totals["lines"] // (4 * spark.sparkContext.defaultParallelism)
         self._rows = min(max(fair_share, _SMALLEST_CHUNK_ROWS), ROWS_PER_CHUNK.of(spark))
-        self.tasks = math.ceil(max(totals["lines"] / self._rows, totals["files"] / _FILES_PER_TASK, 1))
+        self.tasks = math.ceil(max(totals["lines"] / self._rows, totals["files"] / _FILES_PER_TASK, 2))
 
     def cut(self, lines: DataFrame, order_by: Sequence[str], position: str | None) -> list[DataFrame]:
         """The lines in writing order. The first row of each ``path`` and ``chunk`` carries the file's plan."""

@@ -74,7 +74,9 @@ def export_indexed_views(lines: DataFrame, target: str) -> DataFrame:
 
 def export_long_table(lines: DataFrame, target: str, path: str = "long.csv") -> DataFrame:
     """Write all lines as one file, in line order behind a row index."""
-    indexed = number_rows(lines, ["line_id"], name="row_index", start=0).withColumn("path", F.lit(path))
+    indexed = number_rows(lines, ["line_id"], name="row_index", start=0)
+    # As a plain literal, the path would turn the join with the file plan into a nested loop.
+    indexed = indexed.withColumn("path", F.when(F.col("row_index") >= 0, path))
     files = lines.agg(F.count("*").alias("row_count")).withColumn("path", F.lit(path))
     return write_indexed_lines(indexed, files, target, lines.columns)
 

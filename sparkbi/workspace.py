@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _CONCURRENT_STEPS = 8
 
+# A reader decodes thousands of rows of a row group at once, so rows that hold whole request bodies need small groups.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024), "parquet.page.size.row.check.min": "10"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -46,7 +49,7 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
 def stage_by(rows: DataFrame, column: str) -> DataFrame:
     """Materialize ``rows`` so that a step which takes one value of ``column`` reads only those rows."""
     folder = run_folder(rows.sparkSession, "staged")
-    rows.write.partitionBy(column).parquet(folder)
+    rows.write.options(**SMALL_ROW_GROUPS).partitionBy(column).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -4,7 +4,7 @@ from sparkbi.cli import main, parse_settings
 from sparkbi.delivery.rows import selected_user_resend
 from sparkbi.delivery.senders import stand_in_profile
 from sparkbi.registry import all_jobs
-from tests.rows import user
+from tests.rows import poll, user
 from tests.support import stored
 
 
@@ -29,13 +29,20 @@ def test_settings_are_read_by_their_type():
     }
 
 
-def test_an_unknown_setting_is_a_usage_error(capsys):
-    with pytest.raises(SystemExit):
+def test_an_unknown_setting_is_a_usage_error():
+    with pytest.raises(SystemExit, match="it has: splits, split_no"):
         main(["run", "single_split_rerun", "data", "split=1"])
-    assert "it has: splits, split_no" in capsys.readouterr().err
 
 
 def test_a_job_runs_with_settings_and_stores_its_result(spark, tables, target):
     data_dir = tables.add("user_attributes", [user(n) for n in range(5)])
     main(["run", "single_split_rerun", data_dir, "splits=2", "split_no=1", "--output", f"{target}/split.parquet"])
     assert stored(target, "split", "record_id", "row_num") == [(3, 4), (4, 5)]
+
+
+def test_the_gate_fails_until_the_table_is_loaded(spark, tables):
+    command = ["gate", tables.add("status_polls", [poll(1, "t", '{"status": "RUNNING"}')]), "core-prod.outbound.t"]
+    with pytest.raises(SystemExit, match="ETL FAIL: RUNNING"):
+        main(command)
+    tables.add("status_polls", [poll(2, "t")])
+    main(command)

@@ -46,6 +46,14 @@ def test_row_delivery_goes_on_after_errors_and_a_restart_sends_the_rest(spark, l
     assert_as_stated(second, attribute_row_delivery, data_dir)
 
 
+def test_one_split_can_be_delivered_ahead_of_the_rest(spark, loaded, target, calls):
+    data_dir = loaded.add("user_attributes", [user(n) for n in range(5)])
+    sender = calls.around(senders.stand_in_track)
+    for only_split, expected in [(1, [4, 5]), (None, [1, 2, 3])]:
+        attribute_row_delivery(spark, data_dir, target, splits=2, sender=sender, only_split=only_split)
+        assert sorted(calls.take("row_num")) == expected
+
+
 def test_a_table_without_a_key_is_delivered_whole_and_only_once(spark, target, calls):
     table = spark.sql("SELECT * FROM VALUES ('b'), ('a'), ('a') AS users(external_id)")
     for _ in range(2):

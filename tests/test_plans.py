@@ -137,3 +137,17 @@ def test_a_second_run_takes_up_only_the_jobs_that_have_not_succeeded(spark, tabl
     assert stored(target, "render_requests", "file_path", "file_name") == [("dashboard/text.json", "Sales.pdf")]
     assert stored(target, "view_render_requests", "file_name", "view_id") == [("Gone.pdf", None), ("Wide.pdf", 1)]
     assert zipfile.ZipFile(f"{target}/archives/b/mail/text/CSV_files.zip").read("Fees - p.csv") == exported.read_bytes()
+
+
+def test_an_error_in_one_kind_of_job_is_recorded_and_spares_the_others(spark, tables, target, monkeypatch):
+    def refuse(*_):
+        raise PermissionError("the bucket is read-only")
+
+    monkeypatch.setattr("sparkbi.plans.runner.export_workbooks", refuse)
+    tables.add("status_polls", [poll(1, "user_attributes")])
+    data_dir = tables.add("config_files", [config("workbook", "views"), config("row_upsert", "rows")])
+    run_configured_jobs(spark, data_dir, target)
+    assert stored(target, "_reports/job_outcomes", "dag_id", "outcome", "detail") == [
+        ("rows", "succeeded", None),
+        ("views", "failed", "the bucket is read-only"),
+    ]
