@@ -84,6 +84,7 @@ def summarize_diffs(lines: DataFrame, pairs: DataFrame) -> DataFrame:
             verdict.alias("verdict"),
         )
     )
+    # An anti join would be pushed below the aggregation, where it would shuffle lines instead of files.
     unpaired = (
         lines.groupBy(F.col("file_name").alias("original_file"))
         .agg(F.count("*").alias("original_lines"), F.lit("unpaired").alias("verdict"))
@@ -106,6 +107,7 @@ def field_diffs(lines: DataFrame, pairs: DataFrame, columns: Sequence[str] = tup
         .withColumn("fields", csv_fields(F.col("line_text")))
         .withColumn(key, F.when(has_shape, F.get("fields", 0)))
     )
+    # Unusable lines are passed over in the aggregates, because a filter would parse each line a second time.
     is_keyed = F.col(key) != ""
     both = records.groupBy(*PAIR, key).agg(
         F.min_by("fields", F.when(is_keyed & ~F.col("is_rerun"), F.col("line_no"))).alias("original_value"),

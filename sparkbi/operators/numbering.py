@@ -1,6 +1,6 @@
 """Gapless row numbers and equal splits, without sorting a table or a group in one task.
 
-An integer key is cut into blocks of 65,536 consecutive values. As keys are unique, that is also the most rows
+An integer key is cut into blocks of 16,384 consecutive values. As keys are unique, that is also the most rows
 that a block can hold. A row's number is its rank in its block plus the rows of all earlier blocks, so the
 table is shuffled once, and the outcome depends on the keys alone: a task that runs again numbers alike.
 """
@@ -16,7 +16,7 @@ from sparkbi.operators.joins import Lookup
 from sparkbi.workspace import materialize
 
 _KEY_BITS = 64
-_BLOCK_BITS = 16
+_BLOCK_BITS = 14
 
 
 def number_rows(

@@ -129,9 +129,11 @@ def pivot_mean(lines: DataFrame, name: str = MEASURE_NAMES, value: str = MEASURE
     return _spread(cells.where(is_complete), dimensions, rank="measure")
 
 
-def normalize_view(lines: DataFrame, order: str) -> DataFrame:
-    """Pivot an exported view strictly if it has measure values, and pass it through otherwise."""
-    return pivot_strict(lines, order) if MEASURE_VALUES in lines.columns else lines
+def normalize_view(view: DataFrame) -> DataFrame:
+    """Pivot a view that was just read from its file if it has measure values, and pass it through otherwise."""
+    if MEASURE_VALUES not in view.columns:
+        return view
+    return pivot_strict(view.withColumn("_line", F.monotonically_increasing_id()), "_line")
 
 
 def _spread(cells: DataFrame, dimensions: Sequence[str], rank: str) -> DataFrame:

@@ -15,8 +15,7 @@ from sparkbi.readiness.polls import RETRIES, RETRY_DELAY_SECONDS
 from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
 from sparkbi.sinks.tables import save_report
-from sparkbi.sources.sheets import promote_header
-from sparkbi.sources.tables import read_table
+from sparkbi.sources.sheets import promote_header, read_sheets
 from sparkbi.workspace import materialize, run_folder
 
 REFRESH_KEY = ("sheet_url", "target_name")
@@ -75,9 +74,9 @@ def dependency_rows(sheet_rows: DataFrame) -> DataFrame:
     return records.where(is_filled(F.col("target_name"))).fillna("", list(SHEET_HEADERS))
 
 
-def read_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dependency rows of the ``sheet_rows`` table."""
-    return dependency_rows(read_table(spark, data_dir, "sheet_rows"))
+def read_dependencies(spark: SparkSession, data_dir: str, sheets_dir: str | None = None) -> DataFrame:
+    """The dependency rows of the ``sheet_rows`` table, or of the CSV files in ``sheets_dir``."""
+    return dependency_rows(read_sheets(spark, data_dir, sheets_dir))
 
 
 def with_preconditions(dependencies: DataFrame, suffixes: Mapping[str, str] = DATASET_SUFFIXES) -> DataFrame:
@@ -180,9 +179,9 @@ def _yaml_text(text: Column) -> Column:
 
 
 @job
-def sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_records(spark: SparkSession, data_dir: str, sheets_dir: str | None = None) -> DataFrame:
     """Turn the raw sheet ranges into named records, whatever order each sheet has its columns in."""
-    records = promote_header(read_table(spark, data_dir, "sheet_rows"), SHEET_HEADERS)
+    records = promote_header(read_sheets(spark, data_dir, sheets_dir), SHEET_HEADERS)
     return records.select("sheet_url", "row_no", path_piece(F.col("sheet_url"), 6).alias("sheet_id"), *SHEET_HEADERS)
 
 
@@ -201,9 +200,11 @@ def refresh_config_documents(
     target: str | None = None,
     run_date: str = "2022-09-19",
     default_args: Mapping[str, str] | None = None,
+    sheets_dir: str | None = None,
 ) -> DataFrame:
     """Write one YAML refresh config per dashboard of the dependency sheets, and return their settings."""
-    refreshes = materialize(plan_refreshes(read_dependencies(spark, data_dir), date.fromisoformat(run_date)))
+    dependencies = read_dependencies(spark, data_dir, sheets_dir)
+    refreshes = materialize(plan_refreshes(dependencies, date.fromisoformat(run_date)))
     write_refresh_documents(refreshes, target or run_folder(spark, "refresh_config_documents"), default_args)
     return refreshes.drop("needs")
 

@@ -134,14 +134,18 @@ def _move_together(store: fs.FileSystem, drafts: list[str], header_bytes: int, f
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Buffer, int]]:
-    """Cut batches where the chunk changes. A run is its chunk's first row, its text and its number of lines."""
+    """Cut batches where the chunk changes. A run is its chunk's first row, its text and its number of lines.
+
+    A row without a path continues the chunk before it.
+    """
     chunk_of = itemgetter("path", "chunk")
     opening = None
     for batch in filter(len, batches):
-        changes = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in chunk_of(batch)))
+        differs = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in chunk_of(batch)))
+        changes = pc.coalesce(differs, batch["path"][1:].is_valid())
         starts = [0, *(index + 1 for index in pc.indices_nonzero(changes).to_pylist())]
         for first, start, end in zip(batch.take(starts).to_pylist(), starts, [*starts[1:], len(batch)]):
-            if opening is None or chunk_of(first) != chunk_of(opening):
+            if opening is None or (first["path"] is not None and chunk_of(first) != chunk_of(opening)):
                 opening = first
             lines = batch["text"][start:end].drop_null()
             text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), pa.scalar("", lines.type))

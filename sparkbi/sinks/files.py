@@ -108,7 +108,7 @@ class _Chunking:
         self.tasks = math.ceil(max(totals["lines"] / self._rows, totals["files"] / _FILES_PER_TASK, 2))
 
     def cut(self, lines: DataFrame, order_by: Sequence[str], position: str | None) -> list[DataFrame]:
-        """The lines in writing order. The first row of each ``path`` and ``chunk`` carries the file's plan."""
+        """The lines in writing order. At least the first row of each chunk carries the file's path and plan."""
         order_by = [position] if position else list(order_by)
         lines = lines.select("path", "line", *order_by)
         if self._plan.metrics["largest"] <= self._rows:
@@ -139,6 +139,7 @@ class _Chunking:
             openings.unionByName(body, allowMissingColumns=True)
             .repartition(self.tasks, "path", "chunk")
             .sortWithinPartitions(*opening_first, *order_by)
+            .withColumn("path", F.expr("if(planned IS NULL, NULL, path)"))
         )
 
 

@@ -62,14 +62,14 @@ class MergedTable:
         """
         folder = uuid4().hex
         changes.write.partitionBy(column).parquet(f"{self._folder}/parts/{folder}")
-        for value, note in notes.items():
+        for place, (value, note) in enumerate(notes.items(), start=1):
             part = f"{folder}/{column}={value}"
             self._written_here.add(part)
-            self._commit(self.step + 1, part, {value: note})
+            self._commit(self.step + 1, part, {value: note}, may_compact=place == len(notes))
 
-    def _commit(self, step: int, part: str, notes: Mapping[str, Any]) -> None:
+    def _commit(self, step: int, part: str, notes: Mapping[str, Any], may_compact: bool = True) -> None:
         parts = [*self._state["parts"], part]
-        kept = parts if len(parts) <= self._max_parts else [self._write(self._read(parts))]
+        kept = [self._write(self._read(parts))] if may_compact and len(parts) > self._max_parts else parts
         state = {"step": step, "parts": kept, "notes": {**self.notes, **notes}}
         write_text(f"{self._folder}/commits/{step:020d}.json", json.dumps(state))
         self._state = state

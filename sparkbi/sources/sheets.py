@@ -2,10 +2,25 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkbi.functions.csv_text import csv_fields
 from sparkbi.operators.joins import Lookup, join_lookup
+from sparkbi.sources.folders import read_lines
+from sparkbi.sources.tables import read_table
+
+
+def read_sheets(spark: SparkSession, data_dir: str, sheets_dir: str | None = None) -> DataFrame:
+    """The sheets saved as CSV files in ``sheets_dir`` if it is given, otherwise the ``sheet_rows`` table."""
+    if not sheets_dir:
+        return read_table(spark, data_dir, "sheet_rows")
+    malformed = F.raise_error(F.format_string("Line %d of %s is no CSV record", "line_no", "file_name"))
+    return read_lines(spark, sheets_dir).select(
+        F.col("file_name").alias("sheet_url"),
+        F.col("line_no").alias("row_no"),
+        F.coalesce(csv_fields(F.col("line_text")), malformed).alias("cells"),
+    )
 
 
 def promote_header(sheet_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

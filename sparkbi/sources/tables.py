@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkbi.settings import BYTES_PER_BATCH
+from sparkbi.storage import is_file, qualify
 
 SETTLEMENT_LINES = """
     line_id bigint, partner_key string, week_file string, send_file_name string, billing_info_id bigint,
@@ -56,6 +57,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str | No
     """Read the files of a table as a stream, each one once, under a declared schema."""
     # By default a stream skips files that are a week older than the newest one, which would lose late loads.
     options = {"maxBytesPerTrigger": BYTES_PER_BATCH.of(spark), "maxFileAge": "36500d"}
-    # Spelled as a pattern, the path may be a single file as well as a folder.
-    pattern = table_path(data_dir, name, "{parquet}")
-    return spark.readStream.schema(schema or SCHEMAS[name]).options(**options).parquet(pattern)
+    path = table_path(data_dir, name)
+    if is_file(qualify(spark, path)):
+        # A stream wants a folder or a pattern, so a single file is spelled as a pattern that matches only it.
+        path = table_path(data_dir, name, "{parquet}")
+    return spark.readStream.schema(schema or SCHEMAS[name]).options(**options).parquet(path)

@@ -33,6 +33,12 @@ def exists(uri: str) -> bool:
     return store.get_file_info(path).type != fs.FileType.NotFound
 
 
+def is_file(uri: str) -> bool:
+    """Whether a qualified path names a single file."""
+    store, path = open_store(uri)
+    return store.get_file_info(path).is_file
+
+
 def child_names(uri: str) -> list[str]:
     """The sorted names in a folder, none if it doesn't exist."""
     store, path = open_store(uri)

@@ -21,6 +21,8 @@ from sparkbi.sinks.tables import save_report
 from sparkbi.sources.folders import read_file_lines
 from sparkbi.workspace import materialize, run_folder, run_together
 
+_IS_ACCEPTED = "form IN ('pivot', 'plain')"
+
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column: the narrowest type that fits every filled field of the well-formed lines."""
@@ -33,6 +35,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .when(field.rlike(r"(?i)\A(?:true|false)\z"), "boolean")
         .otherwise("string")
     )
+    # An inner explode would make Spark add a filter that parses each line a second time.
     kinds = (
         _data_lines(lines, headers)
         .select("file_name", F.posexplode_outer("fields").alias("column_no", "field"))
@@ -66,41 +69,21 @@ def normalize_views(lines: DataFrame, target: str) -> DataFrame:
     ``dropped_lines`` hold the rest.
     """
     shapes = Lookup.of(_shapes(_headers(lines)))
-    records = materialize(
-        _data_lines(lines, shapes).select(
-            "file_name",
-            "line_no",
-            "form",
-            "name_at",
-            "value_at",
-            "fields",
-            F.when(F.col("fields").isNull(), F.col("line_text")).alias("line_text"),
-        )
-    )
-    kept = records.where(F.col("fields").isNotNull())
+    raw_if_dropped = F.when(F.col("fields").isNull(), F.col("line_text"))
+    records = materialize(_data_lines(lines, shapes).withColumn("line_text", raw_if_dropped).drop("names"))
+    kept = records.where("fields IS NOT NULL")
     plain = kept.where("form = 'plain'").select("file_name", "line_no", "fields")
     gathered, indexed = run_together(
         lambda: materialize(_gather(kept.where("form = 'pivot'"))),
         lambda: number_rows(plain, ["line_no"], within=["file_name"], name="row_index", start=0),
     )
-    plain_sizes = plain.groupBy("file_name").agg(F.count("*").alias("row_count"))
-    layouts = measure_layouts(gathered, "file_name").unionByName(plain_sizes, allowMissingColumns=True)
-    files = Lookup.of(_plan_files(shapes.rows, layouts))
-    accepted = files.where("form IN ('pivot', 'plain')")
-
-    wide_rows = arrange_values(gathered, accepted.select("file_name", "measures", "header"), "file_name").selectExpr(
-        "file_name", "header", "dimensions", "concat(dimensions, transform(values, value -> nvl(value, ''))) AS cells"
-    )
-    plain_rows = join_lookup(indexed, accepted.select("file_name", "header"), ["file_name"]).selectExpr(
-        "file_name", "header", "row_index", "array_prepend(fields, string(row_index)) AS cells"
-    )
-    rows = wide_rows.unionByName(plain_rows, allowMissingColumns=True)
-    all_files = lines.select("file_name").distinct().join(files.rows, "file_name", "left").fillna("no_header", ["form"])
-    refused = all_files.where("form NOT IN ('pivot', 'plain')").selectExpr("file_name", "form AS reason")
-    dropped = records.where("line_text IS NOT NULL").select("file_name", "line_no", "line_text")
+    files = Lookup.of(_plan_files(shapes.rows, gathered, plain))
+    accepted = files.where(_IS_ACCEPTED)
+    rows = _wide_rows(gathered, accepted).unionByName(_plain_rows(indexed, accepted), allowMissingColumns=True)
+    dropped = records.where("fields IS NULL").select("file_name", "line_no", "line_text")
     run_together(
         lambda: _write(rows, accepted.rows, target),
-        lambda: save_report(refused, target, "refused_files"),
+        lambda: save_report(_refused_files(lines, files.rows), target, "refused_files"),
         lambda: save_report(dropped, target, "dropped_lines"),
     )
     return rows.select("file_name", "header", "cells")
@@ -145,7 +128,10 @@ def _gather(records: DataFrame) -> DataFrame:
     return gather_cells(measure_cells(long_lines, keys, "name", "printed", "line_no"), keys)
 
 
-def _plan_files(shapes: DataFrame, layouts: DataFrame) -> DataFrame:
+def _plan_files(shapes: DataFrame, gathered: DataFrame, plain: DataFrame) -> DataFrame:
+    """Each file's final ``form``, ``header`` and ``row_count``."""
+    plain_sizes = plain.groupBy("file_name").agg(F.count("*").alias("row_count"))
+    layouts = measure_layouts(gathered, "file_name").unionByName(plain_sizes, allowMissingColumns=True)
     wide_header = F.concat(_without_measures("names"), F.coalesce("measures", F.array()))
     return shapes.join(layouts, "file_name", "left").select(
         "file_name",
@@ -156,6 +142,23 @@ def _plan_files(shapes: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
+def _wide_rows(gathered: DataFrame, files: Lookup) -> DataFrame:
+    return arrange_values(gathered, files.select("file_name", "measures", "header"), "file_name").selectExpr(
+        "file_name", "header", "dimensions", "concat(dimensions, transform(values, value -> nvl(value, ''))) AS cells"
+    )
+
+
+def _plain_rows(indexed: DataFrame, files: Lookup) -> DataFrame:
+    return join_lookup(indexed, files.select("file_name", "header"), ["file_name"]).selectExpr(
+        "file_name", "header", "row_index", "array_prepend(fields, string(row_index)) AS cells"
+    )
+
+
+def _refused_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    every_file = lines.select("file_name").distinct().join(files, "file_name", "left").fillna("no_header", ["form"])
+    return every_file.where(f"NOT ({_IS_ACCEPTED})").selectExpr("file_name", "form AS reason")
+
+
 def _write(rows: DataFrame, files: DataFrame, target: str) -> None:
     path = F.col("file_name")
     write_files(

@@ -24,7 +24,8 @@ def export_strict_pivots(lines: DataFrame, target: str) -> DataFrame:
     rows = arrange_values(gathered, accepted, "view_id")
     refused = gathered.where("has_repeats").groupBy("view_id").agg(F.count("*").alias("ambiguous_rows"))
     run_together(
-        lambda: write_wide_views(rows, accepted.rows, target), lambda: save_report(refused, target, "refused_views")
+        lambda: write_wide_views(rows, accepted.rows, target),
+        lambda: save_report(refused, target, "refused_views"),
     )
     return rows.selectExpr(*ROW_KEY, "measures AS measure_names", "values AS measure_values")
 
@@ -41,7 +42,9 @@ def export_mean_pivots(lines: DataFrame, target: str, shown: Mapping[str, str] =
         .selectExpr("*", f"{is_usable} AS is_usable", "if(outcome = 'bad', measure_values, NULL) AS bad_value")
         .groupBy(*keys, F.col("measure_names").alias("measure"))
         .agg(
-            F.avg("parsed_value").alias("value"), F.count("*").alias("line_count"), F.min("line_id").alias("first_line")
+            F.avg("parsed_value").alias("value"),
+            F.count("*").alias("line_count"),
+            F.min("line_id").alias("first_line"),
         )
     )
     gathered = materialize(gather_cells(cells, keys))

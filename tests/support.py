@@ -51,7 +51,9 @@ class DataFolder:
         """Add a file of rows to a table and return the data folder. Columns that a row leaves out are null."""
         schema, folder = self.schemas[name], self.path / f"{name}.parquet"
         records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{len(list(folder.iterdir()))}.parquet")
+        final = folder / f"{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / ".arriving")
+        (folder / ".arriving").rename(final)
         return str(self.path)
 
 

@@ -165,6 +165,12 @@ def test_the_profile_store_continues_after_a_stop_and_takes_late_rows(spark, tab
     assert stored(target, "_reports/rows_without_key", "record_id") == [(4,)]
 
 
+def test_a_long_backfill_is_compacted_once(spark, tables, target):
+    data_dir = tables.add("user_attributes", [user(n, str(n % 3), -n) for n in range(40)])
+    assert_as_stated(profile_store_upsert(spark, data_dir, target), profile_store_upsert, data_dir)
+    assert (len(os.listdir(f"{target}/profiles/commits")), len(os.listdir(f"{target}/profiles/parts"))) == (40, 2)
+
+
 def test_changes_are_written_per_day_with_their_current_values(spark, tables, target):
     rows = [user(1, "stays"), user(2, "goes"), user(3, "stays", 1, country="A")]
     attribute_change_delivery(spark, tables.add("user_attributes", rows), target)

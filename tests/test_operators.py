@@ -140,10 +140,11 @@ def test_paths_resolve_at_any_depth_beside_cycles_and_orphans(spark):
 
 def test_strict_pivot_keeps_null_dimensions_and_first_appearance_order(spark):
     lines = spark.createDataFrame([(3, "n", "A.1", "3"), (1, "n", "Z", "1"), (2, None, "Z", "$2")], LONG_SCHEMA)
-    wide = normalize_view(lines, "line")
+    wide = pivot_strict(lines, "line")
     assert wide.columns == ["Zone.Area", "Z", "A.1"]
     assert rows_of(wide) == [(None, "$2", None), ("n", "1", "3")]
-    assert normalize_view(wide, "line") is wide
+    assert normalize_view(lines.drop("line")).columns == ["Zone.Area", "A.1", "Z"]
+    assert normalize_view(wide) is wide
     with pytest.raises(PivotError, match="more than once"):
         pivot_strict(lines.union(lines.where("line = 2")), "line")
     with spark_settings(spark, {"spark.sql.pivotMaxValues": 1}), pytest.raises(PivotError, match="pivotMaxValues"):

@@ -6,7 +6,7 @@ import yaml
 
 from sparkbi.delivery.senders import stand_in_csv_import, stand_in_track
 from sparkbi.plans.configs import job_config_load
-from sparkbi.plans.refresh import refresh_config_documents
+from sparkbi.plans.refresh import refresh_config_documents, sheet_records
 from sparkbi.plans.runner import run_configured_jobs
 from sparkbi.readiness.polls import TableName, TableNotReady, require_loaded
 from sparkbi.sources.tables import read_table
@@ -45,6 +45,14 @@ def test_the_readiness_step_stops_a_job_and_says_why(spark, tables):
             require_loaded(polls, TableName("core-prod", "outbound", table))
 
 
+def test_sheets_can_be_read_from_csv_files(spark, tmp_path):
+    folder = write_folder(tmp_path, {"needs.csv": 'Table Name,Name\r\nfees,"Sales, daily"\r\nshort\r\n'})
+    records = sheet_records(spark, "unused", folder)
+    assert rows_of(records, "row_no", "target_name", "table_name") == [(1, "Sales, daily", "fees"), (2, None, "short")]
+    with pytest.raises(Exception, match="Line 1 of cut.csv is no CSV record"):
+        sheet_records(spark, "unused", write_folder(tmp_path, {"cut.csv": 'Name\n"open'})).collect()
+
+
 def test_refresh_documents_are_yaml_and_shared_folders_are_withheld(spark, tables, target):
     name = '[Q3]: "A/B" #1\x85\u2028\\'
     rows = sheet(

@@ -2,19 +2,27 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from sparkbi.sinks.merged_table import MergedTable
-from sparkbi.streaming.deliveries import stream_delivery_confirmations, stream_delivery_failures, stream_profile_upsert
+from sparkbi.streaming.deliveries import (
+    profile_table,
+    stream_delivery_confirmations,
+    stream_delivery_failures,
+    stream_profile_upsert,
+)
 from sparkbi.streaming.exports import stream_fragment_export
 from sparkbi.streaming.measures import stream_measure_pivot
 from sparkbi.streaming.readiness import stream_table_readiness
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.rows import line, measures, user
-from tests.support import assert_as_stated, files_in, records_in, spark_settings, stop_at_call, stored
+from tests.support import assert_as_stated, files_in, records_in, rows_of, spark_settings, stop_at_call, stored
 
 INPUTS = {
     stream_table_readiness: ["status_polls"],
@@ -53,6 +61,33 @@ def test_shuffled_batches_and_stops_change_nothing(spark, data_root, tables, tar
     assert_as_stated(job(spark, data_dir, target), job, data_dir)
 
 
+def test_a_table_that_is_partitioned_by_day_streams_with_its_days(spark, tables, tmp_path, target):
+    users = spark.read.parquet(tables.add("user_attributes", [user(1, day=1), user(2)]) + "/user_attributes.parquet")
+    users.write.partitionBy("table_partition").parquet(f"{tmp_path}/user_attributes.parquet")
+    profiles = stream_profile_upsert(spark, str(tmp_path), target)
+    assert rows_of(profiles, "record_id", "table_partition") == [(1, date(2022, 9, 13))]
+    assert rows_of(profile_table(spark, target).read()) == rows_of(profiles)
+
+
+def test_a_stream_that_keeps_running_takes_up_new_files(spark, tables, target):
+    data_dir = tables.add("user_attributes", [])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_profile_upsert, spark, data_dir, target, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for record_id in (1, 2):
+                tables.add("user_attributes", [user(record_id)])
+                # The first wait may end on a listing that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert rows_of(profile_table(spark, target).read(), "record_id") == [(record_id,)]
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "record_id") == [(2,)]
+
+
 def test_each_line_is_written_once_into_its_own_fragment_folder(spark, tables, target):
     tables.add("settlement_lines", [line(1, None), line(2, ""), line(3, "(null)"), line(3, "(null)")])
     data_dir = tables.add("settlement_lines", [line(1, None), line(4, ""), line(5, "a/b", "c"), line(6, "a", "b/c")])
