@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from sparkbi.delivery.answers import ACCEPTED_STATUS, answer_status, is_accepted
 from sparkbi.delivery.senders import Sender
 from sparkbi.settings import shuffle_partitions
-from sparkbi.storage import exists, qualify
+from sparkbi.storage import Location
 from sparkbi.workspace import SMALL_ROW_GROUPS
 
 _CALL_SCHEMA = pa.schema(
@@ -86,7 +86,7 @@ class Delivery:
         return history.groupBy(*self.key).agg(best).join(requests, list(self.key), "semi").select("_best.*")
 
     def _has_log(self, requests: DataFrame) -> bool:
-        return exists(qualify(requests.sparkSession, self.folder))
+        return Location(requests.sparkSession, self.folder).exists()
 
     def _calls(self, requests: DataFrame) -> DataFrame:
         call = partial(_call_sender, sender=self.sender, stop_on_error=self.stop_on_error, keep_bodies=self.keep_bodies)

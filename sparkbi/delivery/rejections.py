@@ -16,7 +16,7 @@ from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
-from sparkbi.storage import qualify, read_text, write_text
+from sparkbi.storage import Location
 from sparkbi.workspace import materialize, run_folder
 
 # The answer with which the row service rejects a row for its content.
@@ -59,11 +59,11 @@ class RejectionModel:
         return 1 / (1 + F.exp(-score))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        write_text(qualify(spark, path), json.dumps(asdict(self), indent=2))
+        Location(spark, path).write_text(json.dumps(asdict(self), indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RejectionModel":
-        return cls(**json.loads(read_text(qualify(spark, path))))
+        return cls(**json.loads(Location(spark, path).read_text()))
 
 
 def with_traits(users: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from sparkbi.sinks.files import write_files
 from sparkbi.sinks.tables import save_csv, save_report
 from sparkbi.sources.csv import read_csv
 from sparkbi.sources.tables import read_table
-from sparkbi.storage import qualify, read_text
+from sparkbi.storage import Location
 from sparkbi.workspace import materialize, run_folder, run_together
 
 
@@ -80,7 +80,7 @@ def gzip_table_export(
 
     ``config`` names a JSON file whose ``tables`` and ``target`` take the place of the arguments.
     """
-    settings = json.loads(read_text(qualify(spark, config))) if config else {}
+    settings = json.loads(Location(spark, config).read_text()) if config else {}
     sources = {name: read_table(spark, data_dir, name) for name in settings.get("tables", tables)}
     return export_compressed(sources, settings.get("target") or target or run_folder(spark, "gzip_table_export"))
 

@@ -42,8 +42,11 @@ def csv_fields(line: Column) -> Column:
 
 
 def csv_line(record: Column) -> Column:
-    """A struct as one record, without a line end."""
-    return F.coalesce(F.to_csv(record, CSV_DIALECT | TIME_FORMATS), F.lit(""))
+    """A struct as one record, without a line end.
+
+    A lone null is written like empty text, because readers skip blank lines.
+    """
+    return F.coalesce(F.to_csv(record, CSV_DIALECT | TIME_FORMATS), F.lit('""'))
 
 
 def csv_cells(column: str, quote_empty: bool = True) -> Column:

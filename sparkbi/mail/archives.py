@@ -17,7 +17,8 @@ from sparkbi.registry import job
 from sparkbi.settings import shuffle_partitions
 from sparkbi.sinks.tables import save_table
 from sparkbi.sources.folders import read_objects
-from sparkbi.storage import open_replacing, open_store, qualify
+from sparkbi.storage import Location
+from sparkbi.task_storage import open_replacing, open_store, tasks_can_reach
 from sparkbi.workspace import run_folder
 
 # What mail servers commonly accept.
@@ -48,24 +49,32 @@ def plan_archives(jobs: DataFrame, objects: DataFrame, volume_bytes: int = VOLUM
 
 
 def write_archives(plan: DataFrame, storage_dir: str, target: str) -> DataFrame:
-    """Zip the planned files of ``storage_dir`` into ``archives/<bucket>/<folder>/``, a volume at a time per task."""
+    """Zip the planned files of ``storage_dir`` into ``archives/<bucket>/<folder>/``, a volume at a time per task.
+
+    The table ``archives`` lists the volumes. Where tasks can't reach the files, none is marked ``packed``.
+    """
     spark = plan.sparkSession
     volumes = (
         plan.repartition(shuffle_partitions(spark), *FOLDER_KEY, "archive")
         .groupBy(*FOLDER_KEY, "archive")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
     )
-    pack = partial(_pack, source=qualify(spark, storage_dir), target=qualify(spark, f"{target}/archives"))
-    return save_table(volumes.mapInArrow(pack, volumes.schema), target, "archives")
+    source, archives = Location(spark, storage_dir), Location(spark, f"{target}/archives")
+    archives.make_folder()
+    can_pack = tasks_can_reach(source.uri) and tasks_can_reach(archives.uri)
+    if can_pack:
+        volumes = volumes.mapInArrow(partial(_pack, source=source.uri, target=archives.uri), volumes.schema)
+    return save_table(volumes.withColumn("packed", F.lit(can_pack)), target, "archives")
 
 
 def _pack(batches: Iterable[pa.RecordBatch], source: str, target: str) -> Iterator[pa.RecordBatch]:
     store, source_path = open_store(source)
+    target_store, target_path = open_store(target)
     for batch in batches:
         for volume in batch.to_pylist():
             folder = f"{volume['bucket_name']}/{volume['bucket_folder']}"
             with (
-                open_replacing(f"{target}/{folder}/{volume['archive']}") as stream,
+                open_replacing(target_store, f"{target_path}/{folder}/{volume['archive']}") as stream,
                 zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive,
             ):
                 for member in volume["members"]:

@@ -16,7 +16,7 @@ from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.sheets import promote_header, read_sheets
-from sparkbi.workspace import materialize, run_folder
+from sparkbi.workspace import run_folder
 
 REFRESH_KEY = ("sheet_url", "target_name")
 
@@ -35,7 +35,7 @@ SHEET_HEADERS = {
 DATASET_SUFFIXES = {"origins-prod": "_do", "core-prod": ""}
 
 # The document format that the refresh scheduler reads.
-_DOCUMENT = """\
+_SETTINGS = """\
 name: %s
 
 dagConfig:
@@ -46,9 +46,12 @@ defaultArgs:
   retry_delay: %s
   retries: %s%s
 
-preconditions:
-%s
-
+preconditions:"""
+_PRECONDITION = """\
+  - type: dq-api-ws
+    name: %s
+    table_uri: %s"""
+_STAGES = """
 stages:
   - name: refresh_extract
     steps:
@@ -59,10 +62,6 @@ stages:
           type: %s
           name: %s
           project: %s"""
-_PRECONDITION = """\
-  - type: dq-api-ws
-    name: %s
-    table_uri: %s"""
 
 # Characters that JSON leaves as they are, but that YAML refuses or folds.
 _UNPRINTABLE = r"[\x7f-\x9f\x{2028}\x{2029}\x{fffe}\x{ffff}]"
@@ -93,14 +92,14 @@ def with_preconditions(dependencies: DataFrame, suffixes: Mapping[str, str] = DA
 
 
 def plan_refreshes(dependencies: DataFrame, run_date: date) -> DataFrame:
-    """The settings of each refresh, taken from its first row, and its ``needs`` in row order."""
+    """The settings of each refresh, taken from its first row, and its ``preconditions`` in row order."""
     first = F.min(F.struct("row_no", "target_type", "target_project", "schedule_interval"))
-    needs = F.sort_array(F.collect_list(F.struct("row_no", "precondition", "table_uri")))
+    preconditions = F.sort_array(F.collect_list(F.struct("row_no", "precondition")))["precondition"]
     return (
         with_preconditions(dependencies)
         .groupBy(*REFRESH_KEY)
-        .agg(first.alias("first"), needs.alias("needs"))
-        .withColumn("folder", F.concat(F.lit("tableau_"), slug(F.col("target_name"))))
+        .agg(first.alias("first"), preconditions.alias("preconditions"), F.count("*").alias("row_count"))
+        .withColumn("folder", _folder())
         .select(
             *REFRESH_KEY,
             "folder",
@@ -109,33 +108,42 @@ def plan_refreshes(dependencies: DataFrame, run_date: date) -> DataFrame:
             "first.target_type",
             "first.target_project",
             F.format_string('"%s"', "first.schedule_interval").alias("schedule_interval"),
-            F.col("needs.precondition").alias("preconditions"),
+            "preconditions",
             datetime_call(F.lit(run_date - timedelta(days=1))).alias("start_date"),
             F.lit(RETRIES).alias("retries"),
             F.lit(f"timedelta(seconds={RETRY_DELAY_SECONDS})").alias("retry_delay"),
-            "needs",
+            "row_count",
         )
     )
 
 
 def write_refresh_documents(
-    refreshes: DataFrame, target: str, default_args: Mapping[str, str] | None = None
+    dependencies: DataFrame, target: str, run_date: date, default_args: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Write ``<sheet>/<folder>/config.yml`` for each refresh, and return those withheld for sharing a folder.
 
+    Each precondition goes to its file as a row of its own, so no task gathers a whole document.
     ``default_args`` adds entries such as the owner and the notification channels to every document.
     """
     sheet_url = F.col("sheet_url")
     sheet = F.concat_ws("-", path_piece(sheet_url, 6), F.substring(F.sha2(sheet_url, 256), 1, 16))
-    placed = refreshes.withColumn("path", path_text(sheet, "/", F.col("folder"), "/config.yml"))
-    claims = with_group_size(placed.select(*REFRESH_KEY, "folder", "path"), ["path"], "name_count")
+    path = path_text(sheet, "/", _folder(), "/config.yml").alias("path")
+    refreshes = plan_refreshes(dependencies, run_date).drop("preconditions").select("*", path)
+    refreshes = with_group_size(refreshes, ["path"], "name_count")
+    frames = refreshes.select(
+        "path", F.stack(F.lit(2), F.lit(0), _settings(default_args or {}), F.lit(2), _stages()).alias("section", "line")
+    )
+    preconditions = with_preconditions(dependencies).select(
+        path, F.lit(1).alias("section"), "row_no", _yaml(_PRECONDITION, "precondition", "table_uri").alias("line")
+    )
     write_files(
-        placed.select("path", _document(default_args or {}).alias("line")),
-        claims.where("name_count = 1").selectExpr("path", "string(NULL) AS header", "1L AS row_count"),
+        frames.unionByName(preconditions, allowMissingColumns=True),
+        refreshes.where("name_count = 1").selectExpr("path", "string(NULL) AS header", "row_count + 2 AS row_count"),
         target,
+        order_by=["section", "row_no"],
         is_csv=False,
     )
-    return save_report(claims.where("name_count > 1"), target, "shared_folders")
+    return save_report(refreshes.where("name_count > 1").select(*REFRESH_KEY, "folder"), target, "shared_folders")
 
 
 def slug_collisions(dependencies: DataFrame) -> DataFrame:
@@ -149,33 +157,30 @@ def slug_collisions(dependencies: DataFrame) -> DataFrame:
     )
 
 
-def _document(default_args: Mapping[str, str]) -> Column:
-    def precondition(need: Column) -> Column:
-        return F.format_string(_PRECONDITION, _yaml_text(need["precondition"]), _yaml_text(need["table_uri"]))
-
-    return F.format_string(
-        _DOCUMENT,
-        _yaml_text(F.col("dag_name")),
-        _yaml_text(F.col("schedule_interval")),
-        "start_date",
-        "retry_delay",
-        "retries",
-        F.lit("".join(f"\n  {key}: {json.dumps(value, ensure_ascii=False)}" for key, value in default_args.items())),
-        F.array_join(F.transform("needs", precondition), "\n"),
-        *(_yaml_text(F.col(name)) for name in ("step_name", "target_type", "target_name", "target_project")),
-    )
+def _folder() -> Column:
+    return F.concat(F.lit("tableau_"), slug(F.col("target_name")))
+
+
+def _settings(default_args: Mapping[str, str]) -> Column:
+    further = "".join(f"\n  {key}: {json.dumps(value, ensure_ascii=False)}" for key, value in default_args.items())
+    texts = map(_yaml_text, ["dag_name", "schedule_interval"])
+    return F.format_string(_SETTINGS, *texts, "start_date", "retry_delay", "retries", F.lit(further))
+
+
+def _stages() -> Column:
+    return _yaml(_STAGES, "step_name", "target_type", "target_name", "target_project")
 
 
-def _yaml_text(text: Column) -> Column:
-    """Text as a double-quoted YAML scalar, or ``null``."""
+def _yaml(template: str, *columns: str) -> Column:
+    return F.format_string(template, *map(_yaml_text, columns))
 
-    def escape(character: Column) -> Column:
-        code = F.format_string(r"\u%04x", F.ascii(character))
-        return F.when(character.rlike(_UNPRINTABLE), code).otherwise(character)
 
-    scalar = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-    escaped = F.array_join(F.transform(F.split(scalar, ""), escape), "")
-    return F.when(text.rlike(_UNPRINTABLE), escaped).otherwise(scalar)
+def _yaml_text(column: str) -> Column:
+    """A text column as a double-quoted YAML scalar, or ``null``."""
+    scalar = f"btrim(to_json(array({column})), '[]')"
+    escape = rf"if(letter RLIKE r'{_UNPRINTABLE}', format_string(r'\u%04x', ascii(letter)), letter)"
+    escaped = f"array_join(transform(split({scalar}, ''), letter -> {escape}), '')"
+    return F.expr(f"if({column} RLIKE r'{_UNPRINTABLE}', {escaped}, {scalar})")
 
 
 @job
@@ -203,10 +208,9 @@ def refresh_config_documents(
     sheets_dir: str | None = None,
 ) -> DataFrame:
     """Write one YAML refresh config per dashboard of the dependency sheets, and return their settings."""
-    dependencies = read_dependencies(spark, data_dir, sheets_dir)
-    refreshes = materialize(plan_refreshes(dependencies, date.fromisoformat(run_date)))
-    write_refresh_documents(refreshes, target or run_folder(spark, "refresh_config_documents"), default_args)
-    return refreshes.drop("needs")
+    dependencies, day = read_dependencies(spark, data_dir, sheets_dir), date.fromisoformat(run_date)
+    write_refresh_documents(dependencies, target or run_folder(spark, "refresh_config_documents"), day, default_args)
+    return plan_refreshes(dependencies, day).drop("row_count")
 
 
 @job

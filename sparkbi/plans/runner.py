@@ -24,7 +24,7 @@ from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report, save_table
 from sparkbi.sources.folders import list_objects
 from sparkbi.sources.tables import read_table, table_path
-from sparkbi.storage import exists, qualify
+from sparkbi.storage import Location
 from sparkbi.views.workbooks import export_workbooks, view_render_requests
 from sparkbi.workspace import materialize, run_folder, run_together
 
@@ -117,7 +117,7 @@ class JobRun:
         for config in gated.where("ready").toLocalIterator():
             this_job = gated.where(F.col("job_id") == config.job_id)
             with _failing_alone(this_job, ledger):
-                if exists(qualify(self.spark, table_path(self.data_dir, config.table_name))):
+                if Location(self.spark, table_path(self.data_dir, config.table_name)).exists():
                     ledger.record(self._deliver(config))
                 else:
                     ledger.record_stopped(this_job, "table_not_found")

@@ -13,8 +13,7 @@ A large file is written in chunks by many tasks, and the chunks are then put tog
 import logging
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
-from uuid import uuid4
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +21,12 @@ from pyspark.sql.types import StructType
 
 from sparkbi.functions.csv_text import csv_line
 from sparkbi.operators.joins import Lookup, join_lookup
+from sparkbi.operators.numbering import number_rows
 from sparkbi.settings import BYTES_PER_FILE, ROWS_PER_CHUNK
-from sparkbi.sinks import file_tasks
-from sparkbi.storage import open_store, qualify
+from sparkbi.sinks.hadoop_writer import HadoopWriter
+from sparkbi.sinks.task_writer import TaskWriter
+from sparkbi.storage import Location, OwnFolder
+from sparkbi.task_storage import tasks_can_reach
 from sparkbi.workspace import materialize, materialize_with
 
 logger = logging.getLogger(__name__)
@@ -61,18 +63,14 @@ def write_files(
     Returns:
         One receipt per file: ``path``, ``stored_as``, ``pieces``, ``row_count``, ``size_bytes``, ``verified``.
     """
-    target = qualify(lines.sparkSession, target)
-    staging = f"{target}/_staging-{uuid4().hex}"
-    chunking = _Chunking(files)
-    stage = partial(file_tasks.stage_chunks, staging=staging, target=target, is_csv=is_csv)
-    publish = partial(file_tasks.publish_pieces, staging=staging, target=target)
-    texts = map(_as_text, chunking.cut(lines, order_by, position))
-    drafts = reduce(DataFrame.union, (text.mapInArrow(stage, file_tasks.DRAFT_SCHEMA) for text in texts))
-    store, staging_path = open_store(staging)
-    store.create_dir(staging_path)
+    staging = OwnFolder(lines.sparkSession, target, "_staging-")
+    staging.make_folder()
     try:
+        writer = _choose_writer(Location(lines.sparkSession, target), staging, is_csv)
+        chunking = _Chunking(files, writer.joins_chunks)
+        drafts = [writer.stage(_rendered(chunks)) for chunks in chunking.cut(lines, order_by, position)]
         pieces, counts = materialize_with(
-            _as_pieces(drafts.repartition(chunking.tasks, "path")),
+            chunking.as_pieces(reduce(DataFrame.union, drafts)),
             mismatches=F.expr("count_if(NOT verified)"),
             continuations=F.expr("count_if(piece > 0)"),
         )
@@ -84,18 +82,31 @@ def write_files(
             logger.warning("%d files or pieces are withheld, among them: %s", counts["mismatches"], message)
         # The first piece goes last, so that its presence means that the whole file is there.
         if counts["continuations"]:
-            continuations = pieces.where("piece > 0").repartition(chunking.tasks, "path", "piece")
-            materialize(continuations.mapInArrow(publish, file_tasks.RECEIPT_SCHEMA))
-        return materialize(pieces.where("piece = 0").mapInArrow(publish, file_tasks.RECEIPT_SCHEMA))
+            materialize(writer.publish(pieces.where("piece > 0").repartition(chunking.tasks, "path", "piece")))
+        return materialize(writer.publish(pieces.where("piece = 0")))
     finally:
-        store.delete_dir(staging_path)
+        staging.remove()
+
+
+def _choose_writer(target: Location, staging: OwnFolder, is_csv: bool) -> TaskWriter | HadoopWriter:
+    if tasks_can_reach(staging.uri):
+        return TaskWriter(target.uri, staging.name, is_csv)
+    return HadoopWriter(target, staging.name, is_csv)
+
+
+def _rendered(chunks: DataFrame) -> DataFrame:
+    if not isinstance(chunks.schema["line"].dataType, StructType):
+        return chunks
+    line = F.col("line")
+    return chunks.withColumn("line", F.when(line.isNotNull(), csv_line(line)))
 
 
 class _Chunking:
-    """How the planned files are dealt out: in chunks small enough to give every core several."""
+    """How the planned files are dealt out. Chunks that can be joined again are made small enough to fill all cores."""
 
-    def __init__(self, files: DataFrame) -> None:
+    def __init__(self, files: DataFrame, joins_chunks: bool) -> None:
         spark = files.sparkSession
+        self._joins_chunks = joins_chunks
         self._plan = Lookup.of(
             files.selectExpr("path", "header", "row_count AS planned"),
             files=F.count("*"),
@@ -104,11 +115,12 @@ class _Chunking:
         )
         totals = self._plan.metrics
         fair_share = totals["lines"] // (4 * spark.sparkContext.defaultParallelism)
-        self._rows = min(max(fair_share, _SMALLEST_CHUNK_ROWS), ROWS_PER_CHUNK.of(spark))
-        self.tasks = math.ceil(max(totals["lines"] / self._rows, totals["files"] / _FILES_PER_TASK, 2))
+        task_rows = min(max(fair_share, _SMALLEST_CHUNK_ROWS), ROWS_PER_CHUNK.of(spark))
+        self._rows = task_rows if joins_chunks else ROWS_PER_CHUNK.of(spark)
+        self.tasks = math.ceil(max(totals["lines"] / task_rows, totals["files"] / _FILES_PER_TASK, 2))
 
     def cut(self, lines: DataFrame, order_by: Sequence[str], position: str | None) -> list[DataFrame]:
-        """The lines in writing order. At least the first row of each chunk carries the file's path and plan."""
+        """The lines in writing order. At least the first row of each chunk carries the file's plan."""
         order_by = [position] if position else list(order_by)
         lines = lines.select("path", "line", *order_by)
         if self._plan.metrics["largest"] <= self._rows:
@@ -118,6 +130,8 @@ class _Chunking:
         if not order_by:
             # The input partition is part of the hash so that even equal lines spread out.
             return [self._by_number(lines, self._plan, "xxhash64(line, spark_partition_id())", order_by)]
+        if not self._joins_chunks:
+            return self.cut(number_rows(lines, order_by, within=["path"], name="_place", start=0), (), "_place")
         ranges = (
             join_lookup(lines, self._plan.where(f"planned > {self._rows}"), ["path"])
             .repartitionByRange(self.tasks, "path", *order_by)
@@ -126,6 +140,28 @@ class _Chunking:
         )
         return [self._by_number(lines, self._plan.where(f"planned <= {self._rows}"), "0L", order_by), ranges]
 
+    def as_pieces(self, drafts: DataFrame) -> DataFrame:
+        """Hold each file's drafts against its plan. They form one piece, or one each if they stay apart."""
+        stay_apart = f"body_bytes > {BYTES_PER_FILE.of(drafts.sparkSession)}" if self._joins_chunks else "true"
+        return (
+            drafts.repartition(self.tasks, "path")
+            .selectExpr(
+                "*",
+                "row_number() OVER (PARTITION BY path ORDER BY chunk) - 1 AS place",
+                "count(*) OVER (PARTITION BY path) AS chunks",
+                "sum(draft_records) OVER (PARTITION BY path) AS row_count",
+                "sum(draft_bytes) OVER (PARTITION BY path) AS body_bytes",
+            )
+            .selectExpr("*", f"if({stay_apart}, chunks, 1) AS pieces", f"if({stay_apart}, place, 0) AS piece")
+            .groupBy("path", "piece", "pieces", "header", "planned", "row_count", "body_bytes")
+            .agg(
+                F.expr("sort_array(collect_list(struct(chunk, draft))).draft AS drafts"),
+                F.expr("sum(draft_bytes) + octet_length(header) AS piece_bytes"),
+                F.expr("body_bytes + pieces * octet_length(header) AS size_bytes"),
+                F.expr("row_count = planned AS verified"),
+            )
+        )
+
     def _by_number(self, lines: DataFrame, plan: Lookup, number: str, order_by: Sequence[str]) -> DataFrame:
         """Bring each chunk together behind a row without a line, which also makes sure that empty files exist."""
         chunks = f"greatest(ceil(planned / {self._rows}), 1)"
@@ -133,40 +169,9 @@ class _Chunking:
             "* EXCEPT (planned)", f"pmod({number}, {chunks}) AS chunk"
         )
         openings = plan.rows.selectExpr("*", f"explode(sequence(0L, {chunks} - 1)) AS chunk")
-        # Paths start alike, so a hash as the first sort key saves most comparisons.
-        opening_first = [F.expr("xxhash64(path, chunk)"), "path", "chunk", F.expr("planned IS NULL")]
         return (
             openings.unionByName(body, allowMissingColumns=True)
             .repartition(self.tasks, "path", "chunk")
-            .sortWithinPartitions(*opening_first, *order_by)
-            .withColumn("path", F.expr("if(planned IS NULL, NULL, path)"))
-        )
-
-
-def _as_text(chunks: DataFrame) -> DataFrame:
-    line = F.col("line")
-    if isinstance(chunks.schema["line"].dataType, StructType):
-        chunks = chunks.withColumn("line", F.when(line.isNotNull(), csv_line(line)))
-    return chunks.selectExpr("path", "chunk", "planned", "header", "concat(line, chr(10)) AS text")
-
-
-def _as_pieces(drafts: DataFrame) -> DataFrame:
-    """Hold each file's drafts against its plan. They form one piece, or one each if the file is too large."""
-    is_too_large = f"body_bytes > {BYTES_PER_FILE.of(drafts.sparkSession)}"
-    return (
-        drafts.selectExpr(
-            "*",
-            "row_number() OVER (PARTITION BY path ORDER BY chunk) - 1 AS place",
-            "count(*) OVER (PARTITION BY path) AS chunks",
-            "sum(draft_records) OVER (PARTITION BY path) AS row_count",
-            "sum(draft_bytes) OVER (PARTITION BY path) AS body_bytes",
-        )
-        .selectExpr("*", f"if({is_too_large}, chunks, 1) AS pieces", f"if({is_too_large}, place, 0) AS piece")
-        .groupBy("path", "piece", "pieces", "header", "planned", "row_count", "body_bytes")
-        .agg(
-            F.expr("sort_array(collect_list(struct(chunk, draft))).draft AS drafts"),
-            F.expr("sum(draft_bytes) + octet_length(header) AS piece_bytes"),
-            F.expr("body_bytes + pieces * octet_length(header) AS size_bytes"),
-            F.expr("row_count = planned AS verified"),
+            .selectExpr("*", "xxhash64(path, chunk) AS chunk_id")
+            .sortWithinPartitions("chunk_id", "path", "chunk", F.expr("planned IS NULL"), *order_by)
         )
-    )

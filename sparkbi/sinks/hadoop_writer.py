@@ -1,0 +1,83 @@
+"""Staging and publishing named files on a file system that only Hadoop can reach."""
+
+import posixpath
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from itertools import batched
+from typing import ClassVar
+from urllib.parse import unquote
+
+import pandas as pd
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from sparkbi.functions.csv_text import CSV_DIALECT
+from sparkbi.sinks.file_names import final_name, stored_name, surplus_names
+from sparkbi.storage import Location
+
+_RENAMES_AT_ONCE = 32
+
+
+@dataclass(frozen=True)
+class HadoopWriter:
+    """Spark's text writer stages the chunks, and the application renames them: it sees names, never lines.
+
+    Nothing could join chunks without pulling their lines through one process, so each stays a piece.
+    """
+
+    target: Location
+    staging: str
+    is_csv: bool
+    joins_chunks: ClassVar[bool] = False
+
+    def stage(self, chunks: DataFrame) -> DataFrame:
+        """Write sorted chunks and describe each one's draft."""
+        spark, folder = chunks.sparkSession, f"{self.target.uri}/{self.staging}/drafts"
+        texts = chunks.selectExpr("chunk_id", "coalesce(line, header) AS text").where("text IS NOT NULL")
+        texts.write.partitionBy("chunk_id").option("maxRecordsPerFile", 0).text(folder, compression="none")
+        reader = spark.read.schema("value string, chunk_id long")
+        written = reader.options(**CSV_DIALECT).csv(folder, multiLine=True) if self.is_csv else reader.text(folder)
+        found = written.groupBy("chunk_id", "_metadata.file_path", "_metadata.file_size").count()
+        drafts = chunks.groupBy("chunk_id", "path", "chunk").agg(
+            F.max("planned").alias("planned"), F.max("header").alias("header"), F.count("line").alias("lines")
+        )
+        records = "coalesce(count, 0) - int(header IS NOT NULL)" if self.is_csv else "lines"
+        return (
+            drafts.join(found, "chunk_id", "left")
+            .withColumn("draft_records", F.expr(records))
+            .withColumn("header", F.expr("coalesce(concat(header, chr(10)), '')"))
+            .selectExpr("*", "file_path AS draft", "coalesce(file_size, 0) - octet_length(header) AS draft_bytes")
+        )
+
+    def publish(self, pieces: DataFrame) -> DataFrame:
+        """Give the pieces of verified files their final names."""
+        spark = pieces.sparkSession
+
+        def make_folder(piece: Row) -> None:
+            (self.target / posixpath.dirname(stored_name(piece.path))).make_folder()
+
+        def rename(piece: Row) -> None:
+            if piece.piece == 0:
+                for surplus in surplus_names(piece.path, piece.pieces, lambda name: (self.target / name).is_file()):
+                    (self.target / surplus).write_text(piece.header)
+            final = self.target / final_name(piece.path, piece.piece, lambda name: (self.target / name).is_folder())
+            if piece.piece_bytes:
+                Location(spark, unquote(piece.drafts[0])).move_to(final)
+            else:
+                final.write_text("")
+
+        @F.pandas_udf("string")
+        def stored_as(paths: pd.Series) -> pd.Series:
+            return paths.map(stored_name)
+
+        for step in (make_folder, rename):
+            _for_each(pieces.where("verified"), step)
+        name = F.when(F.col("verified"), stored_as("path")).alias("stored_as")
+        return pieces.select("path", name, "pieces", "row_count", "size_bytes", "verified")
+
+
+def _for_each(pieces: DataFrame, step: Callable[[Row], None]) -> None:
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        for batch in batched(pieces.toLocalIterator(), 32 * _RENAMES_AT_ONCE):
+            list(pool.map(step, batch))

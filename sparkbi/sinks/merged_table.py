@@ -3,12 +3,11 @@
 import json
 from collections.abc import Callable, Mapping
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sparkbi.storage import child_names, open_store, qualify, read_text, write_text
+from sparkbi.storage import Location, OwnFolder
 
 
 class MergedTable:
@@ -28,13 +27,13 @@ class MergedTable:
         max_parts: int = 16,
     ) -> None:
         self._spark, self._schema, self._merge, self._max_parts = spark, schema, merge, max_parts
-        self._folder = qualify(spark, folder)
-        commits = [name for name in child_names(f"{self._folder}/commits") if name.endswith(".json")]
+        self._parts, self._commits = f"{folder}/parts", Location(spark, f"{folder}/commits")
+        commits = [name for name in self._commits.child_names() if name.endswith(".json")]
         self._state = {"step": -1, "parts": [], "notes": {}}
         if commits:
-            self._state = json.loads(read_text(f"{self._folder}/commits/{commits[-1]}"))
-        self._written_here: set[str] = set()
-        self._superseded: set[str] = set()
+            self._state = json.loads((self._commits / commits[-1]).read_text())
+        self._written: list[OwnFolder] = []
+        self._superseded: list[OwnFolder] = []
 
     @property
     def step(self) -> int:
@@ -60,38 +59,36 @@ class MergedTable:
 
         The changes of all steps are written in one pass, so they must already hold one row per value and key.
         """
-        folder = uuid4().hex
-        changes.write.partitionBy(column).parquet(f"{self._folder}/parts/{folder}")
+        folder = self._write(changes, column)
         for place, (value, note) in enumerate(notes.items(), start=1):
-            part = f"{folder}/{column}={value}"
-            self._written_here.add(part)
-            self._commit(self.step + 1, part, {value: note}, may_compact=place == len(notes))
+            self._commit(self.step + 1, f"{folder}/{column}={value}", {value: note}, may_compact=place == len(notes))
 
     def _commit(self, step: int, part: str, notes: Mapping[str, Any], may_compact: bool = True) -> None:
         parts = [*self._state["parts"], part]
-        kept = [self._write(self._read(parts))] if may_compact and len(parts) > self._max_parts else parts
-        state = {"step": step, "parts": kept, "notes": {**self.notes, **notes}}
-        write_text(f"{self._folder}/commits/{step:020d}.json", json.dumps(state))
+        compacts = may_compact and len(parts) > self._max_parts
+        if compacts:
+            parts = [self._write(self._read(parts))]
+        state = {"step": step, "parts": parts, "notes": {**self.notes, **notes}}
+        (self._commits / f"{step:020d}.json").write_text(json.dumps(state))
         self._state = state
-        if kept != parts:
-            self._retire(parts)
+        if compacts:
+            self._retire()
 
     def _read(self, parts: list[str]) -> DataFrame:
         if not parts:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        folders = [f"{self._folder}/parts/{part}" for part in parts]
+        folders = [f"{self._parts}/{part}" for part in parts]
         rows = self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
         return self._merge(rows) if len(parts) > 1 else rows
 
-    def _write(self, rows: DataFrame) -> str:
-        part = uuid4().hex
-        rows.write.parquet(f"{self._folder}/parts/{part}")
-        self._written_here.add(part)
-        return part
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+        folder = OwnFolder(self._spark, self._parts)
+        rows.write.parquet(folder.uri, partitionBy=partition_by)
+        self._written.append(folder)
+        return folder.name
 
-    def _retire(self, parts: list[str]) -> None:
+    def _retire(self) -> None:
         """Remove this run's own superseded parts, one compaction late so that current readers can finish."""
-        for part in self._superseded:
-            store, path = open_store(f"{self._folder}/parts/{part}")
-            store.delete_dir(path)
-        self._superseded = self._written_here.intersection(parts)
+        for folder in self._superseded:
+            folder.remove()
+        self._superseded, self._written = self._written[:-1], self._written[-1:]

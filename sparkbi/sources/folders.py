@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.sources.tables import read_table
-from sparkbi.storage import open_store, qualify
+from sparkbi.storage import Location
+from sparkbi.task_storage import open_store, tasks_can_reach
 from sparkbi.workspace import materialize, materialize_with
 
 _ENTRY_COLUMNS = "path string, size_bytes bigint, updated_at timestamp_ntz, is_folder boolean"
@@ -54,9 +55,18 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder, without reading it: its relative ``path``, ``size_bytes`` and ``updated_at``.
 
     Spark's file sources would hold the whole listing in one process, and they skip empty and hidden files,
-    which audits must see. Here tasks list one level of folders at a time.
+    which audits must see. So wherever they can reach it, tasks list the folder one level at a time.
     """
-    list_level = partial(_list_children, root=qualify(spark, folder))
+    root = Location(spark, folder)
+    if not root.exists():
+        return spark.createDataFrame([], _ENTRY_COLUMNS).drop("is_folder").limit(0)
+    if not tasks_can_reach(root.uri):
+        return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+            _relative_path(spark, folder).alias("path"),
+            F.col("length").alias("size_bytes"),
+            F.expr("convert_timezone('UTC', cast(modificationTime AS timestamp_ntz)) AS updated_at"),
+        )
+    list_level = partial(_list_children, root=root.uri)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     levels = []
     while True:
@@ -109,4 +119,4 @@ def _list_children(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.
 def _relative_path(spark: SparkSession, folder: str) -> Column:
     """The path of a row's file below ``folder``. Spark reports it as a URI, in which ``+`` is no space."""
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(qualify(spark, folder).rstrip("/")) + 2))
+    return F.substr(path, F.lit(len(Location(spark, folder).uri.rstrip("/")) + 2))

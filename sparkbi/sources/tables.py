@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkbi.settings import BYTES_PER_BATCH
-from sparkbi.storage import is_file, qualify
+from sparkbi.storage import Location
 
 SETTLEMENT_LINES = """
     line_id bigint, partner_key string, week_file string, send_file_name string, billing_info_id bigint,
@@ -58,7 +58,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str | No
     # By default a stream skips files that are a week older than the newest one, which would lose late loads.
     options = {"maxBytesPerTrigger": BYTES_PER_BATCH.of(spark), "maxFileAge": "36500d"}
     path = table_path(data_dir, name)
-    if is_file(qualify(spark, path)):
+    if Location(spark, path).is_file():
         # A stream wants a folder or a pattern, so a single file is spelled as a pattern that matches only it.
         path = table_path(data_dir, name, "{parquet}")
     return spark.readStream.schema(schema or SCHEMAS[name]).options(**options).parquet(path)

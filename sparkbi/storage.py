@@ -1,70 +1,75 @@
-"""File access that works the same inside and outside tasks, on local disks, HDFS and object stores."""
+"""Files and folders as Spark sees them: on any Hadoop file system, with the session's credentials."""
 
-import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
-_SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
 
+class Location:
+    """A file or folder, for the few small operations that lie outside Spark's readers and writers."""
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme that Spark would assume, so that no task takes it for a path on its own disk."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        given = self._hadoop("Path")(path)
+        self._store = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._store.makeQualified(given)
+        # With its scheme spelled out, no task can take this for a path on its own disk.
+        self.uri: str = self._path.toString()
 
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.uri}/{name}")
 
-def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a qualified path, and the path within it."""
-    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(//[^/]*)?(.*)", uri).groups(default="//")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    store, root = fs.FileSystem.from_uri(f"{_SCHEME_ALIASES.get(scheme, scheme)}:{authority}/")
-    return store, root.rstrip("/") + path
+    def exists(self) -> bool:
+        return self._store.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._store.isFile(self._path)
 
-def exists(uri: str) -> bool:
-    """Whether there is a file or folder at a qualified path."""
-    store, path = open_store(uri)
-    return store.get_file_info(path).type != fs.FileType.NotFound
+    def is_folder(self) -> bool:
+        return self._store.isDirectory(self._path)
 
+    def child_names(self) -> list[str]:
+        """The sorted names in this folder, none if it doesn't exist."""
+        children = self._store.listStatus(self._path) if self.exists() else []
+        return sorted(child.getPath().getName() for child in children)
 
-def is_file(uri: str) -> bool:
-    """Whether a qualified path names a single file."""
-    store, path = open_store(uri)
-    return store.get_file_info(path).is_file
+    def make_folder(self) -> None:
+        self._store.mkdirs(self._path)
 
+    def read_text(self) -> str:
+        stream = self._store.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
-def child_names(uri: str) -> list[str]:
-    """The sorted names in a folder, none if it doesn't exist."""
-    store, path = open_store(uri)
-    return sorted(entry.base_name for entry in store.get_file_info(fs.FileSelector(path, allow_not_found=True)))
+    def write_text(self, text: str) -> None:
+        """Write a small file so that readers see all of it or none."""
+        draft = Location(self._spark, f"{self.uri.rpartition('/')[0]}/.{uuid4().hex}")
+        stream = self._store.create(draft._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
 
+    def move_to(self, other: "Location") -> None:
+        """Give this file the other's name, taking the place of a file that has it."""
+        rename = self._hadoop("Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._hadoop("FileUtil").rename(self._store, self._path, other._path, options)
 
-def read_text(uri: str) -> str:
-    """The whole of a small file."""
-    store, path = open_store(uri)
-    with store.open_input_stream(path, compression=None) as stream:
-        return stream.read().decode()
+    def _hadoop(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
-def write_text(uri: str, text: str) -> None:
-    """Write a small file so that readers see all of it or none."""
-    with open_replacing(uri) as stream:
-        stream.write(text.encode())
+class OwnFolder(Location):
+    """A new folder under a name that nothing else has. It is the only kind of location that can be removed."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        self.name = prefix + uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
 
-@contextmanager
-def open_replacing(uri: str) -> Iterator[pa.NativeFile]:
-    """A stream whose content takes the place of the file at a qualified path once it is complete."""
-    store, path = open_store(uri)
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.{uuid4().hex}"
-    store.create_dir(folder)
-    with store.open_output_stream(draft, compression=None) as stream:
-        yield stream
-    store.move(draft, path)
+    def remove(self) -> None:
+        self._store.delete(self._path, True)

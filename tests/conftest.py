@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # The local disk under a scheme that only Hadoop knows.
+        "spark.hadoop.fs.viewfs.mounttable.mounted.link./scratch": tmp_path_factory.getbasetemp().as_uri(),
         "spark.driver.memory": "6g",
         # The inputs are tiny, so a JVM that warms up quickly beats one that optimises well.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -41,3 +43,9 @@ def target(tmp_path) -> str:
 @pytest.fixture
 def calls(tmp_path) -> CallRecorder:
     return CallRecorder(tmp_path / "calls.jsonl")
+
+
+@pytest.fixture
+def mounted(tmp_path_factory):
+    """Gives a scratch path its address on a file system that tasks can't reach through PyArrow."""
+    return lambda path: f"viewfs://mounted/scratch/{Path(path).relative_to(tmp_path_factory.getbasetemp())}"

@@ -168,9 +168,9 @@ def write_folder(folder: Path, files: Mapping[str, str]) -> str:
 
 
 def files_in(target: str | Path) -> list[str]:
-    """The delivered files below a target, without its reports and working folders."""
+    """The delivered files below a target, without its reports, working folders and checksums."""
     names = (path.relative_to(target) for path in Path(target).rglob("*") if path.is_file())
-    return sorted(str(name) for name in names if not name.parts[0].startswith("_"))
+    return sorted(str(name) for name in names if not name.parts[0].startswith("_") and name.suffix != ".crc")
 
 
 def records_in(path: str | Path) -> list[list[str]]:

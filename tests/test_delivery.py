@@ -13,7 +13,7 @@ from sparkbi.delivery.outcomes import Delivery, SenderError
 from sparkbi.delivery.profiles import attribute_change_delivery, profile_store_upsert
 from sparkbi.delivery.recovery import delivery_resume, delivery_retry_rounds
 from sparkbi.delivery.rows import attribute_row_delivery, profile_patch_delivery, selected_user_resend, upsert_rows
-from sparkbi.sinks import merged_table
+from sparkbi.storage import Location
 from tests.rows import REFUSAL, call, poll, user
 from tests.support import assert_as_stated, rows_of, spark_settings, stop_at_call, stored
 
@@ -153,13 +153,17 @@ def test_retries_resend_only_refusals_and_continue_after_a_stop(spark, tables, t
     assert stored(target, "undelivered", "external_id") == [("never",)]
 
 
+def count_commits(target):
+    return len(list(Path(target, "profiles/commits").glob("*.json")))
+
+
 def test_the_profile_store_continues_after_a_stop_and_takes_late_rows(spark, tables, target):
     data_dir = tables.add("user_attributes", [user(1, day=1), user(2, day=2, country="A"), user(3, day=3), user(4, "")])
-    with stop_at_call(merged_table, "write_text", 3):
+    with stop_at_call(Location, "write_text", 3):
         profile_store_upsert(spark, data_dir, target)
     for _ in range(2):
         assert_as_stated(profile_store_upsert(spark, data_dir, target), profile_store_upsert, data_dir)
-        assert len(os.listdir(f"{target}/profiles/commits")) == 3
+        assert count_commits(target) == 3
     tables.add("user_attributes", [user(5, day=0, country="old"), user(6, day=2, country="late")])
     assert_as_stated(profile_store_upsert(spark, data_dir, target), profile_store_upsert, data_dir)
     assert stored(target, "_reports/rows_without_key", "record_id") == [(4,)]
@@ -168,7 +172,7 @@ def test_the_profile_store_continues_after_a_stop_and_takes_late_rows(spark, tab
 def test_a_long_backfill_is_compacted_once(spark, tables, target):
     data_dir = tables.add("user_attributes", [user(n, str(n % 3), -n) for n in range(40)])
     assert_as_stated(profile_store_upsert(spark, data_dir, target), profile_store_upsert, data_dir)
-    assert (len(os.listdir(f"{target}/profiles/commits")), len(os.listdir(f"{target}/profiles/parts"))) == (40, 2)
+    assert (count_commits(target), len(os.listdir(f"{target}/profiles/parts"))) == (40, 2)
 
 
 def test_changes_are_written_per_day_with_their_current_values(spark, tables, target):

@@ -7,10 +7,10 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sparkbi.sinks import file_tasks
 from sparkbi.sinks.files import ExportMismatch, write_files
 from sparkbi.sinks.merged_table import MergedTable
 from sparkbi.sinks.tables import save_table
+from sparkbi.sinks.task_writer import TaskWriter
 from tests.support import files_in, records_in, rows_of, spark_settings
 
 SMALL_CHUNKS = {"spark.sparkbi.rowsPerChunk": 100}
@@ -18,19 +18,29 @@ SMALL_PIECES = {**SMALL_CHUNKS, "spark.sparkbi.bytesPerFile": 500}
 ORDERS = [{}, {"order_by": ["id"]}, {"position": "id"}]
 
 
+@pytest.fixture(params=["tasks", "hadoop"])
+def address(request, target, mounted):
+    """The target, addressed so that either of the two writers is chosen."""
+    return target if request.param == "tasks" else mounted(target)
+
+
 def plan(spark, **row_counts):
     files = {"path": [f"{name}.csv" for name in row_counts], "row_count": list(row_counts.values())}
     return spark.createDataFrame(pa.table(files)).withColumn("header", F.lit("n"))
 
 
+def visible_names(folder):
+    return sorted(name for name in os.listdir(folder) if not name.endswith(".crc"))
+
+
 def numbers(spark, rows, path="'hot.csv'"):
     return spark.range(0, rows, numPartitions=8).selectExpr(f"{path} AS path", "id", "struct(id) AS line")
 
 
-def test_files_get_their_exact_names_and_empty_ones_their_header(spark, target):
+def test_files_get_their_exact_names_and_empty_ones_their_header(spark, target, address):
     lines = numbers(spark, 25_000, "if(id < 3, 'unplanned.csv', 'hot.csv')")
-    receipts = write_files(lines, plan(spark, hot=24_997, empty=0), target, order_by=["id"])
-    assert sorted(os.listdir(target)) == ["empty.csv", "hot.csv"]
+    receipts = write_files(lines, plan(spark, hot=24_997, empty=0), address, order_by=["id"])
+    assert visible_names(target) == ["empty.csv", "hot.csv"]
     assert Path(target, "empty.csv").read_text() == "n\n"
     assert records_in(f"{target}/hot.csv") == [["n"], *([str(n)] for n in range(3, 25_000))]
     assert rows_of(receipts, "stored_as", "size_bytes") == [
@@ -49,9 +59,9 @@ def test_the_chunks_of_a_large_file_are_put_together(spark, target, order):
 
 
 @pytest.mark.parametrize("order", ORDERS, ids=str)
-def test_a_file_beyond_the_size_limit_stays_in_pieces(spark, target, order):
+def test_a_file_beyond_the_size_limit_stays_in_pieces(spark, target, address, order):
     with spark_settings(spark, SMALL_PIECES):
-        receipts = write_files(numbers(spark, 1000), plan(spark, hot=1000), target, **order)
+        receipts = write_files(numbers(spark, 1000), plan(spark, hot=1000), address, **order)
     assert rows_of(receipts, "pieces", "row_count") == [(10, 1000)]
     assert files_in(target) == ["hot.csv", *(f"hot.part-0000{n}.csv" for n in range(1, 10))]
     pieces = [records_in(f"{target}/{name}") for name in files_in(target)]
@@ -66,41 +76,50 @@ def test_equal_lines_spread_over_pieces_too(spark, target):
     assert max(len(records_in(f"{target}/{name}")) for name in files_in(target)) <= 501
 
 
-def test_a_shorter_rerun_leaves_no_old_line(spark, target):
+def test_a_shorter_rerun_leaves_no_old_line(spark, target, address):
     with spark_settings(spark, SMALL_PIECES):
         for rows in (300, 2):
-            write_files(numbers(spark, rows), plan(spark, hot=rows), target, position="id")
+            write_files(numbers(spark, rows), plan(spark, hot=rows), address, position="id")
     assert [record for name in files_in(target) for record in records_in(f"{target}/{name}")[1:]] == [["0"], ["1"]]
 
 
-def test_a_mismatch_publishes_nothing_or_withholds_its_file(spark, target):
+def test_a_mismatch_publishes_nothing_or_withholds_its_file(spark, target, address):
     lines, files = numbers(spark, 4, "if(id = 0, 'good.csv', 'short.csv')"), plan(spark, good=1, short=9)
     with pytest.raises(ExportMismatch, match="short.csv holds 3 records instead of 9"):
-        write_files(lines, files, target)
-    assert os.listdir(target) == []
-    receipts = write_files(lines, files, target, strict=False)
+        write_files(lines, files, address)
+    assert visible_names(target) == []
+    receipts = write_files(lines, files, address, strict=False)
     assert rows_of(receipts, "path", "verified") == [("good.csv", True), ("short.csv", False)]
-    assert os.listdir(target) == ["good.csv"]
+    assert visible_names(target) == ["good.csv"]
 
 
 @pytest.mark.parametrize("chunk_rows", [2, 5])
 def test_tasks_that_are_lost_after_their_work_run_again_without_harm(spark, target, monkeypatch, chunk_rows):
     def lost_once(step):
-        def attempt(batches, **arguments):
-            yield from step(batches, **arguments)
+        def attempt(writer, batches):
+            yield from step(writer, batches)
             if TaskContext.get().attemptNumber() == 0:
                 raise OSError("executor lost")
 
         return attempt
 
-    for name in ("stage_chunks", "publish_pieces"):
-        monkeypatch.setattr(file_tasks, name, lost_once(getattr(file_tasks, name)))
+    for name in ("_stage_chunks", "_publish_pieces"):
+        monkeypatch.setattr(TaskWriter, name, lost_once(getattr(TaskWriter, name)))
     with spark_settings(spark, {"spark.sparkbi.rowsPerChunk": chunk_rows}):
         write_files(numbers(spark, 5), plan(spark, hot=5), target, position="id")
     assert os.listdir(target) == ["hot.csv"]
     assert Path(target, "hot.csv").read_text() == "n\n0\n1\n2\n3\n4\n"
 
 
+def test_text_files_keep_their_order_and_may_be_empty(spark, target, address):
+    lines = spark.range(3).selectExpr("'a b.txt' AS path", "-id AS place", """concat(id, '"', chr(10)) AS line""")
+    files = spark.createDataFrame(
+        [("a b.txt", None, 3), ("c.txt", None, 0)], "path string, header string, row_count long"
+    )
+    write_files(lines, files, address, order_by=["place"], is_csv=False)
+    assert [Path(target, name).read_text() for name in files_in(target)] == ['2"\n\n1"\n\n0"\n\n', ""]
+
+
 def test_no_name_leaves_the_target_or_meets_another(spark, target):
     paths = [
         "../x",
