@@ -6,26 +6,46 @@ import re
 from collections.abc import Callable, Iterator
 from itertools import count, takewhile
 
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _LONGEST_NAME_BYTES = 230
-_RESERVED_NAME = re.compile(r"\.{0,2}|!.*|_reports|_staging-.*|.*\.part-\d{5,}(\.[^.]*)?", re.DOTALL)
+_PIECE_ENDING = r"\.part-[0-9]{5,}(\.[^./]*|)"
+_BESIDE_FOLDER = "!="
 
 
 def stored_name(path: str, piece: int = 0) -> str:
     """Where a piece lies below the target. Different paths never meet, and none leaves the target.
 
-    Ordinary names stay as they are. Empty and reserved ones and ``..`` get a leading ``!``, and names that no
-    file system takes are replaced by their hash.
+    Ordinary names stay as they are. Those that are empty, or start with a dot or an underscore and so would be
+    hidden from readers, get a leading ``!``. Names that no file system takes, or that look like a piece, become
+    their hash.
     """
     name = "/".join(map(_safe_segment, path.split("/")))
     stem, extension = posixpath.splitext(name)
     return f"{stem}.part-{piece:05d}{extension}" if piece else name
 
 
+def stored_names(paths: Column) -> Column:
+    """:func:`stored_name` for a column of one path per file."""
+
+    def name_each(texts: pd.Series) -> pd.Series:
+        return texts.map(stored_name)
+
+    return F.pandas_udf(name_each, "string")(paths)
+
+
+def first_piece_names(names: Column) -> Column:
+    """The stored name of the file that each stored piece belongs to."""
+    return F.regexp_replace(F.replace(names, F.lit(f"/{_BESIDE_FOLDER}"), F.lit("/")), rf"{_PIECE_ENDING}\z", "$1")
+
+
 def final_name(path: str, piece: int, is_folder: Callable[[str], bool]) -> str:
-    """The stored name, which also gets a leading ``!`` if another file needs it for its folder."""
+    """The stored name, which gets a leading ``!=`` if another file needs it for its folder."""
     name = stored_name(path, piece)
     folder, base = posixpath.split(name)
-    return posixpath.join(folder, f"!{base}") if is_folder(name) else name
+    return posixpath.join(folder, _BESIDE_FOLDER + base) if is_folder(name) else name
 
 
 def surplus_names(path: str, pieces: int, is_file: Callable[[str], bool]) -> Iterator[str]:
@@ -35,7 +55,7 @@ def surplus_names(path: str, pieces: int, is_file: Callable[[str], bool]) -> Ite
 
 def _safe_segment(segment: str) -> str:
     encoded = segment.encode()
-    if len(encoded) > _LONGEST_NAME_BYTES or "\0" in segment:
+    if len(encoded) > _LONGEST_NAME_BYTES or re.search(rf"\0|{_PIECE_ENDING}\Z", segment):
         extension = re.search(r"\.[A-Za-z0-9]{1,8}\Z|\Z", segment).group()
         return f"!{hashlib.sha256(encoded).hexdigest()}{extension}"
-    return f"!{segment}" if _RESERVED_NAME.fullmatch(segment) else segment
+    return f"!{segment}" if segment[:1] in ("", ".", "_", "!") else segment

@@ -8,12 +8,11 @@ from itertools import batched
 from typing import ClassVar
 from urllib.parse import unquote
 
-import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sparkbi.functions.csv_text import CSV_DIALECT
-from sparkbi.sinks.file_names import final_name, stored_name, surplus_names
+from sparkbi.sinks.file_names import final_name, stored_name, stored_names, surplus_names
 from sparkbi.storage import Location
 
 _RENAMES_AT_ONCE = 32
@@ -67,13 +66,9 @@ class HadoopWriter:
             else:
                 final.write_text("")
 
-        @F.pandas_udf("string")
-        def stored_as(paths: pd.Series) -> pd.Series:
-            return paths.map(stored_name)
-
         for step in (make_folder, rename):
             _for_each(pieces.where("verified"), step)
-        name = F.when(F.col("verified"), stored_as("path")).alias("stored_as")
+        name = F.when(F.col("verified"), stored_names(F.col("path"))).alias("stored_as")
         return pieces.select("path", name, "pieces", "row_count", "size_bytes", "verified")
 
 

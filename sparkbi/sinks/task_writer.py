@@ -121,7 +121,7 @@ def _publish(store: fs.FileSystem, target: str, piece: dict) -> str:
                 stream.write(piece["header"].encode())
     final = final_name(piece["path"], piece["piece"], lambda name: info(name).type == fs.FileType.Directory)
     try:
-        _move_together(store, piece["drafts"], len(piece["header"].encode()), f"{target}/{final}")
+        _move_together(store, piece, f"{target}/{final}")
     except OSError:
         moved_earlier = not store.get_file_info(piece["drafts"][0]).is_file
         if not (moved_earlier and info(final).size == piece["piece_bytes"]):
@@ -129,8 +129,9 @@ def _publish(store: fs.FileSystem, target: str, piece: dict) -> str:
     return final
 
 
-def _move_together(store: fs.FileSystem, drafts: list[str], header_bytes: int, final: str) -> None:
-    """Turn drafts that each begin with the header into the one file ``final``."""
+def _move_together(store: fs.FileSystem, piece: dict, final: str) -> None:
+    """Turn a piece's drafts, which each begin with the header, into the one file ``final``."""
+    drafts, header_bytes = piece["drafts"], len(piece["header"].encode())
     if len(drafts) == 1:
         store.move(drafts[0], final)
         return
@@ -140,6 +141,8 @@ def _move_together(store: fs.FileSystem, drafts: list[str], header_bytes: int, f
             with store.open_input_stream(draft, compression=None) as source:
                 source.read(header_bytes if place else 0)
                 shutil.copyfileobj(source, output, _READ_BYTES)
+    if store.get_file_info(joined).size != piece["piece_bytes"]:
+        raise OSError(f"The chunks of {piece['path']} weren't copied whole")
     store.move(joined, final)
     for draft in drafts:
         store.delete_file(draft)

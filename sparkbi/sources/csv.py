@@ -22,7 +22,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         # Left unset, this is the NUL character, which would then vanish from quoted values.
         "charToEscapeQuoteEscaping": '"',
     }
-    return spark.read.schema(schema).options(**CSV_DIALECT, **options).csv(path, header=True)
+    return spark.read.schema(schema).options(**CSV_DIALECT, **options).csv(path, header=True, recursiveFileLookup=True)
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:

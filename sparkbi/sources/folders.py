@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = materialize(
         spark.read.text(folder, recursiveFileLookup=True).select(
-            _relative_path(spark, folder).alias("file_name"),
+            relative_path(spark, folder).alias("file_name"),
             F.col("_metadata.file_block_start").alias("range_start"),
             F.monotonically_increasing_id().alias("id"),
             F.col("value").alias("line_text"),
@@ -62,7 +62,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], _ENTRY_COLUMNS).drop("is_folder").limit(0)
     if not tasks_can_reach(root.uri):
         return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-            _relative_path(spark, folder).alias("path"),
+            relative_path(spark, folder).alias("path"),
             F.col("length").alias("size_bytes"),
             F.expr("convert_timezone('UTC', cast(modificationTime AS timestamp_ntz)) AS updated_at"),
         )
@@ -98,10 +98,16 @@ def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.json`` files under ``<folder>/<job kind>/``, empty ones too: ``file_path``, ``job_kind`` and ``body``."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     empty = list_files(spark, folder).where("size_bytes = 0 AND endswith(path, '.json')")
-    files = empty.selectExpr("path", "'' AS body").union(texts.select(_relative_path(spark, folder), "value"))
+    files = empty.selectExpr("path", "'' AS body").union(texts.select(relative_path(spark, folder), "value"))
     return files.selectExpr("path AS file_path", "substring_index(path, '/', 1) AS job_kind", "body")
 
 
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """The path of a row's file below ``folder``. Spark reports it as a URI, in which ``+`` is no space."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(Location(spark, folder).uri.rstrip("/")) + 2))
+
+
 def _list_children(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     store, root_path = open_store(root)
     for batch in batches:
@@ -114,9 +120,3 @@ def _list_children(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.
                 "is_folder": pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_()),
             }
             yield pa.record_batch(columns)
-
-
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    """The path of a row's file below ``folder``. Spark reports it as a URI, in which ``+`` is no space."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(Location(spark, folder).uri.rstrip("/")) + 2))

@@ -17,9 +17,11 @@ from sparkbi.exports.fragments import (
     single_fragment_rows,
 )
 from sparkbi.exports.tables import gzip_table_export, named_table_export
+from sparkbi.exports.verification import fragment_content_audit
+from sparkbi.sources.tables import read_table
 from tests.awkward_tables import AWKWARD_TABLES, TEXTS
 from tests.rows import NOON, line, poll
-from tests.support import files_in, final_plan, records_in, rows_of, stored, write_folder
+from tests.support import files_in, final_plan, records_in, rows_of, spark_settings, stored, write_folder
 
 
 def line_ids(target, path):
@@ -75,6 +77,26 @@ def test_a_resumed_export_leaves_finished_files_alone(spark, tables, target):
     assert [line_ids(target, f"{folder}/{name}") for name in names[1:]] == [[1], [2], [3]]
 
 
+def test_the_content_audit_finds_changed_lost_and_stray_files(spark, tables, target):
+    names = ["pieces.csv", "changed.csv", "lost.csv", ".hidden"]
+    data_dir = tables.add("settlement_lines", [line(n, name=names[n % 4], country="") for n in range(24)])
+    with spark_settings(spark, {"spark.sparkbi.rowsPerChunk": 6, "spark.sparkbi.bytesPerFile": 1}):
+        tables.add("settlement_lines", [line(100 + n, name="pieces.csv") for n in range(20)])
+        export_fragments(read_table(spark, data_dir, "settlement_lines"), target)
+    folder = Path(target, "exports/weekly/2022-09-11")
+    assert (folder / "pieces.part-00001.csv").exists()
+    (folder / "changed.csv").write_text((folder / "changed.csv").read_text().replace('""', "", 1))
+    (folder / "lost.csv").rename(folder / "stray.csv")
+    audit = {Path(path).name: tuple(rest) for path, *rest in rows_of(fragment_content_audit(spark, data_dir, target))}
+    assert audit == {
+        ".hidden": (6, 6, "equal"),
+        "pieces.csv": (26, 26, "equal"),
+        "changed.csv": (6, 6, "different"),
+        "lost.csv": (6, 0, "missing"),
+        "stray.csv": (0, 6, "unexpected"),
+    }
+
+
 def test_a_single_fragment_may_be_null_or_hold_quotes_and_is_filtered_in_the_scan(spark, tables):
     data_dir = tables.add("settlement_lines", [line(1, "d'Alba"), line(2, None), line(3, "None")])
     assert rows_of(single_fragment_rows(spark, data_dir, "d'Alba"), "line_id") == [(1,)]

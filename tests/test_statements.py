@@ -1,5 +1,6 @@
 """Every job against its SQL statement: on the sample tables, on awkward ones, and on empty ones."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -28,6 +29,7 @@ def check(spark, job, data_dir):
         assert_as_stated(result, job, data_dir)
     else:
         result.toArrow()
+    assert not re.search("NestedLoop|Cartesian|BatchEvalPython", result._jdf.queryExecution().executedPlan().toString())
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
