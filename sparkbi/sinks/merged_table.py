@@ -1,7 +1,8 @@
 """A Parquet table that takes upserts in numbered steps."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ class MergedTable:
 
     ``merge`` must give the same result however rows are grouped and ordered, as sums and maxima do. A step
     counts once its commit file exists, so a stopped step leaves the previous state readable and a repeated
-    one changes nothing. There must be one writer at a time.
+    one changes nothing. Every ``fan_in`` parts of one generation are folded into a part of the next, so a small
+    step seldom rewrites much of a large table. There must be one writer at a time.
     """
 
     def __init__(
@@ -24,14 +26,12 @@ class MergedTable:
         folder: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        max_parts: int = 16,
+        fan_in: int = 16,
     ) -> None:
-        self._spark, self._schema, self._merge, self._max_parts = spark, schema, merge, max_parts
-        self._parts, self._commits = f"{folder}/parts", Location(spark, f"{folder}/commits")
-        commits = [name for name in self._commits.child_names() if name.endswith(".json")]
-        self._state = {"step": -1, "parts": [], "notes": {}}
-        if commits:
-            self._state = json.loads((self._commits / commits[-1]).read_text())
+        self._spark, self._folder, self._schema, self._merge, self._fan_in = spark, folder, schema, merge, fan_in
+        commit = Location(spark, f"{folder}/commits").last_child("*.json")
+        # "parts" maps each part to its generation.
+        self._state = json.loads(commit.read_text()) if commit else {"step": -1, "parts": {}, "notes": {}}
         self._written: list[OwnFolder] = []
         self._superseded: list[OwnFolder] = []
 
@@ -49,10 +49,16 @@ class MergedTable:
         """The table as of the last committed step. Filters on the key reach the stored parts."""
         return self._read(self._state["parts"])
 
-    def upsert(self, step: int, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Merge ``changes`` in and keep ``notes`` with them, unless ``step`` is committed already."""
-        if step > self.step:
-            self._commit(step, self._write(self._merge(changes)), notes or {})
+    def lacks(self, step: int) -> bool:
+        """Whether a step is still to be committed. Only the last one may be repeated."""
+        if step < self.step:
+            raise ValueError(f"{self._folder} is at step {self.step}, not {step}. Did its stream lose its checkpoint?")
+        return step > self.step
+
+    def upsert(self, step: int, changes: DataFrame) -> None:
+        """Merge ``changes`` in, unless ``step`` is committed already."""
+        if self.lacks(step):
+            self._commit(step, self._write(self._merge(changes)), {})
 
     def upsert_each(self, changes: DataFrame, column: str, notes: Mapping[str, Any]) -> None:
         """Commit a step for each value of ``column`` that ``notes`` lists, in that order and with that note.
@@ -61,34 +67,42 @@ class MergedTable:
         """
         folder = self._write(changes, column)
         for place, (value, note) in enumerate(notes.items(), start=1):
-            self._commit(self.step + 1, f"{folder}/{column}={value}", {value: note}, may_compact=place == len(notes))
-
-    def _commit(self, step: int, part: str, notes: Mapping[str, Any], may_compact: bool = True) -> None:
-        parts = [*self._state["parts"], part]
-        compacts = may_compact and len(parts) > self._max_parts
-        if compacts:
-            parts = [self._write(self._read(parts))]
-        state = {"step": step, "parts": parts, "notes": {**self.notes, **notes}}
-        (self._commits / f"{step:020d}.json").write_text(json.dumps(state))
+            self._commit(self.step + 1, f"{folder}/{column}={value}", {value: note}, may_fold=place == len(notes))
+
+    def _commit(self, step: int, part: str, notes: Mapping[str, Any], may_fold: bool = True) -> None:
+        parts = {**self._state["parts"], part: 0}
+        kept = self._folded(parts) if may_fold else parts
+        state = {"step": step, "parts": kept, "notes": {**self.notes, **notes}}
+        Location(self._spark, f"{self._folder}/commits/{step:020d}.json").write_text(json.dumps(state))
         self._state = state
-        if compacts:
+        if kept != parts:
             self._retire()
 
-    def _read(self, parts: list[str]) -> DataFrame:
-        if not parts:
+    def _folded(self, parts: dict[str, int]) -> dict[str, int]:
+        for generation in count():
+            peers = [part for part in parts if parts[part] == generation]
+            if len(peers) < self._fan_in:
+                return parts
+            parts = {part: age for part, age in parts.items() if age != generation}
+            parts[self._write(self._read(peers))] = generation + 1
+
+    def _read(self, parts: Iterable[str]) -> DataFrame:
+        folders = [f"{self._folder}/parts/{part}" for part in parts]
+        if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        folders = [f"{self._parts}/{part}" for part in parts]
         rows = self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
-        return self._merge(rows) if len(parts) > 1 else rows
+        return self._merge(rows) if len(folders) > 1 else rows
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = OwnFolder(self._spark, self._parts)
+        folder = OwnFolder(self._spark, f"{self._folder}/parts")
         rows.write.parquet(folder.uri, partitionBy=partition_by)
         self._written.append(folder)
         return folder.name
 
     def _retire(self) -> None:
-        """Remove this run's own superseded parts, one compaction late so that current readers can finish."""
+        """Remove this run's own superseded parts, one fold late so that current readers can finish."""
         for folder in self._superseded:
             folder.remove()
-        self._superseded, self._written = self._written[:-1], self._written[-1:]
+        in_use = {part.partition("/")[0] for part in self._state["parts"]}
+        self._superseded = [folder for folder in self._written if folder.name not in in_use]
+        self._written = [folder for folder in self._written if folder.name in in_use]

@@ -28,10 +28,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._store.isDirectory(self._path)
 
-    def child_names(self) -> list[str]:
-        """The sorted names in this folder, none if it doesn't exist."""
-        children = self._store.listStatus(self._path) if self.exists() else []
-        return sorted(child.getPath().getName() for child in children)
+    def last_child(self, pattern: str) -> "Location | None":
+        """Of the children whose names match a glob pattern, the last in name order."""
+        matches = self._store.globStatus((self / pattern)._path)
+        return self / matches[len(matches) - 1].getPath().getName() if matches else None
 
     def make_folder(self) -> None:
         self._store.mkdirs(self._path)

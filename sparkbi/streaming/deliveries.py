@@ -77,7 +77,7 @@ def track_confirmations(users: DataFrame, log: DataFrame, target: str, every: st
     rows = users.where(is_filled(F.col("external_id"))).select("record_id", *USER_DAY)
     is_timely = F.datediff(F.col("sent_at").cast("date"), "table_partition").between(0, 1)
     answers = track_calls(log.where(is_timely)).where("ok").select(*USER_DAY, F.col("sent_at").alias("confirmed_at"))
-    stored_rows = MergedTable(spark, f"{target}/_rows", _ROW_SCHEMA, max_parts=256)
+    stored_rows = MergedTable(spark, f"{target}/_rows", _ROW_SCHEMA)
     stored_answers = MergedTable(spark, f"{target}/_answers", answers.schema, _earliest)
     confirmations = confirmation_table(spark, target)
 

@@ -36,10 +36,10 @@ def once_per_id(spark: SparkSession, key: str, handle: BatchHandler, target: str
     The ids can never be forgotten, so they are kept as Parquet instead of in the executors' state stores.
     A batch reads only the stored ids within its own range, which are few where ids rise with time.
     """
-    seen = MergedTable(spark, f"{target}/_seen_ids", f"{key} bigint", max_parts=256)
+    seen = MergedTable(spark, f"{target}/_seen_ids", f"{key} bigint")
 
     def handle_new(batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= seen.step:
+        if not seen.lacks(batch_no):
             return
         rows, span = materialize_with(batch.dropDuplicates([key]), low=F.min(key), high=F.max(key))
         if seen.step >= 0:

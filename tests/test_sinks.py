@@ -157,25 +157,30 @@ def ones(spark, keys):
     return spark.range(keys).selectExpr("id", "1L AS n")
 
 
-def test_a_merged_table_takes_each_step_once_and_survives_a_stopped_one(spark, target):
-    table = open_counts(spark, target)
+def test_a_merged_table_takes_each_step_once_and_survives_a_stopped_one(spark, address):
+    table = open_counts(spark, address)
     assert rows_of(table.read()) == []
-    table.upsert(0, ones(spark, 1), {"read_up_to": 7})
+    table.upsert(0, ones(spark, 1))
     with pytest.raises(PySparkException):
         table.upsert(1, ones(spark, 2).withColumn("n", F.raise_error("stopped").cast("long")))
-    table = open_counts(spark, target)
-    assert (table.step, table.notes, rows_of(table.read())) == (0, {"read_up_to": 7}, [(0, 1)])
+    table = open_counts(spark, address)
+    assert (table.step, rows_of(table.read())) == (0, [(0, 1)])
     for step in (0, 1, 1):
         table.upsert(step, ones(spark, 2))
     assert rows_of(table.read()) == [(0, 2), (1, 1)]
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.upsert(0, ones(spark, 2))
 
 
-def test_compaction_keeps_the_rows_and_removes_only_parts_of_its_own_run(spark, target):
+def test_folding_keeps_the_rows_and_removes_only_parts_of_its_own_run(spark, target):
     open_counts(spark, target).upsert(0, ones(spark, 1))
     earlier = set(os.listdir(f"{target}/parts"))
     table = open_counts(spark, target)
-    for step in range(1, 5):
+    for step in range(1, 11):
         table.upsert(step, ones(spark, 1))
-    assert rows_of(open_counts(spark, target).read()) == [(0, 5)]
+    reopened = open_counts(spark, target).read()
+    assert rows_of(reopened) == [(0, 11)]
+    # Eleven steps are held as parts of eight, two and one. The last fold's two inputs are still there.
+    assert len({Path(file).parent for file in reopened.inputFiles()}) == 3
     remaining = set(os.listdir(f"{target}/parts"))
-    assert earlier < remaining and len(remaining) == 5
+    assert earlier < remaining and len(remaining - earlier) == 3 + 2
