@@ -35,12 +35,15 @@ def parse_settings(function: Callable, assignments: Sequence[str]) -> dict[str,
             settings[name] = pkgutil.resolve_name(text)
         else:
             settings[name] = json.loads(text)
+    for name, parameter in parameters.items():
+        if parameter.default is parameter.empty and name not in settings:
+            raise ValueError(f"{function.__name__} needs {name}")
     return settings
 
 
 def _job_parameters(function: Callable) -> dict[str, inspect.Parameter]:
-    parameters = inspect.signature(function).parameters
-    return {name: parameter for name, parameter in parameters.items() if parameter.default is not parameter.empty}
+    """A job's parameters after the session and the data folder."""
+    return dict(list(inspect.signature(function).parameters.items())[2:])
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -52,7 +55,8 @@ def _describe(options: argparse.Namespace) -> None:
     function = all_jobs()[options.job]
     print(inspect.getdoc(function), end="\n\n")
     for name, parameter in _job_parameters(function).items():
-        print(f"  {name} = {getattr(parameter.default, '__name__', repr(parameter.default))}")
+        default = getattr(parameter.default, "__name__", repr(parameter.default))
+        print(f"  {name} (required)" if parameter.default is parameter.empty else f"  {name} = {default}")
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -95,7 +95,11 @@ def delivery_retry_rounds(
     retries: int = 3,
     sender: Sender = stand_in_flaky_track,
 ) -> DataFrame:
-    """Deliver the user rows, resending only refused ones until all are accepted or the retries are used up."""
+    """Deliver the user rows, resending only refused ones until all are accepted or the retries are used up.
+
+    Each request tells the sender its ``attempt`` and the ``past_failures`` that the call log holds for its user
+    and day. The stand-in replays those, which shows whether the retries would have been enough.
+    """
     users, log = (read_table(spark, data_dir, name) for name in ("user_attributes", "delivery_log"))
     requests = with_call_history(users, log).select(
         "record_id", "external_id", "past_failures", track_payload(users.schema).alias("body")

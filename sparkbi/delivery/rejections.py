@@ -75,7 +75,7 @@ def with_traits(users: DataFrame) -> DataFrame:
 def count_examples(users: DataFrame, log: DataFrame) -> DataFrame:
     """How many sent rows there are per day, traits and ``label``, which is 1 for rejected.
 
-    These counts are all that fitting and judging a model need, and their number doesn't grow with the users.
+    These counts are all that fitting and measuring a model need, and their number doesn't grow with the users.
     """
     calls = log.where((F.col("service") == TRACK) & F.col("user_key").isNotNull())
     labels = calls.groupBy("table_partition", F.col("user_key").alias("external_id")).agg(
@@ -100,7 +100,7 @@ def fit_model(examples: DataFrame) -> RejectionModel:
     return RejectionModel(fitted.intercept, _PRIOR_WEIGHTS | weights)
 
 
-def judge_model(model: RejectionModel, examples: DataFrame) -> DataFrame:
+def measure_quality(model: RejectionModel, examples: DataFrame) -> DataFrame:
     """One row with the number of examples, the rejected among them, and the model's ROC AUC if both classes occur."""
     rows, rejected = _class_counts(examples)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count", numBins=0)
@@ -135,5 +135,5 @@ def delivery_rejection_model(
     examples = materialize(count_examples(users, read_table(spark, data_dir, "delivery_log")))
     model = RejectionModel.load(spark, stored_model) if stored_model else fit_model(examples.where(~is_scored))
     model.save(spark, f"{target}/model.json")
-    save_report(judge_model(model, examples.where(is_scored)), target, "model_quality")
+    save_report(measure_quality(model, examples.where(is_scored)), target, "model_quality")
     return with_traits(users.where(is_scored)).select("record_id", "table_partition", model.risk().alias("risk"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbi.exports.fragments import WEEKLY_LAYOUT, FragmentLayout, export_fragments
+from sparkbi.exports.fragments import WEEKLY_LAYOUT, FragmentLayout
 from sparkbi.functions.csv_text import TIME_FORMATS
 from sparkbi.functions.names import record_of
 from sparkbi.operators.columns import select_except
@@ -13,7 +13,6 @@ from sparkbi.sources.csv import read_csv
 from sparkbi.sources.folders import relative_path
 from sparkbi.sources.tables import read_table
 from sparkbi.storage import Location
-from sparkbi.workspace import run_folder
 
 
 def audit_contents(table: DataFrame, target: str, layout: FragmentLayout = WEEKLY_LAYOUT) -> DataFrame:
@@ -47,13 +46,9 @@ def audit_contents(table: DataFrame, target: str, layout: FragmentLayout = WEEKL
 
 
 @job
-def fragment_content_audit(spark: SparkSession, data_dir: str, delivered_dir: str | None = None) -> DataFrame:
+def fragment_content_audit(spark: SparkSession, data_dir: str, delivered_dir: str) -> DataFrame:
     """Read the weekly export's files back and tell which of them hold exactly the table's rows.
 
-    ``delivered_dir`` is the target of an earlier export. Without it, this is a rehearsal on a scratch export.
+    ``delivered_dir`` is the target that the export wrote to.
     """
-    lines = read_table(spark, data_dir, "settlement_lines")
-    if delivered_dir is None:
-        delivered_dir = run_folder(spark, "fragment_content_audit")
-        export_fragments(lines, delivered_dir)
-    return audit_contents(lines, delivered_dir)
+    return audit_contents(read_table(spark, data_dir, "settlement_lines"), delivered_dir)

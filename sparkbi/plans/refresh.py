@@ -16,7 +16,7 @@ from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.sheets import promote_header, read_sheets
-from sparkbi.workspace import run_folder
+from sparkbi.workspace import materialize, run_folder
 
 REFRESH_KEY = ("sheet_url", "target_name")
 
@@ -129,7 +129,7 @@ def write_refresh_documents(
     sheet = F.concat_ws("-", path_piece(sheet_url, 6), F.substring(F.sha2(sheet_url, 256), 1, 16))
     path = path_text(sheet, "/", _folder(), "/config.yml").alias("path")
     refreshes = plan_refreshes(dependencies, run_date).drop("preconditions").select("*", path)
-    refreshes = with_group_size(refreshes, ["path"], "name_count")
+    refreshes = materialize(with_group_size(refreshes, ["path"], "name_count"))
     frames = refreshes.select(
         "path", F.stack(F.lit(2), F.lit(0), _settings(default_args or {}), F.lit(2), _stages()).alias("section", "line")
     )

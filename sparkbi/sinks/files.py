@@ -118,6 +118,7 @@ class _Chunking:
         task_rows = min(max(fair_share, _SMALLEST_CHUNK_ROWS), ROWS_PER_CHUNK.of(spark))
         self._rows = task_rows if joins_chunks else ROWS_PER_CHUNK.of(spark)
         self.tasks = math.ceil(max(totals["lines"] / task_rows, totals["files"] / _FILES_PER_TASK, 2))
+        self._file_tasks = max(min(self.tasks, totals["files"], spark.sparkContext.defaultParallelism), 2)
 
     def cut(self, lines: DataFrame, order_by: Sequence[str], position: str | None) -> list[DataFrame]:
         """The lines in writing order. At least the first row of each chunk carries the file's plan."""
@@ -144,7 +145,7 @@ class _Chunking:
         """Hold each file's drafts against its plan. They form one piece, or one each if they stay apart."""
         stay_apart = f"body_bytes > {BYTES_PER_FILE.of(drafts.sparkSession)}" if self._joins_chunks else "true"
         return (
-            drafts.repartition(self.tasks, "path")
+            drafts.repartition(self._file_tasks, "path")
             .selectExpr(
                 "*",
                 "row_number() OVER (PARTITION BY path ORDER BY chunk) - 1 AS place",

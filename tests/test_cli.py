@@ -34,6 +34,11 @@ def test_an_unknown_setting_is_a_usage_error():
         main(["run", "single_split_rerun", "data", "split=1"])
 
 
+def test_a_required_setting_must_be_given():
+    with pytest.raises(SystemExit, match="needs delivered_dir"):
+        main(["run", "fragment_content_audit", "data"])
+
+
 def test_a_job_runs_with_settings_and_stores_its_result(spark, tables, target):
     data_dir = tables.add("user_attributes", [user(n) for n in range(5)])
     main(["run", "single_split_rerun", data_dir, "splits=2", "split_no=1", "--output", f"{target}/split.parquet"])

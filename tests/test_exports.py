@@ -97,6 +97,14 @@ def test_the_content_audit_finds_changed_lost_and_stray_files(spark, tables, tar
     }
 
 
+def test_the_content_audit_recognises_files_under_escaped_names(spark, tables, target):
+    data_dir = tables.add("settlement_lines", AWKWARD_TABLES["settlement_lines"])
+    assert {verdict for *_, verdict in rows_of(fragment_content_audit(spark, data_dir, target))} == {"missing"}
+    manifest = rows_of(export_fragments(read_table(spark, data_dir, "settlement_lines"), target), "path", "status")
+    expected = {path: "equal" if status == "written" else "missing" for path, status in manifest}
+    assert dict(rows_of(fragment_content_audit(spark, data_dir, target), "path", "verdict")) == expected
+
+
 def test_a_single_fragment_may_be_null_or_hold_quotes_and_is_filtered_in_the_scan(spark, tables):
     data_dir = tables.add("settlement_lines", [line(1, "d'Alba"), line(2, None), line(3, "None")])
     assert rows_of(single_fragment_rows(spark, data_dir, "d'Alba"), "line_id") == [(1,)]

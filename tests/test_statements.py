@@ -10,7 +10,8 @@ from sparkbi.statements import statement_of
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import NO_BROADCASTS, DataFolder, assert_as_stated, spark_settings
 
-JOBS = all_jobs()
+# The content audit needs delivered files as well as tables, and is tested with the exports.
+JOBS = {name: job for name, job in all_jobs().items() if name != "fragment_content_audit"}
 
 # The awkward tables also meet a zone with daylight saving and the code paths for very large inputs.
 AWKWARD_SETTINGS = {
