@@ -15,6 +15,7 @@ from sparkbi.sources.tables import read_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out the command in ``arguments``, or else the one that the process was started with."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sparkbi").setLevel(logging.INFO)
     options = _build_parser().parse_args(arguments)

@@ -74,8 +74,14 @@ def upload_splits(table: DataFrame, target: str, sender: Sender, splits: int, ke
 
 
 def summarize_splits(outcomes: DataFrame) -> DataFrame:
-    """Per split: what the service says that it received, and the status of its first refused upload, if any."""
+    """Per split: what the service says that it received, and the status of its first refused upload, if any.
+
+    It is an error if the service accepted an upload but counted other records than were sent.
+    """
     receipt = parse_json(F.col("answer"), "struct<header: string, records: bigint, keyed_records: bigint>")
+    received = F.col("receipt.records")
+    complaint = F.format_string("Split %d: sent %d records, but %d arrived", "split_no", "record_count", received)
+    checked = F.when(F.col("ok") & (received != F.col("record_count")), F.raise_error(complaint)).otherwise(received)
     return (
         outcomes.withColumn("receipt", receipt)
         .groupBy("split_no")
@@ -83,7 +89,7 @@ def summarize_splits(outcomes: DataFrame) -> DataFrame:
             F.min("first_key").alias("first_record_id"),
             F.max("last_key").alias("last_record_id"),
             F.min("receipt.header").alias("header"),
-            F.sum("receipt.records").alias("records_received"),
+            F.sum(checked).alias("records_received"),
             F.sum("receipt.keyed_records").alias("keyed_records"),
             F.min_by("api_status", F.struct("ok", "upload_no")).try_cast("int").alias("api_status"),
             F.bool_and("ok").alias("ok"),

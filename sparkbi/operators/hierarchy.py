@@ -14,6 +14,7 @@ def resolve_paths(items: DataFrame) -> DataFrame:
     with the logarithm of the depth. Once a pass settles nothing, whatever is still open leads into a cycle.
     """
     is_top = F.col("parent_id").isNull()
+    # While an item is open, its root_id is the next ancestor to look up.
     walks = items.withColumns(
         {
             "state": F.when(is_top, "rooted").otherwise("open"),

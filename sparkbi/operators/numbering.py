@@ -60,12 +60,8 @@ def split_rows(rows: DataFrame, order_by: Sequence[str], splits: int, only: int
 
 def _locate(rows: DataFrame, order_by: Sequence[str], within: Sequence[str]) -> DataFrame:
     """Add each row's ``_key`` and ``_block``, and the rows ``_before`` the block, in it and in the group."""
-    keyed = _with_integer_key(rows, order_by, within).withColumn(
-        "_block",
-        F.struct(
-            F.struct(*map(named, within)).alias("group"), F.shiftright("_key", _BLOCK_BITS).alias("number")
-        ),
-    )
+    block = F.struct(F.struct(*map(named, within)).alias("group"), F.shiftright("_key", _BLOCK_BITS).alias("number"))
+    keyed = _with_integer_key(rows, order_by, within).withColumn("_block", block)
     blocks = keyed.groupBy("_block").agg(F.count("*").alias("_size"))
     return keyed.join(_with_offsets(blocks, _KEY_BITS - _BLOCK_BITS), "_block")
 
@@ -73,8 +69,9 @@ def _locate(rows: DataFrame, order_by: Sequence[str], within: Sequence[str]) ->
 def _with_integer_key(rows: DataFrame, order_by: Sequence[str], within: Sequence[str]) -> DataFrame:
     if len(order_by) == 1 and isinstance(rows.schema[order_by[0]].dataType, IntegralType):
         return rows.withColumn("_key", named(order_by[0]).cast("bigint"))
+    # Sorting by the input partition last lets a range end in the midst of equal rows.
+    ordered = rows.withColumn("_key", F.spark_partition_id()).orderBy(*map(named, [*within, *order_by, "_key"]))
     # Range bounds are sampled, so ids handed out after a sort are stable only once they are stored.
-    ordered = rows.orderBy(*map(named, [*within, *order_by]))
     return materialize(ordered.withColumn("_key", F.monotonically_increasing_id()))
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from sparkbi.sinks.merged_table import MergedTable
 
-_SCHEMA = "job_id string, step int, outcome string, detail string, done_count bigint, failed_count bigint"
+_SCHEMA = """
+    job_id string, step int, ended_at timestamp, outcome string, detail string, done_count bigint, failed_count bigint
+"""
 
 
 def job_id() -> Column:
@@ -45,7 +47,12 @@ class Ledger:
             .otherwise("failed")
         )
         step = self._table.step + 1
-        entry = {"step": F.lit(step), "outcome": outcome, "detail": F.coalesce("problem", "detail")}
+        entry = {
+            "step": F.lit(step),
+            "ended_at": F.current_timestamp(),
+            "outcome": outcome,
+            "detail": F.coalesce("problem", "detail"),
+        }
         self._table.upsert(step, results.fillna(0, ["done_count", "failed_count"]).withColumns(entry))
 
     def record_stopped(self, jobs: DataFrame, problem: Column | str, outcome: str = "failed") -> None:
@@ -57,5 +64,5 @@ class Ledger:
 
 
 def _latest_entries(entries: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("step", "outcome", "detail", "done_count", "failed_count")).alias("latest")
+    latest = F.max(F.struct("step", "ended_at", "outcome", "detail", "done_count", "failed_count")).alias("latest")
     return entries.groupBy("job_id").agg(latest).select("job_id", "latest.*")

@@ -16,7 +16,9 @@ def spark(tmp_path_factory):
         # The local disk under a scheme that only Hadoop knows.
         "spark.hadoop.fs.viewfs.mounttable.mounted.link./scratch": tmp_path_factory.getbasetemp().as_uri(),
         "spark.driver.memory": "6g",
-        # The inputs are tiny, so a JVM that warms up quickly beats one that optimises well.
+        # The inputs are tiny, so compiling costs more than it saves. The statement tests turn generated code back on.
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     # A failed task gets a second attempt, as on a cluster.

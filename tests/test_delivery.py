@@ -96,6 +96,13 @@ def test_a_large_split_goes_as_several_uploads(spark, loaded, target, calls):
     assert rows_of(summary, "split_no", "records_received") == [(0, 5), (1, 4)]
 
 
+def test_an_upload_that_arrives_short_is_an_error(spark, loaded, target):
+    data_dir = loaded.add("user_attributes", [user(1), user(2)])
+    summary = profile_bulk_delivery(spark, data_dir, target, splits=1, sender=lambda _: '{"status": 202, "records": 1}')
+    with pytest.raises(Exception, match="Split 0: sent 2 records, but 1 arrived"):
+        summary.collect()
+
+
 def test_patches_skip_rows_without_a_user_and_stop_on_a_sender_error(spark, tables, target, calls):
     data_dir = tables.add("user_attributes", [user(1, "a"), user(2, None), user(3, "b", email=None)])
     profile_patch_delivery(spark, data_dir, target, sender=calls.around(senders.stand_in_profile))

@@ -37,6 +37,14 @@ def test_rows_can_be_numbered_by_text_and_several_columns(spark):
     assert [row[2] for row in rows_of(number_rows(rows, ["a", "b"], start=0))] == list(range(500))
 
 
+def test_equal_rows_are_numbered_without_meeting_in_one_task(spark):
+    copies = spark.range(0, 800, numPartitions=8).selectExpr("if(id < 0, 'other', 'same') AS a")
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered = rows_of(number_rows(copies, ["a"]).withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in numbered] == [("same", n) for n in range(1, 801)]
+    assert len({row[2] for row in numbered}) > 2
+
+
 def test_numbering_brings_no_table_into_one_partition(spark):
     assert "SinglePartition" not in final_plan(
         split_rows(spark.range(200_000), ["id"], 10).where("id = 7 OR row_num = 1")

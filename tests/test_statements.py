@@ -13,14 +13,21 @@ from tests.support import NO_BROADCASTS, DataFolder, assert_as_stated, spark_set
 # The content audit needs delivered files as well as tables, and is tested with the exports.
 JOBS = {name: job for name, job in all_jobs().items() if name != "fragment_content_audit"}
 
-# The awkward tables also meet a zone with daylight saving and the code paths for very large inputs.
-AWKWARD_SETTINGS = {
-    **NO_BROADCASTS,
-    "spark.sql.session.timeZone": "America/New_York",
-    "spark.sparkbi.rowsPerChunk": 3,
-    "spark.sparkbi.bytesPerFile": 500,
-    "spark.sparkbi.rowsPerUpload": 1,
-    "spark.sparkbi.requestsPerWave": 5,
+GENERATED_CODE = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+
+SETTINGS = {
+    "sample": GENERATED_CODE,
+    # The awkward tables also meet a zone with daylight saving and the code paths for very large inputs.
+    "awkward": {
+        **GENERATED_CODE,
+        **NO_BROADCASTS,
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sparkbi.rowsPerChunk": 3,
+        "spark.sparkbi.bytesPerFile": 500,
+        "spark.sparkbi.rowsPerUpload": 1,
+        "spark.sparkbi.requestsPerWave": 5,
+    },
+    "empty": {},
 }
 
 
@@ -33,7 +40,7 @@ def check(spark, job, data_dir):
     assert not re.search("NestedLoop|Cartesian|BatchEvalPython", result._jdf.queryExecution().executedPlan().toString())
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=SETTINGS)
 def checks(request, spark, data_root, tmp_path_factory):
     """The selected jobs' checks on one data folder. They run side by side, as each keeps few cores busy."""
     data_dir = str(data_root / "sf0.01")
@@ -42,7 +49,7 @@ def checks(request, spark, data_root, tmp_path_factory):
         for name, rows in AWKWARD_TABLES.items():
             data_dir = folder.add(name, rows if request.param == "awkward" else [])
     selected = {item.callspec.params["name"] for item in request.session.items if "checks" in item.fixturenames}
-    with spark_settings(spark, AWKWARD_SETTINGS if request.param == "awkward" else {}), ThreadPoolExecutor(6) as pool:
+    with spark_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(check, spark, JOBS[name], data_dir) for name in sorted(selected)}
         pool.shutdown(cancel_futures=True)
 
