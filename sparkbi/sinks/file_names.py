@@ -5,6 +5,7 @@ import posixpath
 import re
 from collections.abc import Callable, Iterator
 from itertools import count, takewhile
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import Column
@@ -18,9 +19,9 @@ _BESIDE_FOLDER = "!="
 def stored_name(path: str, piece: int = 0) -> str:
     """Where a piece lies below the target. Different paths never meet, and none leaves the target.
 
-    Ordinary names stay as they are. Those that are empty, or start with a dot or an underscore and so would be
-    hidden from readers, get a leading ``!``. Names that no file system takes, or that look like a piece, become
-    their hash.
+    Ordinary names stay as they are. A name gets a leading ``!`` if it is empty, starts with a dot or an
+    underscore and so would be hidden from readers, or holds a colon, which Hadoop refuses and which is encoded.
+    Names that no file system takes, or that look like a piece, become their hash.
     """
     name = "/".join(map(_safe_segment, path.split("/")))
     stem, extension = posixpath.splitext(name)
@@ -54,8 +55,10 @@ def surplus_names(path: str, pieces: int, is_file: Callable[[str], bool]) -> Ite
 
 
 def _safe_segment(segment: str) -> str:
-    encoded = segment.encode()
-    if len(encoded) > _LONGEST_NAME_BYTES or re.search(rf"\0|{_PIECE_ENDING}\Z", segment):
+    name = segment
+    if segment[:1] in ("", ".", "_", "!") or ":" in segment:
+        name = "!" + re.sub("[%:=]", lambda match: quote(match.group()), segment)
+    if len(name.encode()) > _LONGEST_NAME_BYTES or re.search(rf"\0|{_PIECE_ENDING}\Z", name):
         extension = re.search(r"\.[A-Za-z0-9]{1,8}\Z|\Z", segment).group()
-        return f"!{hashlib.sha256(encoded).hexdigest()}{extension}"
-    return f"!{segment}" if segment[:1] in ("", ".", "_", "!") else segment
+        name = f"!{hashlib.sha256(segment.encode()).hexdigest()}{extension}"
+    return name

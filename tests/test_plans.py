@@ -64,8 +64,8 @@ def test_refresh_documents_are_yaml_and_shared_folders_are_withheld(spark, table
     )
     refresh_config_documents(spark, tables.add("sheet_rows", rows), target, "2023-01-01", {"owner": "data desk"})
     [path] = files_in(target)
-    folder = Path(path).parent.name
-    assert (Path(path).name, folder) == ("config.yml", 'tableau_[q3]:_"a_and_b"_#1\x85\u2028\\')
+    folder = 'tableau_[q3]:_"a_and_b"_#1\x85\N{LINE SEPARATOR}\\'
+    assert Path(path).parts[1:] == ("!" + folder.replace(":", "%3A"), "config.yml")
     step = {"type": "refresh_tableau", "name": f"refresh_{folder}_extract", "checkStatus": True}
     assert yaml.safe_load(Path(target, path).read_text()) == {
         "name": f"TABLEAU_{folder}-refresh_extract",

@@ -1,4 +1,5 @@
 import os
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sparkbi.sinks.file_names import final_name
 from sparkbi.sinks.files import ExportMismatch, write_files
 from sparkbi.sinks.merged_table import MergedTable
 from sparkbi.sinks.tables import save_table
@@ -121,26 +123,27 @@ def test_text_files_keep_their_order_and_may_be_empty(spark, target, address):
 
 
 def test_no_name_leaves_the_target_or_meets_another(spark, target):
-    paths = [
-        "../x",
-        "!../x",
-        "/x",
-        "x",
-        "./x",
-        "a",
-        "a/b",
-        "a/",
-        "a//b",
-        "nul\0",
-        "é" * 200,
-        "x.part-00001",
-        "_reports/m.gz",
-    ]
+    paths = ["../x", "!../x", "/x", "x", "./x", "a", "a/b", "a/", "a//b", "!=a", ".:", ".%3A", "q3: sales"]
+    paths += ["nul\0", "é" * 200, "x.part-00001", "_reports/m.gz"]
     lines = spark.createDataFrame(pa.table({"path": paths, "line": [str(n) for n in range(len(paths))]}))
     receipts = write_files(lines, lines.selectExpr("path", "string(NULL) AS header", "1L AS row_count"), target)
     assert os.listdir(Path(target).parent) == [Path(target).name]
     contents = {path: Path(target, name).read_text() for path, name in rows_of(receipts, "path", "stored_as")}
     assert contents == {path: f"{n}\n" for n, path in enumerate(paths)}
+    through_hadoop = spark.read.load(target, "binaryFile", recursiveFileLookup=True)
+    assert {row.content.decode() for row in through_hadoop.collect()} == set(contents.values())
+
+
+def test_stored_names_of_all_short_paths_differ_and_stay_inside():
+    parts = [".", "/", "!", "=", ":", "%", "3A", "_", "a", ".part-00001"]
+    paths = {"".join(path) for length in range(5) for path in product(parts, repeat=length)}
+    names = [
+        final_name(path, piece, lambda _, is_folder=is_folder: is_folder)
+        for path in paths
+        for piece, is_folder in [(0, False), (1, False), (0, True)]
+    ]
+    assert len(set(names)) == len(names)
+    assert all(segment[:1] not in ("", ".", "_") for name in names for segment in name.split("/"))
 
 
 @pytest.mark.parametrize("name", ["", "../up", "a*"])
