@@ -19,7 +19,7 @@ from sparkbi.registry import job
 from sparkbi.settings import ROWS_PER_UPLOAD
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
-from sparkbi.workspace import run_folder, stage_by
+from sparkbi.workspace import run_folder, run_together, stage_by
 
 PROFILE_FIELDS = ("user_id", "store_name", "order_count", "last_order_at")
 
@@ -147,7 +147,9 @@ def profile_ndjson_delivery(
     target = target or run_folder(spark, "profile_ndjson_delivery")
     users = read_table(spark, data_dir, "user_attributes")
     has_user = is_filled(F.col("user_id"))
-    save_report(users.where(~has_user), target, "unsent_rows")
     delivery = Delivery(IMPORT, sender, f"{target}/outcomes", ["batch_no", "digest"])
-    outcomes = delivery.run(ndjson_bodies(users.where(has_user), PROFILE_FIELDS, body_size))
+    outcomes, _ = run_together(
+        lambda: delivery.run(ndjson_bodies(users.where(has_user), PROFILE_FIELDS, body_size)),
+        lambda: save_report(users.where(~has_user), target, "unsent_rows"),
+    )
     return outcomes.select("batch_no", "record_count", "body")

@@ -14,7 +14,7 @@ from sparkbi.registry import job
 from sparkbi.sinks.merged_table import MergedTable
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
-from sparkbi.workspace import materialize, run_folder
+from sparkbi.workspace import materialize, run_folder, run_together
 
 ATTRIBUTES = ("email", "store_name", "country", "order_count", "opted_in", "last_order_at")
 
@@ -30,11 +30,9 @@ def merge_snapshots(users: DataFrame, target: str) -> DataFrame:
     """Upsert the daily snapshots into the store ``profiles``, one commit per day, and return the store.
 
     The store notes each day's highest merged ``record_id``. Ids rise with load order, so a restart merges just
-    the days, or the late rows of a day, that it hasn't seen. Rows without a key are quarantined.
+    the days, or the late rows of a day, that it hasn't seen.
     """
-    has_key = is_filled(F.col("external_id"))
-    save_report(users.where(~has_key), target, "rows_without_key")
-    upserts = users.where(has_key).selectExpr(
+    upserts = users.where(is_filled(F.col("external_id"))).selectExpr(
         "external_id", "* EXCEPT (external_id)", "table_partition AS first_partition", "1L AS upsert_count"
     )
     store = MergedTable(users.sparkSession, f"{target}/profiles", upserts.schema, _merge_profiles)
@@ -87,9 +85,17 @@ def _merge_profiles(upserts: DataFrame, keys: Sequence[str] = ("external_id",))
 
 @job
 def profile_store_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the daily snapshots into a table of what the row service knows of each user after all upserts."""
+    """Merge the daily snapshots into a table of what the row service knows of each user after all upserts.
+
+    Rows without a key are quarantined.
+    """
+    target = target or run_folder(spark, "profile_store_upsert")
     users = read_table(spark, data_dir, "user_attributes")
-    return merge_snapshots(users, target or run_folder(spark, "profile_store_upsert"))
+    store, _ = run_together(
+        lambda: merge_snapshots(users, target),
+        lambda: save_report(users.where(~is_filled(F.col("external_id"))), target, "rows_without_key"),
+    )
+    return store
 
 
 @job

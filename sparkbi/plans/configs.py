@@ -13,7 +13,7 @@ from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report, save_table
 from sparkbi.sources.folders import read_config_files
 from sparkbi.sources.tables import read_table
-from sparkbi.workspace import run_folder
+from sparkbi.workspace import run_folder, run_together
 
 REPORT_KINDS = ("dashboard", "workbook")
 DELIVERY_KINDS = ("row_upsert", "bulk_upload")
@@ -141,7 +141,7 @@ def job_config_load(
     target = target or run_folder(spark, "job_config_load")
     configs = validate_configs(read_configs(spark, data_dir, config_dir))
     is_valid = F.col("status") == "ok"
-    save_table(configs.where(is_valid).drop("body", "is_object", "status", "missing_keys"), target, "jobs")
+    valid = configs.where(is_valid).drop("body", "is_object", "status", "missing_keys")
     rejected = configs.where(~is_valid).select("file_path", "job_kind", "status", "missing_keys", "body")
-    save_report(rejected, target, "rejected_configs")
+    run_together(lambda: save_table(valid, target, "jobs"), lambda: save_report(rejected, target, "rejected_configs"))
     return configs.select("file_path", "job_kind", "dag_id", "schedule_interval", "status", "missing_keys")
