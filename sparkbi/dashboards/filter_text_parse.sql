@@ -4,7 +4,10 @@ WITH written AS (
                WHEN 'OBJECT' THEN f.value::VARCHAR
                -- Single-quoted strings are requoted token by token.
                WHEN 'VARCHAR' THEN array_to_string(
-                   [CASE WHEN len(t) > 1 AND t[1] = '''' THEN to_json(replace(t[2:-2], '\''', ''''))::VARCHAR ELSE t END
+                   [CASE WHEN len(t) > 1 AND t[1] = ''''
+                         THEN concat('"', array_to_string([CASE c WHEN '\''' THEN '''' WHEN '"' THEN '\"' ELSE c END
+                                                           FOR c IN regexp_extract_all(t[2:-2], '\\.|.')], ''), '"')
+                         ELSE t END
                     FOR t IN regexp_extract_all(json_extract_string(f.value, '$'),
                                                 '(?s)"(\\.|[^"\\])*"|''(\\.|[^''\\])*''|.')], '')
            END AS text

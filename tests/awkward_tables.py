@@ -278,6 +278,7 @@ AWKWARD_TABLES = {
         config(
             "dashboard", "text", csvFilter="""{'b': "d'Alba, ,x", "a": 'say "hi"', 'n': 1}""", pdfFilter="{'cut': 'x'"
         ),
+        config("dashboard", "escapes", csvFilter=repr({"a\nb": "\\ ' \"", "": ""})),
         config("dashboard", "forms", csvFilter=["x"], pdfFilter=None, lookerName=7, dagId=7),
         config("dashboard", "gone", lookerName="Sales ", csvFilter={}, pdfFilter="", filesFormat="PDF"),
         config(
