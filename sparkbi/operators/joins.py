@@ -6,12 +6,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkbi.functions.names import named, quoted
 from sparkbi.settings import BROADCAST_BYTES, shuffle_partitions
 from sparkbi.workspace import materialize_with
 
 _ROW_OVERHEAD_BYTES = 64
+_EXACT_AND_NARROW = (T.IntegralType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_FIXED_WIDTH = (*_EXACT_AND_NARROW, T.FloatType, T.DoubleType)
 
 # Keys with at least this share of the rows are salted, so there are at most a hundred of them.
 _HOT_SHARE = 0.01
@@ -28,7 +31,8 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, **metrics: Column) -> "Lookup":
         """Materialize ``rows``, taking their size and the named aggregates in the same pass."""
-        size = F.expr(f"coalesce(sum(octet_length(cast(struct(*) AS string)) + {_ROW_OVERHEAD_BYTES}L), 0)")
+        row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, rows.schema)])
+        size = F.expr(f"coalesce(sum({row_bytes}), 0)")
         stored, measured = materialize_with(rows, size_bytes=size, **metrics)
         return cls(stored, measured["size_bytes"] <= BROADCAST_BYTES.of(rows.sparkSession), measured)
 
@@ -39,6 +43,12 @@ class Lookup:
         return replace(self, rows=self.rows.select(*columns))
 
 
+def _field_bytes(field: T.StructField) -> str:
+    if isinstance(field.dataType, _FIXED_WIDTH):
+        return "8"
+    return f"8 + coalesce(octet_length(cast({quoted(field.name)} AS string)), 0)"
+
+
 def join_lookup(rows: DataFrame, lookup: Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join by broadcast if the lookup measured small, and otherwise by a shuffle with the hot keys salted."""
     if lookup.is_small:
@@ -55,8 +65,9 @@ def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
     is_hot = F.array_contains(F.expr(f"cast(array({', '.join(map(str, hot_hashes))}) AS array<bigint>)"), key_hash)
     salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    # The input partition is a salt that a repeated task finds again, and that also spreads equal rows.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    # A repeated task finds this salt again. Ids and times spread one partition's rows, and the partition equal rows.
+    narrow = (named(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT_AND_NARROW))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.lit(0), *narrow) % salts + F.spark_partition_id(), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 

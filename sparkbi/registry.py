@@ -7,10 +7,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import sparkbi
-
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
+_JOB_PACKAGES = "catalog compare dashboards delivery exports mail plans readiness streaming views".split()
+
 _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -21,8 +21,9 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job of the package, by name."""
-    for module in pkgutil.walk_packages(sparkbi.__path__, "sparkbi."):
-        if not module.name.endswith("__main__"):
+    """Every reporting job, by name."""
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"sparkbi.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

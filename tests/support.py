@@ -24,6 +24,7 @@ TABLES = (
     "config_files",
     "dashboard_tiles",
     "delivery_log",
+    "expression_tiles",
     "file_lines",
     "report_catalog",
     "settlement_lines",
@@ -31,6 +32,7 @@ TABLES = (
     "status_polls",
     "user_attributes",
     "view_measures",
+    "warehouse_rows",
 )
 
 # Settings under which small inputs take the paths that are meant for large ones.
@@ -128,10 +130,9 @@ def final_plan(frame: DataFrame) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return pa.table(connection.sql(sql))
 
 
