@@ -2,14 +2,15 @@ WITH worded AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents)
+    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
+          UNION ALL SELECT false, doc_id, text FROM documents)
 ), windows AS (
-    SELECT id AS item_id, least(len(words), 10) AS size, unnest(list_transform(
-        range(1, greatest(len(words) - 8, 2)), lambda at_word: array_to_string(words[at_word:at_word + 9], ' '))) AS phrase
+    SELECT id AS item_id, least(len(words), 10) AS size,
+        unnest([array_to_string(words[n:n + 9], ' ') FOR n IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM worded WHERE is_item AND len(words) > 0
 ), phrases AS (
-    SELECT id AS doc_id, size, unnest(range(1, len(words) - size + 2)) AS first_word, unnest(list_transform(
-        range(1, len(words) - size + 2), lambda at_word: array_to_string(words[at_word:at_word + size - 1], ' '))) AS phrase
+    SELECT id AS doc_id, size, unnest(range(1, len(words) - size + 2)) AS first_word,
+        unnest([array_to_string(words[n:n + size - 1], ' ') FOR n IN range(1, len(words) - size + 2)]) AS phrase
     FROM worded, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items

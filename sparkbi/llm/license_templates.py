@@ -29,7 +29,11 @@ TEMPLATES = {
         "Creative Commons Attribution-NonCommercial-ShareAlike License",
         "Creative Commons Attribution-NonCommercial-NoDerivatives License",
     ),
-    "CC-BY-ND": ("CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "CC-BY-ND": (
+        "CC BY-ND 4.0",
+        "CC BY-ND 3.0",
+        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ),
     "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
     "GPL": (
         "GNU General Public License, version 3",

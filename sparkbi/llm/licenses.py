@@ -55,7 +55,8 @@ def fit_licenses(
         template_grams[family].append(grams)
     vocabulary = sorted({gram for _, grams in examples[: len(originals)] for gram in grams})
     word_pairs = {gram for gram in vocabulary if " " in gram}
-    examples += [(UNKNOWN, grams) for grams in _background(docs, vocabulary, background) if word_pairs.isdisjoint(grams)]
+    ordinary = filter(word_pairs.isdisjoint, _background(docs, vocabulary, background))
+    examples += [(UNKNOWN, grams) for grams in ordinary]
 
     classes = [UNKNOWN, *templates]
     features = np.array([[gram in grams for gram in vocabulary] + [True] for grams in (set(g) for _, g in examples)])
@@ -92,7 +93,9 @@ def scan_licenses(
 
     def finding(paragraph: Column) -> Column:
         family = F.element_at(F.lit(model.classes), F.array_position(paragraph.odds, 1.0).cast("int"))
-        overlaps = F.transform(templates[family], lambda own: F.size(F.array_intersect(own, paragraph.grams)) / F.size(own))
+        overlaps = F.transform(
+            templates[family], lambda template: F.size(F.array_intersect(template, paragraph.grams)) / F.size(template)
+        )
         return F.struct(
             paragraph.number.alias("paragraph"),
             family.alias("family"),
@@ -110,14 +113,15 @@ def scan_licenses(
     findings = F.filter(findings, lambda found: (found.family != UNKNOWN) & (found.probability >= min_probability))
 
     confirmed = F.filter("findings", lambda found: found.overlap >= min_overlap)
-    best = F.array_min(F.transform(confirmed, lambda found: F.struct(-found.probability, found.family, found.alias("it"))))
+    ranked = F.transform(confirmed, lambda found: F.struct(-found.probability, found.family, found.alias("found")))
+    best = F.array_min(ranked).found
     return (
         id_and_text(docs)
         .select("doc_id", findings.alias("findings"))
         .select(
             "doc_id",
-            F.coalesce(best.it.family, F.lit(UNKNOWN)).alias("license"),
-            best.it.probability.alias("probability"),
+            F.coalesce(best.family, F.lit(UNKNOWN)).alias("license"),
+            best.probability.alias("probability"),
             F.sort_array(F.array_distinct(confirmed.family)).alias("licenses"),
             "findings",
         )
@@ -130,7 +134,8 @@ def _constant(value: object, kind: str) -> Column:
 
 
 def _words(paragraph: Column) -> Column:
-    words = F.regexp_extract_all(F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens")), F.lit(r"[\pL\pN]+"), 0)
+    one_spelling = F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens"))
+    words = F.regexp_extract_all(one_spelling, F.lit(r"[\pL\pN]+"), 0)
     return F.filter(words, lambda word: ~word.isin(_STOP_WORDS))
 
 

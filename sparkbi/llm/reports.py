@@ -9,13 +9,27 @@ from pyspark.sql import functions as F
 from sparkbi.llm.decontamination import BenchmarkIndex, find_contamination
 from sparkbi.llm.language import fit_languages, identify_languages
 from sparkbi.llm.licenses import fit_licenses, scan_licenses
+from sparkbi.llm.near_duplicates import near_duplicate_classes
 from sparkbi.llm.packing import pack_documents
 from sparkbi.llm.quality import ACCEPT_FROM, QualityModel, fit_quality, score_quality
+from sparkbi.llm.repeats import remove_repeats
 from sparkbi.llm.token_counts import count_tokens, read_vocabulary
 from sparkbi.llm.training import held_out
 from sparkbi.sources.tables import read_table
 
 
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document an earlier one already has in passages of 50 bytes, with a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of exact and near copies that each document belongs to."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def token_count_report(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """How many pre-tokens and unigram tokens each document has."""
     return count_tokens(read_table(spark, data_dir, "documents"), read_vocabulary(model_file))

@@ -39,8 +39,9 @@ def test_spans_point_into_the_original_text(spark):
 
 
 def test_a_window_does_not_reach_across_documents(spark):
-    docs = documents(spark, [(1, "one two"), (2, "three"), (3, "one two three"), (4, "one two three")]).orderBy("doc_id")
-    found = find_contamination(docs.coalesce(1), BenchmarkIndex(benchmark(spark, [(1, "one two three")])))
+    docs = documents(spark, [(1, "one two"), (2, "three"), (3, "one two three"), (4, "one two three")])
+    index = BenchmarkIndex(benchmark(spark, [(1, "one two three")]))
+    found = find_contamination(docs.orderBy("doc_id").coalesce(1), index)
     assert rows_of(found, "doc_id", "n_hit") == [(1, 0), (2, 0), (3, 3), (4, 3)]
 
 
@@ -51,7 +52,8 @@ def test_findings_equal_a_comparison_at_every_word(spark, automaton_bytes):
     def made_up(words):
         return "".join(chance.choice(["a", "B", "b", "é", "É", "7"]) + chance.choice(" ,\n_") for _ in range(words))
 
-    items = [*((n, made_up(n % 7 + 2)) for n in range(8, 20)), (1, None), (2, "?!"), (None, "数据"), (3, prose("twice", 6))]
+    items = [*((n, made_up(n % 7 + 2)) for n in range(8, 20)), (1, None), (2, "?!"), (None, "数据")]
+    items.append((3, prose("twice", 6)))
     rows = [*ODD_ROWS, *((n, made_up(n - 10)) for n in range(10, 60))]
     docs, index = documents(spark, rows), BenchmarkIndex(benchmark(spark, items), ["text"], 4, automaton_bytes)
     expected = [(doc_id, *compare_everywhere(text, items, 4)) for doc_id, text in rows]

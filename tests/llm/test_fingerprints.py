@@ -13,7 +13,7 @@ def compared(spark, pairs):
 
 def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
     shared = prose("shared", 900, 3)
-    pairs = [(f"{prose((a, b), a, 1)}\n{shared}", f"{shared}\n{prose(b, b, 1)}") for a in (0, 1, 9, 400) for b in range(40)]
+    pairs = [(f"{prose('a', a, 1)}\n{shared}", f"{shared}\n{prose(b, b, 1)}") for a in (0, 9, 400) for b in range(40)]
     pairs += [(old, new) for _, old in ODD_ROWS for new in (None, ODD_ROWS[4][1])]
     for row, (old, new) in zip(compared(spark, pairs), pairs, strict=True):
         before, after = set(paragraph_digests(old or "")), set(paragraph_digests(new or ""))

@@ -13,18 +13,21 @@ from tests.support import rows_of
 
 def made_up(language, length, seed=0):
     """Two invented languages that use the same letters equally often, in another order."""
-    return " ".join(random.Random(seed).choices({"up": ["abc", "bca", "cab"], "down": ["cba", "acb", "bac"]}[language], k=length))
+    words = {"up": ["abc", "bca", "cab"], "down": ["cba", "acb", "bac"]}[language]
+    return " ".join(random.Random(seed).choices(words, k=length))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [*ODD_ROWS, *((n, made_up(["up", "down"][n % 2], 30, n)) for n in range(100, 140))])
-    return fit_languages(docs.withColumn("lang", F.expr("if(doc_id BETWEEN 100 AND 139, if(doc_id % 2 = 0, 'up', 'down'), NULL)")))
+    language = F.expr("if(doc_id BETWEEN 100 AND 139, if(doc_id % 2 = 0, 'up', 'down'), NULL)")
+    return fit_languages(docs.withColumn("lang", language))
 
 
 @pytest.fixture
 def network():
-    return ByteNetwork(*(array.astype(float) for array in ByteNetwork.untrained(3, 2, np.random.default_rng(1)).weights))
+    untrained = ByteNetwork.untrained(3, 2, np.random.default_rng(1))
+    return ByteNetwork(*(array.astype(float) for array in untrained.weights))
 
 
 def test_backpropagation_agrees_with_finite_differences(network):

@@ -25,7 +25,8 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [*ODD_ROWS, *((n, made_up(n)) for n in range(100, 300))])
-    return fit_quality(docs, labels(spark, [(1, 0), (2, None), (None, 1), (4, 7), *((n, 1 - n % 2) for n in range(100, 301))]))
+    odd_labels = [(1, 0), (2, None), (None, 1), (4, 7)]
+    return fit_quality(docs, labels(spark, [*odd_labels, *((n, 1 - n % 2) for n in range(100, 301))]))
 
 
 def test_unseen_words_are_judged_by_their_parts(spark, model):
@@ -58,7 +59,8 @@ def test_held_out_documents_are_classified_well(spark, corpus_dir, corpus):
     truth = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()}
     report = quality_report(spark, corpus_dir).collect()
     assert {row.doc_id: row.held_out for row in report} == {n: zlib.crc32(b"%d" % n) % 5 == 0 for n in corpus}
-    assert np.mean([row.predicted == truth[row.doc_id] for row in report if row.held_out and row.doc_id in truth]) > 0.96
+    unseen = [row for row in report if row.held_out and row.doc_id in truth]
+    assert np.mean([row.predicted == truth[row.doc_id] for row in unseen]) > 0.96
 
 
 def test_held_out_labels_teach_nothing(spark, tmp_path):

@@ -7,7 +7,8 @@ from sparkbi.llm.training import SampleBound, sample_texts
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return spark.range(3000).selectExpr("id AS doc_id", "lpad(id, 9, '.') AS text", "if(id < 60, 'rare', 'common') AS label")
+    label = "if(id < 60, 'rare', 'common') AS label"
+    return spark.range(3000).selectExpr("id AS doc_id", "lpad(id, 9, '.') AS text", label)
 
 
 def test_a_sample_keeps_both_bounds_however_the_rows_lie(docs):
