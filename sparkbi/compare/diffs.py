@@ -15,6 +15,7 @@ from sparkbi.functions.text import text_before
 from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
+from sparkbi.sinks.manifests import save_manifest
 from sparkbi.sources.folders import read_file_lines
 from sparkbi.workspace import materialize, run_folder
 
@@ -61,7 +62,8 @@ def write_diffs(lines: DataFrame, pairs: DataFrame, target: str, date_marker: st
         .groupBy("path")
         .agg(F.count("line_no").alias("row_count"), F.lit(None).cast("string").alias("header"))
     )
-    write_files(content, files, target, order_by=["file_name", "other_file", "line_no"], is_csv=False)
+    receipts = write_files(content, files, target, order_by=["file_name", "other_file", "line_no"], is_csv=False)
+    save_manifest(receipts, target, "diff_files")
     return differences
 
 

@@ -10,7 +10,7 @@ from sparkbi.operators.matching import RuleIndex, mentioned_columns
 from sparkbi.plans.configs import read_configs, recipient_list
 from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
-from sparkbi.sinks.tables import save_report
+from sparkbi.sinks.manifests import save_manifest, with_receipts
 from sparkbi.sources.tables import read_table
 from sparkbi.workspace import materialize, run_folder
 
@@ -39,8 +39,10 @@ def export_segments(segments: DataFrame, lines: DataFrame, target: str, partner:
     manifest = materialize(segments.drop("filters").join(sizes, "path", "left").fillna(0, sizes.columns))
     # Rendered before it is matched, a line is rendered once however many segments it belongs to.
     rendered = lines.select(*map(named, columns), csv_line(record_of(lines.columns)).alias("line"))
-    write_files(index.match(rendered), manifest.withColumn("header", F.lit(csv_header(lines.columns))), target)
-    return save_report(manifest, target, "segments")
+    files = manifest.withColumn("header", F.lit(csv_header(lines.columns)))
+    # Matching multiplies the lines, so they are written by the tasks that read them.
+    receipts = write_files(index.match(rendered), files, target, shuffle=False)
+    return save_manifest(with_receipts(manifest, receipts), target, "segments").select(manifest.columns)
 
 
 @job

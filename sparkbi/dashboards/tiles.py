@@ -15,6 +15,7 @@ from sparkbi.operators.matching import RuleIndex, mentioned_columns
 from sparkbi.plans.configs import CSV_FORMATS
 from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
+from sparkbi.sinks.manifests import save_manifest, with_receipts
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
 from sparkbi.workspace import materialize, run_folder, run_together
@@ -77,22 +78,22 @@ def skipped_jobs(jobs: DataFrame) -> DataFrame:
     return jobs.select("file_path", reason.alias("reason")).dropna()
 
 
-def export_tiles(queries: DataFrame, lines: DataFrame, target: str) -> DataFrame:
-    """Run planned tile queries, write each as ``<bucket>/<folder>/<file name>``, and return their figures."""
+def export_tiles(queries: DataFrame, lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Run planned tile queries and write each as ``<bucket>/<folder>/<file name>``. Returns figures and manifest."""
     figures = materialize(run_saved_queries(queries, lines, QUERY_KEY))
     counts = figures.groupBy(*QUERY_KEY).agg(F.count("*").alias("row_count"))
     files = Lookup.of(queries.drop("filters").join(counts, list(QUERY_KEY), "left").fillna(0, ["row_count"]))
     figures = join_lookup(figures, files, QUERY_KEY)
     names = F.array(F.coalesce("dimension", F.lit("dimension")), *map(F.lit, FIGURES[1:]))
     is_written = F.col("status") == "written"
-    write_files(
+    receipts = write_files(
         figures.where(is_written).withColumn("line", record_of(FIGURES)),
         files.rows.where(is_written).withColumn("names", names).withColumn("header", csv_cells("names")),
         target,
         order_by=["dimension_value"],
     )
-    save_report(files.rows, target, "tile_files")
-    return figures.select(*QUERY_KEY, "dimension_value", "file_name", "line_count", "amount")
+    shown = figures.select(*QUERY_KEY, "dimension_value", "file_name", "line_count", "amount")
+    return shown, with_receipts(files.rows, receipts)
 
 
 @job
@@ -103,8 +104,9 @@ def dashboard_tile_export(
     target = target or run_folder(spark, "dashboard_tile_export")
     jobs = materialize(read_dashboard_jobs(spark, data_dir, config_dir))
     queries = materialize(plan_tile_files(jobs, read_table(spark, data_dir, "dashboard_tiles")))
-    figures, _ = run_together(
-        lambda: export_tiles(queries, read_table(spark, data_dir, "settlement_lines"), target),
+    figures, manifest = export_tiles(queries, read_table(spark, data_dir, "settlement_lines"), target)
+    run_together(
+        lambda: save_manifest(manifest, target, "tile_files"),
         lambda: save_report(skipped_jobs(jobs), target, "skipped_jobs"),
     )
     return figures

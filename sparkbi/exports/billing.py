@@ -12,7 +12,7 @@ from sparkbi.operators.columns import select_except
 from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
-from sparkbi.sinks.tables import save_report
+from sparkbi.sinks.manifests import save_manifest, with_receipts
 from sparkbi.sources.tables import read_table
 from sparkbi.workspace import run_folder
 
@@ -49,7 +49,7 @@ def export_accounts(
     saved = files.where("status = 'saved'")
     shared = select_except(listed, NAMING_COLUMNS)
     exported = join_lookup(shared, saved.select(ACCOUNT, "path"), [ACCOUNT]).select("path", *shared.columns)
-    write_files(
+    receipts = write_files(
         exported.select("path", record_of(shared.columns).alias("line")),
         saved.rows.withColumn("header", F.lit(csv_header(shared.columns))),
         target,
@@ -58,7 +58,7 @@ def export_accounts(
         F.explode(F.lit(sorted(set(accounts))).cast("array<bigint>")).alias(ACCOUNT)
     )
     report = wanted.join(files.rows, ACCOUNT, "left").fillna({"status": "without_lines", "row_count": 0})
-    save_report(report, target, "accounts")
+    save_manifest(with_receipts(report, receipts), target, "accounts")
     return exported
 
 

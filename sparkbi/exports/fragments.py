@@ -14,11 +14,14 @@ from sparkbi.operators.joins import with_group_size
 from sparkbi.readiness.polls import TableName, is_loaded
 from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
-from sparkbi.sinks.tables import save_report
+from sparkbi.sinks.manifests import save_manifest, with_receipts
+from sparkbi.sources.folders import list_objects
 from sparkbi.sources.tables import read_table
+from sparkbi.sources.warehouse import read_source
 from sparkbi.workspace import materialize, run_folder
 
 PARTNER_BUCKET = "partner-drop"
+SETTLEMENT_TABLE = "core-prod.outbound.settlement_lines"
 
 
 @dataclass(frozen=True)
@@ -54,8 +57,8 @@ def export_fragments(table: DataFrame, target: str, layout: FragmentLayout = WEE
     """Write every fragment that has a path of its own, verify the files, and store and return the manifest."""
     lines, header = _render(table, layout)
     manifest = with_collisions(layout.count_fragments(table))
-    write_files(lines, manifest.where("status = 'written'").withColumn("header", header), target)
-    return save_report(manifest, target, "manifest")
+    receipts = write_files(lines, manifest.where("status = 'written'").withColumn("header", header), target)
+    return save_manifest(with_receipts(manifest, receipts), target, "manifest").select(*map(named, manifest.columns))
 
 
 def resume_fragments(
@@ -99,19 +102,20 @@ def fragment_export(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    table: str = "core-prod.outbound.settlement_lines",
+    table: str = SETTLEMENT_TABLE,
     fragment: str = WEEKLY_LAYOUT.fragment,
     week: str = WEEKLY_LAYOUT.week,
     name: str = WEEKLY_LAYOUT.name,
     excluded: Sequence[str] = WEEKLY_LAYOUT.excluded,
+    folder: str = WEEKLY_LAYOUT.folder,
 ) -> DataFrame:
     """Once the table is loaded, cut it into one CSV per partner and week, and return the manifest.
 
     While the table isn't loaded, nothing is written and the manifest is empty.
     """
     source = TableName.parse(table)
-    rows = read_table(spark, data_dir, source.table_name)
-    layout = FragmentLayout(fragment, week, name, excluded)
+    rows = read_source(spark, data_dir, source)
+    layout = FragmentLayout(fragment, week, name, excluded, folder)
     if not is_loaded(read_table(spark, data_dir, "status_polls"), source):
         return with_collisions(layout.count_fragments(rows.limit(0)))
     return export_fragments(rows, target or run_folder(spark, "fragment_export"), layout)
@@ -119,12 +123,29 @@ def fragment_export(
 
 @job
 def fragment_export_resume(
-    spark: SparkSession, data_dir: str, target: str | None = None, bucket: str = PARTNER_BUCKET
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    bucket: str | None = PARTNER_BUCKET,
+    table: str = SETTLEMENT_TABLE,
+    fragment: str = WEEKLY_LAYOUT.fragment,
+    week: str = WEEKLY_LAYOUT.week,
+    name: str = WEEKLY_LAYOUT.name,
+    excluded: Sequence[str] = WEEKLY_LAYOUT.excluded,
+    folder: str = WEEKLY_LAYOUT.folder,
+    loaded_at: str = "loaded_at",
 ) -> DataFrame:
-    """Finish a stopped weekly export: write only the files that are missing, empty or older than their data."""
-    delivered = read_table(spark, data_dir, "bucket_objects").where(F.col("bucket_name") == bucket)
-    lines = read_table(spark, data_dir, "settlement_lines")
-    return resume_fragments(lines, delivered, target or run_folder(spark, "fragment_export_resume"))
+    """Finish a stopped weekly export: write only the files that are missing, empty or older than their data.
+
+    The files so far are those that ``bucket_objects`` lists for ``bucket``. Without a bucket the target is listed.
+    """
+    target = target or run_folder(spark, "fragment_export_resume")
+    if bucket:
+        delivered = read_table(spark, data_dir, "bucket_objects").where(F.col("bucket_name") == bucket)
+    else:
+        delivered = list_objects(spark, target, PARTNER_BUCKET)
+    rows = read_source(spark, data_dir, TableName.parse(table))
+    return resume_fragments(rows, delivered, target, FragmentLayout(fragment, week, name, excluded, folder), loaded_at)
 
 
 @job

@@ -13,7 +13,8 @@ from sparkbi.functions.paths import path_text
 from sparkbi.operators.columns import drop_columns, select_except, strip_line_breaks
 from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
-from sparkbi.sinks.tables import save_csv, save_report
+from sparkbi.sinks.manifests import save_manifest
+from sparkbi.sinks.tables import save_csv
 from sparkbi.sources.csv import read_csv
 from sparkbi.sources.tables import read_table
 from sparkbi.storage import Location
@@ -37,7 +38,7 @@ def export_named_reports(
     )
     files = reports.groupBy("path", "header").agg(F.sum("row_count").alias("row_count"))
     receipts = write_files(table.select(path, record_of(shared).alias("line")), files, target, strict=False)
-    save_report(receipts, target, "receipts")
+    save_manifest(receipts, target, "receipts")
     return reports
 
 

@@ -1,16 +1,17 @@
 """Holding the content of delivered files against the table, at any time after the export."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbi.exports.fragments import WEEKLY_LAYOUT, FragmentLayout
-from sparkbi.functions.csv_text import TIME_FORMATS
+from sparkbi.functions.csv_text import csv_line
 from sparkbi.functions.names import record_of
 from sparkbi.operators.columns import select_except
 from sparkbi.registry import job
-from sparkbi.sinks.file_names import first_piece_names, stored_names
-from sparkbi.sources.csv import read_csv
-from sparkbi.sources.folders import relative_path
+from sparkbi.sinks.file_names import stored_name
+from sparkbi.sources.csv import read_raw_records
+from sparkbi.sources.folders import list_files
 from sparkbi.sources.tables import read_table
 from sparkbi.storage import Location
 
@@ -18,33 +19,54 @@ from sparkbi.storage import Location
 def audit_contents(table: DataFrame, target: str, layout: FragmentLayout = WEEKLY_LAYOUT) -> DataFrame:
     """Per file of the export: whether it is ``equal`` to its rows, ``different``, ``missing`` or ``unexpected``.
 
-    Each side is reduced to a count and a sum of row hashes per file, so no row is shuffled and order is ignored.
+    A path that several fragments claim is ``withheld`` if no file has it, and ``unexpected`` otherwise.
+    Each side is reduced to a count and a sum of record hashes per file, so no row is shuffled and order is ignored.
     """
-    spark, folder = table.sparkSession, f"{target}/{layout.folder}"
-    shared = select_except(table, layout.excluded)
-    # As JSON, a row tells null from empty text and keeps every value in its column.
-    row = F.to_json(record_of(shared.columns), TIME_FORMATS)
-    digest = F.sum(F.xxhash64(row).cast("decimal(20, 0)"))
-    expected = table.groupBy(layout.path().alias("path")).agg(F.count("*").alias("table_rows"), digest.alias("due"))
-    records = shared.limit(0).withColumn("stored_as", F.lit(""))
-    if Location(spark, folder).exists():
-        file_name = first_piece_names(relative_path(spark, target))
-        records = read_csv(spark, folder, shared.schema).withColumn("stored_as", file_name)
-    found = records.groupBy("stored_as").agg(F.count("*").alias("file_rows"), digest.alias("held"))
+    spark = table.sparkSession
+    root = Location(spark, target).uri
+    line = csv_line(record_of(select_except(table, layout.excluded).columns))
+    expected = (
+        layout.count_fragments(table, _digest(line).alias("due"))
+        .groupBy("path")
+        .agg(F.sum("row_count").alias("table_rows"), F.sum("due").alias("due"), F.count("*").alias("claims"))
+    )
+    files = list_files(spark, f"{root}/{layout.folder}")
+    files = files.select(F.concat(F.lit(f"{layout.folder}/"), "path").alias("path"))
+    record = F.when(F.col("record_no") > 0, F.col("record"))
+    found = (
+        read_raw_records(files, root)
+        .groupBy(F.col("path").alias("stored_as"))
+        .agg(F.count(record).alias("file_rows"), _digest(record).alias("held"))
+    )
     verdict = (
-        F.when(F.col("held").isNull(), "missing")
-        .when(F.col("due").isNull(), "unexpected")
+        F.when(F.col("file_rows").isNull(), F.expr("if(claims > 1, 'withheld', 'missing')"))
+        .when(~F.col("claims").eqNullSafe(1), "unexpected")
         .when(F.expr("due = held AND table_rows = file_rows"), "equal")
         .otherwise("different")
     )
     return (
-        expected.withColumn("stored_as", stored_names(F.col("path")))
+        _with_stored_names(expected, files, root)
         .join(found, "stored_as", "full")
         .select(F.coalesce("path", "stored_as").alias("path"), "table_rows", "file_rows", verdict.alias("verdict"))
         .fillna(0)
     )
 
 
+def _digest(record: Column) -> Column:
+    return F.sum(F.when(record.isNotNull(), F.xxhash64(record).cast("decimal(20, 0)")))
+
+
+def _with_stored_names(paths: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Add where each path is ``stored_as``: beside a folder of its name if such a file is there, else as usual."""
+
+    def name_each(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda path: [stored_name(path, root), stored_name(path, root, is_folder_too=True)])
+
+    named = paths.withColumn("names", F.pandas_udf(name_each, "array<string>")("path"))
+    beside = named.join(files.toDF("stored_as"), F.expr("stored_as = names[1]"), "left")
+    return beside.withColumn("stored_as", F.expr("coalesce(stored_as, names[0])"))
+
+
 @job
 def fragment_content_audit(spark: SparkSession, data_dir: str, delivered_dir: str) -> DataFrame:
     """Read the weekly export's files back and tell which of them hold exactly the table's rows.

@@ -14,9 +14,10 @@ from sparkbi.operators.joins import with_group_size
 from sparkbi.readiness.polls import RETRIES, RETRY_DELAY_SECONDS
 from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
+from sparkbi.sinks.manifests import save_manifest
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.sheets import promote_header, read_sheets
-from sparkbi.workspace import materialize, run_folder
+from sparkbi.workspace import materialize, run_folder, run_together
 
 REFRESH_KEY = ("sheet_url", "target_name")
 
@@ -136,14 +137,17 @@ def write_refresh_documents(
     preconditions = with_preconditions(dependencies).select(
         path, F.lit(1).alias("section"), "row_no", _yaml(_PRECONDITION, "precondition", "table_uri").alias("line")
     )
-    write_files(
+    receipts = write_files(
         frames.unionByName(preconditions, allowMissingColumns=True),
         refreshes.where("name_count = 1").selectExpr("path", "string(NULL) AS header", "row_count + 2 AS row_count"),
         target,
         order_by=["section", "row_no"],
         is_csv=False,
     )
-    return save_report(refreshes.where("name_count > 1").select(*REFRESH_KEY, "folder"), target, "shared_folders")
+    withheld = refreshes.where("name_count > 1").select(*REFRESH_KEY, "folder")
+    return run_together(
+        lambda: save_report(withheld, target, "shared_folders"), lambda: save_manifest(receipts, target, "documents")
+    )[0]
 
 
 def slug_collisions(dependencies: DataFrame) -> DataFrame:

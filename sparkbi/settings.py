@@ -1,4 +1,4 @@
-"""Size limits that decide how work is spread. Each is a Spark setting; none changes a job's result."""
+"""Size limits that decide how work is spread. Each is a Spark setting; none changes a result, file or request."""
 
 from dataclasses import dataclass
 
@@ -23,14 +23,8 @@ BROADCAST_BYTES = Limit("spark.sparkbi.broadcastBytes", 32 * 1024 * 1024)
 # One task writes at most about this many rows of an exported file.
 ROWS_PER_CHUNK = Limit("spark.sparkbi.rowsPerChunk", 2_000_000)
 
-# An exported file beyond this size is left in the pieces that its tasks wrote.
-BYTES_PER_FILE = Limit("spark.sparkbi.bytesPerFile", 2 * 1024**3)
-
-# A bulk split with more rows is sent as several uploads.
-ROWS_PER_UPLOAD = Limit("spark.sparkbi.rowsPerUpload", 10_000)
-
-# Requests that must keep their order go out in waves of this many.
-REQUESTS_PER_WAVE = Limit("spark.sparkbi.requestsPerWave", 100_000)
+# A task that sends requests in order stores their outcomes after at most this many.
+REQUESTS_PER_WAVE = Limit("spark.sparkbi.requestsPerWave", 10_000)
 
 # A stream takes about this much input per batch, so that a long backlog is committed step by step.
 BYTES_PER_BATCH = Limit("spark.sparkbi.bytesPerBatch", 256 * 1024**3)

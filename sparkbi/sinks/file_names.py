@@ -1,64 +1,32 @@
 """The names under which files are stored. Paths come from the data, so they can't be trusted."""
 
 import hashlib
-import posixpath
 import re
-from collections.abc import Callable, Iterator
-from itertools import count, takewhile
-from urllib.parse import quote
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from sparkbi.sinks.tables import REPORTS_FOLDER
 
-_LONGEST_NAME_BYTES = 230
-_PIECE_ENDING = r"\.part-[0-9]{5,}(\.[^./]*|)"
-_BESIDE_FOLDER = "!="
+# The most bytes in a part of a path, and the characters that it can't hold, by the scheme of the store.
+_LIMITS = {"file": (255, "/\0"), "hdfs": (255, "/\0:"), "viewfs": (255, "/\0:")}
+_OBJECT_STORE_LIMITS = (1024, "/\0")
 
+_STAND_IN = re.compile(r"![0-9a-f]{32}(\.[A-Za-z0-9]{1,8})?")
 
-def stored_name(path: str, piece: int = 0) -> str:
-    """Where a piece lies below the target. Different paths never meet, and none leaves the target.
 
-    Ordinary names stay as they are. A name gets a leading ``!`` if it is empty, starts with a dot or an
-    underscore and so would be hidden from readers, or holds a colon, which Hadoop refuses and which is encoded.
-    Names that no file system takes, or that look like a piece, become their hash.
-    """
-    name = "/".join(map(_safe_segment, path.split("/")))
-    stem, extension = posixpath.splitext(name)
-    return f"{stem}.part-{piece:05d}{extension}" if piece else name
-
-
-def stored_names(paths: Column) -> Column:
-    """:func:`stored_name` for a column of one path per file."""
-
-    def name_each(texts: pd.Series) -> pd.Series:
-        return texts.map(stored_name)
-
-    return F.pandas_udf(name_each, "string")(paths)
-
-
-def first_piece_names(names: Column) -> Column:
-    """The stored name of the file that each stored piece belongs to."""
-    return F.regexp_replace(F.replace(names, F.lit(f"/{_BESIDE_FOLDER}"), F.lit("/")), rf"{_PIECE_ENDING}\z", "$1")
+def stored_name(path: str, target_uri: str, is_folder_too: bool = False) -> str:
+    """Where a file lies below the target: at its path, whenever the store can hold that.
 
-
-def final_name(path: str, piece: int, is_folder: Callable[[str], bool]) -> str:
-    """The stored name, which gets a leading ``!=`` if another file needs it for its folder."""
-    name = stored_name(path, piece)
-    folder, base = posixpath.split(name)
-    return posixpath.join(folder, _BESIDE_FOLDER + base) if is_folder(name) else name
-
-
-def surplus_names(path: str, pieces: int, is_file: Callable[[str], bool]) -> Iterator[str]:
-    """The pieces of an earlier, longer version of the file, whose lines must not show through behind this one."""
-    return takewhile(is_file, (stored_name(path, piece) for piece in count(pieces)))
-
-
-def _safe_segment(segment: str) -> str:
-    name = segment
-    if segment[:1] in ("", ".", "_", "!") or ":" in segment:
-        name = "!" + re.sub("[%:=]", lambda match: quote(match.group()), segment)
-    if len(name.encode()) > _LONGEST_NAME_BYTES or re.search(rf"\0|{_PIECE_ENDING}\Z", name):
-        extension = re.search(r"\.[A-Za-z0-9]{1,8}\Z|\Z", segment).group()
-        name = f"!{hashlib.sha256(segment.encode()).hexdigest()}{extension}"
-    return name
+    Otherwise the part in question is replaced by ``!`` and its hash. That happens to an empty part, ``.`` and ``..``,
+    to the name of the job's own reports, and to a file whose name another file needs for its folder. So different
+    paths never meet, and none leaves the target.
+    """
+    longest, forbidden = _LIMITS.get(target_uri.partition(":")[0], _OBJECT_STORE_LIMITS)
+    parts = path.split("/")
+    if is_folder_too:
+        # No other part holds a slash, so this one is replaced, and by another hash than its folder could be.
+        parts[-1] = f"/{parts[-1]}"
+    for place, part in enumerate(parts):
+        is_taken = (place, part) == (0, REPORTS_FOLDER) or _STAND_IN.fullmatch(part)
+        if is_taken or part in ("", ".", "..") or len(part.encode()) > longest or set(part) & set(forbidden):
+            extension = re.search(r"\.[A-Za-z0-9]{1,8}\Z|\Z", part).group()
+            parts[place] = f"!{hashlib.sha256(part.encode()).hexdigest()[:32]}{extension}"
+    return "/".join(parts)

@@ -5,9 +5,8 @@ Here Spark shuffles, sorts and renders the lines, and tasks stream them into a s
 final names only after all of them were read back and found whole, so neither a lost executor nor a stopped run
 leaves half a file behind.
 
-A large file is written in chunks by many tasks, and the chunks are then put together. Beyond
-``spark.sparkbi.bytesPerFile`` even that would tie up one task, so such a file stays in pieces:
-``name.csv``, ``name.part-00001.csv`` and so on, each with the header.
+A large file is written in chunks by many tasks, and one task then appends the chunks' bytes to each other. So every
+path is one whole file, whatever its size. If tasks can't reach the target, the export fails and publishes nothing.
 """
 
 import logging
@@ -21,12 +20,9 @@ from pyspark.sql.types import StructType
 
 from sparkbi.functions.csv_text import csv_line
 from sparkbi.operators.joins import Lookup, join_lookup
-from sparkbi.operators.numbering import number_rows
-from sparkbi.settings import BYTES_PER_FILE, ROWS_PER_CHUNK
-from sparkbi.sinks.hadoop_writer import HadoopWriter
+from sparkbi.settings import ROWS_PER_CHUNK
 from sparkbi.sinks.task_writer import TaskWriter
-from sparkbi.storage import Location, OwnFolder
-from sparkbi.task_storage import tasks_can_reach
+from sparkbi.storage import OwnFolder
 from sparkbi.workspace import materialize, materialize_with
 
 logger = logging.getLogger(__name__)
@@ -48,6 +44,7 @@ def write_files(
     position: str | None = None,
     is_csv: bool = True,
     strict: bool = True,
+    shuffle: bool = True,
 ) -> DataFrame:
     """Write each planned file below ``target``, replacing an earlier file of that name.
 
@@ -59,41 +56,32 @@ def write_files(
         position: instead of ``order_by``, a column that already numbers the lines of a file from 0.
         is_csv: whether a line break between quotes belongs to a record.
         strict: whether a mismatch fails the export before anything is published, or withholds only that file.
+        shuffle: whether the lines of a file are brought together first. For a few large files without an order it is
+            cheaper that each task writes the lines that it has.
 
     Returns:
-        One receipt per file: ``path``, ``stored_as``, ``pieces``, ``row_count``, ``size_bytes``, ``verified``.
+        One receipt per file: ``path``, ``stored_as``, ``row_count``, ``size_bytes``, ``verified``.
     """
+    if not shuffle and (order_by or position):
+        raise ValueError("Lines can't be put in order without a shuffle")
     staging = OwnFolder(lines.sparkSession, target, "_staging-")
     staging.make_folder()
     try:
-        writer = _choose_writer(Location(lines.sparkSession, target), staging, is_csv)
-        chunking = _Chunking(files, writer.joins_chunks)
-        drafts = [writer.stage(_rendered(chunks)) for chunks in chunking.cut(lines, order_by, position)]
-        pieces, counts = materialize_with(
-            chunking.as_pieces(reduce(DataFrame.union, drafts)),
-            mismatches=F.expr("count_if(NOT verified)"),
-            continuations=F.expr("count_if(piece > 0)"),
-        )
+        writer, chunking = TaskWriter(staging.uri, is_csv), _Chunking(files)
+        cut = chunking.cut(lines, order_by, position) if shuffle else chunking.leave(lines)
+        drafts = reduce(DataFrame.union, (writer.stage(_rendered(chunks)) for chunks in cut))
+        staged, counts = materialize_with(chunking.as_files(drafts), mismatches=F.expr("count_if(NOT verified)"))
         if counts["mismatches"]:
-            example = pieces.where("NOT verified").first()
+            example = staged.where("NOT verified").first()
             message = f"{example.path} holds {example.row_count} records instead of {example.planned}"
             if strict:
                 raise ExportMismatch(message)
-            logger.warning("%d files or pieces are withheld, among them: %s", counts["mismatches"], message)
-        # The first piece goes last, so that its presence means that the whole file is there.
-        if counts["continuations"]:
-            materialize(writer.publish(pieces.where("piece > 0").repartition(chunking.tasks, "path", "piece")))
-        return materialize(writer.publish(pieces.where("piece = 0")))
+            logger.warning("%d files are withheld, among them: %s", counts["mismatches"], message)
+        return materialize(writer.publish(staged))
     finally:
         staging.remove()
 
 
-def _choose_writer(target: Location, staging: OwnFolder, is_csv: bool) -> TaskWriter | HadoopWriter:
-    if tasks_can_reach(staging.uri):
-        return TaskWriter(target.uri, staging.name, is_csv)
-    return HadoopWriter(target, staging.name, is_csv)
-
-
 def _rendered(chunks: DataFrame) -> DataFrame:
     if not isinstance(chunks.schema["line"].dataType, StructType):
         return chunks
@@ -102,11 +90,10 @@ def _rendered(chunks: DataFrame) -> DataFrame:
 
 
 class _Chunking:
-    """How the planned files are dealt out. Chunks that can be joined again are made small enough to fill all cores."""
+    """How the planned files are dealt out. Chunks are made small enough to fill all cores."""
 
-    def __init__(self, files: DataFrame, joins_chunks: bool) -> None:
+    def __init__(self, files: DataFrame) -> None:
         spark = files.sparkSession
-        self._joins_chunks = joins_chunks
         self._plan = Lookup.of(
             files.selectExpr("path", "header", "row_count AS planned"),
             files=F.count("*"),
@@ -115,64 +102,61 @@ class _Chunking:
         )
         totals = self._plan.metrics
         fair_share = totals["lines"] // (4 * spark.sparkContext.defaultParallelism)
-        task_rows = min(max(fair_share, _SMALLEST_CHUNK_ROWS), ROWS_PER_CHUNK.of(spark))
-        self._rows = task_rows if joins_chunks else ROWS_PER_CHUNK.of(spark)
-        self.tasks = math.ceil(max(totals["lines"] / task_rows, totals["files"] / _FILES_PER_TASK, 2))
-        self._file_tasks = max(min(self.tasks, totals["files"], spark.sparkContext.defaultParallelism), 2)
+        self._rows = min(max(fair_share, _SMALLEST_CHUNK_ROWS), ROWS_PER_CHUNK.of(spark))
+        self._tasks = math.ceil(max(totals["lines"] / self._rows, totals["files"] / _FILES_PER_TASK, 2))
+        self._file_tasks = max(min(self._tasks, totals["files"], spark.sparkContext.defaultParallelism), 2)
 
     def cut(self, lines: DataFrame, order_by: Sequence[str], position: str | None) -> list[DataFrame]:
-        """The lines in writing order. At least the first row of each chunk carries the file's plan."""
+        """The lines in writing order. At least the first row of each chunk carries what is ``planned`` for its file."""
         order_by = [position] if position else list(order_by)
-        lines = lines.select("path", "line", *order_by)
+        lines, chunks = self._planned(lines, order_by), f"greatest(ceil(planned / {self._rows}), 1)"
         if self._plan.metrics["largest"] <= self._rows:
-            return [self._by_number(lines, self._plan, "0L", order_by)]
+            return [self._by_number(lines, order_by)]
         if position:
-            return [self._by_number(lines, self._plan, f"{position} div {self._rows}", order_by)]
+            return [self._by_number(lines, order_by, f"{position} div {self._rows}", chunks)]
         if not order_by:
             # The input partition is part of the hash so that even equal lines spread out.
-            return [self._by_number(lines, self._plan, "xxhash64(line, spark_partition_id())", order_by)]
-        if not self._joins_chunks:
-            return self.cut(number_rows(lines, order_by, within=["path"], name="_place", start=0), (), "_place")
-        ranges = (
-            join_lookup(lines, self._plan.where(f"planned > {self._rows}"), ["path"])
-            .repartitionByRange(self.tasks, "path", *order_by)
-            .sortWithinPartitions("path", *order_by)
-            .withColumn("chunk", F.spark_partition_id().cast("bigint"))
-        )
-        return [self._by_number(lines, self._plan.where(f"planned <= {self._rows}"), "0L", order_by), ranges]
-
-    def as_pieces(self, drafts: DataFrame) -> DataFrame:
-        """Hold each file's drafts against its plan. They form one piece, or one each if they stay apart."""
-        stay_apart = f"body_bytes > {BYTES_PER_FILE.of(drafts.sparkSession)}" if self._joins_chunks else "true"
+            return [self._by_number(lines, order_by, "xxhash64(line, spark_partition_id())", chunks)]
+        is_large = F.col("planned") > self._rows
+        ranges = lines.where(is_large).repartitionByRange(self._tasks, "path", *order_by)
+        return [self._by_number(lines.where(~is_large), order_by), _by_partition(ranges, order_by)]
+
+    def leave(self, lines: DataFrame) -> list[DataFrame]:
+        """The headers as first chunks, and the lines as a further chunk per file and input partition."""
+        headers = self._plan.rows.selectExpr("*", "0L AS chunk", "string(NULL) AS line")
+        return [headers, _by_partition(self._planned(lines, ()), ())]
+
+    def as_files(self, drafts: DataFrame) -> DataFrame:
+        """Hold each file's drafts against its plan."""
         return (
             drafts.repartition(self._file_tasks, "path")
-            .selectExpr(
-                "*",
-                "row_number() OVER (PARTITION BY path ORDER BY chunk) - 1 AS place",
-                "count(*) OVER (PARTITION BY path) AS chunks",
-                "sum(draft_records) OVER (PARTITION BY path) AS row_count",
-                "sum(draft_bytes) OVER (PARTITION BY path) AS body_bytes",
-            )
-            .selectExpr("*", f"if({stay_apart}, chunks, 1) AS pieces", f"if({stay_apart}, place, 0) AS piece")
-            .groupBy("path", "piece", "pieces", "header", "planned", "row_count", "body_bytes")
+            .groupBy("path")
             .agg(
                 F.expr("sort_array(collect_list(struct(chunk, draft))).draft AS drafts"),
-                F.expr("sum(draft_bytes) + octet_length(header) AS piece_bytes"),
-                F.expr("body_bytes + pieces * octet_length(header) AS size_bytes"),
-                F.expr("row_count = planned AS verified"),
+                F.max("planned").alias("planned"),
+                F.sum("draft_records").alias("row_count"),
+                F.sum("draft_bytes").alias("size_bytes"),
             )
+            .selectExpr("*", "row_count = planned AS verified")
         )
 
-    def _by_number(self, lines: DataFrame, plan: Lookup, number: str, order_by: Sequence[str]) -> DataFrame:
+    def _planned(self, lines: DataFrame, order_by: Sequence[str]) -> DataFrame:
+        return join_lookup(lines.select("path", "line", *order_by), self._plan.select("path", "planned"), ["path"])
+
+    def _by_number(self, lines: DataFrame, order_by: Sequence[str], number: str = "0L", chunks: str = "1") -> DataFrame:
         """Bring each chunk together behind a row without a line, which also makes sure that empty files exist."""
-        chunks = f"greatest(ceil(planned / {self._rows}), 1)"
-        body = join_lookup(lines, plan.select("path", "planned"), ["path"]).selectExpr(
-            "* EXCEPT (planned)", f"pmod({number}, {chunks}) AS chunk"
-        )
-        openings = plan.rows.selectExpr("*", f"explode(sequence(0L, {chunks} - 1)) AS chunk")
+        body = lines.selectExpr("* EXCEPT (planned)", f"pmod({number}, {chunks}) AS chunk")
+        openings = self._plan.rows.selectExpr("*", f"explode(sequence(0L, {chunks} - 1)) AS chunk")
         return (
-            openings.unionByName(body, allowMissingColumns=True)
-            .repartition(self.tasks, "path", "chunk")
+            openings.withColumn("header", F.expr("if(chunk = 0, header, NULL)"))
+            .unionByName(body, allowMissingColumns=True)
+            .repartition(self._tasks, "path", "chunk")
             .selectExpr("*", "xxhash64(path, chunk) AS chunk_id")
             .sortWithinPartitions("chunk_id", "path", "chunk", F.expr("planned IS NULL"), *order_by)
         )
+
+
+def _by_partition(lines: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Make the lines that a partition has of a file one chunk, behind the chunk with the header."""
+    ordered = lines.sortWithinPartitions(F.xxhash64("path"), "path", *order_by)
+    return ordered.selectExpr("*", "spark_partition_id() + 1L AS chunk", "string(NULL) AS header")

@@ -6,33 +6,31 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from typing import ClassVar
 from uuid import uuid4
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from sparkbi.sinks.file_names import final_name, stored_name, surplus_names
-from sparkbi.task_storage import open_replacing, open_store
+from sparkbi.sinks.file_names import stored_name
+from sparkbi.sources.csv import record_ends
+from sparkbi.task_storage import open_folder
 
-_DRAFT_SCHEMA = """
-    path string, chunk long, planned long, header string, draft string, draft_records long, draft_bytes long
-"""
-_RECEIPT_SCHEMA = "path string, stored_as string, pieces long, row_count long, size_bytes long, verified boolean"
-_READ_BYTES = 1024 * 1024
+_DRAFT_SCHEMA = "path string, chunk long, planned long, draft string, draft_records long, draft_bytes long"
+_RECEIPT_SCHEMA = "path string, stored_as string, row_count long, size_bytes long, verified boolean"
+_COPY_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class TaskWriter:
-    """Tasks stream each chunk into a draft, read it back, and later move or join the drafts into place."""
+    """Tasks stream each chunk into a draft, read it back, and later move or join the drafts into place.
+
+    ``staging`` is the address of an existing folder directly below the target.
+    """
 
-    target: str
     staging: str
     is_csv: bool
-    joins_chunks: ClassVar[bool] = True
 
     def stage(self, chunks: DataFrame) -> DataFrame:
         """Write sorted chunks and describe each one's draft."""
@@ -41,44 +39,56 @@ class TaskWriter:
         )
         return texts.mapInArrow(self._stage_chunks, _DRAFT_SCHEMA)
 
-    def publish(self, pieces: DataFrame) -> DataFrame:
-        """Give the pieces of verified files their final names. Doing this twice does no harm."""
-        return pieces.mapInArrow(self._publish_pieces, _RECEIPT_SCHEMA)
+    def publish(self, files: DataFrame) -> DataFrame:
+        """Give the verified files their final names. Doing this twice does no harm."""
+        return files.mapInArrow(self._publish_files, _RECEIPT_SCHEMA)
 
     def _stage_chunks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, target = open_store(self.target)
+        store, staging = open_folder(self.staging)
         folders = set()
         for opening, runs in groupby(_runs(batches), key=itemgetter(0)):
             # Every attempt has drafts of its own, and only those of the attempt that Spark accepts are published.
-            draft = f"{target}/{self.staging}/{uuid4().hex}"
-            header = "" if opening["header"] is None else opening["header"] + "\n"
-            lines = 0
+            name, has_header, lines = uuid4().hex, opening["header"] is not None, 0
+            draft = f"{staging}/{name}"
             with store.open_output_stream(draft, compression=None) as stream:
-                stream.write(header.encode())
+                if has_header:
+                    stream.write(f"{opening['header']}\n".encode())
                 for _, text, line_count in runs:
                     stream.write(text)
                     lines += line_count
-            folders.add(posixpath.dirname(f"{target}/{stored_name(opening['path'])}"))
+            folders.add(posixpath.dirname(stored_name(opening["path"], self.staging)))
             description = {
                 "path": opening["path"],
                 "chunk": opening["chunk"],
                 "planned": opening["planned"],
-                "header": header,
-                "draft": draft,
-                "draft_records": _count_csv_records(store, draft) - bool(header) if self.is_csv else lines,
-                "draft_bytes": store.get_file_info(draft).size - len(header.encode()),
+                "draft": name,
+                "draft_records": _count_csv_records(store, draft) - has_header if self.is_csv else lines,
+                "draft_bytes": store.get_file_info(draft).size,
             }
             yield pa.RecordBatch.from_pylist([description])
-        for folder in folders:
-            store.create_dir(folder)
+        for folder in folders - {""}:
+            store.create_dir(f"{posixpath.dirname(staging)}/{folder}")
 
-    def _publish_pieces(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, target = open_store(self.target)
+    def _publish_files(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, staging = open_folder(self.staging)
         for batch in batches:
-            names = [_publish(store, target, piece) if piece["verified"] else None for piece in batch.to_pylist()]
-            receipts = batch.select(["path", "pieces", "row_count", "size_bytes", "verified"])
+            names = [self._publish(store, staging, file) if file["verified"] else None for file in batch.to_pylist()]
+            receipts = batch.select(["path", "row_count", "size_bytes", "verified"])
             yield receipts.add_column(1, "stored_as", pa.array(names, batch["path"].type))
 
+    def _publish(self, store: fs.FileSystem, staging: str, file: dict) -> str:
+        target, drafts = posixpath.dirname(staging), [f"{staging}/{draft}" for draft in file["drafts"]]
+        name = stored_name(file["path"], self.staging)
+        if store.get_file_info(f"{target}/{name}").type == fs.FileType.Directory:
+            name = stored_name(file["path"], self.staging, is_folder_too=True)
+        try:
+            _move_together(store, drafts, file["size_bytes"], f"{target}/{name}")
+        except OSError:
+            moved_earlier = not store.get_file_info(drafts[0]).is_file
+            if not (moved_earlier and store.get_file_info(f"{target}/{name}").size == file["size_bytes"]):
+                raise
+        return name
+
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Buffer, int]]:
     """Cut batches where the chunk changes. A run is its chunk's first row, its text and its number of lines.
@@ -100,49 +110,21 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Buffer,
 
 
 def _count_csv_records(store: fs.FileSystem, path: str) -> int:
-    """The number of line ends outside quotes in a file of any size."""
-    records = quotes_before = 0
-    with store.open_input_stream(path, compression=None) as stream:
-        while block := stream.read(_READ_BYTES):
-            data = np.frombuffer(block, np.uint8)
-            quotes, line_ends = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
-            records += int(np.count_nonzero((quotes_before + np.searchsorted(quotes, line_ends)) % 2 == 0))
-            quotes_before += len(quotes)
-    return records
-
-
-def _publish(store: fs.FileSystem, target: str, piece: dict) -> str:
-    def info(name: str) -> fs.FileInfo:
-        return store.get_file_info(f"{target}/{name}")
-
-    if piece["piece"] == 0:
-        for surplus in surplus_names(piece["path"], piece["pieces"], lambda name: info(name).is_file):
-            with open_replacing(store, f"{target}/{surplus}") as stream:
-                stream.write(piece["header"].encode())
-    final = final_name(piece["path"], piece["piece"], lambda name: info(name).type == fs.FileType.Directory)
-    try:
-        _move_together(store, piece, f"{target}/{final}")
-    except OSError:
-        moved_earlier = not store.get_file_info(piece["drafts"][0]).is_file
-        if not (moved_earlier and info(final).size == piece["piece_bytes"]):
-            raise
-    return final
-
-
-def _move_together(store: fs.FileSystem, piece: dict, final: str) -> None:
-    """Turn a piece's drafts, which each begin with the header, into the one file ``final``."""
-    drafts, header_bytes = piece["drafts"], len(piece["header"].encode())
+    return sum(len(ends) for _, ends in record_ends(store, path))
+
+
+def _move_together(store: fs.FileSystem, drafts: list[str], size_bytes: int, final: str) -> None:
+    """Turn a file's drafts into the one file ``final``."""
     if len(drafts) == 1:
         store.move(drafts[0], final)
         return
     joined = f"{drafts[0]}-{uuid4().hex}"
     with store.open_output_stream(joined, compression=None) as output:
-        for place, draft in enumerate(drafts):
+        for draft in drafts:
             with store.open_input_stream(draft, compression=None) as source:
-                source.read(header_bytes if place else 0)
-                shutil.copyfileobj(source, output, _READ_BYTES)
-    if store.get_file_info(joined).size != piece["piece_bytes"]:
-        raise OSError(f"The chunks of {piece['path']} weren't copied whole")
+                shutil.copyfileobj(source, output, _COPY_BYTES)
+    if store.get_file_info(joined).size != size_bytes:
+        raise OSError(f"The chunks of {final} weren't copied whole")
     store.move(joined, final)
     for draft in drafts:
         store.delete_file(draft)

@@ -1,11 +1,20 @@
 """Reading CSV files with a header, in the dialect that the exports write."""
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sparkbi.functions.csv_text import CSV_DIALECT
+from sparkbi.settings import shuffle_partitions
+from sparkbi.task_storage import open_folder
+
+_READ_BYTES = 1024 * 1024
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -28,3 +37,41 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files from elsewhere, such as a downloaded view or sheet, inferring types from all of their rows."""
     return spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=True)
+
+
+def read_raw_records(files: DataFrame, root_uri: str) -> DataFrame:
+    """``path``, ``record_no`` from 0 and the bytes of each ``record`` of the files whose ``path`` is listed.
+
+    Unlike Spark's readers, this also opens hidden files and those with a colon in their name.
+    """
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"]):
+            store, root = open_folder(root_uri)
+            first = 0
+            for records in filter(None, _record_lists(store, f"{root}/{path}")):
+                numbers, first = np.arange(first, first + len(records)), first + len(records)
+                yield pa.record_batch({"path": pa.repeat(path, len(records)), "record_no": numbers, "record": records})
+
+    spread = files.select("path").repartition(shuffle_partitions(files.sparkSession), "path")
+    return spread.mapInArrow(read, "path string, record_no bigint, record binary")
+
+
+def record_ends(store: fs.FileSystem, path: str) -> Iterator[tuple[bytes, np.ndarray]]:
+    """A file of any size in blocks, each with the places of its line ends outside quotes."""
+    quotes_before = 0
+    with store.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(_READ_BYTES):
+            data = np.frombuffer(block, np.uint8)
+            quotes, line_ends = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+            yield block, line_ends[(quotes_before + np.searchsorted(quotes, line_ends)) % 2 == 0]
+            quotes_before += len(quotes)
+
+
+def _record_lists(store: fs.FileSystem, path: str) -> Iterator[list[bytes]]:
+    rest = b""
+    for block, ends in record_ends(store, path):
+        text, bounds = rest + block, [-1, *(ends + len(rest)).tolist()]
+        yield [text[before + 1 : end] for before, end in pairwise(bounds)]
+        rest = text[bounds[-1] + 1 :]
+    yield [rest] if rest else []

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.sources.tables import read_table
 from sparkbi.storage import Location
-from sparkbi.task_storage import open_store, tasks_can_reach
+from sparkbi.task_storage import open_folder
 from sparkbi.workspace import materialize, materialize_with
 
 _ENTRY_COLUMNS = "path string, size_bytes bigint, updated_at timestamp_ntz, is_folder boolean"
@@ -55,17 +55,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder, without reading it: its relative ``path``, ``size_bytes`` and ``updated_at``.
 
     Spark's file sources would hold the whole listing in one process, and they skip empty and hidden files,
-    which audits must see. So wherever they can reach it, tasks list the folder one level at a time.
+    which audits must see. So tasks list the folder one level at a time, and fail if they can't reach it.
     """
     root = Location(spark, folder)
     if not root.exists():
         return spark.createDataFrame([], _ENTRY_COLUMNS).drop("is_folder").limit(0)
-    if not tasks_can_reach(root.uri):
-        return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-            relative_path(spark, folder).alias("path"),
-            F.col("length").alias("size_bytes"),
-            F.expr("convert_timezone('UTC', cast(modificationTime AS timestamp_ntz)) AS updated_at"),
-        )
     list_level = partial(_list_children, root=root.uri)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     levels = []
@@ -109,7 +103,7 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
 
 
 def _list_children(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    store, root_path = open_store(root)
+    store, root_path = open_folder(root)
     for batch in batches:
         for folder in batch["path"].to_pylist():
             entries = store.get_file_info(fs.FileSelector(f"{root_path}/{folder}", allow_not_found=True))

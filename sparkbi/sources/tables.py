@@ -27,6 +27,9 @@ SCHEMAS = {
         call_id bigint, service string, table_partition date, split_no int, user_key string, attempt int,
         sent_at timestamp_ntz, latency_ms int, body string
     """,
+    "expression_tiles": """
+        tile_id bigint, title string, dimension string, filters array<struct<field: string, allowed: string>>
+    """,
     "file_lines": "file_name string, folder string, line_no bigint, line_text string",
     "report_catalog": "item_id bigint, kind string, item_name string, parent_id bigint",
     "sheet_rows": "sheet_url string, row_no bigint, cells array<string>",
@@ -40,9 +43,14 @@ SCHEMAS = {
 }
 
 
+def is_table_name(name: str) -> bool:
+    """Whether a name stands for itself in a path, being neither a pattern nor a way out of the folder."""
+    return name not in ("", ".", "..") and set(name).isdisjoint("/\\*?[]{}")
+
+
 def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
     """Where the table called ``name`` lies."""
-    if not name or set(name) & set("/\\*?[]{}"):
+    if not is_table_name(name):
         raise ValueError(f"{name!r} is not a table name")
     return f"{data_dir.rstrip('/')}/{name}.{extension}"
 

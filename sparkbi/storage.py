@@ -25,9 +25,6 @@ class Location:
     def is_file(self) -> bool:
         return self._store.isFile(self._path)
 
-    def is_folder(self) -> bool:
-        return self._store.isDirectory(self._path)
-
     def last_child(self, pattern: str) -> "Location | None":
         """Of the children whose names match a glob pattern, the last in name order."""
         matches = self._store.globStatus((self / pattern)._path)

@@ -1,44 +1,31 @@
 """File access inside Python tasks. These can't call Hadoop, so they go through PyArrow's file systems."""
 
-import logging
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
-from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 
-logger = logging.getLogger(__name__)
-
 _SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
 
 
-def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path with a scheme, and the path within it."""
-    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(//[^/]*)?(.*)", uri).groups(default="//")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    store, root = fs.FileSystem.from_uri(f"{_SCHEME_ALIASES.get(scheme, scheme)}:{authority}/")
-    return store, root.rstrip("/") + path
+class StoreUnreachable(RuntimeError):
+    """A task doesn't see a folder that the session sees."""
 
 
-def tasks_can_reach(uri: str) -> bool:
-    """Whether PyArrow knows the scheme of an existing folder, and has the libraries and credentials to see it."""
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an existing folder, given with its scheme, and the folder's path within it.
+
+    Fails if this process lacks the libraries or credentials, or if the folder is on another machine's own disk.
+    """
+    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(//[^/]*)?(.*)", uri).groups(default="//")
     try:
-        store, path = open_store(uri)
-        return store.get_file_info(path).type == fs.FileType.Directory
+        if scheme == "file":
+            store, root = fs.LocalFileSystem(), ""
+        else:
+            store, root = fs.FileSystem.from_uri(f"{_SCHEME_ALIASES.get(scheme, scheme)}:{authority}/")
+        path = root.rstrip("/") + path
+        if store.get_file_info(path).type != fs.FileType.Directory:
+            raise FileNotFoundError(path)
     except (OSError, pa.ArrowException) as error:
-        logger.info("Tasks can't reach %s directly: %s", uri, error)
-        return False
-
-
-@contextmanager
-def open_replacing(store: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """A stream whose content takes the place of the file at ``path`` once it is complete."""
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.{uuid4().hex}"
-    store.create_dir(folder)
-    with store.open_output_stream(draft, compression=None) as stream:
-        yield stream
-    store.move(draft, path)
+        raise StoreUnreachable(f"Tasks can't reach {uri} through PyArrow") from error
+    return store, path

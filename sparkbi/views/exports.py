@@ -9,6 +9,7 @@ from sparkbi.operators.joins import Lookup
 from sparkbi.operators.numbering import number_rows
 from sparkbi.operators.pivot import arrange_values, gather_cells, measure_layouts, parse_numbers, value_of
 from sparkbi.registry import job
+from sparkbi.sinks.manifests import save_manifest
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
 from sparkbi.views.files import LINE_COLUMNS, view_path, write_indexed_lines, write_wide_views
@@ -24,7 +25,7 @@ def export_strict_pivots(lines: DataFrame, target: str) -> DataFrame:
     rows = arrange_values(gathered, accepted, "view_id")
     refused = gathered.where("has_repeats").groupBy("view_id").agg(F.count("*").alias("ambiguous_rows"))
     run_together(
-        lambda: write_wide_views(rows, accepted.rows, target),
+        lambda: save_manifest(write_wide_views(rows, accepted.rows, target), target, "wide_files"),
         lambda: save_report(refused, target, "refused_views"),
     )
     return rows.selectExpr(*ROW_KEY, "measures AS measure_names", "values AS measure_values")
@@ -60,7 +61,7 @@ def export_mean_pivots(lines: DataFrame, target: str, shown: Mapping[str, str] =
     rows = arrange_values(usable, accepted, "view_id")
     refused = gathered.where("bad_value IS NOT NULL").groupBy("view_id", "bad_value")
     run_together(
-        lambda: write_wide_views(rows, accepted.rows, target),
+        lambda: save_manifest(write_wide_views(rows, accepted.rows, target), target, "mean_files"),
         lambda: save_report(refused.agg(F.sum("line_count").alias("line_count")), target, "refused_views"),
     )
     return rows.select(*ROW_KEY, *(value_of(F.lit(measure)).alias(column) for column, measure in shown.items()))
@@ -71,7 +72,8 @@ def export_indexed_views(lines: DataFrame, target: str) -> DataFrame:
     indexed = number_rows(lines, ["line_id"], within=["view_id"], name="row_index", start=0)
     files = lines.groupBy("view_id").agg(F.count("*").alias("row_count"))
     path = view_path("views")
-    write_indexed_lines(indexed.withColumn("path", path), files.withColumn("path", path), target)
+    receipts = write_indexed_lines(indexed.withColumn("path", path), files.withColumn("path", path), target)
+    save_manifest(receipts, target, "view_files")
     return indexed.select("view_id", "row_index", *LINE_COLUMNS)
 
 

@@ -1,5 +1,7 @@
 """Workbook jobs: the configured views, exported into each job's mail folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,13 @@ from sparkbi.operators.numbering import number_rows
 from sparkbi.operators.pivot import arrange_values, measure_layouts
 from sparkbi.plans.configs import CSV_FORMATS, PDF_FORMATS, read_configs
 from sparkbi.registry import job
-from sparkbi.sinks.tables import save_report
+from sparkbi.sinks.manifests import RECEIPT_COLUMNS, save_manifest, with_receipts
 from sparkbi.sources.tables import read_table
 from sparkbi.views.files import write_indexed_lines, write_wide_views
 from sparkbi.views.measures import gather_views
-from sparkbi.workspace import materialize, run_folder, run_together
+from sparkbi.workspace import materialize_with, run_folder, run_together
+
+logger = logging.getLogger(__name__)
 
 
 def configured_views(configs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -27,9 +31,17 @@ def configured_views(configs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def view_render_requests(configs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The views that jobs want as PDF, with the name of each file. The id is null for one that wasn't found."""
+    """The views that jobs want as PDF: ``requested`` with a file name and path, or ``not_found``."""
     wanted = configured_views(configs, catalog).where(F.col("view_format").isin(*PDF_FORMATS))
-    return wanted.select("file_path", "entry_no", "view_id", F.concat("view_name", F.lit(".pdf")).alias("file_name"))
+    return wanted.selectExpr(
+        "file_path",
+        "entry_no",
+        "view_name",
+        "view_id",
+        "if(view_id IS NULL, 'not_found', 'requested') AS status",
+        "if(view_id IS NULL, NULL, concat(view_name, '.pdf')) AS file_name",
+        "concat(bucket_folder, '/', file_name) AS path",
+    )
 
 
 def export_workbooks(configs: DataFrame, catalog: DataFrame, lines: DataFrame, target: str) -> DataFrame:
@@ -41,7 +53,13 @@ def export_workbooks(configs: DataFrame, catalog: DataFrame, lines: DataFrame, t
     entries = Lookup.of(configured_views(configs, catalog).where(F.col("view_format").isin(*CSV_FORMATS)))
     lines = join_lookup(lines, entries.select("view_id"), ["view_id"], "semi")
     gathered = gather_views(lines)
-    outcomes = materialize(_decide(entries.rows, measure_layouts(gathered, "view_id")))
+    outcomes, contested = materialize_with(
+        _decide(entries.rows, measure_layouts(gathered, "view_id")),
+        entries=F.count_if("withheld"),
+        example=F.min(F.when(F.col("withheld"), F.col("location"))),
+    )
+    if contested["entries"]:
+        logger.warning("%(entries)d views are withheld, as others claim their file too. One is %(example)s", contested)
     files = Lookup.of(
         outcomes.where("path IS NOT NULL AND NOT withheld")
         .selectExpr("location AS path", "view_id", "status", "measures", "row_count")
@@ -49,17 +67,17 @@ def export_workbooks(configs: DataFrame, catalog: DataFrame, lines: DataFrame, t
     )
     pivoted, plain = files.where("status = 'pivoted'"), files.where("status = 'plain'")
 
-    def write_pivoted() -> None:
-        write_wide_views(arrange_values(gathered, pivoted, "view_id"), pivoted.rows, target)
+    def write_pivoted() -> DataFrame:
+        return write_wide_views(arrange_values(gathered, pivoted, "view_id"), pivoted.rows, target)
 
-    def write_plain() -> None:
+    def write_plain() -> DataFrame:
         placed = join_lookup(lines, plain.select("view_id", "path"), ["view_id"])
         indexed = number_rows(placed, ["line_id"], within=["path"], name="row_index", start=0)
-        write_indexed_lines(indexed, plain.rows, target)
+        return write_indexed_lines(indexed, plain.rows, target)
 
-    run_together(write_pivoted, write_plain)
-    columns = ["file_path", "entry_no", "view_name", "view_id", "status", "path", "row_count", "withheld"]
-    return save_report(outcomes.select(*columns), target, "workbook_views")
+    receipts = DataFrame.union(*run_together(write_pivoted, write_plain))
+    columns = ["file_path", "entry_no", "view_name", "view_id", "status", "path", "row_count", "withheld", "location"]
+    return with_receipts(outcomes.select(*columns), receipts, "location")
 
 
 def _decide(entries: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -87,11 +105,23 @@ def _decide(entries: DataFrame, layouts: DataFrame) -> DataFrame:
 def workbook_view_export(
     spark: SparkSession, data_dir: str, target: str | None = None, config_dir: str | None = None
 ) -> DataFrame:
-    """Run the workbook jobs: find each configured view, pivot it if it has measures, and write it as CSV."""
+    """Run the workbook jobs: find each configured view, pivot it if it has measures, and write it as CSV.
+
+    Where different views claim one file, none is written: a warning says so, and the report ``workbook_views`` marks
+    them as ``withheld``.
+    """
+    target = target or run_folder(spark, "workbook_view_export")
     outcomes = export_workbooks(
         read_configs(spark, data_dir, config_dir),
         read_table(spark, data_dir, "report_catalog"),
         read_table(spark, data_dir, "view_measures"),
-        target or run_folder(spark, "workbook_view_export"),
+        target,
     )
-    return outcomes.drop("withheld")
+    return save_manifest(outcomes, target, "workbook_views").drop("withheld", "location", *RECEIPT_COLUMNS)
+
+
+@job
+def workbook_pdf_requests(spark: SparkSession, data_dir: str, config_dir: str | None = None) -> DataFrame:
+    """List the views that workbook jobs want as PDF, with id and file name, and show those that can't be found."""
+    catalog = read_table(spark, data_dir, "report_catalog")
+    return view_render_requests(read_configs(spark, data_dir, config_dir), catalog)

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         # The local disk under a scheme that only Hadoop knows.
         "spark.hadoop.fs.viewfs.mounttable.mounted.link./scratch": tmp_path_factory.getbasetemp().as_uri(),
         "spark.driver.memory": "6g",
+        "spark.sql.ui.retainedExecutions": "3000",
         # The inputs are tiny, so compiling costs more than it saves. The statement tests turn generated code back on.
         "spark.sql.codegen.wholeStage": "false",
         "spark.sql.codegen.factoryMode": "NO_CODEGEN",

@@ -3,9 +3,10 @@
 import csv
 import json
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from itertools import count
+from itertools import count, takewhile
 from operator import itemgetter
 from pathlib import Path
 from unittest import mock
@@ -72,8 +73,11 @@ class CallRecorder:
         path = str(self.path)
 
         def send(request):
+            body = request["body"]
+            if not isinstance(body, str):
+                body, _ = body.read().decode(), body.seek(0)
             with open(path, "a") as log:
-                log.write(json.dumps(request, default=str) + "\n")
+                log.write(json.dumps({**request, "body": body}, default=str) + "\n")
             if not (fail_when and fail_when(request)):
                 return sender(request)
             if answer is None:
@@ -127,6 +131,21 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, once the block has ended, the final plan of every query that was run in it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed))
+
+    plans, earlier = [], {execution.executionId() for execution in executions()[-1:]}
+    yield plans
+    later = takewhile(lambda execution: execution.executionId() not in earlier, reversed(executions()))
+    plans += [re.split("== Initial Plan ==|\n\n", execution.physicalPlanDescription())[0] for execution in later]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()

@@ -40,12 +40,38 @@ def test_each_fragment_becomes_one_file_and_colliding_ones_none(spark, tables, t
         n: text or "" for n, text in enumerate(TEXTS)
     }
     assert line_ids(target, "exports/weekly/None/n.csv") == [52, 52]
-    assert set(stored(target, "_reports/manifest")) == set(rows_of(manifest))
+    assert set(stored(target, "_reports/manifest", *manifest.columns)) == set(rows_of(manifest))
 
     fragment_export(spark, tables.add("settlement_lines", [line(53, None, None, "n.csv")]), target)
     assert line_ids(target, "exports/weekly/None/n.csv") == [52, 52, 53]
 
 
+def test_a_partner_with_a_third_of_the_lines_gets_one_whole_file(spark, tables, target):
+    tables.add("status_polls", [poll(1, "settlement_lines")])
+    partners = ["hot" if n % 3 == 0 else str(n % 20) for n in range(600)]
+    data_dir = tables.add("settlement_lines", [line(n, key, name=f"Q3: {key}.csv") for n, key in enumerate(partners)])
+    with spark_settings(spark, {"spark.sparkbi.rowsPerChunk": 7}):
+        manifest = rows_of(fragment_export(spark, data_dir, target, folder="out/_x"), "path", "row_count")
+    assert manifest == [(path, len(line_ids(target, path))) for path in files_in(target)]
+    assert line_ids(target, "out/_x/2022-09-11/Q3: hot.csv") == list(range(0, 600, 3))
+    assert all(path == name for path, name in stored(target, "_reports/manifest", "path", "stored_as"))
+
+
+def test_a_new_collision_marks_the_earlier_file_as_outdated(spark, tables, target):
+    tables.add("status_polls", [poll(1, "settlement_lines")])
+    for number, partner in enumerate("pq"):
+        fragment_export(spark, tables.add("settlement_lines", [line(number, partner)]), target)
+    assert stored(target, "_reports/manifest", "status", "stored_as") == [("collision", None)] * 2
+    assert stored(target, "_reports/manifest_outdated") == [("exports/weekly/2022-09-11/p.csv",)]
+
+
+def test_a_resumed_export_can_list_its_own_target(spark, tables, target):
+    data_dir = tables.add("settlement_lines", [line(1, "p", country="A"), line(2, "q", country="B")])
+    write_folder(Path(target), {"drop/2022-09-11/A": "kept"})
+    for due in ([("drop/2022-09-11/B", "q", "missing", 1)], []):
+        assert rows_of(fragment_export_resume(spark, data_dir, target, None, name="country", folder="drop")) == due
+
+
 def test_nothing_is_exported_while_the_newest_poll_is_not_final(spark, tables, target):
     running = poll(1, "settlement_lines", '{"status": "RUNNING"}', NOON + timedelta(seconds=1))
     tables.add("status_polls", [running, poll(2, "settlement_lines")])
@@ -78,19 +104,18 @@ def test_a_resumed_export_leaves_finished_files_alone(spark, tables, target):
 
 
 def test_the_content_audit_finds_changed_lost_and_stray_files(spark, tables, target):
-    names = ["pieces.csv", "changed.csv", "lost.csv", ".hidden"]
+    names = ["Q3: chunks.csv", "changed.csv", "lost.csv", ".hidden"]
     data_dir = tables.add("settlement_lines", [line(n, name=names[n % 4], country="") for n in range(24)])
-    with spark_settings(spark, {"spark.sparkbi.rowsPerChunk": 6, "spark.sparkbi.bytesPerFile": 1}):
-        tables.add("settlement_lines", [line(100 + n, name="pieces.csv") for n in range(20)])
+    with spark_settings(spark, {"spark.sparkbi.rowsPerChunk": 6}):
+        tables.add("settlement_lines", [line(100 + n, name=names[0]) for n in range(20)])
         export_fragments(read_table(spark, data_dir, "settlement_lines"), target)
     folder = Path(target, "exports/weekly/2022-09-11")
-    assert (folder / "pieces.part-00001.csv").exists()
     (folder / "changed.csv").write_text((folder / "changed.csv").read_text().replace('""', "", 1))
     (folder / "lost.csv").rename(folder / "stray.csv")
     audit = {Path(path).name: tuple(rest) for path, *rest in rows_of(fragment_content_audit(spark, data_dir, target))}
     assert audit == {
         ".hidden": (6, 6, "equal"),
-        "pieces.csv": (26, 26, "equal"),
+        "Q3: chunks.csv": (26, 26, "equal"),
         "changed.csv": (6, 6, "different"),
         "lost.csv": (6, 0, "missing"),
         "stray.csv": (0, 6, "unexpected"),
@@ -99,9 +124,12 @@ def test_the_content_audit_finds_changed_lost_and_stray_files(spark, tables, tar
 
 def test_the_content_audit_recognises_files_under_escaped_names(spark, tables, target):
     data_dir = tables.add("settlement_lines", AWKWARD_TABLES["settlement_lines"])
-    assert {verdict for *_, verdict in rows_of(fragment_content_audit(spark, data_dir, target))} == {"missing"}
+    assert {verdict for *_, verdict in rows_of(fragment_content_audit(spark, data_dir, target))} == {
+        "missing",
+        "withheld",
+    }
     manifest = rows_of(export_fragments(read_table(spark, data_dir, "settlement_lines"), target), "path", "status")
-    expected = {path: "equal" if status == "written" else "missing" for path, status in manifest}
+    expected = {path: "equal" if status == "written" else "withheld" for path, status in manifest}
     assert dict(rows_of(fragment_content_audit(spark, data_dir, target), "path", "verdict")) == expected
 
 

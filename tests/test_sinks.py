@@ -8,21 +8,22 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sparkbi.sinks.file_names import final_name
+from sparkbi.sinks.file_names import stored_name
 from sparkbi.sinks.files import ExportMismatch, write_files
+from sparkbi.sinks.manifests import save_manifest
 from sparkbi.sinks.merged_table import MergedTable
 from sparkbi.sinks.tables import save_table
 from sparkbi.sinks.task_writer import TaskWriter
-from tests.support import files_in, records_in, rows_of, spark_settings
+from sparkbi.task_storage import StoreUnreachable
+from tests.support import files_in, records_in, rows_of, spark_settings, stored, write_folder
 
 SMALL_CHUNKS = {"spark.sparkbi.rowsPerChunk": 100}
-SMALL_PIECES = {**SMALL_CHUNKS, "spark.sparkbi.bytesPerFile": 500}
-ORDERS = [{}, {"order_by": ["id"]}, {"position": "id"}]
+ORDERS = [{}, {"shuffle": False}, {"order_by": ["id"]}, {"position": "id"}]
 
 
 @pytest.fixture(params=["tasks", "hadoop"])
 def address(request, target, mounted):
-    """The target, addressed so that either of the two writers is chosen."""
+    """The target, as a plain path or on a file system that only Hadoop knows."""
     return target if request.param == "tasks" else mounted(target)
 
 
@@ -39,9 +40,9 @@ def numbers(spark, rows, path="'hot.csv'"):
     return spark.range(0, rows, numPartitions=8).selectExpr(f"{path} AS path", "id", "struct(id) AS line")
 
 
-def test_files_get_their_exact_names_and_empty_ones_their_header(spark, target, address):
+def test_files_get_their_exact_names_and_empty_ones_their_header(spark, target):
     lines = numbers(spark, 25_000, "if(id < 3, 'unplanned.csv', 'hot.csv')")
-    receipts = write_files(lines, plan(spark, hot=24_997, empty=0), address, order_by=["id"])
+    receipts = write_files(lines, plan(spark, hot=24_997, empty=0), target, order_by=["id"])
     assert visible_names(target) == ["empty.csv", "hot.csv"]
     assert Path(target, "empty.csv").read_text() == "n\n"
     assert records_in(f"{target}/hot.csv") == [["n"], *([str(n)] for n in range(3, 25_000))]
@@ -51,46 +52,42 @@ def test_files_get_their_exact_names_and_empty_ones_their_header(spark, target,
 
 
 @pytest.mark.parametrize("order", ORDERS, ids=str)
-def test_the_chunks_of_a_large_file_are_put_together(spark, target, order):
+def test_a_file_of_many_chunks_is_whole_under_its_path(spark, target, order):
+    lines = numbers(spark, 1000).union(numbers(spark, 30, "'small.csv'"))
     with spark_settings(spark, SMALL_CHUNKS):
-        receipts = write_files(numbers(spark, 1000), plan(spark, hot=1000), target, **order)
-    assert os.listdir(target) == ["hot.csv"]
-    assert rows_of(receipts, "pieces", "row_count", "size_bytes") == [(1, 1000, Path(target, "hot.csv").stat().st_size)]
-    written = [int(record[0]) for record in records_in(f"{target}/hot.csv")[1:]]
-    assert (written if order else sorted(written)) == list(range(1000))
-
-
-@pytest.mark.parametrize("order", ORDERS, ids=str)
-def test_a_file_beyond_the_size_limit_stays_in_pieces(spark, target, address, order):
-    with spark_settings(spark, SMALL_PIECES):
-        receipts = write_files(numbers(spark, 1000), plan(spark, hot=1000), address, **order)
-    assert rows_of(receipts, "pieces", "row_count") == [(10, 1000)]
-    assert files_in(target) == ["hot.csv", *(f"hot.part-0000{n}.csv" for n in range(1, 10))]
-    pieces = [records_in(f"{target}/{name}") for name in files_in(target)]
-    assert all(piece[0] == ["n"] and len(piece) < 200 for piece in pieces)
-    written = [int(record[0]) for piece in pieces for record in piece[1:]]
-    assert (written if order else sorted(written)) == list(range(1000))
-
-
-def test_equal_lines_spread_over_pieces_too(spark, target):
-    with spark_settings(spark, SMALL_PIECES):
-        write_files(numbers(spark, 1000).withColumn("line", F.lit("same")), plan(spark, hot=1000), target)
-    assert max(len(records_in(f"{target}/{name}")) for name in files_in(target)) <= 501
-
-
-def test_a_shorter_rerun_leaves_no_old_line(spark, target, address):
-    with spark_settings(spark, SMALL_PIECES):
-        for rows in (300, 2):
-            write_files(numbers(spark, rows), plan(spark, hot=rows), address, position="id")
-    assert [record for name in files_in(target) for record in records_in(f"{target}/{name}")[1:]] == [["0"], ["1"]]
-
-
-def test_a_mismatch_publishes_nothing_or_withholds_its_file(spark, target, address):
+        receipts = write_files(lines, plan(spark, hot=1000, small=30, empty=0), target, **order)
+    assert sorted(os.listdir(target)) == ["empty.csv", "hot.csv", "small.csv"]
+    for path, row_count, size_bytes in rows_of(receipts, "path", "row_count", "size_bytes"):
+        header, *records = records_in(f"{target}/{path}")
+        written = [int(record[0]) for record in records]
+        assert (header, size_bytes) == (["n"], Path(target, path).stat().st_size)
+        assert (written if order in ORDERS[2:] else sorted(written)) == list(range(row_count))
+
+
+def test_a_target_that_tasks_cannot_reach_fails_and_gets_no_file(spark, target, mounted):
+    with pytest.raises(PySparkException, match=StoreUnreachable.__name__):
+        write_files(numbers(spark, 3), plan(spark, hot=3), mounted(target))
+    assert os.listdir(target) == []
+
+
+def test_a_rerun_replaces_its_files_and_reports_those_that_only_earlier_runs_wrote(spark, target):
+    write_folder(Path(target), {"foreign.csv": "kept"})
+    for files in [{"hot": 300, "first": 0}, {"hot": 5, "second": 0}, {"hot": 2}]:
+        with spark_settings(spark, SMALL_CHUNKS):
+            receipts = write_files(numbers(spark, files["hot"]), plan(spark, **files), target, position="id")
+        save_manifest(receipts, target, "files")
+    assert records_in(f"{target}/hot.csv") == [["n"], ["0"], ["1"]]
+    assert stored(target, "_reports/files", "stored_as") == [("hot.csv",)]
+    assert stored(target, "_reports/files_outdated") == [("first.csv",), ("second.csv",)]
+    assert Path(target, "foreign.csv").read_text() == "kept"
+
+
+def test_a_mismatch_publishes_nothing_or_withholds_its_file(spark, target):
     lines, files = numbers(spark, 4, "if(id = 0, 'good.csv', 'short.csv')"), plan(spark, good=1, short=9)
     with pytest.raises(ExportMismatch, match="short.csv holds 3 records instead of 9"):
-        write_files(lines, files, address)
+        write_files(lines, files, target)
     assert visible_names(target) == []
-    receipts = write_files(lines, files, address, strict=False)
+    receipts = write_files(lines, files, target, strict=False)
     assert rows_of(receipts, "path", "verified") == [("good.csv", True), ("short.csv", False)]
     assert visible_names(target) == ["good.csv"]
 
@@ -105,7 +102,7 @@ def test_tasks_that_are_lost_after_their_work_run_again_without_harm(spark, targ
 
         return attempt
 
-    for name in ("_stage_chunks", "_publish_pieces"):
+    for name in ("_stage_chunks", "_publish_files"):
         monkeypatch.setattr(TaskWriter, name, lost_once(getattr(TaskWriter, name)))
     with spark_settings(spark, {"spark.sparkbi.rowsPerChunk": chunk_rows}):
         write_files(numbers(spark, 5), plan(spark, hot=5), target, position="id")
@@ -113,37 +110,36 @@ def test_tasks_that_are_lost_after_their_work_run_again_without_harm(spark, targ
     assert Path(target, "hot.csv").read_text() == "n\n0\n1\n2\n3\n4\n"
 
 
-def test_text_files_keep_their_order_and_may_be_empty(spark, target, address):
+def test_text_files_keep_their_order_and_may_be_empty(spark, target):
     lines = spark.range(3).selectExpr("'a b.txt' AS path", "-id AS place", """concat(id, '"', chr(10)) AS line""")
     files = spark.createDataFrame(
         [("a b.txt", None, 3), ("c.txt", None, 0)], "path string, header string, row_count long"
     )
-    write_files(lines, files, address, order_by=["place"], is_csv=False)
+    write_files(lines, files, target, order_by=["place"], is_csv=False)
     assert [Path(target, name).read_text() for name in files_in(target)] == ['2"\n\n1"\n\n0"\n\n', ""]
 
 
-def test_no_name_leaves_the_target_or_meets_another(spark, target):
-    paths = ["../x", "!../x", "/x", "x", "./x", "a", "a/b", "a/", "a//b", "!=a", ".:", ".%3A", "q3: sales"]
-    paths += ["nul\0", "é" * 200, "x.part-00001", "_reports/m.gz"]
+def test_names_are_kept_where_the_store_can_hold_them_and_never_leave_the_target(spark, target):
+    kept = ["x", "a/b", "!=a", ".:", ".%3A", "Q3: fees.csv", "_mail/x/.hidden", "x.part-00001", "n" * 255, "b/_reports"]
+    paths = [*kept, "../x", "/x", "./x", "a", "a/", "a//b", "nul\0", "é" * 200, "_reports/m.gz"]
     lines = spark.createDataFrame(pa.table({"path": paths, "line": [str(n) for n in range(len(paths))]}))
     receipts = write_files(lines, lines.selectExpr("path", "string(NULL) AS header", "1L AS row_count"), target)
+    names = dict(rows_of(receipts, "path", "stored_as"))
     assert os.listdir(Path(target).parent) == [Path(target).name]
-    contents = {path: Path(target, name).read_text() for path, name in rows_of(receipts, "path", "stored_as")}
-    assert contents == {path: f"{n}\n" for n, path in enumerate(paths)}
-    through_hadoop = spark.read.load(target, "binaryFile", recursiveFileLookup=True)
-    assert {row.content.decode() for row in through_hadoop.collect()} == set(contents.values())
+    assert [path for path in paths if names[path] == path] == kept
+    assert [Path(target, names[path]).read_text() for path in paths] == [f"{n}\n" for n in range(len(paths))]
 
 
 def test_stored_names_of_all_short_paths_differ_and_stay_inside():
-    parts = [".", "/", "!", "=", ":", "%", "3A", "_", "a", ".part-00001"]
+    parts = [".", "/", "!", ":", "_reports", "a", stored_name("..", "file:/"), stored_name("a", "file:/", True)]
     paths = {"".join(path) for length in range(5) for path in product(parts, repeat=length)}
-    names = [
-        final_name(path, piece, lambda _, is_folder=is_folder: is_folder)
-        for path in paths
-        for piece, is_folder in [(0, False), (1, False), (0, True)]
-    ]
+    names = [stored_name(path, "hdfs://cluster/", is_folder) for path in paths for is_folder in (False, True)]
     assert len(set(names)) == len(names)
-    assert all(segment[:1] not in ("", ".", "_") for name in names for segment in name.split("/"))
+    assert all(part not in ("", ".", "..") and ":" not in part for name in names for part in name.split("/"))
+
+
+def test_each_store_has_its_own_limits():
+    assert stored_name(f"a:b/{'n' * 300}", "s3a://bucket/") == f"a:b/{'n' * 300}"
 
 
 @pytest.mark.parametrize("name", ["", "../up", "a*"])

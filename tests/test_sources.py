@@ -52,10 +52,9 @@ def test_objects_are_listed_with_size_and_utc_time(spark, tmp_path):
     assert rows_of(list_objects(spark, f"{folder}/nowhere")) == []
 
 
-def test_objects_are_listed_where_only_hadoop_reaches(spark, tmp_path, mounted):
-    os.utime(write_folder(tmp_path, {"b/mail/a b.csv": "abc"}) + "/b/mail/a b.csv", (86_400, 86_400))
-    with spark_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        assert rows_of(list_objects(spark, mounted(tmp_path))) == [("mail/a b.csv", "b", 3, datetime(1970, 1, 2))]
+def test_a_folder_that_tasks_cannot_reach_is_not_listed_in_part(spark, tmp_path, mounted):
+    with pytest.raises(Exception, match="StoreUnreachable"):
+        list_objects(spark, mounted(write_folder(tmp_path, {"b/mail/a.csv": "abc"})))
 
 
 def test_every_short_text_of_awkward_characters_survives_a_csv_round_trip(spark, target):
