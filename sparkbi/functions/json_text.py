@@ -1,5 +1,6 @@
 """Strict reading of JSON held in text columns, and rows rendered as JSON records."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -22,20 +23,31 @@ _EPOCH_MILLIS_SQL = {
 def parse_json(text: Column, schema: str, single_quotes: bool = False) -> Column:
     """The document in ``text`` under ``schema``; null unless all of the text is valid and fits.
 
-    On its own ``from_json`` ignores whatever follows a document and salvages parts of broken ones.
-    Parsing the text as the first member of a larger object exposes both.
+    On its own ``from_json`` ignores whatever follows a document and salvages parts of broken ones. Parsing the text as
+    the only element of an array, before an end mark, exposes both. A text could close that array and go on, but none
+    can do so in an object too. So the few that hold a bracket are also read as a member.
     """
-    parsed = F.from_json(
-        F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')),
-        f"document {schema}, complete boolean, broken string",
-        {
+
+    def read_between(opening: str, closing: str, fields: str) -> Column:
+        options = {
             "allowSingleQuotes": str(single_quotes).lower(),
             "allowNonNumericNumbers": "false",
             "columnNameOfCorruptRecord": "broken",
-        },
+        }
+        wrapped = F.concat(F.lit(f'{{"document":{opening}'), text, F.lit(f'{closing},"complete":true}}'))
+        return F.from_json(wrapped, f"{fields}complete boolean, broken string", options)
+
+    is_member = ~text.contains("]") | read_between("", "", "")["complete"]
+    sound = F.filter(
+        F.array(read_between("[", "]", f"document array<{schema}>, ")),
+        lambda outer: outer["complete"] & outer["broken"].isNull() & (F.array_size(outer["document"]) == 1) & is_member,
     )
-    sound = F.filter(F.array(parsed), lambda outer: outer["complete"] & outer["broken"].isNull())
-    return F.get(sound, 0)["document"]
+    return F.get(F.get(sound, 0)["document"], 0)
+
+
+def json_constant(value: object, schema: str) -> Column:
+    """A long or nested literal, sent as one text that the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
 
 def json_members(text: Column, keys: Iterable[str]) -> Column:

@@ -51,6 +51,7 @@ ANSWERS = [
     "<html>",
     '{"status": "FINALIZED", "message": "success", "cut',
     '{"status": "FINALIZED", "message": "success"} trailing',
+    '{"status": "FINALIZED", "message": "success"},"error":"cut"',
     "{'status': 'FINALIZED', 'message': 'success'}",
     '[{"status": "FINALIZED", "message": "success"}]',
     '{"job": {"status": "FINALIZED", "message": "success"}}',

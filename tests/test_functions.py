@@ -6,6 +6,7 @@ import json
 import posixpath
 import re
 from datetime import date, timedelta
+from itertools import product
 from urllib.parse import quote_plus
 
 import pyarrow as pa
@@ -70,6 +71,23 @@ def test_json_records_read_back_unchanged(spark, values):
     assert evaluate(spark, json_string(json_members(F.col("value"), ["value"])["value"]), records) == values
 
 
+def test_json_is_read_exactly_when_a_strict_parser_reads_it(spark):
+    # The bodies are made up, and cut, doubled and extended on purpose.
+    whole = ['{"status":"FINALIZED"}', ' {"errors": [1, {"a": "]"}], "status": "R\\u00e9"} ', '{"status": "x", "n": 0}']
+    tails = [",", "]", "}", " ", "1", '"', ',"error":"cut"', ',"document":', ',"errors":[1', ',"complete":true', *whole]
+    bodies = [body[:cut] + rest for body in whole for cut in range(len(body)) for rest in ("", body[cut + 1 :])]
+    bodies += [body + "".join(tail) for body in whole for size in range(4) for tail in product(tails, repeat=size)]
+
+    def strict_status(body):
+        try:
+            return json.loads(body).get("status")
+        except ValueError:
+            return None
+
+    found = evaluate(spark, json_string(json_members(F.col("value"), ["status"])["status"]), bodies)
+    assert {body: status for body, status in zip(bodies, found) if status != strict_status(body)} == {}
+
+
 def test_json_records_keep_nulls_and_count_epoch_milliseconds(spark):
     row = spark.sql(
         "SELECT DATE'2022-09-19' `a.b`, TIMESTAMP'2022-09-19 00:00:00.0019Z' b, "
