@@ -33,6 +33,11 @@ def is_accepted(service: Column, body: Column) -> Column:
     return _accepts(service, answer_message(body), answer_status(body))
 
 
+def is_complete(body: Column, sent: Column) -> Column:
+    """Whether an import's answer counts the records that were ``sent``, if it counts any."""
+    return F.coalesce(parse_json(body, "struct<records: bigint>")["records"] == sent, F.lit(True))
+
+
 def classify_answers(calls: DataFrame) -> DataFrame:
     """Replace each call's ``body`` with its ``api_status``, its ``detail`` text and whether it was ``ok``."""
     members = calls.withColumn("body", json_members(F.col("body"), ["status", "message", "title"]))

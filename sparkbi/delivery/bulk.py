@@ -1,8 +1,10 @@
-"""Deliveries with many rows per request. A request holds a bounded number of rows, however large the table."""
+"""Deliveries with many rows per request."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbi.delivery.answers import IMPORT
@@ -16,10 +18,13 @@ from sparkbi.functions.text import is_filled
 from sparkbi.operators.numbering import number_rows, split_rows
 from sparkbi.readiness.polls import TableName, is_loaded
 from sparkbi.registry import job
-from sparkbi.settings import ROWS_PER_UPLOAD
+from sparkbi.sinks.files import write_files
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
-from sparkbi.workspace import run_folder, run_together, stage_by
+from sparkbi.sources.warehouse import read_source
+from sparkbi.storage import OwnFolder
+from sparkbi.task_storage import open_folder
+from sparkbi.workspace import materialize, run_folder, run_together
 
 PROFILE_FIELDS = ("user_id", "store_name", "order_count", "last_order_at")
 
@@ -29,71 +34,56 @@ _SPLIT_SUMMARY = """
 """
 
 
-def csv_uploads(table: DataFrame, splits: int, key: str | None = None) -> DataFrame:
-    """The table's splits as CSV bodies with a header: one or more per split, even for an empty one.
+def upload_splits(table: DataFrame, target: str, sender: Sender, splits: int, key: str | None = None) -> DataFrame:
+    """Upload each split, even an empty one, as one CSV file with a header, and return an outcome per split.
 
-    Rows are ordered by their unique ``key``, or by all of their values if there is none.
+    Rows are ordered by their unique ``key``, or by all of their values if there is none. The files are written side by
+    side and then sent one after another; a request's ``body`` is a binary stream. A refusal, or a receipt for other
+    records than were sent, is recorded and the run goes on. A sender error stops it. A restart skips the splits that
+    were accepted, unless their content has changed since.
     """
-    spark = table.sparkSession
-    content = [*table.columns, "row_num"]
-    lines = split_rows(table, [key] if key else table.columns, splits).select(
-        "split_no",
-        F.expr(f"split_position div {ROWS_PER_UPLOAD.of(spark)}").alias("upload_no"),
-        F.col(key or "row_num").alias("key"),
-        "row_num",
-        csv_line(record_of(content)).alias("line"),
-    )
-    every_split = spark.range(splits, numPartitions=1).selectExpr("int(id) AS split_no", "0L AS upload_no")
-    return (
-        lines.unionByName(every_split, allowMissingColumns=True)
-        .groupBy("split_no", "upload_no")
+    spark, content = table.sparkSession, [*table.columns, "row_num"]
+    path = F.format_string("split_%d.csv", "split_no").alias("path")
+    numbered = split_rows(table, [key] if key else table.columns, splits)
+    line = csv_line(record_of(content)).alias("line")
+    lines = materialize(numbered.select("split_no", "split_position", F.col(key or "row_num").alias("key"), line))
+    uploads = materialize(
+        lines.unionByName(spark.range(0, splits, 1, 1).selectExpr("int(id) AS split_no"), allowMissingColumns=True)
+        .groupBy("split_no")
         .agg(
+            path,
             F.min("key").alias("first_key"),
             F.max("key").alias("last_key"),
             F.count("line").alias("record_count"),
-            F.concat_ws("\n", F.lit(csv_header(content)), _lines_in_order(), F.lit("")).alias("body"),
+            F.bit_xor(F.xxhash64(F.coalesce("line", F.lit(csv_header(content))))).alias("digest"),
         )
-        .withColumn("digest", F.xxhash64("body"))
     )
-
-
-def upload_splits(table: DataFrame, target: str, sender: Sender, splits: int, key: str | None = None) -> DataFrame:
-    """Upload the splits one after another, and return an outcome per upload.
-
-    A refusal is recorded and the run goes on; a sender error stops it. A restart skips the uploads that were
-    accepted, unless their content has changed since.
-    """
-    delivery = Delivery(
-        IMPORT, sender, f"{target}/outcomes", ["split_no", "upload_no", "digest"], stop_on_error=True, keep_bodies=False
-    )
-    uploads = stage_by(csv_uploads(table, splits, key), "split_no")
+    staging = OwnFolder(spark, target, "_uploads-")
+    send_file = partial(_send_file, sender=sender, folder_uri=staging.uri)
+    delivery = Delivery(IMPORT, send_file, f"{target}/outcomes", ["split_no", "digest"], stop_on_error=True)
     unsent = delivery.unsent(uploads)
-    for split_no in range(splits):
-        delivery.send(unsent.where(F.col("split_no") == split_no))
+    try:
+        files = unsent.withColumns({"header": F.lit(csv_header(content)), "row_count": F.col("record_count")})
+        write_files(lines.select("*", path), files, staging.uri, position="split_position")
+        for split_no in range(splits):
+            delivery.send(unsent.where(F.col("split_no") == split_no))
+    finally:
+        staging.remove()
     return delivery.outcomes(uploads)
 
 
 def summarize_splits(outcomes: DataFrame) -> DataFrame:
-    """Per split: what the service says that it received, and the status of its first refused upload, if any.
-
-    It is an error if the service accepted an upload but counted other records than were sent.
-    """
+    """Per split: its first and last key, what the service says that it received, and its verdict."""
     receipt = parse_json(F.col("answer"), "struct<header: string, records: bigint, keyed_records: bigint>")
-    received = F.col("receipt.records")
-    complaint = F.format_string("Split %d: sent %d records, but %d arrived", "split_no", "record_count", received)
-    checked = F.when(F.col("ok") & (received != F.col("record_count")), F.raise_error(complaint)).otherwise(received)
-    return (
-        outcomes.withColumn("receipt", receipt)
-        .groupBy("split_no")
-        .agg(
-            F.min("first_key").alias("first_record_id"),
-            F.max("last_key").alias("last_record_id"),
-            F.min("receipt.header").alias("header"),
-            F.sum(checked).alias("records_received"),
-            F.sum("receipt.keyed_records").alias("keyed_records"),
-            F.min_by("api_status", F.struct("ok", "upload_no")).try_cast("int").alias("api_status"),
-            F.bool_and("ok").alias("ok"),
-        )
+    return outcomes.withColumn("receipt", receipt).selectExpr(
+        "split_no",
+        "first_key AS first_record_id",
+        "last_key AS last_record_id",
+        "receipt.header",
+        "receipt.records AS records_received",
+        "receipt.keyed_records",
+        "try_cast(api_status AS int)",
+        "ok",
     )
 
 
@@ -102,16 +92,19 @@ def ndjson_bodies(rows: DataFrame, fields: Sequence[str], body_size: int, key: s
     if body_size < 1:
         raise ValueError(f"A body must hold at least one record, not {body_size}")
     numbered = number_rows(rows.select(*dict.fromkeys([key, *fields])), [key])
+    lines_in_order = F.sort_array(F.collect_list(F.struct("row_num", "line")))["line"]
     return (
         numbered.withColumn("line", json_record(numbered.select(*fields, "row_num").schema))
         .groupBy(F.expr(f"(row_num - 1) div {body_size}").alias("batch_no"))
-        .agg(F.count("*").alias("record_count"), F.array_join(_lines_in_order(), "\n").alias("body"))
+        .agg(F.count("*").alias("record_count"), F.array_join(lines_in_order, "\n").alias("body"))
         .withColumn("digest", F.xxhash64("body"))
     )
 
 
-def _lines_in_order() -> Column:
-    return F.sort_array(F.collect_list(F.struct("row_num", "line")))["line"]
+def _send_file(request: Mapping[str, Any], sender: Sender, folder_uri: str) -> str | None:
+    store, folder = open_folder(folder_uri)
+    with store.open_input_file(f"{folder}/{request['path']}") as body:
+        return sender({**request, "body": body})
 
 
 @job
@@ -122,17 +115,18 @@ def profile_bulk_delivery(
     table: str = USER_TABLE,
     splits: int = 10,
     sender: Sender = stand_in_csv_import,
+    key: str = "record_id",
 ) -> DataFrame:
     """Once the table is loaded, upload it to the profile service as CSV splits, one after another.
 
-    While the table isn't loaded, nothing is sent and the result is empty.
+    Rows are ordered by their unique ``key``. While the table isn't loaded, nothing is sent and the result is empty.
     """
     source = TableName.parse(table)
     if not is_loaded(read_table(spark, data_dir, "status_polls"), source):
         return spark.createDataFrame([], _SPLIT_SUMMARY)
     target = target or run_folder(spark, "profile_bulk_delivery")
-    rows = read_table(spark, data_dir, source.table_name)
-    return summarize_splits(upload_splits(rows, target, sender, splits, "record_id"))
+    rows = read_source(spark, data_dir, source)
+    return summarize_splits(upload_splits(rows, target, sender, splits, key))
 
 
 @job

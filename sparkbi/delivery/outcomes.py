@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from sparkbi.delivery.answers import ACCEPTED_STATUS, answer_status, is_accepted
+from sparkbi.delivery.answers import ACCEPTED_STATUS, IMPORT, answer_status, is_accepted, is_complete
 from sparkbi.delivery.senders import Sender
-from sparkbi.settings import shuffle_partitions
+from sparkbi.settings import REQUESTS_PER_WAVE, shuffle_partitions
 from sparkbi.storage import Location
-from sparkbi.workspace import SMALL_ROW_GROUPS
+from sparkbi.workspace import SMALL_ROW_GROUPS, stage_by
 
 _CALL_SCHEMA = pa.schema(
     {"answer": pa.string(), "error": pa.string(), "sent_at": pa.timestamp("us"), "latency_ms": pa.int32()}
@@ -34,12 +34,26 @@ class SenderError(RuntimeError):
     """A sender raised in a delivery that doesn't go on after that. The outcomes up to there are stored."""
 
 
+@dataclass(frozen=True)
+class Lanes:
+    """So many tasks that send side by side. SQL expressions give a request's ``lane`` and its ``position`` there.
+
+    Positions count from 0 and stay below ``longest``.
+    """
+
+    count: int
+    lane: str
+    position: str
+    longest: int
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Requests to one ``service``, told apart by the columns ``key``, with their outcomes kept in ``folder``.
 
     An outcome is a request's columns with the ``answer`` or the sender's ``error``, ``sent_at``, ``latency_ms``,
-    and what the answer means: ``api_status`` and ``ok``.
+    and what the answer means: ``api_status`` and ``ok``. A bulk import is ``ok`` only if the service didn't count
+    other records than the request's ``record_count``.
     """
 
     service: str
@@ -47,13 +61,36 @@ class Delivery:
     folder: str
     key: Sequence[str]
     stop_on_error: bool = False
-    keep_bodies: bool = True
 
     def run(self, requests: DataFrame, resend_refused: bool = True) -> DataFrame:
         """Send in parallel what no earlier run has settled, and return one outcome per request."""
         is_restart = self._has_log(requests)
-        sent = self.send(spread(self.unsent(requests, resend_refused), self.key))
-        return self.outcomes(requests) if is_restart else self._read(requests, sent)
+        # Sending takes time per call, so few bytes can be much work, and the number of tasks is fixed.
+        tasks = shuffle_partitions(requests.sparkSession)
+        self.send(self.unsent(requests, resend_refused).repartition(tasks, *self.key))
+        return self.outcomes(requests) if is_restart else self.history(requests)
+
+    def run_in_lanes(self, requests: DataFrame, lanes: Lanes) -> DataFrame:
+        """Like :meth:`run`, but keeping the order within each lane."""
+        is_restart = self._has_log(requests)
+        self.send_in_lanes(self.unsent(requests), lanes)
+        return self.outcomes(requests) if is_restart else self.history(requests)
+
+    def send_in_lanes(self, requests: DataFrame, lanes: Lanes) -> None:
+        """Send every request in waves, each of which takes the next block of every lane.
+
+        A block's outcomes are stored when it ends, so a stop or a lost task repeats at most one block per lane. No
+        wave starts after a sender error that stops the delivery.
+        """
+        size = REQUESTS_PER_WAVE.of(requests.sparkSession)
+        waves = [requests]
+        if lanes.longest > size:
+            staged = stage_by(requests.withColumn("_wave", F.expr(f"({lanes.position}) div {size}")), "_wave")
+            numbers = staged.select("_wave").distinct().orderBy("_wave").toLocalIterator()
+            waves = (staged.where(F.col("_wave") == number).drop("_wave") for (number,) in numbers)
+        for wave in waves:
+            dealt = wave.repartitionById(lanes.count, F.expr(lanes.lane))
+            self.send(dealt.sortWithinPartitions(F.expr(lanes.position)))
 
     def history(self, requests: DataFrame) -> DataFrame:
         """Every outcome that is stored so far for requests of this shape."""
@@ -69,15 +106,14 @@ class Delivery:
         settled = history.where("ok") if resend_refused else history
         return requests.join(settled, list(self.key), "anti")
 
-    def send(self, requests: DataFrame) -> str:
-        """Send every request, those of one partition in their order, and return the folder of the outcomes."""
+    def send(self, requests: DataFrame) -> None:
+        """Send every request, those of one partition in their order, and store the outcomes."""
         folder = f"{self.folder}/{uuid4().hex}"
         observation = Observation()
         calls = self._calls(requests).observe(observation, F.min("error").alias("error"))
         calls.write.options(**SMALL_ROW_GROUPS, **_COMMIT_PER_TASK).parquet(folder)
         if self.stop_on_error and observation.get["error"]:
             raise SenderError(observation.get["error"])
-        return folder
 
     def outcomes(self, requests: DataFrame) -> DataFrame:
         """The outcome that stands for each sent request: its latest accepted one, or else its latest."""
@@ -89,7 +125,7 @@ class Delivery:
         return Location(requests.sparkSession, self.folder).exists()
 
     def _calls(self, requests: DataFrame) -> DataFrame:
-        call = partial(_call_sender, sender=self.sender, stop_on_error=self.stop_on_error, keep_bodies=self.keep_bodies)
+        call = partial(_call_sender, sender=self.sender, stop_on_error=self.stop_on_error)
         calls = requests.mapInArrow(call, self._call_schema(requests))
         return calls.withColumn("service", F.lit(self.service)).withColumns(self._verdicts)
 
@@ -97,25 +133,20 @@ class Delivery:
     def _verdicts(self) -> dict[str, Column]:
         answer = F.col("answer")
         status = answer_status(answer) if self.service in ACCEPTED_STATUS else F.lit(None).cast("bigint")
-        return {"api_status": status, "ok": is_accepted(F.col("service"), answer)}
+        ok = is_accepted(F.col("service"), answer)
+        if self.service == IMPORT:
+            ok &= is_complete(answer, F.col("record_count"))
+        return {"api_status": status, "ok": ok}
 
     def _call_schema(self, requests: DataFrame) -> StructType:
-        kept = [field for field in requests.schema if self.keep_bodies or field.name != "body"]
-        return StructType([*kept, *from_arrow_schema(_CALL_SCHEMA, prefer_timestamp_ntz=True)])
+        return StructType([*requests.schema, *from_arrow_schema(_CALL_SCHEMA, prefer_timestamp_ntz=True)])
 
     def _read(self, requests: DataFrame, folder: str) -> DataFrame:
         schema = self._call_schema(requests).add("service", "string").add("api_status", "long").add("ok", "boolean")
         return requests.sparkSession.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def spread(requests: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal requests out to a fixed number of tasks. Sending takes time per call, so few bytes can be much work."""
-    return requests.repartition(shuffle_partitions(requests.sparkSession), *by)
-
-
-def _call_sender(
-    batches: Iterable[pa.RecordBatch], sender: Sender, stop_on_error: bool, keep_bodies: bool
-) -> Iterator[pa.RecordBatch]:
+def _call_sender(batches: Iterable[pa.RecordBatch], sender: Sender, stop_on_error: bool) -> Iterator[pa.RecordBatch]:
     stopped = False
     for batch in batches:
         calls = []
@@ -131,6 +162,6 @@ def _call_sender(
             if error and stop_on_error:
                 stopped = True
                 break
-        sent = (batch if keep_bodies else batch.drop_columns("body")).slice(0, len(calls))
+        sent = batch.slice(0, len(calls))
         outcomes = pa.RecordBatch.from_pylist(calls, _CALL_SCHEMA)
         yield pa.record_batch([*sent.columns, *outcomes.columns], names=[*sent.schema.names, *outcomes.schema.names])

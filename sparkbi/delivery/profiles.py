@@ -1,6 +1,5 @@
 """What the services know of each user: the merged profile store, and the changes from day to day."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,21 +28,23 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataF
 def merge_snapshots(users: DataFrame, target: str) -> DataFrame:
     """Upsert the daily snapshots into the store ``profiles``, one commit per day, and return the store.
 
-    The store notes each day's highest merged ``record_id``. Ids rise with load order, so a restart merges just
-    the days, or the late rows of a day, that it hasn't seen.
+    The store notes each merged day's number of rows and a checksum of their ids. A restart merges the days that it
+    hasn't seen, and all of a day again if rows have arrived for it since, in whatever order. That counts nothing twice,
+    because a profile keeps its number of upserts day by day.
     """
-    upserts = users.where(is_filled(F.col("external_id"))).selectExpr(
-        "external_id", "* EXCEPT (external_id)", "table_partition AS first_partition", "1L AS upsert_count"
-    )
-    store = MergedTable(users.sparkSession, f"{target}/profiles", upserts.schema, _merge_profiles)
-    day = F.col("table_partition").cast("string")
-    merged_up_to = F.try_element_at(F.from_json(F.lit(json.dumps(store.notes)), "map<string, bigint>"), day)
-    due = upserts.where(merged_up_to.isNull() | (F.col("record_id") > merged_up_to)).withColumn("day", day)
+    upserts = users.where(is_filled(F.col("external_id"))).selectExpr("*", "string(table_partition) AS day")
+    counts = F.array(F.struct(F.min("table_partition").alias("day"), F.count("*").alias("upserts")))
+    daily = newest_rows(upserts, ["day", "external_id"], daily_counts=counts)
+    store = MergedTable(users.sparkSession, f"{target}/profiles", daily.drop("day").schema, _merge_profiles)
     # One row per calendar day.
-    last_ids = dict(sorted(due.groupBy("day").agg(F.max("record_id")).collect()))
-    if last_ids:
-        store.upsert_each(_merge_profiles(due, ["day", "external_id"]), "day", last_ids)
-    return store.read()
+    days = sorted(upserts.groupBy("day").agg(F.count("*"), F.bit_xor(F.xxhash64("record_id"))).collect())
+    if due := {day: state for day, *state in days if store.notes.get(day) != state}:
+        store.upsert_each(daily.where(F.col("day").isin(*due)), "day", due)
+    return store.read().selectExpr(
+        "* EXCEPT (daily_counts)",
+        "array_min(daily_counts.day) AS first_partition",
+        "aggregate(daily_counts.upserts, 0L, (total, upserts) -> total + upserts) AS upsert_count",
+    )
 
 
 def snapshot_changes(users: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -79,8 +80,11 @@ def snapshot_changes(users: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -
     )
 
 
-def _merge_profiles(upserts: DataFrame, keys: Sequence[str] = ("external_id",)) -> DataFrame:
-    return newest_rows(upserts, keys, first_partition=F.min("first_partition"), upsert_count=F.sum("upsert_count"))
+def _merge_profiles(profiles: DataFrame) -> DataFrame:
+    """Of the counts that several merges of one day left, the highest stands."""
+    counts = F.sort_array(F.flatten(F.collect_list("daily_counts")))
+    highest = F.expr("filter(daily_counts, (count, place) -> NOT count.day <=> get(daily_counts, place + 1).day)")
+    return newest_rows(profiles, ["external_id"], daily_counts=counts).withColumn("daily_counts", highest)
 
 
 @job

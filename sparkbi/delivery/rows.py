@@ -1,6 +1,5 @@
 """Deliveries with one request per row."""
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -9,20 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkbi.delivery.answers import PROFILE, TRACK, USER_DAY
-from sparkbi.delivery.outcomes import Delivery, spread
+from sparkbi.delivery.outcomes import Delivery, Lanes
 from sparkbi.delivery.senders import Sender, stand_in_profile, stand_in_track
 from sparkbi.functions.json_text import json_record
 from sparkbi.functions.text import is_filled
 from sparkbi.operators.numbering import number_rows, split_rows
 from sparkbi.readiness.polls import TableName, is_loaded
 from sparkbi.registry import job
-from sparkbi.settings import REQUESTS_PER_WAVE
+from sparkbi.settings import shuffle_partitions
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.tables import read_table
-from sparkbi.workspace import run_folder, stage_by
+from sparkbi.sources.warehouse import read_source
+from sparkbi.workspace import run_folder
 
 USER_TABLE = "core-prod.outbound.user_attributes"
 
+_PLACE = ("row_num", "split_no", "split_position")
+
 
 def track_payload(attributes: StructType, full_envelope: bool = False) -> Column:
     """A row as the row service takes it; the full envelope also has empty events and purchases."""
@@ -42,28 +44,27 @@ def upsert_rows(
     """Number and split a table, upsert every row or those of one split, and return an outcome for each.
 
     Rows are ordered and recognised by their unique ``key``, or by all of their values if there is none.
+    The splits run side by side, and each sends its rows in order, so that a user's later row wins within a split.
     Refusals and sender errors are recorded and the run goes on. A restart sends only what wasn't accepted.
     ``shown`` names further columns to keep with the outcomes.
     """
     keys = [key] if key else []
     numbered = split_rows(table, keys or table.columns, splits, only_split)
     body = track_payload(numbered.drop("split_no", "split_position").schema)
-    requests = numbered.select(*keys, *shown, "row_num", "split_no", body.alias("body"))
-    return Delivery(TRACK, sender, f"{target}/outcomes", [key or "body"]).run(requests)
+    requests = numbered.select(*dict.fromkeys([*keys, *shown, *_PLACE]), body.alias("body"))
+    delivery = Delivery(TRACK, sender, f"{target}/outcomes", [key or "body"])
+    return delivery.run_in_lanes(requests, _split_lanes(table, splits))
 
 
-def patch_profiles(table: DataFrame, target: str, sender: Sender, splits: int) -> DataFrame:
+def patch_profiles(table: DataFrame, target: str, sender: Sender, splits: int, key: str = "record_id") -> DataFrame:
     """Send every row to its user's profile, and return an outcome for each. A sender error stops the run.
 
     Rows without a ``user_id`` keep their numbers, but go to the report ``unsent_rows`` instead.
     """
-    numbered = split_rows(table, ["record_id"], splits)
+    numbered = split_rows(table, [key], splits)
     user = F.col("user_id")
     requests = numbered.select(
-        "record_id",
-        user,
-        "row_num",
-        "split_no",
+        *dict.fromkeys([key, "user_id", *_PLACE]),
         F.when(is_filled(user), F.concat(F.lit("/"), user, F.lit("/profile"))).alias("path"),
         json_record(numbered.drop("split_no", "split_position").schema).alias("body"),
     )
@@ -71,8 +72,8 @@ def patch_profiles(table: DataFrame, target: str, sender: Sender, splits: int) -
     def send_if_addressed(request: Mapping[str, Any]) -> str | None:
         return sender(request) if request["path"] else None
 
-    delivery = Delivery(PROFILE, send_if_addressed, f"{target}/outcomes", ["record_id"], stop_on_error=True)
-    outcomes = delivery.run(requests)
+    delivery = Delivery(PROFILE, send_if_addressed, f"{target}/outcomes", [key], stop_on_error=True)
+    outcomes = delivery.run_in_lanes(requests, _split_lanes(table, splits))
     save_report(outcomes.where("path IS NULL").select(*requests.columns), target, "unsent_rows")
     return outcomes
 
@@ -83,18 +84,21 @@ def resend_users(table: DataFrame, users: Sequence[str], target: str, sender: Se
     Order means that one user's rows can't go out in parallel. Sending in waves bounds what a task takes on,
     and what it repeats if it is lost, however many rows a user has.
     """
-    wave_size = REQUESTS_PER_WAVE.of(table.sparkSession)
-    numbered = number_rows(table.where(F.col("external_id").isin(list(users))), ["record_id"], name="send_no")
+    selected = table.where(F.col("external_id").isin(list(users)))
+    numbered = number_rows(selected, ["record_id"], name="send_no")
     body = track_payload(table.schema, full_envelope=True).alias("body")
-    wave_no = F.expr(f"(send_no - 1) div {wave_size}").alias("wave_no")
-    requests = stage_by(numbered.select("record_id", *USER_DAY, "send_no", body, wave_no), "wave_no")
+    requests = numbered.select("record_id", *USER_DAY, "send_no", body)
     delivery = Delivery(TRACK, sender, f"{target}/outcomes", ["record_id"])
-    for number in range(max(math.ceil(requests.count() / wave_size), 1)):
-        wave = requests.where(F.col("wave_no") == number)
-        delivery.send(spread(wave, ["external_id"]).sortWithinPartitions("send_no"))
+    lanes = max(min(len(users), shuffle_partitions(table.sparkSession)), 1)
+    delivery.send_in_lanes(requests, Lanes(lanes, f"pmod(hash(external_id), {lanes})", "send_no - 1", selected.count()))
     return delivery.outcomes(requests)
 
 
+def _split_lanes(table: DataFrame, splits: int) -> Lanes:
+    rows = table.count()
+    return Lanes(max(min(splits, rows), 1), "split_no", "split_position", -(-rows // splits))
+
+
 @job
 def attribute_row_delivery(
     spark: SparkSession,
@@ -104,29 +108,37 @@ def attribute_row_delivery(
     splits: int = 10,
     sender: Sender = stand_in_track,
     only_split: int | None = None,
+    key: str = "record_id",
 ) -> DataFrame:
     """Once the table is loaded, number it, cut it into splits and upsert every row into the row service.
 
-    While the table isn't loaded, nothing is sent and the result is empty.
+    Rows are ordered by their unique ``key``. While the table isn't loaded, nothing is sent and the result is empty.
     """
     source = TableName.parse(table)
     if not is_loaded(read_table(spark, data_dir, "status_polls"), source):
-        columns = "record_id bigint, external_id string, row_num bigint, split_no int, payload string, ok boolean"
+        columns = f"{key} bigint, external_id string, row_num bigint, split_no int, payload string, ok boolean"
         return spark.createDataFrame([], columns)
-    rows = read_table(spark, data_dir, source.table_name)
+    rows = read_source(spark, data_dir, source)
     target = target or run_folder(spark, "attribute_row_delivery")
-    outcomes = upsert_rows(rows, target, sender, splits, "record_id", ["external_id"], only_split)
-    return outcomes.selectExpr("record_id", "external_id", "row_num", "split_no", "body AS payload", "ok")
+    outcomes = upsert_rows(rows, target, sender, splits, key, ["external_id"], only_split)
+    return outcomes.selectExpr(key, "external_id", "row_num", "split_no", "body AS payload", "ok")
 
 
 @job
 def profile_patch_delivery(
-    spark: SparkSession, data_dir: str, target: str | None = None, splits: int = 3, sender: Sender = stand_in_profile
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    splits: int = 3,
+    sender: Sender = stand_in_profile,
+    table: str = USER_TABLE,
+    key: str = "record_id",
 ) -> DataFrame:
     """Update the profile service with one request per user record, and keep each outcome."""
     target = target or run_folder(spark, "profile_patch_delivery")
-    return patch_profiles(read_table(spark, data_dir, "user_attributes"), target, sender, splits).selectExpr(
-        "record_id", "row_num", "split_no", "path AS request_path", "body", "try_cast(api_status AS int)", "ok"
+    rows = read_source(spark, data_dir, TableName.parse(table))
+    return patch_profiles(rows, target, sender, splits, key).selectExpr(
+        key, "row_num", "split_no", "path AS request_path", "body", "try_cast(api_status AS int)", "ok"
     )
 
 

@@ -1,32 +1,36 @@
 """Senders: whatever takes one request and returns the text of the service's answer.
 
 A request is a mapping with the ``body`` to send, a ``path`` where the service needs one, and the columns that
-identify it. Senders are called inside tasks, so they must be picklable. They raise if no answer came.
+identify it. The body is text, or a seekable binary stream for a file. Senders are called inside tasks, so they must be
+picklable. They raise if no answer came.
 """
 
+import csv
+import io
 import json
 import os
+import sys
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property, partial
+from http.client import HTTPConnection, HTTPSConnection
+from itertools import chain
 from typing import Any
-from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import Request, urlopen
+from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import csv
-
 Sender = Callable[[Mapping[str, Any]], str | None]
 
+_SEND_BYTES = 1024 * 1024
+
 
 @dataclass(frozen=True)
 class HttpSender:
-    """Sends each request to ``url``, which may hold request columns such as ``{user_id}``.
+    """Sends each request to ``url``, whose path and query may hold request columns such as ``{user_id}``.
 
     ``authorization_variable`` names the executors' environment variable that holds the ``Authorization``
     header, so that no secret enters a Spark plan. With ``upload_field`` the body goes as a file in a form.
+    A task keeps its connection open, and repeats a request once if the server has closed it meanwhile.
     """
 
     url: str
@@ -37,26 +41,42 @@ class HttpSender:
     timeout_seconds: float = 60
 
     def __call__(self, request: Mapping[str, Any]) -> str:
+        was_open = self._connection.sock is not None
         try:
-            with urlopen(self.prepare(request), timeout=self.timeout_seconds) as response:
-                return response.read().decode(errors="replace")
-        except HTTPError as refusal:
-            return refusal.read().decode(errors="replace")
-
-    def prepare(self, request: Mapping[str, Any]) -> Request:
-        """The HTTP request for one row or upload."""
-        body, content_type = request["body"], self.content_type
+            return self._exchange(request)
+        except ConnectionError:
+            if not was_open:
+                raise
+            return self._exchange(request)
+
+    @cached_property
+    def _connection(self) -> HTTPConnection:
+        address = urlsplit(self.url)
+        kind = {"http": HTTPConnection, "https": HTTPSConnection}[address.scheme]
+        return kind(address.netloc, timeout=self.timeout_seconds)
+
+    def _exchange(self, request: Mapping[str, Any]) -> str:
+        body = io.BytesIO(request["body"].encode()) if isinstance(request["body"], str) else request["body"]
+        opening, closing, headers = b"", b"", {"Content-Type": self.content_type}
         if self.upload_field:
             boundary = uuid4().hex
             disposition = f'Content-Disposition: form-data; name="{self.upload_field}"; filename="upload.csv"'
-            body = f"--{boundary}\r\n{disposition}\r\nContent-Type: {content_type}\r\n\r\n{body}\r\n--{boundary}--\r\n"
-            content_type = f"multipart/form-data; boundary={boundary}"
-        values = {name: quote(str(value), safe="") for name, value in request.items() if name != "body"}
-        prepared = Request(self.url.format_map(values), body.encode(), method=self.method)
-        prepared.add_header("Content-Type", content_type)
+            opening = f"--{boundary}\r\n{disposition}\r\nContent-Type: {self.content_type}\r\n\r\n".encode()
+            closing = f"\r\n--{boundary}--\r\n".encode()
+            headers["Content-Type"] = f"multipart/form-data; boundary={boundary}"
+        headers["Content-Length"] = str(len(opening) + body.seek(0, os.SEEK_END) + len(closing))
         if self.authorization_variable:
-            prepared.add_unredirected_header("Authorization", os.environ[self.authorization_variable])
-        return prepared
+            headers["Authorization"] = os.environ[self.authorization_variable]
+        values = {name: quote(str(value), safe="") for name, value in request.items() if name != "body"}
+        path = urlsplit(self.url)._replace(scheme="", netloc="").geturl().format_map(values)
+        body.seek(0)
+        blocks = chain([opening], iter(partial(body.read, _SEND_BYTES), b""), [closing])
+        try:
+            self._connection.request(self.method, path, blocks, headers)
+            return self._connection.getresponse().read().decode(errors="replace")
+        except Exception:
+            self._connection.close()
+            raise
 
 
 def stand_in_track(request: Mapping[str, Any]) -> str:
@@ -79,16 +99,13 @@ def stand_in_profile(request: Mapping[str, Any]) -> str:
 
 def stand_in_csv_import(request: Mapping[str, Any]) -> str:
     """For dry runs: the bulk import, which parses a CSV upload and tells what it found."""
-    body = request["body"].encode()
-    upload = csv.read_csv(
-        pa.BufferReader(body),
-        csv.ReadOptions(use_threads=False, block_size=len(body) + 1),
-        csv.ParseOptions(newlines_in_values=True),
-        csv.ConvertOptions(column_types={"user_id": pa.string()}),
-    )
-    keyed = pc.sum(pc.not_equal(upload["user_id"], ""), min_count=0).as_py() if "user_id" in upload.schema.names else 0
-    answer = {"header": ",".join(upload.column_names), "records": upload.num_rows, "keyed_records": keyed}
-    return json.dumps({"status": 202 if upload.num_rows else 400, **answer})
+    csv.field_size_limit(sys.maxsize)
+    upload = csv.DictReader(io.TextIOWrapper(request["body"], "utf-8", newline=""), strict=True)
+    records = keyed = 0
+    for record in upload:
+        records, keyed = records + 1, keyed + bool(record.get("user_id"))
+    answer = {"header": ",".join(upload.fieldnames), "records": records, "keyed_records": keyed}
+    return json.dumps({"status": 202 if records else 400, **answer})
 
 
 def stand_in_ndjson_import(request: Mapping[str, Any]) -> str:

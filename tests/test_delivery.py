@@ -2,8 +2,9 @@ import email
 import io
 import json
 import os
+from datetime import date
 from pathlib import Path
-from urllib.error import HTTPError
+from unittest import mock
 
 import pytest
 
@@ -86,21 +87,71 @@ def test_splits_go_in_order_and_a_restart_skips_accepted_ones(spark, loaded, tar
     assert calls.take("split_no", "record_count") == [(1, 3), (2, 2), (3, 2)]
 
 
-def test_a_large_split_goes_as_several_uploads(spark, loaded, target, calls):
-    data_dir = loaded.add("user_attributes", [user(n) for n in range(9)])
-    with spark_settings(spark, {"spark.sparkbi.rowsPerUpload": 2}):
-        summary = profile_bulk_delivery(
-            spark, data_dir, target, splits=2, sender=calls.around(senders.stand_in_csv_import)
-        )
-    assert calls.take("split_no") == [0, 0, 0, 1, 1]
-    assert rows_of(summary, "split_no", "records_received") == [(0, 5), (1, 4)]
-
-
-def test_an_upload_that_arrives_short_is_an_error(spark, loaded, target):
-    data_dir = loaded.add("user_attributes", [user(1), user(2)])
-    summary = profile_bulk_delivery(spark, data_dir, target, splits=1, sender=lambda _: '{"status": 202, "records": 1}')
-    with pytest.raises(Exception, match="Split 0: sent 2 records, but 1 arrived"):
-        summary.collect()
+def test_a_large_table_makes_exactly_one_upload_per_split(spark, target, calls):
+    table = spark.range(120_003).selectExpr("id", "string(id) AS user_id")
+    outcomes = upload_splits(table, target, calls.around(senders.stand_in_csv_import), 10, "id")
+    uploads = calls.take("split_no", "body")
+    assert [split_no for split_no, _ in uploads] == list(range(10))
+    assert [row for _, body in uploads for row in body.split()[1:]] == [f"{n},{n},{n + 1}" for n in range(120_003)]
+    assert rows_of(outcomes, "record_count", "ok") == [(12_000, True)] * 7 + [(12_001, True)] * 3
+    assert os.listdir(target) == ["outcomes"]
+
+
+def test_an_upload_that_arrives_short_is_not_accepted_and_goes_again(spark, loaded, target, calls):
+    data_dir = loaded.add("user_attributes", [user(1), user(2), user(3)])
+    short = profile_bulk_delivery(spark, data_dir, target, splits=2, sender=lambda _: '{"status": 202, "records": 1}')
+    assert rows_of(short, "split_no", "records_received", "api_status", "ok") == [(0, 1, 202, False), (1, 1, 202, True)]
+    again = profile_bulk_delivery(spark, data_dir, target, splits=2, sender=calls.around(senders.stand_in_csv_import))
+    assert calls.take("split_no") == [0]
+    assert rows_of(again, "split_no", "records_received", "ok") == [(0, 2, True), (1, 1, True)]
+
+
+@pytest.mark.parametrize("wave_size", [10_000, 9])
+def test_each_split_sends_its_rows_in_order(spark, loaded, target, calls, wave_size):
+    data_dir = loaded.add("user_attributes", [user(n * 7919 % 50 * 40_000) for n in range(50)])
+    with spark_settings(spark, {"spark.sparkbi.requestsPerWave": wave_size}):
+        attribute_row_delivery(spark, data_dir, target, splits=2, sender=calls.around(senders.stand_in_track))
+    by_split = sorted(calls.take("split_no", "row_num"), key=lambda sent: sent[0])
+    assert by_split == [(n // 25, n + 1) for n in range(50)]
+
+
+def test_a_stop_within_a_split_repeats_at_most_its_open_block(spark, loaded, target, calls):
+    def dying(request):
+        if request["row_num"] == 13:
+            raise SystemExit("executor lost")
+        return senders.stand_in_track(request)
+
+    data_dir = loaded.add("user_attributes", [user(n) for n in range(40)])
+    with spark_settings(spark, {"spark.sparkbi.requestsPerWave": 5}):
+        with pytest.raises(Exception, match="executor lost"):
+            attribute_row_delivery(spark, data_dir, target, splits=2, sender=dying)
+        result = attribute_row_delivery(spark, data_dir, target, splits=2, sender=calls.around(senders.stand_in_track))
+    assert {*range(11, 21), *range(36, 41)} <= set(calls.take("row_num")) <= {*range(11, 21), *range(31, 41)}
+    assert rows_of(result, "row_num", "ok") == [(n, True) for n in range(1, 41)]
+
+
+def test_no_block_starts_after_a_fatal_sender_error(spark, tables, target, calls):
+    data_dir = tables.add("user_attributes", [user(n) for n in range(40)])
+    sender = calls.around(senders.stand_in_profile, lambda request: request["row_num"] == 1)
+    with spark_settings(spark, {"spark.sparkbi.requestsPerWave": 3}), pytest.raises(SenderError):
+        profile_patch_delivery(spark, data_dir, target, 2, sender)
+    assert sorted(calls.take("row_num")) == [1, 21, 22, 23]
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (attribute_row_delivery, [(7, "x"), (9, "z")]),
+        (profile_patch_delivery, [(7, 1), (9, 2)]),
+        (profile_bulk_delivery, [(0, 7), (1, 9)]),
+    ],
+)
+def test_any_warehouse_table_is_delivered_by_its_own_key(spark, tables, target, job, expected):
+    rows = [(9, "marts", "z"), (8, "other", "y"), (7, "marts", "x")]
+    tables.add("warehouse_rows", [(row_id, "core-prod", dataset, "stores", key, key) for row_id, dataset, key in rows])
+    data_dir = tables.add("status_polls", [poll(1, "stores", dataset="marts")])
+    result = job(spark, data_dir, target, splits=2, table="core-prod.marts.stores", key="row_id")
+    assert [row[:2] for row in rows_of(result)] == expected
 
 
 def test_patches_skip_rows_without_a_user_and_stop_on_a_sender_error(spark, tables, target, calls):
@@ -176,6 +227,17 @@ def test_the_profile_store_continues_after_a_stop_and_takes_late_rows(spark, tab
     assert stored(target, "_reports/rows_without_key", "record_id") == [(4,)]
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_any_arrival_order_of_a_day_gives_the_same_store(spark, tables, target, order):
+    files = [[user(5, "b"), user(6, "a", country="early")], [user(2, "a", -1)], [user(10, "a", country="last")]]
+    for number in order:
+        store = profile_store_upsert(spark, tables.add("user_attributes", files[number]), target)
+    assert rows_of(store, "external_id", "record_id", "country", "first_partition", "upsert_count") == [
+        ("a", 10, "last", date(2022, 9, 11), 3),
+        ("b", 5, None, date(2022, 9, 12), 1),
+    ]
+
+
 def test_a_long_backfill_is_compacted_once(spark, tables, target):
     data_dir = tables.add("user_attributes", [user(n, str(n % 3), -n) for n in range(40)])
     assert_as_stated(profile_store_upsert(spark, data_dir, target), profile_store_upsert, data_dir)
@@ -193,26 +255,41 @@ def test_changes_are_written_per_day_with_their_current_values(spark, tables, ta
     }
 
 
-def test_http_requests_quote_their_path_and_take_the_secret_from_the_environment(monkeypatch):
+@pytest.fixture
+def connect(monkeypatch):
+    """Takes the place of connecting. The one connection answers every request with a refusal."""
+    connect = mock.Mock()
+    connect.return_value.getresponse.return_value.read.return_value = REFUSAL.encode()
+    monkeypatch.setattr(senders, "HTTPSConnection", connect)
+    return connect
+
+
+def test_http_requests_share_a_connection_and_take_the_secret_from_the_environment(monkeypatch, connect):
     # The token is made up for the test.
     monkeypatch.setenv("PROFILE_AUTHORIZATION", "Bearer made-up")
     sender = senders.HttpSender(
         "https://example.com/{user_id}/profile", "PATCH", authorization_variable="PROFILE_AUTHORIZATION"
     )
-    request = sender.prepare({"user_id": "../a b", "body": "é"})
-    assert (request.method, request.full_url) == ("PATCH", "https://example.com/..%2Fa%20b/profile")
-    assert (request.data, request.get_header("Authorization")) == ("é".encode(), "Bearer made-up")
+    assert [sender({"user_id": "../a b", "body": "é"}) for _ in range(2)] == [REFUSAL] * 2
+    connect.assert_called_once_with("example.com", timeout=60)
+    method, path, blocks, headers = connect.return_value.request.call_args.args
+    assert (method, path, b"".join(blocks)) == ("PATCH", "/..%2Fa%20b/profile", "é".encode())
+    assert (headers["Authorization"], headers["Content-Length"]) == ("Bearer made-up", "2")
 
 
-def test_http_uploads_are_form_files_and_refusals_are_answers(monkeypatch):
-    def refuse(request, timeout):
-        form = email.message_from_bytes(
-            f"Content-Type: {request.get_header('Content-type')}\n\n".encode() + request.data
-        )
+def test_http_uploads_are_form_files_and_go_again_if_the_connection_was_closed(connect):
+    uploads = []
+
+    def receive(method, path, blocks, headers):
+        content = b"".join(blocks)
+        assert len(content) == int(headers["Content-Length"])
+        form = email.message_from_bytes(f"Content-Type: {headers['Content-Type']}\n\n".encode() + content)
         [upload] = form.get_payload()
-        assert (upload.get_param("name", header="content-disposition"), upload.get_payload()) == ("file", "a,b\n")
-        raise HTTPError(request.full_url, 503, "Busy", {}, io.BytesIO(REFUSAL.encode()))
+        uploads.append((upload.get_param("name", header="content-disposition"), upload.get_payload()))
+        if len(uploads) == 1:
+            raise ConnectionResetError
 
-    monkeypatch.setattr(senders, "urlopen", refuse)
+    connect.return_value.request.side_effect = receive
     sender = senders.HttpSender("https://example.com", content_type="text/csv", upload_field="file")
-    assert sender({"body": "a,b\n"}) == REFUSAL
+    assert sender({"body": io.BytesIO(b"a,b\n")}) == REFUSAL
+    assert uploads == [("file", "a,b\n")] * 2

@@ -71,7 +71,7 @@ def test_the_model_does_as_well_as_the_obvious_rule_on_unseen_days(spark, data_r
     ).to_pydict()
     labels = np.array(unseen["rejected"])
     auc = roc_auc([risk[record_id] for record_id in unseen["record_id"]], labels)
-    assert auc >= roc_auc(unseen["rule"], labels) - 0.03
+    assert auc >= roc_auc(unseen["rule"], labels) - 0.03 > 0.5
     assert all(0 <= value <= 1 for value in risk.values())
     assert stored(target, "_reports/model_quality") == [(len(labels), labels.sum(), pytest.approx(auc))]
 
