@@ -36,7 +36,7 @@ def own_folder() -> Column:
 
 
 def plan_attachments(jobs: DataFrame, objects: DataFrame) -> DataFrame:
-    """One row per job and stored file that its mail carries."""
+    """One row per job and stored file that its mail carries. Objects may say what they are ``stored_as``."""
     file_name = F.col("file_name")
     mailed = objects.withColumn("file_name", base_name(F.col("object_name"))).where(
         extension(file_name).isin(*MAILED_EXTENSIONS)
@@ -50,6 +50,7 @@ def plan_attachments(jobs: DataFrame, objects: DataFrame) -> DataFrame:
         "size_bytes",
         "recipients",
         "subject",
+        *{"stored_as"}.intersection(objects.columns),
     )
 
 

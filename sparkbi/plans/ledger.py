@@ -1,13 +1,18 @@
 """The stored record of how configured jobs have ended, from which a stopped run continues."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbi.sinks.merged_table import MergedTable
+from sparkbi.storage import Location
 
 _SCHEMA = """
-    job_id string, step int, ended_at timestamp, outcome string, detail string, done_count bigint, failed_count bigint
+    job_id string, step int, ended_at timestamp, outcome string, detail string, done_count bigint, failed_count bigint,
+    attempt string
 """
+_FILES_SCHEMA = "job_id string, path string, stored_as string, size_bytes bigint, attempt string"
 
 
 def job_id() -> Column:
@@ -26,20 +31,32 @@ def tally(items: GroupedData, failure: Column) -> DataFrame:
 
 
 class Ledger:
-    """The latest outcome of each ``job_id``."""
+    """The latest outcome of each ``job_id`` on one run date, with the files that it wrote."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._files = spark, f"{folder}/files"
         self._table = MergedTable(spark, folder, _SCHEMA, _latest_entries)
 
     def entries(self) -> DataFrame:
         return self._table.read().drop("step")
 
+    def files(self) -> DataFrame:
+        """``job_id``, ``path``, ``stored_as`` and ``size_bytes`` of what each job wrote in its latest attempt."""
+        if not Location(self._spark, self._files).exists():
+            return self._spark.createDataFrame([], _FILES_SCHEMA).limit(0)
+        written = self._spark.read.schema(_FILES_SCHEMA).parquet(self._files, recursiveFileLookup=True)
+        return written.join(self.entries(), ["job_id", "attempt"], "semi")
+
     def unfinished(self, jobs: DataFrame) -> DataFrame:
         """The jobs that haven't succeeded yet."""
         return jobs.join(self.entries().where("outcome = 'succeeded'"), "job_id", "anti")
 
-    def record(self, results: DataFrame, stopped_as: str = "failed") -> None:
-        """Note each job's tally, or the ``problem`` that stopped it."""
+    def record(self, results: DataFrame, stopped_as: str = "failed", files: DataFrame | None = None) -> None:
+        """Note each job's tally, or the ``problem`` that stopped it, and the ``files`` that the jobs wrote."""
+        attempt = uuid4().hex
+        if files is not None:
+            written = files.select("job_id", "path", "stored_as", "size_bytes", F.lit(attempt).alias("attempt"))
+            written.where("stored_as IS NOT NULL").write.parquet(f"{self._files}/{attempt}")
         outcome = (
             F.when(F.col("problem").isNotNull(), stopped_as)
             .when(F.col("failed_count") == 0, "succeeded")
@@ -49,6 +66,7 @@ class Ledger:
         step = self._table.step + 1
         entry = {
             "step": F.lit(step),
+            "attempt": F.lit(attempt),
             "ended_at": F.current_timestamp(),
             "outcome": outcome,
             "detail": F.coalesce("problem", "detail"),
@@ -64,5 +82,5 @@ class Ledger:
 
 
 def _latest_entries(entries: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("step", "ended_at", "outcome", "detail", "done_count", "failed_count")).alias("latest")
-    return entries.groupBy("job_id").agg(latest).select("job_id", "latest.*")
+    latest = F.max(F.struct("step", "ended_at", "outcome", "detail", "done_count", "failed_count", "attempt"))
+    return entries.groupBy("job_id").agg(latest.alias("latest")).select("job_id", "latest.*")

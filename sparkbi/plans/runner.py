@@ -1,10 +1,12 @@
-"""One run of all configured jobs, with a ledger that lets a stopped run continue."""
+"""One day's run of all configured jobs, with a ledger that lets a stopped run continue."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +17,17 @@ from sparkbi.dashboards.tiles import export_tiles, plan_tile_files
 from sparkbi.delivery.bulk import upload_splits
 from sparkbi.delivery.rows import upsert_rows
 from sparkbi.delivery.senders import Sender, stand_in_csv_import, stand_in_track
-from sparkbi.mail.archives import plan_archives, write_archives
+from sparkbi.functions.json_text import json_constant
 from sparkbi.mail.outbox import mail_jobs, store_attachments
 from sparkbi.plans.configs import CSV_FORMATS, DELIVERY_KINDS, PDF_FORMATS, read_configs, validate_configs
 from sparkbi.plans.ledger import Ledger, job_id, tally
 from sparkbi.readiness.gates import gate_deliveries
+from sparkbi.readiness.polls import TableName
 from sparkbi.registry import job
 from sparkbi.sinks.tables import save_report, save_table
 from sparkbi.sources.folders import list_objects
-from sparkbi.sources.tables import read_table, table_path
-from sparkbi.storage import Location
+from sparkbi.sources.tables import read_table
+from sparkbi.sources.warehouse import TableNotFound, read_source
 from sparkbi.views.workbooks import export_workbooks, view_render_requests
 from sparkbi.workspace import materialize, run_folder, run_together
 
@@ -32,6 +35,13 @@ logger = logging.getLogger(__name__)
 
 _DELIVERIES = {"row_upsert": upsert_rows, "bulk_upload": upload_splits}
 _STAND_INS: Mapping[str, Sender] = {"row_upsert": stand_in_track, "bulk_upload": stand_in_csv_import}
+_RESULTS = "array<struct<job_id: string, problem: string, done_count: bigint, failed_count: bigint, detail: string>>"
+
+# Deliveries keep their own outcomes, so a stop between two ledger entries repeats no call.
+_DELIVERIES_PER_ENTRY = 64
+
+# Columns that tell a table's rows apart and give their order.
+KEY_COLUMNS = ("record_id", "row_id")
 
 
 def stand_in_for(config: Row) -> Sender:
@@ -41,16 +51,17 @@ def stand_in_for(config: Row) -> Sender:
 
 @dataclass(frozen=True)
 class JobRun:
-    """Runs jobs over the tables in ``data_dir``. Report jobs of a kind share one pass over their data."""
+    """Runs jobs over the tables in ``data_dir``. Report jobs of a kind share one pass over their data.
+
+    ``target`` takes the ledger, outcomes and manifests of one run date. Reports go to ``<storage>/<bucket>/``.
+    """
 
     spark: SparkSession
     data_dir: str
     target: str
+    storage: str
     sender_for: Callable[[Row], Sender] = stand_in_for
-
-    @property
-    def storage(self) -> str:
-        return f"{self.target}/storage"
+    keys: Sequence[str] = KEY_COLUMNS
 
     def run(self, configs: DataFrame) -> DataFrame:
         """Run every valid job that hasn't succeeded in this target yet, and tell how each job stands."""
@@ -59,8 +70,9 @@ class JobRun:
         runners = {"dashboard": self._run_dashboards, "workbook": self._run_workbooks}
         runners |= dict.fromkeys(DELIVERY_KINDS, self._run_deliveries)
         ledgers = run_together(*(partial(self._run_kind, valid, kind, runner) for kind, runner in runners.items()))
-        jobs = configs.join(reduce(DataFrame.unionByName, ledgers), "job_id", "left")
-        attachments = self._plan_mail(materialize(jobs.where("outcome IN ('succeeded', 'partial')")))
+        jobs = configs.join(reduce(DataFrame.unionByName, map(Ledger.entries, ledgers)), "job_id", "left")
+        files = reduce(DataFrame.unionByName, map(Ledger.files, ledgers))
+        attachments = self._plan_mail(materialize(jobs.where("outcome IN ('succeeded', 'partial')")), files)
         mailed = attachments.groupBy("file_path").agg(F.count("*").alias("attachment_count"))
         summary = jobs.join(mailed, "file_path", "left").selectExpr(
             "file_path",
@@ -77,13 +89,13 @@ class JobRun:
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def _run_kind(self, configs: DataFrame, kind: str, runner: Callable[[DataFrame, Ledger], None]) -> DataFrame:
+    def _run_kind(self, configs: DataFrame, kind: str, runner: Callable[[DataFrame, Ledger], None]) -> Ledger:
         ledger = Ledger(self.spark, f"{self.target}/ledger/{kind}")
         jobs = ledger.unfinished(configs.where(F.col("job_kind") == kind))
         if not jobs.isEmpty():
             with _failing_alone(jobs, ledger):
                 runner(jobs, ledger)
-        return ledger.entries()
+        return ledger
 
     def _run_dashboards(self, jobs: DataFrame, ledger: Ledger) -> None:
         wants_csv, wants_pdf = (F.col("files_format").isin(*formats) for formats in (CSV_FORMATS, PDF_FORMATS))
@@ -95,9 +107,10 @@ class JobRun:
         )
         jobs = with_dashboards(jobs, self._table("report_catalog")).withColumn("problem", problem)
         queries = materialize(plan_tile_files(jobs.where("problem IS NULL"), self._table("dashboard_tiles")))
-        export_tiles(queries, self._table("settlement_lines"), self.storage)
+        _, files = export_tiles(queries, self._table("settlement_lines"), self.storage)
         failure = F.when(~F.col("status").isin("written", "shared"), F.col("status"))
-        ledger.record(jobs.join(tally(queries.groupBy("file_path"), failure), "file_path", "left"))
+        results = jobs.join(tally(queries.groupBy("file_path"), failure), "file_path", "left")
+        ledger.record(results, files=files.join(jobs.select("file_path", "job_id"), "file_path"))
 
     def _run_workbooks(self, jobs: DataFrame, ledger: Ledger) -> None:
         views = export_workbooks(jobs, self._table("report_catalog"), self._table("view_measures"), self.storage)
@@ -107,37 +120,48 @@ class JobRun:
             .when(F.col("path").isNull(), "no_folder")
         )
         results = jobs.join(tally(views.groupBy("file_path"), failure), "file_path", "left")
-        ledger.record(results.withColumn("problem", F.when(F.col("views").isNull(), "unreadable_views")))
+        files = views.withColumn("path", F.col("location")).join(jobs.select("file_path", "job_id"), "file_path")
+        ledger.record(results.withColumn("problem", F.when(F.col("views").isNull(), "unreadable_views")), files=files)
 
     def _run_deliveries(self, jobs: DataFrame, ledger: Ledger) -> None:
         gate = gate_deliveries(jobs, self._table("status_polls"))
         gated = materialize(jobs.join(gate, "file_path", "left").fillna({"ready": False, "message": "no_source_table"}))
         ledger.record_stopped(gated.where("NOT ready"), F.col("message"), "waiting")
-        # Each delivery has a table and a service of its own, so these jobs are started one by one.
-        for config in gated.where("ready").toLocalIterator():
-            this_job = gated.where(F.col("job_id") == config.job_id)
-            with _failing_alone(this_job, ledger):
-                if Location(self.spark, table_path(self.data_dir, config.table_name)).exists():
-                    ledger.record(self._deliver(config))
-                else:
-                    ledger.record_stopped(this_job, "table_not_found")
-
-    def _deliver(self, config: Row) -> DataFrame:
-        folder = f"{self.target}/deliveries/{config.job_id}"
-        table = self._table(config.table_name)
-        key = "record_id" if "record_id" in table.columns else None
-        outcomes = _DELIVERIES[config.job_kind](table, folder, self.sender_for(config), config.splits, key)
-        counts = tally(outcomes.groupBy(), F.when(~F.col("ok"), "refused"))
-        return counts.withColumns({"job_id": F.lit(config.job_id), "problem": F.lit(None).cast("string")})
-
-    def _plan_mail(self, jobs: DataFrame) -> DataFrame:
-        """Store the PDF requests, zip the CSV files that were written, and list all that the mails carry."""
+        # Each delivery has a table and a service of its own, so a pool of threads starts them a few at a time.
+        for configs in batched(gated.where("ready").toLocalIterator(), _DELIVERIES_PER_ENTRY):
+            results = run_together(*(partial(self._deliver, config) for config in configs))
+            ledger.record(self.spark.range(0, 1, 1, 1).select(F.inline(json_constant(results, _RESULTS))))
+
+    def _deliver(self, config: Row) -> dict:
+        folder, deliver = f"{self.target}/deliveries/{config.job_id}", _DELIVERIES[config.job_kind]
+        try:
+            table = read_source(self.spark, self.data_dir, TableName(config.project, config.dataset, config.table_name))
+            key = next((name for name in self.keys if name in table.columns), None)
+            outcomes = deliver(table, folder, self.sender_for(config), config.splits, key)
+            result = tally(outcomes.groupBy(), F.when(~F.col("ok"), "refused")).first().asDict()
+        except TableNotFound:
+            result = {"problem": "table_not_found"}
+        except Exception as error:
+            logger.exception("The delivery %s failed", config.dag_id)
+            result = {"problem": _headline(error)}
+        return {"job_id": config.job_id, **result}
+
+    def _plan_mail(self, jobs: DataFrame, files: DataFrame) -> DataFrame:
+        """Store the PDF requests, and list what the mails carry: this day's CSV files, and what others have stored."""
         catalog, mailings = self._table("report_catalog"), mail_jobs(jobs)
-        written = list_objects(self.spark, self.storage)
-        earlier = self._table("bucket_objects").join(written, ["bucket_name", "object_name"], "anti")
+        written = files.join(jobs, "job_id", "semi").selectExpr(
+            "split(path, '/', 2)[0] AS bucket_name", "split(path, '/', 2)[1] AS object_name", "size_bytes", "stored_as"
+        )
+        listed = list_objects(self.spark, self.storage)
+        others = (
+            self._table("bucket_objects")
+            .join(listed, ["bucket_name", "object_name"], "anti")
+            .unionByName(listed)
+            .where("NOT endswith(object_name, '.csv')")
+            .selectExpr("bucket_name", "object_name", "size_bytes", "concat(bucket_name, '/', object_name)")
+        )
         attachments, *_ = run_together(
-            lambda: store_attachments(mailings, earlier.unionByName(written), self.target),
-            lambda: write_archives(plan_archives(mailings, written), self.storage, self.target),
+            lambda: store_attachments(mailings, written.dropDuplicates(["stored_as"]).union(others), self.target),
             lambda: save_table(render_requests(with_dashboards(jobs, catalog)), self.target, "render_requests"),
             lambda: save_table(view_render_requests(jobs, catalog), self.target, "view_render_requests"),
         )
@@ -158,7 +182,11 @@ def _failing_alone(jobs: DataFrame, ledger: Ledger) -> Iterator[None]:
         yield
     except Exception as error:
         logger.exception("A job failed")
-        ledger.record_stopped(ledger.unfinished(jobs), str(error).strip().partition("\n")[0] or type(error).__name__)
+        ledger.record_stopped(ledger.unfinished(jobs), _headline(error))
+
+
+def _headline(error: Exception) -> str:
+    return str(error).strip().partition("\n")[0] or type(error).__name__
 
 
 @job
@@ -168,12 +196,20 @@ def run_configured_jobs(
     target: str | None = None,
     config_dir: str | None = None,
     sender_for: Callable[[Row], Sender] = stand_in_for,
+    run_date: str | None = None,
+    storage_dir: str | None = None,
+    keys: Sequence[str] = KEY_COLUMNS,
 ) -> DataFrame:
     """Run the configured jobs of all four kinds, and return how each has ended.
 
     A job has ``succeeded``, is ``partial`` or has ``failed``, is ``waiting`` for its table, or was ``rejected``
-    for its config. Run again with the same target, only the jobs that haven't succeeded are taken up.
-    ``sender_for`` picks the sender for a delivery job from its config.
+    for its config. Each ``run_date``, by default today in UTC, has its ledger in ``<target>/<run_date>/``. So a second
+    run on a day takes up only the jobs that haven't succeeded, and the next day's runs them all again.
+
+    Reports are written below ``storage_dir``, by default ``<target>/storage``. ``sender_for`` picks the sender for a
+    delivery from its config. Its rows are ordered by the first of ``keys`` that the table has, or else by their values.
     """
-    run = JobRun(spark, data_dir, target or run_folder(spark, "run_configured_jobs"), sender_for)
+    target = target or run_folder(spark, "run_configured_jobs")
+    day = date.fromisoformat(run_date) if run_date else datetime.now(UTC).date()
+    run = JobRun(spark, data_dir, f"{target}/{day}", storage_dir or f"{target}/storage", sender_for, keys)
     return run.run(read_configs(spark, data_dir, config_dir))

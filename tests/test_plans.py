@@ -1,4 +1,4 @@
-import zipfile
+import json
 from pathlib import Path
 
 import pytest
@@ -65,7 +65,7 @@ def test_refresh_documents_are_yaml_and_shared_folders_are_withheld(spark, table
     refresh_config_documents(spark, tables.add("sheet_rows", rows), target, "2023-01-01", {"owner": "data desk"})
     [path] = files_in(target)
     folder = 'tableau_[q3]:_"a_and_b"_#1\x85\N{LINE SEPARATOR}\\'
-    assert Path(path).parts[1:] == ("!" + folder.replace(":", "%3A"), "config.yml")
+    assert Path(path).parts[1:] == (folder, "config.yml")
     step = {"type": "refresh_tableau", "name": f"refresh_{folder}_extract", "checkStatus": True}
     assert yaml.safe_load(Path(target, path).read_text()) == {
         "name": f"TABLEAU_{folder}-refresh_extract",
@@ -96,7 +96,8 @@ def test_a_second_run_takes_up_only_the_jobs_that_have_not_succeeded(spark, tabl
     tables.add("settlement_lines", [line(1, "p", country="A"), line(2, "q", country="B")])
     tables.add("view_measures", measures((1, "north", "Orders", "3")))
     tables.add("user_attributes", [user(n) for n in range(4)])
-    tables.add("bucket_objects", [("mail/text/Sales.pdf", "b", 9, NOON)])
+    tables.add("warehouse_rows", [(1, "core-prod", "late", "user_attributes", "its own")])
+    tables.add("bucket_objects", [("mail/text/Sales.pdf", "b", 9, NOON), ("mail/text/Old.csv", "b", 9, NOON)])
     data_dir = tables.add("status_polls", [poll(1, "user_attributes"), poll(2, "dropped")])
     folder = config_folder(
         tmp_path,
@@ -115,7 +116,7 @@ def test_a_second_run_takes_up_only_the_jobs_that_have_not_succeeded(spark, tabl
             "row_upsert": calls.around(stand_in_track),
             "bulk_upload": calls.around(stand_in_csv_import, lambda request: upload_fails and request["split_no"] == 1),
         }
-        result = run_configured_jobs(spark, data_dir, target, folder, lambda job: senders[job.job_kind])
+        result = run_configured_jobs(spark, data_dir, target, folder, lambda job: senders[job.job_kind], "2022-09-12")
         return {dag_id: tuple(state) for _, _, dag_id, *state in rows_of(result)}
 
     first = run(upload_fails=True)
@@ -137,14 +138,39 @@ def test_a_second_run_takes_up_only_the_jobs_that_have_not_succeeded(spark, tabl
     tables.add("status_polls", [poll(3, "user_attributes", dataset="late")])
     assert run(upload_fails=False) == {
         **first,
-        "late": ("succeeded", None, 4, 0, 0),
+        "late": ("succeeded", None, 1, 0, 0),
         "bulk": ("succeeded", None, 2, 0, 0),
     }
-    assert len(calls.take("body")) == 4 + 1
+    assert len(calls.take("body")) == 1 + 1
     assert exported.stat().st_mtime_ns == written_at
-    assert stored(target, "render_requests", "file_path", "file_name") == [("dashboard/text.json", "Sales.pdf")]
-    assert stored(target, "view_render_requests", "file_name", "view_id") == [("Gone.pdf", None), ("Wide.pdf", 1)]
-    assert zipfile.ZipFile(f"{target}/archives/b/mail/text/CSV_files.zip").read("Fees - p.csv") == exported.read_bytes()
+    day = f"{target}/2022-09-12"
+    assert stored(day, "render_requests", "file_path", "file_name") == [("dashboard/text.json", "Sales.pdf")]
+    assert stored(day, "view_render_requests", "view_name", "path") == [
+        ("Gone", None),
+        ("Wide", "mail/half/Wide.pdf"),
+    ]
+
+
+def test_each_day_delivers_each_dataset_its_own_rows_once(spark, tables, target, calls):
+    tables.add("warehouse_rows", [(1, "core-prod", "small", "stores", "small store")])
+    spark.sql("SELECT 'large store' AS external_id").write.parquet(f"{tables.path}/core-prod/large/stores.parquet")
+    tables.add("status_polls", [poll(n, "stores", dataset=name) for n, name in enumerate(["small", "large"])])
+    jobs = [config("row_upsert", name, dataset=name, table="stores") for name in ("small", "large")]
+    data_dir, sender = tables.add("config_files", jobs), calls.around(stand_in_track)
+    for day, sent in [(12, ["large store", "small store"]), (12, []), (13, ["large store", "small store"])]:
+        run_configured_jobs(spark, data_dir, target, sender_for=lambda _: sender, run_date=f"2022-09-{day}")
+        assert sorted(json.loads(body)["attributes"][0]["external_id"] for body in calls.take("body")) == sent
+
+
+def test_mails_carry_the_files_of_their_own_day_under_their_exact_names(spark, tables, tmp_path, target):
+    tables.add("report_catalog", [(50, "dashboard", "Sales")])
+    data_dir = tables.add("dashboard_tiles", [tile(1, "Q3: fees")])
+    for day, country in [("2022-09-12", "A"), ("2022-09-13", "B")]:
+        folder = config_folder(tmp_path, config("dashboard", "a", bucketFolder="_mail/x", csvFilter={"c": country}))
+        run_configured_jobs(spark, data_dir, target, folder, run_date=day, storage_dir=str(tmp_path / "buckets"))
+        name = f"_mail/x/Q3: fees - {country}.csv"
+        assert stored(f"{target}/{day}", "attachments", "object_name", "stored_as") == [(name, f"b/{name}")]
+        assert (tmp_path / "buckets/b" / name).read_text() == "country,line_count,amount\n"
 
 
 def test_an_error_in_one_kind_of_job_is_recorded_and_spares_the_others(spark, tables, target, monkeypatch):
@@ -153,9 +179,11 @@ def test_an_error_in_one_kind_of_job_is_recorded_and_spares_the_others(spark, ta
 
     monkeypatch.setattr("sparkbi.plans.runner.export_workbooks", refuse)
     tables.add("status_polls", [poll(1, "user_attributes")])
-    data_dir = tables.add("config_files", [config("workbook", "views"), config("row_upsert", "rows")])
-    run_configured_jobs(spark, data_dir, target)
-    assert stored(target, "_reports/job_outcomes", "dag_id", "outcome", "detail") == [
+    jobs = [config("workbook", "views"), config("row_upsert", "rows"), config("bulk_upload", "miscounted")]
+    data_dir, wrong_receipt = tables.add("config_files", jobs), '{"status": 202, "records": 7}'
+    run_configured_jobs(spark, data_dir, target, None, lambda job: lambda request: wrong_receipt, "2022-09-12")
+    assert stored(target, "2022-09-12/_reports/job_outcomes", "dag_id", "outcome", "detail") == [
+        ("miscounted", "failed", "refused"),
         ("rows", "succeeded", None),
         ("views", "failed", "the bucket is read-only"),
     ]
