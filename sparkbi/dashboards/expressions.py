@@ -1,76 +1,134 @@
-"""Saved queries whose filters go beyond lists of exact values: negation, wildcards, ranges and relative dates."""
+"""Saved queries whose filters go beyond lists of exact values: negation, wildcards, ranges and relative dates.
 
+Tasks read the filters into a table of terms. However many there are, the lines are scanned once: numbers and times are
+rounded down to the nearest bound that any term has, which changes no verdict, and the lines are summed per set of
+columns that some tile needs. Each tile then meets only the sums of its own set.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sparkbi.dashboards.tiles import run_saved_queries
-from sparkbi.functions.filter_expressions import TEXT_SYNTAX, FilterSyntaxError, filter_predicate
+from sparkbi.functions.filter_expressions import TERM_TYPE, FilterSyntaxError, comparable, parse_terms, passes
+from sparkbi.functions.json_text import json_constant
 from sparkbi.functions.names import named
-from sparkbi.functions.text import is_filled
 from sparkbi.operators.columns import text_columns
+from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.registry import job
 from sparkbi.sources.tables import read_table
-from sparkbi.workspace import materialize
-
-_PASSED = "passed"
-
-
-def run_expression_tiles(tiles: DataFrame, lines: DataFrame, now: datetime, per_pass: int = 48) -> DataFrame:
-    """Each tile's figures per dimension value, or one row with the ``problem`` of a filter that can't be applied.
 
-    Every distinct expression becomes a column that says whether a line passes it, which leaves each tile with
-    plain lists to match. One pass over the lines evaluates up to ``per_pass`` expressions; if the tiles use
-    more, they are halved until each half fits.
-    """
-    is_list = F.col("field").isin(text_columns(lines)) & ~F.col("allowed").rlike(TEXT_SYNTAX)
-    distinct = (
-        tiles.select(F.inline("filters"))
-        .where(is_filled(F.col("allowed")) & ~F.coalesce(is_list, F.lit(False)))
-        .distinct()
+_PARSED = f"""
+    tile_id bigint, dimension int, problem string, needed array<int>,
+    conditions array<struct<column: int, terms: array<{TERM_TYPE}>>>
+"""
+
+# The most bounds, and the most sets of columns, that become part of the plan. Beyond that the lines are reduced less.
+_MOST_BOUNDS = 50_000
+_MOST_COLUMN_SETS = 1_000
+
+_LEAST = {"real": -math.inf, "whole": -(2**63)}
+_SQL_TYPES = {"text": "string", "real": "double", "whole": "bigint"}
+
+
+def run_expression_tiles(tiles: DataFrame, lines: DataFrame, now: datetime) -> DataFrame:
+    """Each tile's figures per dimension value, or one row with the ``problem`` of a filter that can't be applied."""
+    schema = StructType.fromDDL(_PARSED)
+    parse = partial(_parse_tiles, columns=lines.schema, dimensions=text_columns(lines), now=now, schema=schema)
+    parsed = Lookup.of(tiles.select("tile_id", "dimension", "filters").mapInArrow(parse, schema))
+    queries = parsed.where("problem IS NULL")
+    needed = queries.rows.select(F.explode("needed").alias("n")).agg(F.sort_array(F.collect_set("n"))).first()[0]
+    column_sets = [row.needed for row in queries.rows.select("needed").distinct().take(_MOST_COLUMN_SETS + 1)]
+    set_no = F.array_position(json_constant(column_sets, "array<array<int>>"), F.col("needed")).cast("int") - 1
+    if len(column_sets) > _MOST_COLUMN_SETS:
+        column_sets, set_no = [needed], F.lit(0)
+
+    sums = _sums_per_set(lines, queries.rows, needed, column_sets)
+    figures = (
+        join_lookup(sums, queries.select("tile_id", "dimension", "conditions", set_no.alias("set_no")), ["set_no"])
+        .where(F.forall("conditions", lambda condition: passes(F.col("values")[condition["column"]], condition.terms)))
+        .groupBy("tile_id", F.try_element_at("values", "dimension").text.alias("dimension_value"))
+        .agg(F.sum("lines").alias("line_count"), F.sum("total").alias("amount"))
     )
-    expressions = distinct.take(per_pass + 1)
-    if len(expressions) > per_pass:
-        low, high = tiles.agg(F.min("tile_id"), F.max("tile_id")).first()
-        if low < high:
-            is_low = F.col("tile_id") <= (low + high) // 2
-            lower, upper = (run_expression_tiles(tiles.where(half), lines, now, per_pass) for half in (is_low, ~is_low))
-            return lower.unionByName(upper)
-        expressions = distinct.collect()
-
-    flags, problems = {}, []
-    for number, (field, allowed) in enumerate(expressions, start=1):
-        try:
-            flags[f"_passes_{number}"] = F.when(_predicate(lines, field, allowed, now), _PASSED)
-            problems.append(None)
-        except FilterSyntaxError as error:
-            problems.append(str(error))
-    queries = materialize(_with_plain_filters(tiles, expressions, problems))
-    figures = run_saved_queries(queries.where("problem IS NULL"), lines.withColumns(flags), ["tile_id"])
-    refused = queries.where("problem IS NOT NULL").select("tile_id", "problem")
+    refused = parsed.rows.where("problem IS NOT NULL").select("tile_id", "problem")
     return figures.unionByName(refused, allowMissingColumns=True)
 
 
-def _predicate(lines: DataFrame, field: str | None, allowed: str, now: datetime) -> Column:
-    if field not in lines.columns:
-        raise FilterSyntaxError(f"{field!r} is no column")
-    return filter_predicate(named(field), lines.schema[field].dataType, allowed, now)
+def _parse_tiles(
+    batches: Iterable[pa.RecordBatch], columns: StructType, dimensions: Sequence[str], now: datetime, schema: StructType
+) -> Iterator[pa.RecordBatch]:
+    """Name columns by their number, and give each tile its terms or the first problem among its filters."""
+
+    def condition(entry: dict) -> dict:
+        if entry["field"] not in columns.names:
+            raise FilterSyntaxError(f"{entry['field']!r} is no column")
+        terms = parse_terms(columns[entry["field"]].dataType, entry["allowed"], now)
+        return {"column": columns.names.index(entry["field"]), "terms": terms}
 
+    def parse(tile: dict) -> dict:
+        dimension = columns.names.index(tile["dimension"]) if tile["dimension"] in dimensions else None
+        try:
+            conditions = [condition(entry) for entry in tile["filters"] or () if entry and entry["allowed"]]
+        except FilterSyntaxError as error:
+            return {"tile_id": tile["tile_id"], "problem": str(error)}
+        needed = sorted({dimension, *(found["column"] for found in conditions)} - {None})
+        return {"tile_id": tile["tile_id"], "dimension": dimension, "needed": needed, "conditions": conditions}
+
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist(list(map(parse, batch.to_pylist())), to_arrow_schema(schema))
+
+
+def _sums_per_set(lines: DataFrame, queries: DataFrame, needed: list[int], column_sets: list[list[int]]) -> DataFrame:
+    """``lines`` and ``total`` per ``set_no`` and ``values``, which maps a column's number to its comparable value."""
+    bounds = _bounds(queries)
+    kinds, keys = {}, []
+    for n in needed:
+        kinds[n], value = comparable(named(lines.columns[n]), lines.schema[n].dataType)
+        if kinds[n] != "text" and bounds is not None:
+            value = _rounded_down(value, {row[kinds[n]] for row in bounds if row.column == n} - {None}, kinds[n])
+        keys.append(value.alias(f"column{n}"))
+    reduced = lines.groupBy(*keys).agg(F.count("*").alias("lines"), F.sum("amount").alias("total")).where("lines > 0")
+
+    def in_set(n: int) -> Column:
+        sets_with_it = [number for number, columns in enumerate(column_sets) if n in columns]
+        return F.expr(f"if(set_no IN ({', '.join(map(str, sets_with_it))}), column{n}, NULL) AS column{n}")
+
+    def entry(n: int) -> str:
+        values = dict.fromkeys(_SQL_TYPES, "NULL") | {kinds.get(n): f"column{n}"}
+        fields = (f"{sql_type}({values[kind]}) AS {kind}" for kind, sql_type in _SQL_TYPES.items())
+        return f"{n}, struct({', '.join(fields)})"
+
+    return (
+        reduced.withColumn("set_no", F.explode(json_constant(list(range(len(column_sets))), "array<int>")))
+        .groupBy("set_no", *map(in_set, needed))
+        .agg(F.sum("lines").alias("lines"), F.sum("total").alias("total"))
+        .selectExpr("set_no", f"map({', '.join(map(entry, needed or [-1]))}) AS values", "lines", "total")
+    )
 
-def _with_plain_filters(tiles: DataFrame, expressions: list, problems: list[str | None]) -> DataFrame:
-    """Point each expression at its column, and give each tile the first problem among its expressions."""
-    known = F.lit([list(expression) for expression in expressions]).cast("array<array<string>>")
 
-    def number_of(entry: Column) -> Column:
-        return F.array_position(known, F.array(entry["field"], entry["allowed"])).cast("int")
+def _bounds(queries: DataFrame) -> list | None:
+    """The distinct bounds of all terms with their columns, or None if they are too many."""
+    terms = queries.select(F.inline("conditions")).select("column", F.inline("terms"))
+    ends = terms.selectExpr("column", "stack(2, real.low, whole.low, real.high, whole.high) AS (real, whole)")
+    found = ends.distinct().take(_MOST_BOUNDS + 1)
+    return found if len(found) <= _MOST_BOUNDS else None
 
-    def plain(entry: Column) -> Column:
-        flag = F.struct(F.format_string("_passes_%d", number_of(entry)).alias("field"), F.lit(_PASSED).alias("allowed"))
-        return F.when(number_of(entry) > 0, flag).otherwise(entry)
 
-    found = F.transform("filters", lambda entry: F.get(F.lit(problems).cast("array<string>"), number_of(entry) - 1))
-    return tiles.withColumns({"filters": F.transform("filters", plain), "problem": F.get(F.array_compact(found), 0)})
+def _rounded_down(value: Column, bounds: set, kind: str) -> Column:
+    """The greatest bound that isn't above the value, found by bisection."""
+    bounds = sorted({_LEAST[kind], *bounds})
+    steps = F.lit([2**bit for bit in reversed(range(len(bounds).bit_length()))])
+    ordered = json_constant(bounds, f"array<{_SQL_TYPES[kind]}>")
+    place = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(ordered, at + step) <= value, at + step).otherwise(at)
+    )
+    return F.when(value.isNotNull(), F.get(ordered, place))
 
 
 @job
@@ -78,3 +136,10 @@ def saved_query_filter_expressions(spark: SparkSession, data_dir: str, now: str
     """Run every titled tile's saved query, reading its filters in the full expression language."""
     tiles = read_table(spark, data_dir, "dashboard_tiles").where(F.col("title").isNotNull())
     return run_expression_tiles(tiles, read_table(spark, data_dir, "settlement_lines"), datetime.fromisoformat(now))
+
+
+@job
+def saved_query_expression_cases(spark: SparkSession, data_dir: str, now: str = "2022-09-19") -> DataFrame:
+    """Run the saved queries that belong to no dashboard, with their wildcards, ranges and relative dates."""
+    tiles, lines = (read_table(spark, data_dir, name) for name in ("expression_tiles", "settlement_lines"))
+    return run_expression_tiles(tiles, lines, datetime.fromisoformat(now))

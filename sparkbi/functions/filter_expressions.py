@@ -1,4 +1,4 @@
-"""The filter expressions of saved queries, as predicates on a column.
+"""The filter expressions of saved queries, read into terms that a column is held against.
 
 An expression is a comma list of terms. A value passes if it matches any plain term, or there is none,
 and matches no negated term. ``NULL`` is a term for every type.
@@ -14,21 +14,25 @@ time     ``2022-09``, ``today``, ``last week``, ``7 days``, ``3 days ago``,
 """
 
 import calendar
-import operator
+import math
 import re
 from datetime import datetime, timedelta
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DatetimeType, NumericType, StringType
+from pyspark.sql.types import DataType, DatetimeType, IntegralType, NumericType, StringType
 
-# Holds for every text expression that is more than a list of exact values.
-TEXT_SYNTAX = r"[%^]|(?:\A|,) *(?:-|(?:NULL|EMPTY) *(?:,|\z))"
+# A term matches null, or text that is like its pattern, or values from its low bound up to before its high one.
+TERM_TYPE = """struct<
+    negated: boolean, is_null: boolean, pattern: string,
+    real: struct<low: double, high: double>, whole: struct<low: bigint, high: bigint>
+>"""
+
+_NULL = {"is_null": True}
+_EPOCH = datetime(1970, 1, 1)
 
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
-_COMPARISONS = {"=": operator.eq, "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 _BRACKETS = {"[": ">=", "(": ">", "]": "<=", ")": "<"}
 
 _UNIT = r"(minute|hour|day|week|month|quarter|year)s?"
@@ -42,22 +46,44 @@ class FilterSyntaxError(ValueError):
     """An expression has no meaning for the type of its column."""
 
 
-def filter_predicate(column: Column, data_type: DataType, expression: str, now: datetime) -> Column:
-    """Whether a value passes ``expression``; never null. Relative times count from ``now``."""
+def parse_terms(data_type: DataType, expression: str, now: datetime) -> list[dict]:
+    """The terms of ``expression`` in the shape of ``TERM_TYPE``. Relative times count from ``now``."""
     if isinstance(data_type, StringType):
-        terms = [_text_term(column, term.strip(" ")) for term in re.findall(r"(?s)((?:\^.|[^,])*),", expression + ",")]
+        terms = [_text_term(term.strip(" ")) for term in re.findall(r"(?s)((?:\^.|[^,])*),", expression + ",")]
     elif isinstance(data_type, NumericType):
-        terms = [(negated, _number_term(column, term)) for negated, term in _signed_terms(expression)]
+        is_whole = isinstance(data_type, IntegralType)
+        terms = [(negated, _number_term(term, is_whole)) for negated, term in _signed_terms(expression)]
     elif isinstance(data_type, DatetimeType):
-        terms = [(negated, _time_term(column, term, now)) for negated, term in _signed_terms(expression)]
+        terms = [(negated, [_time_term(term, now)]) for negated, term in _signed_terms(expression)]
     else:
         raise FilterSyntaxError(f"Columns of type {data_type.simpleString()} can't be filtered")
+    return [{"negated": negated, **choice} for negated, choices in terms for choice in choices]
+
+
+def comparable(column: Column, data_type: DataType) -> tuple[str, Column]:
+    """A column as terms see it: as ``text``, as ``real`` numbers, or as ``whole`` ones; times are microseconds."""
+    if isinstance(data_type, StringType):
+        return "text", column
+    if isinstance(data_type, DatetimeType):
+        epoch, microsecond = F.lit(str(_EPOCH)).cast("timestamp_ntz"), F.expr("INTERVAL '0.000001' SECOND")
+        return "whole", F.call_function("div", column.cast("timestamp_ntz") - epoch, microsecond)
+    return ("whole", column.cast("bigint")) if isinstance(data_type, IntegralType) else ("real", column.cast("double"))
+
+
+def passes(value: Column, terms: Column) -> Column:
+    """Whether a value passes the terms; never null. Of its ``text``, ``real`` and ``whole``, at most one is filled."""
 
-    def any_of(negated: bool, default: bool) -> Column:
-        matches = [match for sign, match in terms if sign == negated]
-        return F.coalesce(reduce(operator.or_, matches), F.lit(False)) if matches else F.lit(default)
+    def lies_in(term: Column, kind: str) -> Column:
+        is_outside = (value[kind] < term[kind].low) | (value[kind] >= term[kind].high)
+        return term[kind].isNotNull() & value[kind].isNotNull() & ~is_outside.eqNullSafe(True)
 
-    return any_of(negated=False, default=True) & ~any_of(negated=True, default=False)
+    def matches(term: Column) -> Column:
+        is_null = value.text.isNull() & value.real.isNull() & value.whole.isNull()
+        found = F.like(value.text, term.pattern) | lies_in(term, "real") | lies_in(term, "whole")
+        return (found | (term.is_null & is_null)).eqNullSafe(True)
+
+    is_wanted = F.forall(terms, lambda term: term.negated) | F.exists(terms, lambda term: ~term.negated & matches(term))
+    return is_wanted & ~F.exists(terms, lambda term: term.negated & matches(term))
 
 
 def time_span(term: str, now: datetime) -> tuple[datetime | None, datetime | None]:
@@ -73,15 +99,15 @@ def time_span(term: str, now: datetime) -> tuple[datetime | None, datetime | Non
     return _period(term, now)
 
 
-def _text_term(column: Column, term: str) -> tuple[bool, Column]:
+def _text_term(term: str) -> tuple[bool, list[dict]]:
     negated, term = term.startswith("-"), term.removeprefix("-")
     if term == "NULL":
-        return negated, column.isNull()
+        return negated, [_NULL]
     if term == "EMPTY":
-        return negated, column.isNull() | (column == "")
+        return negated, [_NULL, {"pattern": ""}]
     characters = re.findall(r"(?s)\^.|.", term)
     pattern = "".join("%" if text == "%" else re.sub(r"[%_\\]", r"\\\g<0>", text[-1]) for text in characters)
-    return negated, column.like(pattern)
+    return negated, [{"pattern": pattern}]
 
 
 def _signed_terms(expression: str) -> list[tuple[bool, str]]:
@@ -93,12 +119,21 @@ def _signed_terms(expression: str) -> list[tuple[bool, str]]:
     return [(sign or covers_all, term) for sign, (_, term) in zip(signs, parts)]
 
 
-def _number_term(column: Column, term: str) -> Column:
-    if term == "null":
-        return column.isNull()
-    for word, combine in ((" or ", operator.or_), (" and ", operator.and_)):
-        if word in term:
-            return reduce(combine, (_number_term(column, part) for part in term.split(word)))
+def _number_term(term: str, is_whole: bool) -> list[dict]:
+    """One range for each side of an ``or``. The sides of an ``and`` narrow a range."""
+    choices = []
+    for choice in term.split(" or "):
+        if choice == "null":
+            choices.append(_NULL)
+            continue
+        tests = [test for part in choice.split(" and ") for test in _comparisons(part)]
+        low = max((_least(number, sign == ">", is_whole) for sign, number in tests if sign[0] != "<"), default=None)
+        high = min((_least(number, sign != "<", is_whole) for sign, number in tests if sign[0] != ">"), default=None)
+        choices.append({"whole" if is_whole else "real": {"low": low, "high": high}})
+    return choices
+
+
+def _comparisons(term: str) -> list[tuple[str, Decimal]]:
     if match := re.fullmatch(rf"(<=|>=|<|>|=)? ?({_NUMBER})", term):
         bounds = [(match[1] or "=", match[2])]
     elif match := re.fullmatch(rf"({_NUMBER})? ?to ?({_NUMBER})?", term):
@@ -107,19 +142,27 @@ def _number_term(column: Column, term: str) -> Column:
         bounds = [(_BRACKETS[match[1]], match[2]), (_BRACKETS[match[4]], match[3])]
     else:
         raise FilterSyntaxError(f"{term!r} is no number filter")
-    tests = (_COMPARISONS[sign](column, Decimal(number)) for sign, number in bounds if number)
-    return reduce(operator.and_, tests, column.isNotNull())
+    return [(sign, Decimal(number)) for sign, number in bounds if number]
+
+
+def _least(number: Decimal, above: bool, is_whole: bool) -> int | float:
+    """The least value of a column that isn't below the number, or that lies ``above`` it."""
+    if not is_whole:
+        return math.nextafter(float(number), math.inf) if above else float(number)
+    least = math.floor(number) + 1 if above else math.ceil(number)
+    if not -(2**63) <= least < 2**63:
+        raise FilterSyntaxError(f"{number} is outside the range of the column")
+    return least
 
 
-def _time_term(column: Column, term: str, now: datetime) -> Column:
+def _time_term(term: str, now: datetime) -> dict:
     if term == "null":
-        return column.isNull()
+        return _NULL
     try:
-        bounds = zip((operator.ge, operator.lt), time_span(term, now))
+        low, high = (bound and (bound - _EPOCH) // timedelta.resolution for bound in time_span(term, now))
     except (ValueError, OverflowError) as error:
         raise FilterSyntaxError(f"{term!r} is no time filter") from error
-    tests = (compare(column, F.lit(str(bound)).cast("timestamp_ntz")) for compare, bound in bounds if bound)
-    return reduce(operator.and_, tests)
+    return {"whole": {"low": low, "high": high}}
 
 
 def _period(term: str, now: datetime) -> tuple[datetime, datetime]:

@@ -2,14 +2,22 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampNTZType
 
-from sparkbi.dashboards.expressions import run_expression_tiles, saved_query_filter_expressions
+from sparkbi.dashboards.expressions import saved_query_expression_cases, saved_query_filter_expressions
 from sparkbi.dashboards.tiles import run_saved_queries
-from sparkbi.functions.filter_expressions import TEXT_SYNTAX, FilterSyntaxError, filter_predicate, time_span
+from sparkbi.functions.filter_expressions import (
+    TERM_TYPE,
+    FilterSyntaxError,
+    comparable,
+    parse_terms,
+    passes,
+    time_span,
+)
+from sparkbi.functions.json_text import json_constant
 from sparkbi.sources.tables import read_table
 from tests.rows import line, tile
-from tests.support import rows_of
+from tests.support import executed_plans, rows_of
 
 # A Wednesday.
 NOW = datetime(2022, 8, 31, 10, 30, 15)
@@ -20,7 +28,10 @@ NUMBERS = [None, -1.0, 0.0, 5.0, 7.5, 10.0]
 
 def passing(spark, values, data_type, expression):
     array = F.lit(values).cast(f"array<{data_type.simpleString()}>")
-    return spark.range(1).select(F.filter(array, lambda v: filter_predicate(v, data_type, expression, NOW))).first()[0]
+    terms = json_constant(parse_terms(data_type, expression, NOW), f"array<{TERM_TYPE}>")
+    blank = json_constant({}, "text string, real double, whole bigint")
+    kept = F.filter(array, lambda value: passes(blank.withField(*comparable(value, data_type)), terms))
+    return spark.range(1).select(kept).first()[0]
 
 
 @pytest.mark.parametrize(
@@ -40,7 +51,6 @@ def passing(spark, values, data_type, expression):
 )
 def test_text_expressions(spark, expression, expected):
     assert passing(spark, WORDS, StringType(), expression) == expected
-    assert spark.range(1).select(F.lit(expression).rlike(TEXT_SYNTAX)).first()[0]
 
 
 @pytest.mark.parametrize(
@@ -61,6 +71,11 @@ def test_text_expressions(spark, expression, expected):
 )
 def test_number_expressions(spark, expression, expected):
     assert passing(spark, NUMBERS, DoubleType(), expression) == expected
+    assert passing(spark, [None, -1, 0, 5, 10], LongType(), expression) == [n for n in expected if n != 7.5]
+
+
+def test_large_ids_compare_exactly(spark):
+    assert passing(spark, [2**60, 2**60 + 1, 2**60 + 2], LongType(), str(2**60 + 1)) == [2**60 + 1]
 
 
 @pytest.mark.parametrize(
@@ -101,11 +116,13 @@ def test_time_terms(term, start, end):
 )
 def test_meaningless_expressions_are_refused(spark, data_type, expression):
     with pytest.raises(FilterSyntaxError):
-        filter_predicate(F.col("value"), data_type, expression, NOW)
+        parse_terms(data_type, expression, NOW)
 
 
-@pytest.mark.parametrize("per_pass", [48, 2])
-def test_tiles_combine_expressions_and_lists(spark, tables, per_pass):
+@pytest.mark.parametrize("lowered", [[], ["_MOST_BOUNDS", "_MOST_COLUMN_SETS"]])
+def test_tiles_combine_expressions_and_lists(spark, tables, monkeypatch, lowered):
+    for limit in lowered:
+        monkeypatch.setattr(f"sparkbi.dashboards.expressions.{limit}", 1)
     tables.add(
         "settlement_lines",
         [
@@ -126,8 +143,7 @@ def test_tiles_combine_expressions_and_lists(spark, tables, per_pass):
             tile(6, "t", None, amount=""),
         ],
     )
-    tiles, lines = (read_table(spark, data_dir, name) for name in ("dashboard_tiles", "settlement_lines"))
-    assert rows_of(run_expression_tiles(tiles, lines, NOW, per_pass)) == [
+    assert rows_of(saved_query_filter_expressions(spark, data_dir, str(NOW))) == [
         (1, "A", 2, 11.0, None),
         (2, "B", 1, 100.0, None),
         (3, None, 1, None, None),
@@ -137,6 +153,16 @@ def test_tiles_combine_expressions_and_lists(spark, tables, per_pass):
     ]
 
 
+def test_five_hundred_expressions_take_one_scan_of_the_lines(spark, tables):
+    tables.add("settlement_lines", [line(n, amount=n / 10) for n in range(1000)])
+    tiles = [(n, "t", None, [{"field": "amount", "allowed": f">{n / 10}, NOT {99 - n / 10:.1f}"}]) for n in range(500)]
+    with executed_plans(spark) as plans:
+        counts = rows_of(saved_query_expression_cases(spark, tables.add("expression_tiles", tiles)))
+    assert [row[:3] for row in counts] == [(n, None, 999 - n - (990 - n > n)) for n in range(500)]
+    # The other scan is that of the tiles.
+    assert sum(plan.count("Scan parquet") for plan in plans) == 2
+
+
 def test_plain_lists_mean_the_same_as_in_tile_exports(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     tiles, lines = (read_table(spark, data_dir, name) for name in ("dashboard_tiles", "settlement_lines"))
