@@ -17,9 +17,10 @@ from sparkbi.operators.pivot import (
 )
 from sparkbi.registry import job
 from sparkbi.sinks.files import write_files
+from sparkbi.sinks.manifests import save_manifest
 from sparkbi.sinks.tables import save_report
 from sparkbi.sources.folders import read_file_lines
-from sparkbi.workspace import materialize, run_folder, run_together
+from sparkbi.workspace import materialize, run_folder, run_together, stage_by
 
 _IS_ACCEPTED = "form IN ('pivot', 'plain')"
 
@@ -62,46 +63,72 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+class Downloads:
+    """The files' lines, parsed once and stored by form, so that each step reads only the lines of its own."""
+
+    def __init__(self, lines: DataFrame, shapes: DataFrame) -> None:
+        self._lines, self._shapes = lines, Lookup.of(shapes)
+        is_dropped = F.col("fields").isNull()
+        dropped = {"line_text": F.when(is_dropped, F.col("line_text")), "form": F.expr("nvl2(fields, form, 'dropped')")}
+        self._records = stage_by(_data_lines(lines, self._shapes).withColumns(dropped).drop("names"), "form")
+        self._plain = self._records.where("form = 'plain'").select("file_name", "line_no", "fields")
+
+    def long_lines(self) -> DataFrame:
+        """The lines of files with measures, each with its ``dimensions``, measure ``name`` and ``printed`` value."""
+        records = self._records.where("form = 'pivot'").withColumn("dimensions", without_measures("fields"))
+        return records.selectExpr("*", "fields[name_at] AS name", "fields[value_at] AS printed")
+
+    def plan_files(self, layouts: DataFrame) -> Lookup:
+        """Each file's final ``form``, ``header`` and ``row_count``, given the wide layouts and any ``refusal``."""
+        plain_sizes = self._plain.groupBy("file_name").agg(F.count("*").alias("row_count"))
+        files = self._shapes.rows.join(layouts.unionByName(plain_sizes, allowMissingColumns=True), "file_name", "left")
+        wide_header = F.concat(without_measures("names"), F.coalesce("measures", F.array()))
+        return Lookup.of(
+            files.select(
+                "file_name",
+                "measures",
+                F.coalesce("refusal", "form").alias("form"),
+                F.when(F.col("form") == "pivot", wide_header).otherwise(F.array_prepend("names", "")).alias("header"),
+                F.coalesce("row_count", F.lit(0)).alias("row_count"),
+            )
+        )
+
+    def write(self, wide: DataFrame, files: Lookup, target: str, incomplete: DataFrame | None = None) -> DataFrame:
+        """Write the wide rows and the plain files, and return ``file_name``, ``header`` and ``cells`` of every row.
+
+        Wide rows follow their ``row_index`` if they have one, and else their dimensions. The reports ``refused_files``
+        and ``dropped_lines`` hold the rest, the latter also the ``incomplete`` long lines.
+        """
+        indexed = number_rows(self._plain, ["line_no"], within=["file_name"], name="row_index", start=0)
+        plain = join_lookup(indexed, files.select("file_name", "header"), ["file_name"])
+        rows = wide.selectExpr("*", "concat(dimensions, transform(values, value -> nvl(value, ''))) AS cells")
+        rows = rows.unionByName(plain.selectExpr("*", "array_prepend(fields, string(row_index)) AS cells"), True)
+        dropped = self._records.where("form = 'dropped'").select("file_name", "line_no", "line_text")
+        if incomplete is not None:
+            dropped = dropped.union(incomplete.select("file_name", "line_no", csv_cells("fields", quote_empty=False)))
+        run_together(
+            lambda: _write(rows, files.where(_IS_ACCEPTED).rows, target),
+            lambda: save_report(_refused_files(self._lines, files.rows), target, "refused_files"),
+            lambda: save_report(dropped, target, "dropped_lines"),
+        )
+        return rows.select("file_name", "header", "cells")
+
+
 def normalize_views(lines: DataFrame, target: str) -> DataFrame:
     """Pivot the files that have measure columns, put a row index before the others, and write them.
 
     Returns ``file_name``, ``header`` and ``cells`` for every written row. The reports ``refused_files`` and
     ``dropped_lines`` hold the rest.
     """
-    shapes = Lookup.of(_shapes(_headers(lines)))
-    raw_if_dropped = F.when(F.col("fields").isNull(), F.col("line_text"))
-    records = materialize(_data_lines(lines, shapes).withColumn("line_text", raw_if_dropped).drop("names"))
-    kept = records.where("fields IS NOT NULL")
-    plain = kept.where("form = 'plain'").select("file_name", "line_no", "fields")
-    gathered, indexed = run_together(
-        lambda: materialize(_gather(kept.where("form = 'pivot'"))),
-        lambda: number_rows(plain, ["line_no"], within=["file_name"], name="row_index", start=0),
-    )
-    files = Lookup.of(_plan_files(shapes.rows, gathered, plain))
-    accepted = files.where(_IS_ACCEPTED)
-    rows = _wide_rows(gathered, accepted).unionByName(_plain_rows(indexed, accepted), allowMissingColumns=True)
-    dropped = records.where("fields IS NULL").select("file_name", "line_no", "line_text")
-    run_together(
-        lambda: _write(rows, accepted.rows, target),
-        lambda: save_report(_refused_files(lines, files.rows), target, "refused_files"),
-        lambda: save_report(dropped, target, "dropped_lines"),
-    )
-    return rows.select("file_name", "header", "cells")
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no = 0").select("file_name", csv_fields(F.col("line_text")).alias("names"))
-
-
-def _data_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
-    """The lines below a header with their ``fields``, which are null if malformed or not one per name."""
-    parsed = join_lookup(lines.where("line_no != 0"), headers, ["file_name"]).withColumn(
-        "fields", csv_fields(F.col("line_text"))
-    )
-    return parsed.withColumn("fields", F.when(F.array_size("fields") == F.array_size("names"), F.col("fields")))
+    downloads, keys = Downloads(lines, file_shapes(lines)), ["file_name", "dimensions"]
+    cells = measure_cells(downloads.long_lines(), keys, "name", "printed", "line_no")
+    gathered = materialize(gather_cells(cells, keys))
+    refusal = F.when(F.col("has_repeats"), "repeated_cell")
+    files = downloads.plan_files(measure_layouts(gathered, "file_name").withColumn("refusal", refusal))
+    return downloads.write(arrange_values(gathered, wide_layouts(files), "file_name"), files, target)
 
 
-def _shapes(headers: DataFrame) -> DataFrame:
+def file_shapes(lines: DataFrame) -> DataFrame:
     """Where each header has its measure columns, and the ``form`` that the file takes or why it has none."""
     form = (
         F.when(F.col("names").isNull(), "malformed_header")
@@ -111,47 +138,30 @@ def _shapes(headers: DataFrame) -> DataFrame:
         .otherwise("pivot")
     )
     places = {"name_at": MEASURE_NAMES, "value_at": MEASURE_VALUES}
-    return headers.withColumns(
-        {place: F.array_position("names", name).cast("int") - 1 for place, name in places.items()}
-    ).withColumn("form", form)
+    located = {place: F.array_position("names", name).cast("int") - 1 for place, name in places.items()}
+    return _headers(lines).withColumns(located).withColumn("form", form)
 
 
-def _without_measures(cells: str) -> Column:
+def without_measures(cells: str) -> Column:
+    """The cells of a header or line but for those of the two measure columns."""
     return F.filter(cells, lambda _, place: (place != F.col("name_at")) & (place != F.col("value_at")))
 
 
-def _gather(records: DataFrame) -> DataFrame:
-    keys = ["file_name", "dimensions"]
-    long_lines = records.withColumn("dimensions", _without_measures("fields")).selectExpr(
-        *keys, "fields[name_at] AS name", "fields[value_at] AS printed", "line_no"
-    )
-    return gather_cells(measure_cells(long_lines, keys, "name", "printed", "line_no"), keys)
-
-
-def _plan_files(shapes: DataFrame, gathered: DataFrame, plain: DataFrame) -> DataFrame:
-    """Each file's final ``form``, ``header`` and ``row_count``."""
-    plain_sizes = plain.groupBy("file_name").agg(F.count("*").alias("row_count"))
-    layouts = measure_layouts(gathered, "file_name").unionByName(plain_sizes, allowMissingColumns=True)
-    wide_header = F.concat(_without_measures("names"), F.coalesce("measures", F.array()))
-    return shapes.join(layouts, "file_name", "left").select(
-        "file_name",
-        "measures",
-        F.when(F.col("has_repeats"), "repeated_cell").otherwise(F.col("form")).alias("form"),
-        F.when(F.col("form") == "pivot", wide_header).otherwise(F.array_prepend("names", "")).alias("header"),
-        F.coalesce("row_count", F.lit(0)).alias("row_count"),
-    )
+def wide_layouts(files: Lookup) -> Lookup:
+    """Of the planned files, the measures and header of those that are pivoted."""
+    return files.where("form = 'pivot'").select("file_name", "measures", "header")
 
 
-def _wide_rows(gathered: DataFrame, files: Lookup) -> DataFrame:
-    return arrange_values(gathered, files.select("file_name", "measures", "header"), "file_name").selectExpr(
-        "file_name", "header", "dimensions", "concat(dimensions, transform(values, value -> nvl(value, ''))) AS cells"
-    )
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.where("line_no = 0").select("file_name", csv_fields(F.col("line_text")).alias("names"))
 
 
-def _plain_rows(indexed: DataFrame, files: Lookup) -> DataFrame:
-    return join_lookup(indexed, files.select("file_name", "header"), ["file_name"]).selectExpr(
-        "file_name", "header", "row_index", "array_prepend(fields, string(row_index)) AS cells"
+def _data_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
+    """The lines below a header with their ``fields``, which are null if malformed or not one per name."""
+    parsed = join_lookup(lines.where("line_no != 0"), headers, ["file_name"]).withColumn(
+        "fields", csv_fields(F.col("line_text"))
     )
+    return parsed.withColumn("fields", F.when(F.array_size("fields") == F.array_size("names"), F.col("fields")))
 
 
 def _refused_files(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -161,12 +171,13 @@ def _refused_files(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def _write(rows: DataFrame, files: DataFrame, target: str) -> None:
     path = F.col("file_name")
-    write_files(
+    receipts = write_files(
         rows.withColumns({"path": path, "line": csv_cells("cells", quote_empty=False)}),
         files.withColumns({"path": path, "header": csv_cells("header", quote_empty=False)}),
         target,
         order_by=["row_index", "dimensions"],
     )
+    save_manifest(receipts, target, "written_files")
 
 
 @job

@@ -1,11 +1,12 @@
 from pathlib import Path
 
+from sparkbi.views.download_means import view_csv_mean_pivot
 from sparkbi.views.downloads import view_csv_normalize
 from sparkbi.views.exports import country_pivot_export, view_mean_pivot_export, view_row_index
 from sparkbi.views.measures import measure_pivot_strict
 from sparkbi.views.workbooks import workbook_view_export
 from tests.rows import DAY, config, measures, views
-from tests.support import files_in, stored, write_folder
+from tests.support import files_in, rows_of, stored, write_folder
 
 LINES = measures(
     (1, "south", "Sales", "$1,000"),
@@ -67,7 +68,7 @@ def test_the_row_index_comes_first_under_an_empty_name(spark, tables, target):
     ]
 
 
-def test_a_failed_or_contested_view_does_not_stop_the_others(spark, tables, target):
+def test_a_failed_or_contested_view_does_not_stop_the_others(spark, tables, target, caplog):
     tables.add("view_measures", LINES)
     tables.add(
         "report_catalog",
@@ -88,6 +89,7 @@ def test_a_failed_or_contested_view_does_not_stop_the_others(spark, tables, targ
         path for is_withheld, path in stored(target, "_reports/workbook_views", "withheld", "file_path") if is_withheld
     ]
     assert withheld == ["workbook/b.json", "workbook/c.json"]
+    assert "2 views are withheld, as others claim their file too. One is b/mail/b/Wide.csv" in caplog.text
 
 
 def test_each_downloaded_file_is_treated_by_its_own_header(spark, tmp_path, target):
@@ -109,3 +111,32 @@ def test_each_downloaded_file_is_treated_by_its_own_header(spark, tmp_path, targ
         ("nameless.csv", "values_without_names"),
         ("twin.csv", "repeated_name"),
     ]
+
+
+def test_downloads_are_pivoted_by_their_mean_and_sorted_by_their_lists(spark, tmp_path, target):
+    lines = ['n,B,Z,"$1,000"', "n,B,Z,0", "n,B,Z,0.5e3", "s,A,a,4%", "m,B,a,1", ",B,Q,1", "n,B,Q,", "cut"]
+    long = "\n".join(["Zone,Country,Measure Names,Measure Values", *lines])
+    downloads = dict.fromkeys(["usual.csv", "by zone.csv", "by city.csv"], long) | {
+        "bad.csv": "Zone,Measure Names,Measure Values\nn,A,1\n,A,n/a",
+        "bare.csv": "Measure Names,Measure Values\nA,1",
+        "plain.csv": "Zone,Seats\ns,4\nn,",
+    }
+    sort_by = {"by zone.csv": ["Zone"], "by city.csv": ["Zone", "City"], "plain.csv": ["City"]}
+    cells = view_csv_mean_pivot(spark, "unused", target, write_folder(tmp_path / "downloads", downloads), sort_by)
+    assert [row[1:] for row in rows_of(cells) if row[0] == "usual.csv"] == [
+        (0, ["s", "A"], 1, "a", 4),
+        (1, ["m", "B"], 1, "a", 1),
+        (2, ["n", "B"], 0, "Z", 500),
+    ]
+    assert contents(target) == {
+        "by zone.csv": ["Zone,Country,Z,a", "m,B,,1.0", "n,B,500.0,", "s,A,,4.0"],
+        "plain.csv": [",Zone,Seats", "0,s,4", "1,n,"],
+        "usual.csv": ["Zone,Country,Z,a", "s,A,,4.0", "m,B,,1.0", "n,B,500.0,"],
+    }
+    assert stored(target, "_reports/refused_files") == [
+        ("bad.csv", "bad_value"),
+        ("bare.csv", "no_dimensions"),
+        ("by city.csv", "missing_sort_column"),
+    ]
+    dropped = [row[1:] for row in stored(target, "_reports/dropped_lines") if row[0] == "usual.csv"]
+    assert dropped == [(6, ",B,Q,1"), (7, "n,B,Q,"), (8, "cut")]
