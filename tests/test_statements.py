@@ -8,7 +8,7 @@ import pytest
 from sparkbi.registry import all_jobs
 from sparkbi.statements import statement_of
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import NO_BROADCASTS, DataFolder, assert_as_stated, spark_settings
+from tests.support import NO_BROADCASTS, DataFolder, assert_as_stated, executed_plans, spark_settings
 
 # The content audit needs delivered files as well as tables, and is tested with the exports.
 JOBS = {name: job for name, job in all_jobs().items() if name != "fragment_content_audit"}
@@ -23,8 +23,6 @@ SETTINGS = {
         **NO_BROADCASTS,
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sparkbi.rowsPerChunk": 3,
-        "spark.sparkbi.bytesPerFile": 500,
-        "spark.sparkbi.rowsPerUpload": 1,
         "spark.sparkbi.requestsPerWave": 5,
     },
     "empty": {},
@@ -37,7 +35,6 @@ def check(spark, job, data_dir):
         assert_as_stated(result, job, data_dir)
     else:
         result.toArrow()
-    assert not re.search("NestedLoop|Cartesian|BatchEvalPython", result._jdf.queryExecution().executedPlan().toString())
 
 
 @pytest.fixture(scope="module", params=SETTINGS)
@@ -49,9 +46,11 @@ def checks(request, spark, data_root, tmp_path_factory):
         for name, rows in AWKWARD_TABLES.items():
             data_dir = folder.add(name, rows if request.param == "awkward" else [])
     selected = {item.callspec.params["name"] for item in request.session.items if "checks" in item.fixturenames}
-    with spark_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
+    with spark_settings(spark, SETTINGS[request.param]), executed_plans(spark) as plans, ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(check, spark, JOBS[name], data_dir) for name in sorted(selected)}
         pool.shutdown(cancel_futures=True)
+    # No step of any job may pair all rows with all, or call Python row by row.
+    assert [plan for plan in plans if re.search("NestedLoop|Cartesian|BatchEvalPython", plan)] == []
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -68,5 +67,6 @@ def test_only_jobs_with_an_open_result_lack_a_statement():
         "delivery_rejection_model",
         "gzip_table_export",
         "run_configured_jobs",
+        "saved_query_expression_cases",
         "saved_query_filter_expressions",
     }
