@@ -4,7 +4,6 @@ The model is sparse: it has weights only for the words and word pairs of the lic
 bounded set of examples and then becomes a constant of the plan, so the scan is built-in expressions without a shuffle.
 """
 
-import json
 import random
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkbi.functions.json_text import json_constant
 from sparkbi.llm.license_templates import LEAD_INS, NEAR_MISSES, TEMPLATES
 from sparkbi.llm.texts import id_and_text
 from sparkbi.llm.training import Adam, draw_rows, softmax
@@ -47,7 +47,7 @@ def fit_licenses(
     originals = [(family, text) for family, texts in templates.items() for text in texts]
     written = [{"family": family, "text": text} for family, text in [*originals, *_variations(templates)]]
     rows = docs.sparkSession.range(0, 1, 1, 1).select(
-        F.inline(_constant(written, "array<struct<family: string, text: string>>"))
+        F.inline(json_constant(written, "array<struct<family: string, text: string>>"))
     )
     examples = rows.select("family", _grams(_words(F.col("text")))).collect()
     template_grams = {family: [] for family in templates}
@@ -79,8 +79,8 @@ def scan_licenses(
     Null and empty texts have no findings. Of equally likely licences the first by name wins. Repeated rows and rows
     without an id are scanned like any other, and other columns are ignored.
     """
-    weights = _constant(model.weights, "map<string, array<double>>")
-    templates = _constant(model.templates, "map<string, array<array<string>>>")
+    weights = json_constant(model.weights, "map<string, array<double>>")
+    templates = json_constant(model.templates, "map<string, array<array<string>>>")
 
     def with_odds(paragraph: Column) -> Column:
         def add_weights(logits: Column, gram: Column) -> Column:
@@ -128,11 +128,6 @@ def scan_licenses(
     )
 
 
-def _constant(value: object, kind: str) -> Column:
-    """A nested literal. The optimizer parses it once."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
 def _words(paragraph: Column) -> Column:
     one_spelling = F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens"))
     words = F.regexp_extract_all(one_spelling, F.lit(r"[\pL\pN]+"), 0)

@@ -18,6 +18,7 @@ from sparkbi.llm.training import SampleBound, sample_texts, softmax
 ACCEPT_FROM = 0.3
 
 _CHARACTER_GRAMS = range(3, 6)
+_MOST_EPOCHS = 25
 _SPACE = ord(" ")
 
 
@@ -30,15 +31,19 @@ class QualityModel:
 
     @classmethod
     def train(
-        cls, sample: pa.Table, buckets: int = 2**18, dimensions: int = 8, epochs: int = 6, rate: float = 0.3
+        cls, sample: pa.Table, buckets: int = 2**18, dimensions: int = 8, steps: int = 12_000, rate: float = 0.3
     ) -> "QualityModel":
-        """Fit by stochastic gradient descent, a document at a time, at a rate that falls to zero."""
+        """Fit by stochastic gradient descent, a document at a time, at a rate that falls to zero.
+
+        The sample is gone through in whole epochs until about ``steps`` are made.
+        """
         random = np.random.default_rng(0)
         vectors = np.zeros((buckets, dimensions), np.float32)
         whole_rows = vectors.view(f"V{vectors.strides[0]}")
         output = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
         bags = [bag for texts in slices(sample.to_batches()) for bag in _bags(texts, buckets)]
         labels = sample["label"].to_numpy()
+        epochs = min(-(-steps // max(len(bags), 1)), _MOST_EPOCHS)
         turns = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
         for turn, step in zip(turns, np.linspace(rate, 0, len(turns), endpoint=False, dtype=np.float32)):
             rows, shares = bags[turn]

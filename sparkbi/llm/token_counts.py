@@ -8,6 +8,7 @@ which a pre-token ends stores its token count.
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ FALLBACK_PENALTY = 10.0
 _BYTES_PER_TRIE = 16 * 1024 * 1024
 _NO_PIECE, _ROOT = 0, 1
 
+# Array operations don't pay on a level of fewer branches, such as the tail of one enormous pre-token.
+_FEW_BRANCHES = 8
+
 
 @dataclass(frozen=True)
 class _PieceMatcher:
@@ -59,6 +63,17 @@ class _PieceMatcher:
         advanced[rows, columns] = np.where(self.edges[found] == wanted, self.targets[found], _NO_PIECE)
         return advanced
 
+    def follow(self, branches: list[tuple[bytes, list[tuple[int, float, int]]]]) -> list[int]:
+        """The token counts at the ends of branches, each given by its remaining bytes and its open matches."""
+        edges, scores, counts = dict(zip(self.edges.tolist(), self.targets.tolist())), self.scores.tolist(), []
+        for rest, matches in branches:
+            for byte in rest:
+                matches = [(edges[key], *began) for state, *began in matches if (key := state * 256 + byte) in edges]
+                totals = ((forward + scores[state], count + 1) for state, forward, count in matches)
+                matches.append((_ROOT, *max(totals, key=itemgetter(0))))
+            counts.append(matches[-1][2])
+        return counts
+
 
 def read_vocabulary(model_file: str | None = None) -> dict[str, float]:
     """The pieces of a SentencePiece model with their log-probabilities; by default one in ``$TOKENIZER_DIR``.
@@ -109,7 +124,7 @@ def _terminal_counts(pretokens: pa.Array, matcher: _PieceMatcher) -> np.ndarray:
     unfinished, nodes = np.arange(len(pretokens)), np.zeros(len(pretokens), np.int64)
     states, forward, counts = np.full((1, 1), _ROOT), np.zeros((1, 1)), np.zeros((1, 1), np.int32)
     depth = 0
-    while len(unfinished):
+    while len(unfinished) > _FEW_BRANCHES:
         children, nodes = np.unique(nodes * 256 + data[offsets[unfinished] + depth], return_inverse=True)
         parents = children >> 8
         states, forward, counts = matcher.advance(states[parents], children & 255), forward[parents], counts[parents]
@@ -123,4 +138,7 @@ def _terminal_counts(pretokens: pa.Array, matcher: _PieceMatcher) -> np.ndarray:
         ends_here = offsets[unfinished] + depth == offsets[unfinished + 1]
         terminal[unfinished[ends_here]] = counts[nodes[ends_here], -1]
         unfinished, nodes = unfinished[~ends_here], nodes[~ends_here]
+    rests = (data[offsets[n] + depth : offsets[n + 1]].tobytes() for n in unfinished)
+    matches = (list(zip(states[node].tolist(), forward[node].tolist(), counts[node].tolist())) for node in nodes)
+    terminal[unfinished] = matcher.follow(list(zip(rests, matches)))
     return terminal
