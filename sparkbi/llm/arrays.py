@@ -27,9 +27,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run of a ragged array; zero for an empty run."""
-    totals = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
-    np.cumsum(values, dtype=totals.dtype, out=totals[1:])
-    return np.diff(totals[offsets])
+    filled = np.diff(offsets) > 0
+    sums = np.zeros(len(filled), np.float64 if values.dtype.kind == "f" else np.int64)
+    sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=sums.dtype)
+    return sums
 
 
 def merge_spans(starts: np.ndarray, stops: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

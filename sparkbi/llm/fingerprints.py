@@ -114,15 +114,15 @@ def subtract_fingerprints(old: str, new: str) -> tuple[list[int], list[int]] | N
 
 
 def _compare(old: _Entries, new: _Entries, rows: int, cells: int) -> pa.Array:
-    pending, taken, rounds = np.arange(rows), np.zeros(rows, np.int64), []
+    pending, taken, attempts = np.arange(rows), np.zeros(rows, np.int64), []
     fingerprints = _encode(new.sketch(pending, cells))
     while len(pending):
         found, solved = _peel(_subtract(old.sketch(pending, cells), new.sketch(pending, cells)))
         recovered = np.stack([pending[found.tables], found.digests.view(np.int64), found.signs])
-        rounds.append(recovered[:, solved[found.tables]])
+        attempts.append(recovered[:, solved[found.tables]])
         taken[pending] = cells
         pending, cells = pending[~solved], 2 * cells
-    recovered = np.concatenate(rounds, axis=1)
+    recovered = np.concatenate(attempts, axis=1)
     row, digests, signs = recovered[:, np.lexsort(recovered[1::-1])]
     n_old, n_removed, n_added = (np.bincount(of, minlength=rows) for of in (old.tables, row[signs > 0], row[signs < 0]))
     fields = {
