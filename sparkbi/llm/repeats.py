@@ -6,22 +6,24 @@ set aside, equal pieces of the rest stand in for each other, and prefix doubling
 Hashes only set text aside; whatever is removed was found equal byte for byte.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkbi.llm.arrays import merge_spans, offsets_of, owners, run_sums
 from sparkbi.llm.scratch import Scratch
-from sparkbi.llm.shared_pieces import first_of_equal, shared_pieces
+from sparkbi.llm.shared_pieces import first_of_equal, shared_pieces, still_shared
 from sparkbi.llm.suffix_array import rank_repeated_suffixes
 from sparkbi.llm.texts import Texts, binary_column, id_and_text, map_texts, span_column, whole_row
 from sparkbi.operators.joins import Lookup, join_lookup
 
 # The corpus shrinks in passes: the anchors' length as a share of the window, and the anchors per piece. Short anchors
-# are few, and so are cheap on the whole corpus. Long ones are sharp. The last pass drops pieces that lost their equals.
-_PASSES = ((0.6, 12), (0.86, 1), (0.86, 1))
+# are few, and so are cheap on the whole corpus. Long ones, each with a piece of its own, leave little to sort.
+_PASSES = ((0.6, 12), (0.86, 1))
 
 _OFFSET_BITS = 32
 _RESULT = "n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
@@ -61,25 +63,34 @@ def _repeated_windows(texts: DataFrame, window: int) -> Lookup:
         "doc_id", F.col("text").cast("binary").alias("text"), F.array(_origin()).alias("starts")
     )
     with Scratch(texts.sparkSession, "repeats") as scratch:
-        # A piece's windows count as repeated from when it is cut, unless it turns out to be the first of its equals.
+        # Each mark flips whether windows count as repeated: once when their piece is cut, back if it turns out to be
+        # the first of its equals, and once more if the suffix array finds them in an earlier document.
         marks, windows = [], F.octet_length("text") - window + 1
         for share, anchors_per_piece in _PASSES:
             shared = scratch.store(shared_pieces(pieces, window, max(1, int(share * window)), anchors_per_piece))
-            distinct = scratch.store(first_of_equal(shared).withColumn("text_id", F.monotonically_increasing_id()))
-            marks += [_mark(shared, F.lit(0), windows, 1), _mark(distinct, F.lit(0), windows, -1)]
-            pieces = distinct.drop("text_id")
-        later = rank_repeated_suffixes(distinct, window, scratch).where("doc_id > first_doc")
-        marks.append(_mark(later.drop("doc_id").join(distinct, "text_id"), F.col("position"), F.lit(1), 1))
-        steps = reduce(DataFrame.unionByName, marks).groupBy("doc_id", "edge").agg(F.sum("step").alias("step"))
-        edges = F.sort_array(F.collect_list("edge")).alias("edges")
-        return Lookup.of(steps.where("step != 0").groupBy("doc_id").agg(edges))
-
-
-def _mark(pieces: DataFrame, first: Column, count: Column, sign: int) -> DataFrame:
-    """A step up where ``count`` windows from ``first`` begin at each place of a piece, and a step down after them."""
+            pieces = scratch.store(first_of_equal(shared))
+            marks += [_mark(shared, F.lit(0), windows), _mark(pieces, F.lit(0), windows)]
+        pieces = scratch.store(still_shared(pieces).withColumn("text_id", F.monotonically_increasing_id()))
+        later = rank_repeated_suffixes(pieces, window, scratch).where("doc_id > first_doc")
+        marks.append(_mark(later.drop("doc_id").join(pieces, "text_id"), F.col("position"), F.lit(1)))
+        edges = F.flatten(F.collect_list("edges")).alias("edges")
+        flips = reduce(DataFrame.unionByName, marks).groupBy("doc_id").agg(edges)
+        return Lookup.of(flips.mapInArrow(_cancel_pairs, "doc_id bigint, edges array<bigint>"))
+
+
+def _mark(pieces: DataFrame, first: Column, count: Column) -> DataFrame:
+    """The ``edges`` before and after ``count`` windows from ``first``, at each place of a piece."""
     begin = F.col("start") + first
-    steps = F.stack(F.lit(2), begin, F.lit(sign), begin + count, F.lit(-sign)).alias("edge", "step")
-    return pieces.withColumn("start", F.explode("starts")).select("doc_id", steps)
+    placed = pieces.withColumn("start", F.explode("starts"))
+    return placed.select("doc_id", F.array(begin, begin + count).alias("edges"))
+
+
+def _cancel_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep, in ascending order, the edges that a document has an odd number of times."""
+    for batch in batches:
+        counted = (np.unique(edges.values.to_numpy(), return_counts=True) for edges in batch["edges"])
+        odd = pa.array([edges[times % 2 == 1] for edges, times in counted], pa.list_(pa.int64()))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "edges": odd})
 
 
 def _cut(rows: DataFrame, window: int, whole_characters: bool) -> DataFrame:

@@ -4,8 +4,8 @@ A window is a string of the length that counts as a repeat, and its anchor is th
 substrings (winnowing: Schleimer et al., 2003). Equal windows have equal anchors, so a window whose anchor no other
 document has is unique. The others are cut into pieces where the anchor changes, which cuts equal text alike.
 
-Pieces are rows of ``doc_id``, the binary ``text`` and the ``starts`` at which that document has it. Neighbouring pieces
-overlap by a window less one byte, so that each window lies in exactly one.
+Pieces are rows of ``doc_id``, the binary ``text``, the ``starts`` at which that document has it, and once cut their
+first ``anchor``. Neighbouring pieces overlap by a window less one byte, so that each window lies in exactly one.
 """
 
 import numpy as np
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from sparkbi.llm.arrays import GOLDEN, mix, ranges
 from sparkbi.llm.key_counts import Counted, Occurrences, map_with_counts
 from sparkbi.llm.texts import Texts
+from sparkbi.operators.joins import join_on
 
+_PIECES = "doc_id bigint, anchor bigint, text binary, starts array<bigint>"
 _WORD = 8
 
 
@@ -26,7 +28,7 @@ def shared_pieces(pieces: DataFrame, window: int, anchor_bytes: int, anchors_per
 
     def cut(counted: Counted) -> pa.Table:
         parts = [_cut_shared(texts, found, holders > 1, window, anchors_per_piece) for texts, found, holders in counted]
-        equal = pa.concat_tables(parts).group_by(["doc_id", "text"], use_threads=False)
+        equal = pa.concat_tables(parts).group_by(["doc_id", "anchor", "text"], use_threads=False)
         return equal.aggregate([("start", "list")]).rename_columns({"start_list": "starts"})
 
     def extract(texts: Texts) -> Occurrences:
@@ -35,13 +37,22 @@ def shared_pieces(pieces: DataFrame, window: int, anchor_bytes: int, anchors_per
     # Short pieces are mostly overlap, so blocks are made small enough for what may come out of them.
     growth = 1 + window // (anchors_per_piece * (window - anchor_bytes + 2))
     size = growth * (pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    return map_with_counts(pieces, "doc_id", size, extract, cut, "doc_id bigint, text binary, starts array<bigint>")
+    return map_with_counts(pieces.select("doc_id", "text", "starts"), "doc_id", size, extract, cut, _PIECES)
 
 
 def first_of_equal(pieces: DataFrame) -> DataFrame:
     """Of pieces with the same bytes, the one of the smallest ``doc_id``. Tasks combine before they shuffle."""
     first = F.min("doc_id").alias("doc_id"), F.min_by("starts", "doc_id").alias("starts")
-    return pieces.groupBy("text").agg(*first)
+    return pieces.groupBy("anchor", "text").agg(*first)
+
+
+def still_shared(pieces: DataFrame) -> DataFrame:
+    """Of pieces with a single anchor, those whose anchor another document has among them.
+
+    No other step shares the join's shuffles, so adaptive execution splits the partition of a hot anchor.
+    """
+    holders = pieces.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
+    return join_on(pieces, holders.where("several"), ["anchor"], "semi")
 
 
 def _anchored_runs(texts: Texts, window: int, anchor_bytes: int) -> Occurrences:
@@ -78,10 +89,12 @@ def _cut_shared(texts: Texts, runs: Occurrences, shared: np.ndarray, window: int
     anchors, owner, starts, stops = (column[shared] for column in (runs.keys, runs.owners, *runs.details))
     apart = np.ones(len(starts) + 1, bool)
     apart[1:-1] = (starts[1:] != stops[:-1]) | (owner[1:] != owner[:-1]) | (anchors[1:] % anchors_per_piece == 0)
-    owner, starts, stops = owner[apart[:-1]], starts[apart[:-1]], stops[apart[1:]] + window - 1
+    first, last = apart[:-1], apart[1:]
+    anchors, owner, starts, stops = anchors[first].view(np.int64), owner[first], starts[first], stops[last] + window - 1
     raw = texts.data.tobytes()
     cut = pa.array([raw[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.binary())
     parent_starts = texts.rows["starts"].take(owner)
     piece = pc.list_parent_indices(parent_starts).to_numpy()
     places = parent_starts.flatten().to_numpy() + (starts - texts.offsets[owner])[piece]
-    return pa.table({"doc_id": texts.rows["doc_id"].take(owner[piece]), "text": cut.take(piece), "start": places})
+    doc_ids = texts.rows["doc_id"].take(owner[piece])
+    return pa.table({"doc_id": doc_ids, "anchor": anchors[piece], "text": cut.take(piece), "start": places})

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from sparkbi.llm.scratch import Scratch
 
-# The first ranks are so many bytes themselves.
-_SEED_BYTES = 8
+# The first ranks are so many bytes themselves. Shorter strings of prose nearly all recur, so they'd discard nothing.
+_SEED_BYTES = 13
 _PAIR = ["rank", "next_rank"]
 
 
