@@ -2,9 +2,10 @@
 
 1. Equal texts become one. Over all distinct texts, every shingle's document frequency is counted exactly.
 2. A text is weighed and sampled, and each band of its signature names a bucket.
-3. Texts that share a bucket are linked if their exact similarity reaches the threshold, and classes are the connected
-   components. Buckets are worked off pivot by pivot, and texts that are already connected aren't compared. So a bucket
-   of copies costs one comparison per member, and yet no link that could join two classes is left untried.
+3. Every member of a bucket is compared with one pivot, and linked to it if their exact similarity reaches the
+   threshold. Classes are the connected components. So a bucket of copies costs one comparison per member.
+4. Texts that still share a bucket with another class are settled exactly, without trying all their pairs: two similar
+   texts have one of their rarest shingles in common (prefix filtering: Xiao et al., 2008).
 
 The weight of shingles that no other text has is a text's ``own`` weight. It counts fully against every similarity,
 which rules out most texts, and most pairs, before they are sampled or compared.
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparkbi.llm.components import connected_components, with_roots
 from sparkbi.llm.key_counts import Counted, map_with_counts
@@ -25,14 +27,15 @@ from sparkbi.llm.texts import id_and_text, whole_row
 from sparkbi.llm.weighted_minhash import WeightedSampler, common_weight, word_shingles
 from sparkbi.operators.joins import Lookup, join_lookup, join_salted
 
-_VECTORS = "digest binary, own double, shared double, shingles binary, weights binary, buckets array<bigint>"
-_VECTOR_TYPES = {
+_VECTOR = {
     "digest": pa.binary(),
     "own": pa.float64(),
     "shared": pa.float64(),
     "shingles": pa.binary(),
     "weights": pa.binary(),
     "buckets": pa.list_(pa.int64()),
+    "rarest": pa.list_(pa.int64()),
+    "rarer_weight": pa.list_(pa.float64()),
 }
 _MORE_PIVOTS_PER_TURN = 32
 _ROUNDING = 1e-6
@@ -105,9 +108,27 @@ def _find_classes(rows: DataFrame, similarity: Similarity) -> Lookup:
 
 
 def _weigh(texts: DataFrame, count: int, size: int, similarity: Similarity) -> DataFrame:
-    """The shared shingles, weights and buckets of each text whose own weight leaves room for a near duplicate."""
+    """A vector for each text whose own weight leaves room for a near duplicate."""
     sampler = WeightedSampler(similarity.bands * similarity.samples_per_band)
 
+    def vector(own: float, shared_keys: np.ndarray, idf: np.ndarray) -> dict:
+        shingles, places, repeats = np.unique(shared_keys, return_index=True, return_counts=True)
+        weights = idf[places] * repeats.astype(np.float32)
+        by_rarity = np.argsort(-idf[places], kind="stable")
+        rarer_weight = np.cumsum(np.append(0.0, weights[by_rarity]))
+        shared = rarer_weight[-1]
+        # The rarest shingle that a near duplicate has in common with this text is one of these.
+        prefix = np.count_nonzero(similarity.reached(shared - rarer_weight[:-1], own + shared))
+        return {
+            "own": own,
+            "shared": shared,
+            "shingles": shingles.tobytes(),
+            "weights": weights.tobytes(),
+            "buckets": sampler.sample(shingles, weights).reshape(similarity.bands, -1).sum(axis=1).view(np.int64),
+            "rarest": shingles[by_rarity[:prefix]].view(np.int64),
+            "rarer_weight": rarer_weight[:prefix],
+        }
+
     def weigh(counted: Counted) -> pa.Table:
         vectors = []
         for part, (keys, owner, _), frequency in counted:
@@ -117,23 +138,18 @@ def _weigh(texts: DataFrame, count: int, size: int, similarity: Similarity) -> D
             offsets = owner[is_shared].searchsorted(np.arange(len(part) + 1))
             for text in np.flatnonzero(similarity.reached(total - own, total) & (np.diff(offsets) > 0)):
                 its = slice(offsets[text], offsets[text + 1])
-                shingles, places, repeats = np.unique(keys[its], return_index=True, return_counts=True)
-                weights = idf[its][places] * repeats.astype(np.float32)
-                buckets = sampler.sample(shingles, weights).reshape(similarity.bands, -1).sum(axis=1).view(np.int64)
-                digest, shared = part.rows["digest"][text].as_py(), weights.sum(dtype=np.float64)
-                vectors.append((digest, own[text], shared, shingles.tobytes(), weights.tobytes(), buckets))
-        return pa.Table.from_struct_array(pa.array(vectors, pa.struct(_VECTOR_TYPES)))
+                vectors.append({"digest": part.rows["digest"][text].as_py(), **vector(own[text], keys[its], idf[its])})
+        return pa.Table.from_pylist(vectors, pa.schema(_VECTOR))
 
-    words = similarity.shingle_words
-    return map_with_counts(texts, "digest", size, lambda part: word_shingles(part, words), weigh, _VECTORS)
+    words, schema = similarity.shingle_words, from_arrow_schema(pa.schema(_VECTOR)).toDDL()
+    return map_with_counts(texts, "digest", size, lambda part: word_shingles(part, words), weigh, schema)
 
 
 def _link(vectors: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The ``component`` of each ``digest``. A pivot that has met all of its bucket leaves it."""
-    texts = vectors.select("digest", F.col("node").alias("component"))
-    members = vectors.selectExpr("node", "own", "shared", "node AS component", "explode(buckets) AS bucket")
-    width = 1
-    while not (members := scratch.store(_undecided(members, similarity))).isEmpty():
+    """The ``component`` of each ``digest``."""
+
+    def meet_pivots(texts: DataFrame, members: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+        """Compare up to ``width`` pivots with the other components of their bucket, and let them leave it."""
         # The text with least weight of its own is likeliest the original from which the others were made.
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.expr("own / shared"), "node"))
         pivots = members.where("component != largest").withColumn("place", place).where(F.col("place") <= width)
@@ -145,26 +161,49 @@ def _link(vectors: DataFrame, similarity: Similarity, scratch: Scratch) -> DataF
         )
         pairs = pairs.selectExpr("node", "pivot.node AS pivot", "component AS a", "pivot.component AS b").distinct()
         roots = connected_components(scratch.store(_verify(Lookup.of(pairs), vectors, similarity)))
-        texts = with_roots(texts, "component", roots)
-        members = join_lookup(members, pivots.select("bucket", "pivot.node"), ["bucket", "node"], "anti")
-        members, width = with_roots(members.drop("largest"), "component", roots), width * _MORE_PIVOTS_PER_TURN
+        staying = join_lookup(members, pivots.select("bucket", "pivot.node"), ["bucket", "node"], "anti")
+        staying = _undecided(with_roots(staying.drop("largest"), "component", roots), similarity)
+        return with_roots(texts, "component", roots), scratch.store(staying)
+
+    in_bands = vectors.selectExpr("node", "own", "shared", "node AS component", "explode(buckets) AS bucket")
+    texts = vectors.selectExpr("digest", "node AS component")
+    texts, members = meet_pivots(texts, scratch.store(_undecided(in_bands, similarity)), 1)
+
+    # Now each rare shingle is a bucket. To a pair for which it is the rarest in common, all rarer ones are own weight.
+    in_shingles = (
+        vectors.join(members.select("node", "component").distinct(), "node")
+        .selectExpr("node", "component", "own", "shared", "inline(arrays_zip(rarest, rarer_weight)) AS (bucket, rarer)")
+        .selectExpr("node", "component", "bucket", "own + rarer AS own", "shared - rarer AS shared")
+    )
+    members, width = scratch.store(_undecided(in_shingles, similarity)), _MORE_PIVOTS_PER_TURN
+    while not members.isEmpty():
+        texts, members = meet_pivots(texts, members, width)
+        width *= _MORE_PIVOTS_PER_TURN
     return texts
 
 
 def _undecided(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that could still join another component in their bucket, with that bucket's ``largest`` component.
 
-    Two texts are at most as similar as 1 is to 1 plus their two ratios of own to shared weight.
+    Two texts are at most as similar as 1 is to 1 plus their two ratios of own to shared weight, and as the shared
+    weight of one is to its own weight plus all weight of the other.
     """
     ratio = F.col("own") / F.col("shared")
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min(ratio).alias("least"))
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.min(ratio).alias("least"), F.expr("min(own + shared) AS lightest")
+    )
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("components"),
         F.max_by("component", F.col("size") + F.col("least") / (1 + F.col("least"))).alias("largest"),
         F.min("least").alias("least"),
+        F.min("lightest").alias("lightest"),
+    )
+    return (
+        join_lookup(members, Lookup.of(buckets.where("components > 1").drop("components")), ["bucket"])
+        .where(similarity.reached(F.lit(1), 1 + ratio + F.col("least")))
+        .where(similarity.reached(F.col("shared"), F.col("own") + F.col("lightest")))
+        .drop("least", "lightest")
     )
-    mixed = join_lookup(members, Lookup.of(buckets.where("components > 1").drop("components")), ["bucket"])
-    return mixed.where(similarity.reached(F.lit(1), 1 + ratio + F.col("least"))).drop("least")
 
 
 def _verify(pairs: Lookup, vectors: DataFrame, similarity: Similarity) -> DataFrame:
