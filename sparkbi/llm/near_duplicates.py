@@ -130,16 +130,17 @@ def _weigh(texts: DataFrame, count: int, size: int, similarity: Similarity) -> D
         }
 
     def weigh(counted: Counted) -> pa.Table:
-        vectors = []
+        # Rows that repeat both id and text have come this far together.
+        vectors = {}
         for part, (keys, owner, _), frequency in counted:
             idf, is_shared = (1 + np.log((1 + count) / (1 + frequency))).astype(np.float32), frequency > 1
             own, total = np.bincount(owner, idf * ~is_shared, len(part)), np.bincount(owner, idf, len(part))
             keys, idf = keys[is_shared], idf[is_shared]
             offsets = owner[is_shared].searchsorted(np.arange(len(part) + 1))
             for text in np.flatnonzero(similarity.reached(total - own, total) & (np.diff(offsets) > 0)):
-                its = slice(offsets[text], offsets[text + 1])
-                vectors.append({"digest": part.rows["digest"][text].as_py(), **vector(own[text], keys[its], idf[its])})
-        return pa.Table.from_pylist(vectors, pa.schema(_VECTOR))
+                digest, its = part.rows["digest"][text].as_py(), slice(offsets[text], offsets[text + 1])
+                vectors[digest] = {"digest": digest, **vector(own[text], keys[its], idf[its])}
+        return pa.Table.from_pylist(list(vectors.values()), pa.schema(_VECTOR))
 
     words, schema = similarity.shingle_words, from_arrow_schema(pa.schema(_VECTOR)).toDDL()
     return map_with_counts(texts, "digest", size, lambda part: word_shingles(part, words), weigh, schema)

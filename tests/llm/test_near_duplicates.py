@@ -55,7 +55,7 @@ def families():
     texts += [" ".join(story[start : start + 200]) for start in range(0, 450, 15)]
     texts += ["Too short!", "too, SHORT", "too short too", "?!", "?!", "!?", "echo " * 100, "echo " * 90, "echo " * 30]
     random.Random(0).shuffle(texts)
-    return [*ODD_ROWS, (None, hot), *enumerate(texts, 10)]
+    return [*ODD_ROWS, (None, hot), *enumerate(texts, 10), *enumerate(texts[:9], 10)]
 
 
 def test_samples_agree_as_often_as_the_weights_do():
