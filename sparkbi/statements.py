@@ -10,7 +10,7 @@ from importlib.resources import files
 
 def statement_of(job: Callable) -> str | None:
     """The job's statement as one self-contained query, or None if its result isn't exactly defined."""
-    path = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    path = files(job.__module__) / f"{job.__name__}.sql"
     if not path.is_file():
         return None
     inputs = (files("sparkbi.sources") / "parsed_inputs.sql").read_text(encoding="utf-8")
