@@ -12,8 +12,9 @@ from sparkbi.operators.columns import insert_after
 from sparkbi.registry import job
 from sparkbi.sinks.tables import save_counts, save_csv, save_table
 from sparkbi.sources.csv import read_csv
-from sparkbi.sources.tables import read_table
-from sparkbi.workspace import materialize_with, run_folder
+from sparkbi.sources.tables import read_table, table_path
+from sparkbi.storage import Location
+from sparkbi.workspace import materialize, run_folder
 
 WEEKLY_MEASURES = ("total_impressions", "clicks", "impression_cost_usd", "orders_att", "orders_total_amount_usd_att")
 
@@ -23,9 +24,11 @@ def publish_csv(spark: SparkSession, path: str, schema: StructType | str, target
 
     Everything is loaded before an earlier copy is replaced, so a value that doesn't fit leaves that copy alone.
     """
-    loaded, counts = materialize_with(read_csv(spark, path, schema), loaded=F.count("*"))
+    loaded = read_csv(spark, path, schema)
+    if Location(spark, table_path(target, name)).exists():
+        loaded = materialize(loaded)
     published = save_table(loaded, target, name)
-    save_counts(spark, counts, target, "load_counts")
+    save_counts(spark, {"loaded": published.count()}, target, "load_counts")
     return published
 
 

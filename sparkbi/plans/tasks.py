@@ -22,26 +22,31 @@ def plan_tasks(configs: DataFrame) -> DataFrame:
     """One row per job and task. A task may start once all of the job's lower stages have ended."""
     kind = F.col("job_kind")
 
-    def task(task_id: Column | str, stage: Column | int) -> Column:
-        return F.struct(F.lit(task_id).alias("task_id"), F.lit(stage).cast("int").alias("stage"))
+    def task(task_id: Column | str, stage: int, splits: Column | None = None) -> Column:
+        return F.struct(F.lit(task_id).alias("task_id"), F.lit(stage).alias("stage"), F.lit(splits).alias("splits"))
 
     def view_task(view_name: Column) -> Column:
         return task(F.concat(F.lit(VIEW_TASK_PREFIX), underscored(view_name)), 1)
 
-    def split_task(split: Column) -> Column:
-        waits_for = F.when(kind == "bulk_upload", split).otherwise(0)
-        return task(F.concat(F.lit(SPLIT_TASK_PREFIX), split.cast("string")), waits_for + 2)
-
     view_tasks = F.transform(F.array_compact(F.coalesce("views.view_name", F.array())), view_task)
-    split_tasks = F.transform(F.sequence(F.lit(0), F.col("splits") - 1), split_task)
     sensor_task = task(F.concat(F.lit(SENSOR_TASK_PREFIX), "table_name"), 1)
     can_deliver = kind.isin(*DELIVERY_KINDS) & F.col("table_name").isNotNull() & (F.col("splits") > 0)
     tasks = (
         F.when(kind == "dashboard", F.array(task(DASHBOARD_EXPORT_TASK, 1), task(DASHBOARD_MAIL_TASK, 2)))
         .when(kind == "workbook", F.array_append(F.array_distinct(view_tasks), task(WORKBOOK_MAIL_TASK, 2)))
-        .when(can_deliver, F.array_prepend(split_tasks, sensor_task))
+        .when(can_deliver, F.array(sensor_task, task(SPLIT_TASK_PREFIX, 2, F.col("splits"))))
+    )
+    return (
+        configs.where(F.col("dag_id").isNotNull())
+        .select("file_path", "dag_id", "job_kind", F.inline(tasks))
+        .selectExpr("*", "explode_outer(sequence(0, splits - 1)) AS split_no")
+        .selectExpr(
+            "file_path",
+            "dag_id",
+            "concat_ws('', task_id, split_no) AS task_id",
+            "int(stage + if(job_kind = 'bulk_upload', coalesce(split_no, 0), 0)) AS stage",
+        )
     )
-    return configs.where(F.col("dag_id").isNotNull()).select("file_path", "dag_id", F.inline(tasks))
 
 
 @job

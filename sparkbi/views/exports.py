@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbi.operators.joins import Lookup
 from sparkbi.operators.numbering import number_rows
-from sparkbi.operators.pivot import arrange_values, gather_cells, measure_layouts, parse_numbers, value_of
+from sparkbi.operators.pivot import arrange_values, measure_layouts, parse_numbers, value_of
 from sparkbi.registry import job
 from sparkbi.sinks.manifests import save_manifest
 from sparkbi.sinks.tables import save_report
@@ -36,26 +36,19 @@ def export_mean_pivots(lines: DataFrame, target: str, shown: Mapping[str, str] =
 
     A view that holds text which is no number is refused, and reported with those texts.
     """
-    is_usable = " AND ".join(f"{name} IS NOT NULL" for name in [*DIMENSIONS, "measure_names", "parsed_value"])
-    keys = [*ROW_KEY, "is_usable", "bad_value"]
-    cells = (
-        parse_numbers(lines, "measure_values")
-        .selectExpr("*", f"{is_usable} AS is_usable", "if(outcome = 'bad', measure_values, NULL) AS bad_value")
-        .groupBy(*keys, F.col("measure_names").alias("measure"))
-        .agg(
-            F.avg("parsed_value").alias("value"),
-            F.count("*").alias("line_count"),
-            F.min("line_id").alias("first_line"),
-        )
-    )
-    gathered = materialize(gather_cells(cells, keys))
+    gathered = materialize(_gather_means(lines, list(shown.values())))
     usable = gathered.where("is_usable")
     accepted = Lookup.of(
-        gathered.groupBy("view_id")
-        .agg(F.count("bad_value").alias("bad_rows"))
+        gathered.selectExpr("*", "posexplode_outer(if(is_usable, cell_measures, NULL)) AS (place, measure)")
+        .groupBy("view_id", "measure")
+        .agg(F.count("bad_value").alias("bad_rows"), F.count_if(F.col("place") == 0).alias("row_count"))
+        .groupBy("view_id")
+        .agg(
+            F.sort_array(F.collect_list("measure")).alias("measures"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("bad_rows").alias("bad_rows"),
+        )
         .where("bad_rows = 0")
-        .join(measure_layouts(usable, "view_id"), "view_id", "left")
-        .selectExpr("view_id", "sort_array(nvl(measures, array())) AS measures", "nvl(row_count, 0) AS row_count")
         .withColumn("path", view_path("mean"))
     )
     rows = arrange_values(usable, accepted, "view_id")
@@ -67,6 +60,34 @@ def export_mean_pivots(lines: DataFrame, target: str, shown: Mapping[str, str] =
     return rows.select(*ROW_KEY, *(value_of(F.lit(measure)).alias(column) for column, measure in shown.items()))
 
 
+def _gather_means(lines: DataFrame, usual: Sequence[str]) -> DataFrame:
+    """A row of means per view and dimensions. Unusable lines and each ``bad_value`` get rows of their own.
+
+    The usual measures of a row fold into one group before the first shuffle. Any others join it in the second.
+    """
+    is_usable = " AND ".join(f"{name} IS NOT NULL" for name in [*DIMENSIONS, "measure_names", "parsed_value"])
+    keys, name = [*ROW_KEY, "is_usable", "bad_value"], F.col("measure_names")
+
+    def cell(measure: Column) -> Column:
+        return F.struct(measure.alias("measure"), F.avg(F.when(name == measure, F.col("parsed_value"))).alias("value"))
+
+    cells = F.filter(F.array(*map(cell, [*map(F.lit, usual), F.col("other")])), lambda found: found.value.isNotNull())
+    gathered = F.flatten(F.collect_list("cells"))
+    return (
+        parse_numbers(lines, "measure_values")
+        .selectExpr("*", f"{is_usable} AS is_usable", "if(outcome = 'bad', measure_values, NULL) AS bad_value")
+        .withColumn("other", F.when(~name.isin(list(usual)), name))
+        .groupBy(*keys, "other")
+        .agg(cells.alias("cells"), F.count("*").alias("line_count"))
+        .groupBy(*keys)
+        .agg(
+            gathered["measure"].alias("cell_measures"),
+            gathered["value"].alias("cell_values"),
+            F.sum("line_count").alias("line_count"),
+        )
+    )
+
+
 def export_indexed_views(lines: DataFrame, target: str) -> DataFrame:
     """Write each view as it is, in line order behind a row index, and return the indexed lines."""
     indexed = number_rows(lines, ["line_id"], within=["view_id"], name="row_index", start=0)
