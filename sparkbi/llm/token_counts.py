@@ -68,8 +68,8 @@ class _PieceMatcher:
         edges, scores, counts = dict(zip(self.edges.tolist(), self.targets.tolist())), self.scores.tolist(), []
         for rest, matches in branches:
             for byte in rest:
-                matches = [(edges[key], *began) for state, *began in matches if (key := state * 256 + byte) in edges]
-                totals = ((forward + scores[state], count + 1) for state, forward, count in matches)
+                matches = [(to, forward, n) for state, forward, n in matches if (to := edges.get(state * 256 + byte))]
+                totals = [(forward + scores[state], n + 1) for state, forward, n in matches]
                 matches.append((_ROOT, *max(totals, key=itemgetter(0))))
             counts.append(matches[-1][2])
         return counts
