@@ -29,7 +29,7 @@ def shared_pieces(pieces: DataFrame, window: int, anchor_bytes: int, anchors_per
     def cut(counted: Counted) -> pa.Table:
         parts = [_cut_shared(texts, found, holders > 1, window, anchors_per_piece) for texts, found, holders in counted]
         equal = pa.concat_tables(parts).group_by(["doc_id", "anchor", "text"], use_threads=False)
-        return equal.aggregate([("start", "list")]).rename_columns({"start_list": "starts"})
+        return equal.aggregate([("start", "distinct")]).rename_columns({"start_distinct": "starts"})
 
     def extract(texts: Texts) -> Occurrences:
         return _anchored_runs(texts, window, anchor_bytes)

@@ -58,7 +58,7 @@ def test_ranks_order_the_repeated_suffixes(spark):
 def test_removal_equals_a_lookup_of_every_window(spark, size, settings):
     passage = prose("passage", 40).replace("é", "e")
     edge_cases = [(6, passage), (7, f"<{passage[9 : 9 + size]}>"), (8, f"[{passage[9 : 8 + size]}]")]
-    edge_cases.append((9, prose("no id", 30)))
+    edge_cases += [(9, prose("no id", 30)), *[(450, f"twice {passage}")] * 2]
     rows = [*ODD_ROWS, *edge_cases, *patchwork(size, 150), *((n, f"{n} {passage}") for n in range(500, 600))]
     with spark_settings(spark, settings):
         found = rows_of(remove_repeats(documents(spark, rows), size))
