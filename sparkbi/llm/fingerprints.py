@@ -94,7 +94,7 @@ def fingerprint_documents(
     rows = id_and_text(
         docs,
         *(named(name).alias(f"carried{n}") for n, name in enumerate(carry)),
-        *(whole_text(name).alias(f"version{n}") for n, name in enumerate(versions)),
+        *(whole_text(named(name)).alias(f"version{n}") for n, name in enumerate(versions)),
     )
     added = ", ".join(["fingerprint string", *(f"compared{n} struct<{_COMPARISON}>" for n in numbers)])
     return map_texts(rows, measure, added, 4 * SLICE_BYTES, [f"version{n}" for n in numbers]).select(

@@ -18,8 +18,8 @@ from sparkbi.llm.arrays import merge_spans, offsets_of, owners, run_sums
 from sparkbi.llm.scratch import Scratch
 from sparkbi.llm.shared_pieces import first_of_equal, shared_pieces, still_shared
 from sparkbi.llm.suffix_array import rank_repeated_suffixes
-from sparkbi.llm.texts import Texts, binary_column, id_and_text, map_texts, span_column, whole_row
-from sparkbi.operators.joins import Lookup, join_lookup
+from sparkbi.llm.texts import Texts, binary_column, id_and_text, map_texts, span_column, whole_row, whole_text
+from sparkbi.workspace import materialize
 
 # The corpus shrinks in passes: the anchors' length as a share of the window, and the anchors per piece. Short anchors
 # are few, and so are cheap on the whole corpus. Long ones, each with a piece of its own, leave little to sort.
@@ -36,7 +36,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     text. Of rows with the same ``doc_id`` none comes before another, and a row without one is neither cut nor a reason
     to cut. Other columns are ignored.
     """
-    return _cut(id_and_text(docs), min_bytes, whole_characters=False)
+    texts = id_and_text(docs)
+    return _cut(texts.join(_repeated_windows(texts, min_bytes), "doc_id", "left"), min_bytes, whole_characters=False)
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -44,7 +45,9 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     A row that loses all its text is dropped. Other columns, and the texts of rows that lose nothing, are unchanged.
     """
-    cut = _cut(id_and_text(docs, whole_row()), min_bytes, whole_characters=True)
+    rows = id_and_text(docs, whole_row())
+    joined = rows.drop("text").join(_repeated_windows(rows, min_bytes), "doc_id", "left")
+    cut = _cut(joined.withColumn("text", whole_text("row.text")), min_bytes, whole_characters=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("row.text"))
     remaining = cut.where("n_removed = 0 OR n_removed < n_bytes")
     return remaining.withColumn("row", F.col("row").withField("text", text)).select("row.*")
@@ -55,7 +58,7 @@ def _origin() -> Column:
     return F.shiftleft(F.xxhash64("text"), _OFFSET_BITS)
 
 
-def _repeated_windows(texts: DataFrame, window: int) -> Lookup:
+def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """Per ``doc_id`` the ascending ``edges`` at which runs of repeated windows begin and end."""
     if window < 1:
         raise ValueError(f"A repeat must have at least one byte, not {window}")
@@ -75,7 +78,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> Lookup:
         marks.append(_mark(later.drop("doc_id").join(pieces, "text_id"), F.col("position"), F.lit(1)))
         edges = F.flatten(F.collect_list("edges")).alias("edges")
         flips = reduce(DataFrame.unionByName, marks).groupBy("doc_id").agg(edges)
-        return Lookup.of(flips.mapInArrow(_cancel_pairs, "doc_id bigint, edges array<bigint>"))
+        return materialize(flips.mapInArrow(_cancel_pairs, flips.schema).where("size(edges) > 0"))
 
 
 def _mark(pieces: DataFrame, first: Column, count: Column) -> DataFrame:
@@ -94,6 +97,8 @@ def _cancel_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut(rows: DataFrame, window: int, whole_characters: bool) -> DataFrame:
+    """Remove from each ``text`` the windows between those ``edges`` of its document that count from its own origin."""
+
     def measure(texts: Texts) -> dict:
         edges = texts.rows["edges"]
         owner = owners(offsets_of(edges.value_lengths().fill_null(0).to_numpy()))
@@ -114,6 +119,6 @@ def _cut(rows: DataFrame, window: int, whole_characters: bool) -> DataFrame:
             "kept": binary_column(kept, offsets_of(sizes - removed)),
         }
 
-    joined = join_lookup(rows, _repeated_windows(rows, window), ["doc_id"], "left").withColumn("origin", _origin())
     own = F.expr(f"filter(transform(edges, edge -> edge ^ origin), edge -> shiftright(edge, {_OFFSET_BITS}) = 0)")
-    return map_texts(joined.withColumn("edges", own), measure, _RESULT, used=["edges", "origin"])
+    located = rows.withColumn("origin", _origin()).withColumn("edges", own)
+    return map_texts(located, measure, _RESULT, used=["edges", "origin"])

@@ -9,14 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkbi.functions.names import named
-
 SLICE_BYTES = 256 * 1024
 
 
-def whole_text(column: str = "text") -> Column:
+def whole_text(column: Column | str = "text") -> Column:
     """A text column as valid UTF-8, with null as empty."""
-    return F.make_valid_utf8(F.coalesce(named(column), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
