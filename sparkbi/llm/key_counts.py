@@ -24,6 +24,9 @@ from sparkbi.settings import Limit, shuffle_partitions
 BLOCK_BYTES = Limit("spark.sparkbi.llm.blockBytes", 6 * 1024 * 1024)
 FAN_OUT = Limit("spark.sparkbi.llm.fanOut", 2048)
 
+# So much text still fits the processor's cache with a few 64-bit hashes per byte.
+_CACHED_BYTES = 64 * 1024
+
 _QUESTIONS = "sender bigint, receiver bigint, keys binary, counts binary"
 _ANSWERS = "sender bigint, receiver bigint, counts binary"
 
@@ -60,7 +63,7 @@ def map_with_counts(
     fan += fan**hops < blocks
 
     def ask(block: pa.Table) -> pa.Table:
-        parts = list(slices(block.to_batches()))
+        parts = list(slices(block.to_batches(), _CACHED_BYTES))
         found = [extract(texts)[:2] for texts in parts]
         row = np.concatenate([first + owners for first, (_, owners) in zip(offsets_of(list(map(len, parts))), found)])
         holders = block[holder].combine_chunks().dictionary_encode().indices.to_numpy()[row]
@@ -70,7 +73,7 @@ def map_with_counts(
         return _questions(block["block"][0].as_py(), 0, fan, keys, counts)
 
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
-        parts = list(slices(block.to_batches()))
+        parts = list(slices(block.to_batches(), _CACHED_BYTES))
         found = [extract(texts) for texts in parts]
         index = _merge([occurrences.keys for occurrences in found])[1]
         totals = _in_key_order(answers)

@@ -23,7 +23,7 @@ from sparkbi.workspace import materialize
 
 # The corpus shrinks in passes: the anchors' length as a share of the window, and the anchors per piece. Short anchors
 # are few, and so are cheap on the whole corpus. Long ones, each with a piece of its own, leave little to sort.
-_PASSES = ((0.6, 12), (0.86, 1))
+_PASSES = ((0.6, 5), (0.86, 1))
 
 _OFFSET_BITS = 32
 _RESULT = "n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
