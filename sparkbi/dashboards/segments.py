@@ -37,10 +37,13 @@ def export_segments(segments: DataFrame, lines: DataFrame, target: str, partner:
         F.sum("_lines").alias("row_count"), F.count_distinct(named(partner)).alias("partner_count")
     )
     manifest = materialize(segments.drop("filters").join(sizes, "path", "left").fillna(0, sizes.columns))
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
     # Rendered before it is matched, a line is rendered once however many segments it belongs to.
     rendered = lines.select(*map(named, columns), csv_line(record_of(lines.columns)).alias("line"))
     files = manifest.withColumn("header", F.lit(csv_header(lines.columns)))
-    # Matching multiplies the lines, so they are written by the tasks that read them.
+    # Matching multiplies the lines, so they are written by the tasks that match them.
     receipts = write_files(index.match(rendered), files, target, shuffle=False)
     return save_manifest(with_receipts(manifest, receipts), target, "segments").select(manifest.columns)
 
