@@ -18,9 +18,10 @@ from pyspark.sql.types import StructType
 
 from sparkbi.delivery.answers import ACCEPTED_STATUS, IMPORT, answer_status, is_accepted, is_complete
 from sparkbi.delivery.senders import Sender
+from sparkbi.functions.names import quoted
 from sparkbi.settings import REQUESTS_PER_WAVE, shuffle_partitions
 from sparkbi.storage import Location
-from sparkbi.workspace import SMALL_ROW_GROUPS, stage_by
+from sparkbi.workspace import SMALL_ROW_GROUPS, materialize_with, stage_by
 
 _CALL_SCHEMA = pa.schema(
     {"answer": pa.string(), "error": pa.string(), "sent_at": pa.timestamp("us"), "latency_ms": pa.int32()}
@@ -46,6 +47,12 @@ class Lanes:
     position: str
     longest: int
 
+    @classmethod
+    def by_hash(cls, key: Sequence[str], count: int, requests: int) -> "Lanes":
+        """Lanes of about equal length for so many requests whose order doesn't matter."""
+        columns, longest = ", ".join(map(quoted, key)), max(-(-requests // count), 1)
+        return cls(count, f"pmod(hash({columns}), {count})", f"pmod(xxhash64({columns}), {longest})", longest)
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -63,11 +70,15 @@ class Delivery:
     stop_on_error: bool = False
 
     def run(self, requests: DataFrame, resend_refused: bool = True) -> DataFrame:
-        """Send in parallel what no earlier run has settled, and return one outcome per request."""
+        """Send in parallel what no earlier run has settled, and return one outcome per request.
+
+        The requests go out in no particular order, and their outcomes are stored block by block.
+        """
         is_restart = self._has_log(requests)
+        unsent, measured = materialize_with(self.unsent(requests, resend_refused), count=F.count("*"))
         # Sending takes time per call, so few bytes can be much work, and the number of tasks is fixed.
         tasks = shuffle_partitions(requests.sparkSession)
-        self.send(self.unsent(requests, resend_refused).repartition(tasks, *self.key))
+        self.send_in_lanes(unsent, Lanes.by_hash(self.key, tasks, measured["count"]))
         return self.outcomes(requests) if is_restart else self.history(requests)
 
     def run_in_lanes(self, requests: DataFrame, lanes: Lanes) -> DataFrame:

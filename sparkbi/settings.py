@@ -23,7 +23,7 @@ BROADCAST_BYTES = Limit("spark.sparkbi.broadcastBytes", 32 * 1024 * 1024)
 # One task writes at most about this many rows of an exported file.
 ROWS_PER_CHUNK = Limit("spark.sparkbi.rowsPerChunk", 2_000_000)
 
-# A task that sends requests in order stores their outcomes after at most this many.
+# A sending task stores its outcomes after at most this many requests, or about so many where they have no order.
 REQUESTS_PER_WAVE = Limit("spark.sparkbi.requestsPerWave", 10_000)
 
 # A stream takes about this much input per batch, so that a long backlog is committed step by step.

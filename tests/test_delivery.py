@@ -130,6 +130,20 @@ def test_a_stop_within_a_split_repeats_at_most_its_open_block(spark, loaded, tar
     assert rows_of(result, "row_num", "ok") == [(n, True) for n in range(1, 41)]
 
 
+@pytest.mark.parametrize("job", [delivery_resume, delivery_retry_rounds])
+def test_a_stopped_recovery_keeps_the_blocks_that_it_finished(spark, tables, target, calls, job):
+    tables.add("delivery_log", [])
+    data_dir = tables.add("user_attributes", [user(n) for n in range(60)])
+    sender = calls.around(senders.stand_in_track)
+    with spark_settings(spark, {"spark.sparkbi.requestsPerWave": 10, "spark.sql.shuffle.partitions": 2}):
+        with stop_at_call(Delivery, "send", 2):
+            job(spark, data_dir, target, sender=sender)
+        before_the_stop = calls.take("record_id")
+        job(spark, data_dir, target, sender=sender)
+    assert 10 <= len(before_the_stop) <= 30
+    assert sorted(before_the_stop + calls.take("record_id")) == list(range(60))
+
+
 def test_no_block_starts_after_a_fatal_sender_error(spark, tables, target, calls):
     data_dir = tables.add("user_attributes", [user(n) for n in range(40)])
     sender = calls.around(senders.stand_in_profile, lambda request: request["row_num"] == 1)
