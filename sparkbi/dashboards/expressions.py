@@ -1,8 +1,9 @@
 """Saved queries whose filters go beyond lists of exact values: negation, wildcards, ranges and relative dates.
 
 Tasks read the filters into a table of terms. However many there are, the lines are scanned once: numbers and times are
-rounded down to the nearest bound that any term has, which changes no verdict, and the lines are summed per set of
-columns that some tile needs. Each tile then meets only the sums of its own set.
+rounded down to the nearest bound that any term has, which changes no verdict, and equal lines are summed. Terms meet
+only the distinct values of their own column, which gives each value a bitmap of the tiles that refuse it. A sum counts
+for the tiles that none of its values' bitmaps names, and goes into their figures without being shuffled again.
 """
 
 import math
@@ -21,17 +22,18 @@ from sparkbi.functions.json_text import json_constant
 from sparkbi.functions.names import named
 from sparkbi.operators.columns import text_columns
 from sparkbi.operators.joins import Lookup, join_lookup
+from sparkbi.operators.numbering import number_rows
 from sparkbi.registry import job
 from sparkbi.sources.tables import read_table
+from sparkbi.workspace import materialize
 
 _PARSED = f"""
-    tile_id bigint, dimension int, problem string, needed array<int>,
+    tile_id bigint, dimension int, problem string,
     conditions array<struct<column: int, terms: array<{TERM_TYPE}>>>
 """
 
-# The most bounds, and the most sets of columns, that become part of the plan. Beyond that the lines are reduced less.
+# The most bounds that become part of the plan. Beyond that nothing is rounded, and the lines are reduced less.
 _MOST_BOUNDS = 50_000
-_MOST_COLUMN_SETS = 1_000
 
 _LEAST = {"real": -math.inf, "whole": -(2**63)}
 _SQL_TYPES = {"text": "string", "real": "double", "whole": "bigint"}
@@ -41,22 +43,25 @@ def run_expression_tiles(tiles: DataFrame, lines: DataFrame, now: datetime) -> D
     """Each tile's figures per dimension value, or one row with the ``problem`` of a filter that can't be applied."""
     schema = StructType.fromDDL(_PARSED)
     parse = partial(_parse_tiles, columns=lines.schema, dimensions=text_columns(lines), now=now, schema=schema)
-    parsed = Lookup.of(tiles.select("tile_id", "dimension", "filters").mapInArrow(parse, schema))
-    queries = parsed.where("problem IS NULL")
-    needed = queries.rows.select(F.explode("needed").alias("n")).agg(F.sort_array(F.collect_set("n"))).first()[0]
-    column_sets = [row.needed for row in queries.rows.select("needed").distinct().take(_MOST_COLUMN_SETS + 1)]
-    set_no = F.array_position(json_constant(column_sets, "array<array<int>>"), F.col("needed")).cast("int") - 1
-    if len(column_sets) > _MOST_COLUMN_SETS:
-        column_sets, set_no = [needed], F.lit(0)
-
-    sums = _sums_per_set(lines, queries.rows, needed, column_sets)
+    parsed = materialize(tiles.select("tile_id", "dimension", "filters").mapInArrow(parse, schema))
+    numbered = number_rows(parsed.where("problem IS NULL"), ["tile_id"], name="bit", start=0)
+    queries = Lookup.of(numbered, count=F.count("*"), dimensions=F.collect_set("dimension"))
+    conditions, dimensions = queries.select("bit", F.inline("conditions")), queries.metrics["dimensions"]
+    filtered = conditions.rows.agg(F.sort_array(F.collect_set("column"))).first()[0]
+
+    sums, kinds = _sum_equal_lines(lines, sorted({*dimensions, *filtered}), _bounds(conditions.rows))
+    judged = _with_refusals(sums, conditions, {n: kinds[n] for n in filtered}, queries.metrics["count"])
+    shown = ["int(NULL), string(NULL)", *(f"{n}, column{n}" for n in dimensions)]
+    per_dimension = judged.selectExpr(
+        f"stack({len(shown)}, {', '.join(shown)}) AS (dimension, dimension_value)", "refusals", "lines", "total"
+    )
     figures = (
-        join_lookup(sums, queries.select("tile_id", "dimension", "conditions", set_no.alias("set_no")), ["set_no"])
-        .where(F.forall("conditions", lambda condition: passes(F.col("values")[condition["column"]], condition.terms)))
-        .groupBy("tile_id", F.try_element_at("values", "dimension").text.alias("dimension_value"))
+        join_lookup(per_dimension, queries.select("tile_id", "dimension", "bit"), ["dimension"])
+        .where("bit_get(refusals[int(bit div 64)], int(bit % 64)) = 0")
+        .groupBy("tile_id", "dimension_value")
         .agg(F.sum("lines").alias("line_count"), F.sum("total").alias("amount"))
     )
-    refused = parsed.rows.where("problem IS NOT NULL").select("tile_id", "problem")
+    refused = parsed.where("problem IS NOT NULL").select("tile_id", "problem")
     return figures.unionByName(refused, allowMissingColumns=True)
 
 
@@ -77,44 +82,57 @@ def _parse_tiles(
             conditions = [condition(entry) for entry in tile["filters"] or () if entry and entry["allowed"]]
         except FilterSyntaxError as error:
             return {"tile_id": tile["tile_id"], "problem": str(error)}
-        needed = sorted({dimension, *(found["column"] for found in conditions)} - {None})
-        return {"tile_id": tile["tile_id"], "dimension": dimension, "needed": needed, "conditions": conditions}
+        return {"tile_id": tile["tile_id"], "dimension": dimension, "conditions": conditions}
 
     for batch in batches:
         yield pa.RecordBatch.from_pylist(list(map(parse, batch.to_pylist())), to_arrow_schema(schema))
 
 
-def _sums_per_set(lines: DataFrame, queries: DataFrame, needed: list[int], column_sets: list[list[int]]) -> DataFrame:
-    """``lines`` and ``total`` per ``set_no`` and ``values``, which maps a column's number to its comparable value."""
-    bounds = _bounds(queries)
+def _sum_equal_lines(lines: DataFrame, needed: list[int], bounds: list | None) -> tuple[DataFrame, dict[int, str]]:
+    """``lines`` and ``total`` per comparable value ``column<n>`` of the needed columns, and the kind of each."""
     kinds, keys = {}, []
     for n in needed:
         kinds[n], value = comparable(named(lines.columns[n]), lines.schema[n].dataType)
         if kinds[n] != "text" and bounds is not None:
             value = _rounded_down(value, {row[kinds[n]] for row in bounds if row.column == n} - {None}, kinds[n])
         keys.append(value.alias(f"column{n}"))
-    reduced = lines.groupBy(*keys).agg(F.count("*").alias("lines"), F.sum("amount").alias("total")).where("lines > 0")
+    sums = lines.groupBy(*keys).agg(F.count("*").alias("lines"), F.sum("amount").alias("total"))
+    return materialize(sums.where("lines > 0")), kinds
+
 
-    def in_set(n: int) -> Column:
-        sets_with_it = [number for number, columns in enumerate(column_sets) if n in columns]
-        return F.expr(f"if(set_no IN ({', '.join(map(str, sets_with_it))}), column{n}, NULL) AS column{n}")
+def _with_refusals(sums: DataFrame, conditions: Lookup, kinds: dict[int, str], tiles: int) -> DataFrame:
+    """Add ``refusals``, 64-bit words with the ``bit`` of every tile that refuses a value in the columns ``kinds``."""
+
+    def bitmap(word: str) -> Column:
+        return F.expr(f"transform(sequence(0, {tiles // 64}), word -> {word})")
 
     def entry(n: int) -> str:
-        values = dict.fromkeys(_SQL_TYPES, "NULL") | {kinds.get(n): f"column{n}"}
+        values = dict.fromkeys(_SQL_TYPES, "NULL") | {kinds[n]: f"column{n}"}
         fields = (f"{sql_type}({values[kind]}) AS {kind}" for kind, sql_type in _SQL_TYPES.items())
-        return f"{n}, struct({', '.join(fields)})"
-
-    return (
-        reduced.withColumn("set_no", F.explode(json_constant(list(range(len(column_sets))), "array<int>")))
-        .groupBy("set_no", *map(in_set, needed))
-        .agg(F.sum("lines").alias("lines"), F.sum("total").alias("total"))
-        .selectExpr("set_no", f"map({', '.join(map(entry, needed or [-1]))}) AS values", "lines", "total")
+        return f"struct({n} AS column, struct({', '.join(fields)}) AS value)"
+
+    if not kinds:
+        return sums.withColumn("refusals", bitmap("0L"))
+    values = sums.selectExpr(f"inline(array({', '.join(map(entry, kinds))}))").distinct()
+    verdicts = Lookup.of(
+        join_lookup(values, conditions, ["column"])
+        .where(~passes(F.col("value"), F.col("terms")))
+        .groupBy("column", "value", F.expr("int(bit div 64) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
+        .groupBy("column", "value")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
+        .withColumn("words", bitmap("coalesce(words[word], 0L)"))
     )
+    for n, kind in kinds.items():
+        its = verdicts.where(f"column = {n}").select(F.expr(f"value.{kind} AS column{n}"), F.expr(f"words AS words{n}"))
+        # Measured alone, a column with few values is still broadcast when free text makes the whole too large.
+        sums = join_lookup(sums, its if its.is_small else Lookup.of(its.rows), [f"column{n}"], "left")
+    return sums.withColumn("refusals", bitmap(" | ".join(f"coalesce(words{n}[word], 0L)" for n in kinds)))
 
 
-def _bounds(queries: DataFrame) -> list | None:
+def _bounds(conditions: DataFrame) -> list | None:
     """The distinct bounds of all terms with their columns, or None if they are too many."""
-    terms = queries.select(F.inline("conditions")).select("column", F.inline("terms"))
+    terms = conditions.select("column", F.inline("terms"))
     ends = terms.selectExpr("column", "stack(2, real.low, whole.low, real.high, whole.high) AS (real, whole)")
     found = ends.distinct().take(_MOST_BOUNDS + 1)
     return found if len(found) <= _MOST_BOUNDS else None

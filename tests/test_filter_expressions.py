@@ -17,7 +17,7 @@ from sparkbi.functions.filter_expressions import (
 from sparkbi.functions.json_text import json_constant
 from sparkbi.sources.tables import read_table
 from tests.rows import line, tile
-from tests.support import executed_plans, rows_of
+from tests.support import NO_BROADCASTS, executed_plans, rows_of, spark_settings
 
 # A Wednesday.
 NOW = datetime(2022, 8, 31, 10, 30, 15)
@@ -119,10 +119,10 @@ def test_meaningless_expressions_are_refused(spark, data_type, expression):
         parse_terms(data_type, expression, NOW)
 
 
-@pytest.mark.parametrize("lowered", [[], ["_MOST_BOUNDS", "_MOST_COLUMN_SETS"]])
-def test_tiles_combine_expressions_and_lists(spark, tables, monkeypatch, lowered):
-    for limit in lowered:
-        monkeypatch.setattr(f"sparkbi.dashboards.expressions.{limit}", 1)
+@pytest.mark.parametrize("beyond_limits", [False, True])
+def test_tiles_combine_expressions_and_lists(spark, tables, monkeypatch, beyond_limits):
+    if beyond_limits:
+        monkeypatch.setattr("sparkbi.dashboards.expressions._MOST_BOUNDS", 1)
     tables.add(
         "settlement_lines",
         [
@@ -143,7 +143,9 @@ def test_tiles_combine_expressions_and_lists(spark, tables, monkeypatch, lowered
             tile(6, "t", None, amount=""),
         ],
     )
-    assert rows_of(saved_query_filter_expressions(spark, data_dir, str(NOW))) == [
+    with spark_settings(spark, NO_BROADCASTS if beyond_limits else {}):
+        figures = rows_of(saved_query_filter_expressions(spark, data_dir, str(NOW)))
+    assert figures == [
         (1, "A", 2, 11.0, None),
         (2, "B", 1, 100.0, None),
         (3, None, 1, None, None),
@@ -153,6 +155,16 @@ def test_tiles_combine_expressions_and_lists(spark, tables, monkeypatch, lowered
     ]
 
 
+def test_tiles_without_any_filter_count_every_line(spark, tables):
+    tables.add("settlement_lines", [line(1, country="A", amount=1.0), line(2, country="B", amount=2.0)])
+    data_dir = tables.add("dashboard_tiles", [tile(1, "t"), tile(2, "t", None)])
+    assert rows_of(saved_query_filter_expressions(spark, data_dir)) == [
+        (1, "A", 1, 1.0, None),
+        (1, "B", 1, 2.0, None),
+        (2, None, 2, 3.0, None),
+    ]
+
+
 def test_five_hundred_expressions_take_one_scan_of_the_lines(spark, tables):
     tables.add("settlement_lines", [line(n, amount=n / 10) for n in range(1000)])
     tiles = [(n, "t", None, [{"field": "amount", "allowed": f">{n / 10}, NOT {99 - n / 10:.1f}"}]) for n in range(500)]
