@@ -2,7 +2,8 @@
 
 A piece longer than 1/(k+1) and at most 1/k of the capacity belongs to class k, and every sequence of that class takes
 exactly k pieces. So a worker places its pieces just by counting them, whatever the others do. Afterwards the workers'
-counts are laid end to end, which leaves one unfinished sequence per class in the whole corpus.
+counts are laid end to end, which leaves one unfinished sequence per class in the whole corpus. A piece notes the
+lengths of the k - 1 before it, so its offset follows without bringing the pieces of a sequence together.
 """
 
 from collections.abc import Iterator
@@ -10,17 +11,20 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkbi.llm.arrays import offsets_of
+from sparkbi.llm.arrays import offsets_of, ranges
 from sparkbi.llm.scratch import store_table
-from sparkbi.llm.texts import binary_column, id_and_text, slices
+from sparkbi.llm.texts import binary_column, id_and_text, list_column, slices
 from sparkbi.llm.token_ids import ID_TYPE, WordEncoder, read_tokenizer
 from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.workspace import run_folder
 
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, size_class bigint, place bigint, ids binary"
+_PIECES = """
+    doc_id bigint, start bigint, length bigint, doc_tokens bigint,
+    size_class bigint, place bigint, earlier array<bigint>, ids binary
+"""
 
 # The more text is encoded together, the fewer of its words are new.
 _BYTES_PER_ENCODING = 12 * 1024 * 1024
@@ -50,7 +54,7 @@ def pack_documents(
     definition, plans = read_tokenizer(tokenizer_file), plan_cuts(capacity, classes, cut_cost)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, counted = None, np.zeros(classes + 1, np.int64)
+        encoder, tally = None, _Tally(classes)
         for texts in slices(batches, _BYTES_PER_ENCODING):
             encoder = encoder or WordEncoder(definition)
             ids, offsets = encoder.encode(texts)
@@ -66,7 +70,7 @@ def pack_documents(
                     "length": lengths,
                     "doc_tokens": sizes[owner],
                     "size_class": size_class,
-                    "place": _count_on(counted, size_class),
+                    **tally.add(size_class, lengths),
                     "ids": binary_column(ids, bounds),
                 }
             )
@@ -103,27 +107,58 @@ def plan_cuts(capacity: int, classes: int, cut_cost: float) -> list[list[int]]:
     return [lengths for _, lengths in best]
 
 
-def _count_on(counted: np.ndarray, size_class: np.ndarray) -> np.ndarray:
-    """Number the pieces within their classes, going on from ``counted`` and bringing it up to date."""
-    places = np.empty_like(size_class)
-    for number in range(len(counted)):
-        members = np.flatnonzero(size_class == number)
-        places[members] = counted[number] + np.arange(len(members))
-        counted[number] += len(members)
-    return places
+class _Tally:
+    """How many pieces one worker has seen of each class, and the lengths of the latest, newest first."""
+
+    def __init__(self, classes: int) -> None:
+        self._counts = dict.fromkeys(range(1, classes + 1), 0)
+        self._latest = dict.fromkeys(self._counts, np.empty(0, np.int64))
+
+    def add(self, size_class: np.ndarray, lengths: np.ndarray) -> dict:
+        """Each piece's ``place`` in its class, and the lengths of the ``earlier`` ones that may share its sequence."""
+        places, behind = np.empty_like(size_class), np.empty_like(size_class)
+        pool = np.empty(0, np.int64)
+        for number in self._counts:
+            members = np.flatnonzero(size_class == number)
+            newest_first = np.append(lengths[members][::-1], self._latest[number])
+            places[members] = self._counts[number] + np.arange(len(members))
+            behind[members] = len(pool) + len(members) - np.arange(len(members))
+            pool = np.append(pool, newest_first)
+            self._counts[number] += len(members)
+            self._latest[number] = newest_first[: number - 1]
+        sizes = np.minimum(places, size_class - 1)
+        return {"place": places, "earlier": list_column(pool[ranges(behind, sizes)], offsets_of(sizes))}
 
 
 def _place(pieces: DataFrame, classes: int) -> DataFrame:
     numbers = range(1, classes + 1)
-    before = F.sum("count").over(Window.partitionBy("size_class").orderBy("worker")) - F.col("count")
     totals = {str(k): F.sum(F.when(F.col("size_class") == k, F.col("count"))) for k in numbers}
-    workers = Lookup.of(pieces.groupBy("size_class", "worker").count().withColumn("before", before), **totals)
+    workers = Lookup.of(_handovers(pieces, classes), **totals)
     first_sequence = list(accumulate((-(-(workers.metrics[str(k)] or 0) // k) for k in numbers), initial=0))
     sequence_id = F.lit(first_sequence)[F.col("size_class") - 1] + F.expr("(before + place) div size_class")
-    offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("worker", "place")) - F.col("length")
+    slot = F.expr("(before + place) % size_class")
+    offset = _sum_of_first(F.col("earlier"), slot) + F.when(F.col("place") < slot, F.col("filled")).otherwise(0)
     return (
         join_lookup(pieces, workers, ["size_class", "worker"])
-        .withColumn("sequence_id", sequence_id)
-        .withColumn("offset", offset)
+        .withColumns({"sequence_id": sequence_id, "offset": offset})
         .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class", "ids")
     )
+
+
+def _handovers(pieces: DataFrame, classes: int) -> DataFrame:
+    """Per class and worker its ``count``, the pieces ``before`` its own, and how far they ``filled`` its first bin."""
+    in_turn = Window.partitionBy("size_class").orderBy("worker")
+    latest = F.max_by(F.array_prepend("earlier", F.col("length")), "place")
+    # A worker has at least one piece, so an unfinished sequence began fewer than ``classes`` workers ago.
+    inherited = F.flatten(F.reverse(F.collect_list("latest").over(in_turn.rowsBetween(-classes, -1))))
+    return (
+        pieces.groupBy("size_class", "worker")
+        .agg(F.count("*").alias("count"), latest.alias("latest"))
+        .withColumns({"before": F.sum("count").over(in_turn) - F.col("count"), "inherited": inherited})
+        .withColumn("filled", _sum_of_first(F.col("inherited"), F.expr("before % size_class")))
+        .drop("latest", "inherited")
+    )
+
+
+def _sum_of_first(lengths: Column, count: Column) -> Column:
+    return F.aggregate(F.slice(lengths, 1, count.cast("int")), F.lit(0).cast("bigint"), lambda total, n: total + n)

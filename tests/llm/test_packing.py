@@ -15,7 +15,7 @@ from sparkbi.llm.reports import packing_report
 from sparkbi.llm.texts import Texts
 from sparkbi.llm.token_ids import WordEncoder, read_tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import NO_BROADCASTS, spark_settings
+from tests.support import NO_BROADCASTS, final_plan, spark_settings
 
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", "　", "\x1f", "\x85", "a", "the", "'s", "7", "!", "é", "🙂", "<|endoftext|>"]
 
@@ -81,6 +81,16 @@ def test_the_sequences_give_back_every_document(spark, ids_of, session_settings)
     assert found == Counter((doc_id, *token) for doc_id, text in rows for token in enumerate([*ids_of(text), 1]))
 
 
+@pytest.mark.parametrize("workers", [1, 17])
+def test_a_sequence_goes_on_across_batches_and_workers(spark, monkeypatch, workers):
+    monkeypatch.setattr("sparkbi.llm.packing._BYTES_PER_ENCODING", 40)
+    docs = documents(spark, [(n, prose(n, 1 + n % 4)) for n in range(40)]).repartition(workers)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        packed = pack_documents(docs)
+    assert [len(parts) for _, parts in sorted(assert_harmonic(packed.collect(), 2048).items())] == [12, 12, 12, 4]
+    assert "Exchange hashpartitioning" not in final_plan(packed)
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert assemble_sequences(pack_documents(documents(spark, []))).collect() == []
 
