@@ -24,6 +24,7 @@ from sparkbi.operators.columns import text_columns
 from sparkbi.operators.joins import Lookup, join_lookup
 from sparkbi.operators.numbering import number_rows
 from sparkbi.registry import job
+from sparkbi.settings import shuffle_partitions
 from sparkbi.sources.tables import read_table
 from sparkbi.workspace import materialize
 
@@ -114,6 +115,8 @@ def _with_refusals(sums: DataFrame, conditions: Lookup, kinds: dict[int, str], t
     if not kinds:
         return sums.withColumn("refusals", bitmap("0L"))
     values = sums.selectExpr(f"inline(array({', '.join(map(entry, kinds))}))").distinct()
+    # Each value meets every term of its column, so few bytes can be much work, and the number of tasks is fixed.
+    values = values.repartition(shuffle_partitions(sums.sparkSession), "value")
     verdicts = Lookup.of(
         join_lookup(values, conditions, ["column"])
         .where(~passes(F.col("value"), F.col("terms")))
