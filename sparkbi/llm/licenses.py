@@ -160,7 +160,7 @@ def _variations(templates: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, s
 def _background(docs: DataFrame, vocabulary: Sequence[str], limit: int) -> list[list[str]]:
     """The known n-grams of one paragraph each of at most ``limit`` documents."""
     texts = id_and_text(docs)
-    drawn = texts.join(F.broadcast(draw_rows(texts.select("doc_id"), limit, F.lit(True))), "doc_id")
+    drawn = texts.join(F.broadcast(draw_rows(texts.select("doc_id"), limit)), "doc_id")
     paragraphs = F.split("text", "\n")
     paragraph = F.get(paragraphs, F.pmod(F.hash("text"), F.size(paragraphs)))
     rows = drawn.select("turn", _known_grams(_words(paragraph), vocabulary).alias("grams"))

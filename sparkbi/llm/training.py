@@ -29,22 +29,25 @@ def held_out(folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
 
 
-def draw_rows(rows: DataFrame, limit: int, stratum: Column) -> DataFrame:
+def draw_rows(rows: DataFrame, limit: int, stratum: str | None = None) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of their values, with the strata as evenly represented as they can be.
 
-    ``turn`` is a row's expected place in its stratum. Only rows with an early turn are sorted.
+    Without a ``stratum`` column all rows are one stratum. ``turn`` is a row's expected place in its stratum, and only
+    rows with an early turn are sorted.
     """
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS
-    rows = rows.withColumn("stratum", stratum)
-    sized = join_lookup(rows, Lookup.of(rows.groupBy("stratum").count()), ["stratum"])
-    drawn = sized.withColumn("turn", draw * F.col("count")).drop("stratum", "count")
+    if stratum:
+        sized = join_lookup(rows, Lookup.of(rows.groupBy(stratum).count()), [stratum])
+    else:
+        sized = rows.withColumn("count", F.lit(rows.count()))
+    drawn = sized.withColumn("turn", draw * F.col("count")).drop("count")
     return drawn.where(F.col("turn") < 2 * limit + 10).orderBy("turn").limit(limit)
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, bound: SampleBound, balanced: bool = False) -> pa.Table:
     """Whole texts with their labels, in a fixed random order. ``labels`` has ``doc_id`` and ``label``."""
     known = labels.select("doc_id", "label").dropna()
-    drawn = draw_rows(known, bound.rows, F.col("label") if balanced else F.lit(True))
+    drawn = draw_rows(known, bound.rows, "label" if balanced else None)
     size = F.octet_length("text") + 1
     order = Window.orderBy("turn", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from sparkbi.llm.training import SampleBound, sample_texts
+from tests.support import executed_plans
 
 
 @pytest.fixture(scope="module")
@@ -20,3 +21,10 @@ def test_a_sample_keeps_both_bounds_however_the_rows_lie(docs):
 def test_a_balanced_sample_gives_a_rare_label_its_share(docs):
     labels = Counter(sample_texts(docs, docs, SampleBound(rows=80), balanced=True)["label"].to_pylist())
     assert 25 < labels["rare"] < 55
+
+
+@pytest.mark.parametrize("balanced", [False, True])
+def test_sampling_joins_only_on_keys(spark, docs, balanced):
+    with executed_plans(spark) as plans:
+        sample_texts(docs, docs, SampleBound(rows=80), balanced)
+    assert plans and not [plan for plan in plans if "NestedLoop" in plan or "Cartesian" in plan]
