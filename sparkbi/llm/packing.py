@@ -77,7 +77,7 @@ def pack_documents(
 
     pieces = id_and_text(docs).mapInArrow(cut, _PIECES)
     pieces = pieces.withColumns({"ids_crc32": F.crc32("ids"), "worker": F.spark_partition_id()})
-    return _place(store_table(pieces, target or run_folder(docs.sparkSession, "pieces")), classes)
+    return _place(store_table(pieces, target or run_folder(docs.sparkSession, "pieces"), zstd_level=1), classes)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

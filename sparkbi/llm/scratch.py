@@ -33,10 +33,11 @@ class Scratch:
         return store_table(rows, f"{self._folder.uri}/{next(self._numbers)}")
 
 
-def store_table(rows: DataFrame, folder: str) -> DataFrame:
+def store_table(rows: DataFrame, folder: str, zstd_level: int = 3) -> DataFrame:
     """Write ``rows`` to a new folder as Parquet, and return them as read from there."""
+    compression = {"compression": "zstd", "parquet.compression.codec.zstd.level": zstd_level}
     with _releasing_shuffles(rows.sparkSession):
-        rows.write.options(compression="zstd", **SMALL_ROW_GROUPS).parquet(folder)
+        rows.write.options(**compression, **SMALL_ROW_GROUPS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
