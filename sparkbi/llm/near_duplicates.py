@@ -7,12 +7,19 @@
 4. Texts that still share a bucket with another class are settled exactly, without trying all their pairs: two similar
    texts have one of their rarest shingles in common (prefix filtering: Xiao et al., 2008).
 
+Near copies lower the IDF of the very text that they share, so in a large group a few edits would outweigh it. Hence a
+text also counts in a levelled form: its rarest shingles, as many as the threshold lets a copy differ in, get no higher
+IDF than the rest has. An edit then weighs like the text around it, however large the group and the corpus are. Two
+texts are near if a form of one is near a form of the other.
+
 The weight of shingles that no other text has is a text's ``own`` weight. It counts fully against every similarity,
 which rules out most texts, and most pairs, before they are sampled or compared.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +36,7 @@ from sparkbi.operators.joins import Lookup, join_lookup, join_salted
 
 _VECTOR = {
     "digest": pa.binary(),
+    "excess": pa.float64(),
     "own": pa.float64(),
     "shared": pa.float64(),
     "shingles": pa.binary(),
@@ -54,6 +62,10 @@ class Similarity:
         """Whether so much common weight is enough for the weight of a union."""
         return common >= (self.threshold - _ROUNDING) * combined
 
+    def enough_of(self, shingles: int) -> int:
+        """The fewest of so many shingles that reach the threshold."""
+        return math.ceil((self.threshold - _ROUNDING) * shingles)
+
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row its ``doc_id``, the least id in its class as ``class_id``, and the ``class_size`` in rows.
@@ -108,12 +120,16 @@ def _find_classes(rows: DataFrame, similarity: Similarity) -> Lookup:
 
 
 def _weigh(texts: DataFrame, count: int, size: int, similarity: Similarity) -> DataFrame:
-    """A vector for each text whose own weight leaves room for a near duplicate."""
+    """A vector for each form of a text whose own weight leaves room for a near duplicate.
+
+    ``excess`` is the share of the text's weight that levelling takes away.
+    """
     sampler = WeightedSampler(similarity.bands * similarity.samples_per_band)
 
-    def vector(own: float, shared_keys: np.ndarray, idf: np.ndarray) -> dict:
+    def vector(own: float, shared_keys: np.ndarray, idf: np.ndarray, form: np.ndarray) -> dict:
         shingles, places, repeats = np.unique(shared_keys, return_index=True, return_counts=True)
-        weights = idf[places] * repeats.astype(np.float32)
+        weights = form[places] * repeats.astype(np.float32)
+        # Prefixes need an order that all texts agree on, which levelled weights don't give.
         by_rarity = np.argsort(-idf[places], kind="stable")
         rarer_weight = np.cumsum(np.append(0.0, weights[by_rarity]))
         shared = rarer_weight[-1]
@@ -129,18 +145,26 @@ def _weigh(texts: DataFrame, count: int, size: int, similarity: Similarity) -> D
             "rarer_weight": rarer_weight[:prefix],
         }
 
+    def forms(keys: np.ndarray, idf: np.ndarray, is_shared: np.ndarray) -> Iterator[dict]:
+        levelled = np.minimum(idf, np.sort(idf)[similarity.enough_of(len(idf)) - 1])
+        excess = 1 - levelled.sum(dtype=np.float64) / idf.sum(dtype=np.float64)
+        # Where levelling lowers only own weight, the full form is near nothing that the levelled one isn't.
+        for form in [levelled, idf] if (levelled < idf)[is_shared].any() else [levelled]:
+            own, total = form[~is_shared].sum(dtype=np.float64), form.sum(dtype=np.float64)
+            if similarity.reached(total - own, total):
+                yield {"excess": excess, **vector(own, keys[is_shared], idf[is_shared], form[is_shared])}
+
     def weigh(counted: Counted) -> pa.Table:
         # Rows that repeat both id and text have come this far together.
         vectors = {}
         for part, (keys, owner, _), frequency in counted:
             idf, is_shared = (1 + np.log((1 + count) / (1 + frequency))).astype(np.float32), frequency > 1
-            own, total = np.bincount(owner, idf * ~is_shared, len(part)), np.bincount(owner, idf, len(part))
-            keys, idf = keys[is_shared], idf[is_shared]
-            offsets = owner[is_shared].searchsorted(np.arange(len(part) + 1))
-            for text in np.flatnonzero(similarity.reached(total - own, total) & (np.diff(offsets) > 0)):
+            offsets, n_shared = owner.searchsorted(np.arange(len(part) + 1)), np.bincount(owner, is_shared, len(part))
+            # No shingle outweighs an own one, so a text with too few shared shingles has too little shared weight.
+            for text in np.flatnonzero(similarity.reached(n_shared, np.diff(offsets)) & (n_shared > 0)):
                 digest, its = part.rows["digest"][text].as_py(), slice(offsets[text], offsets[text + 1])
-                vectors[digest] = {"digest": digest, **vector(own[text], keys[its], idf[its])}
-        return pa.Table.from_pylist(list(vectors.values()), pa.schema(_VECTOR))
+                vectors[digest] = [{"digest": digest, **form} for form in forms(keys[its], idf[its], is_shared[its])]
+        return pa.Table.from_pylist(list(chain.from_iterable(vectors.values())), pa.schema(_VECTOR))
 
     words, schema = similarity.shingle_words, from_arrow_schema(pa.schema(_VECTOR)).toDDL()
     return map_with_counts(texts, "digest", size, lambda part: word_shingles(part, words), weigh, schema)
@@ -151,8 +175,8 @@ def _link(vectors: DataFrame, similarity: Similarity, scratch: Scratch) -> DataF
 
     def meet_pivots(texts: DataFrame, members: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
         """Compare up to ``width`` pivots with the other components of their bucket, and let them leave it."""
-        # The text with least weight of its own is likeliest the original from which the others were made.
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.expr("own / shared"), "node"))
+        # The text with least excess weight is likeliest the original from which the others were made.
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("excess", "node"))
         pivots = members.where("component != largest").withColumn("place", place).where(F.col("place") <= width)
         pivots = Lookup.of(pivots.selectExpr("bucket", "struct(node, component, own, shared) AS pivot"))
         most_in_common = F.least("shared", "pivot.shared")
@@ -166,15 +190,17 @@ def _link(vectors: DataFrame, similarity: Similarity, scratch: Scratch) -> DataF
         staying = _undecided(with_roots(staying.drop("largest"), "component", roots), similarity)
         return with_roots(texts, "component", roots), scratch.store(staying)
 
-    in_bands = vectors.selectExpr("node", "own", "shared", "node AS component", "explode(buckets) AS bucket")
-    texts = vectors.selectExpr("digest", "node AS component")
+    # The forms of one text are one component from the start.
+    forms = vectors.withColumn("component", F.min("node").over(Window.partitionBy("digest")))
+    in_bands = forms.selectExpr("node", "excess", "own", "shared", "component", "explode(buckets) AS bucket")
+    texts = forms.select("digest", "component").distinct()
     texts, members = meet_pivots(texts, scratch.store(_undecided(in_bands, similarity)), 1)
 
     # Now each rare shingle is a bucket. To a pair for which it is the rarest in common, all rarer ones are own weight.
     in_shingles = (
         vectors.join(members.select("node", "component").distinct(), "node")
-        .selectExpr("node", "component", "own", "shared", "inline(arrays_zip(rarest, rarer_weight)) AS (bucket, rarer)")
-        .selectExpr("node", "component", "bucket", "own + rarer AS own", "shared - rarer AS shared")
+        .selectExpr("*", "inline(arrays_zip(rarest, rarer_weight)) AS (bucket, rarer)")
+        .selectExpr("node", "excess", "component", "bucket", "own + rarer AS own", "shared - rarer AS shared")
     )
     members, width = scratch.store(_undecided(in_shingles, similarity)), _MORE_PIVOTS_PER_TURN
     while not members.isEmpty():

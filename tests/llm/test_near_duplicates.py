@@ -2,7 +2,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -25,13 +25,20 @@ def compare_all_pairs(rows, threshold=0.8):
         bags[text or ""] = Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words))))
     frequency = Counter(shingle for bag in bags.values() for shingle in bag)
     idf = {shingle: 1 + math.log((1 + len(bags)) / (1 + count)) for shingle, count in frequency.items()}
-    totals = {text: sum(count * idf[shingle] for shingle, count in bag.items()) for text, bag in bags.items()}
+    forms = defaultdict(list)
+    for text, bag in bags.items():
+        ascending = sorted(idf[shingle] for shingle in bag.elements())
+        level = next((value for n, value in enumerate(ascending, 1) if n / len(ascending) >= threshold), 0)
+        for most in (math.inf, level):
+            weights = {shingle: count * min(idf[shingle], most) for shingle, count in bag.items()}
+            forms[text].append((weights, sum(weights.values())))
     shared = {text: {shingle for shingle in bag if frequency[shingle] > 1} for text, bag in bags.items()}
     classes = {text: frozenset([text]) for text in bags}
     for a, b in combinations(bags, 2):
-        common = sum(min(bags[a][shingle], bags[b][shingle]) * idf[shingle] for shingle in shared[a] & shared[b])
-        if common and common >= threshold * (totals[a] + totals[b] - common):
-            classes.update(dict.fromkeys(classes[a] | classes[b], classes[a] | classes[b]))
+        for (weights, total), (others, other_total) in product(forms[a], forms[b]):
+            common = sum(min(weights[shingle], others[shingle]) for shingle in shared[a] & shared[b])
+            if common and round(common / (total + other_total - common), 9) >= threshold:
+                classes.update(dict.fromkeys(classes[a] | classes[b], classes[a] | classes[b]))
     members = defaultdict(list)
     for doc_id, text in rows:
         members[classes[text or ""]].append(doc_id)
@@ -87,6 +94,29 @@ def test_classes_equal_a_comparison_of_all_pairs(spark, similarity, settings):
     assert found == compare_all_pairs(families(), similarity.threshold)
 
 
+def test_a_large_group_keeps_its_near_copies(spark):
+    """Four edits leave a copy at least 0.81 like the original. In half of the copies, others made the same edits."""
+    words = prose("original", 200).split()
+
+    def with_edits(seed, replacement):
+        places = random.Random(seed).sample(range(len(words)), 4)
+        return " ".join(replacement if place in places else word for place, word in enumerate(words))
+
+    group = [" ".join(words), *(with_edits(n, "the" if n % 2 else f"typo{n}") for n in range(400))]
+    others = [f"{' '.join(words[:150])} {prose(n, 50)}" for n in range(20)]
+    found = rows_of(near_duplicate_classes(documents(spark, enumerate(group + others))))
+    assert found == [(n, 0, 401) for n in range(401)] + [(n, n, 1) for n in range(401, 421)]
+
+
+def test_rare_content_outweighs_common_boilerplate(spark):
+    """An article with and without a footer, and a note that is just under and just over a fifth of its text."""
+    footer, article, note = prose("footer", 84), prose("article", 160), prose("note", 19)
+    texts = [article, f"{article} {footer}", f"{footer} {note}", f"{footer} {note} two more"]
+    texts += [f"{prose(n, 40)} {footer}" for n in range(200)]
+    found = rows_of(near_duplicate_classes(documents(spark, enumerate(texts))))
+    assert found == [(0, 0, 2), (1, 0, 2), (2, 2, 2), (3, 2, 2)] + [(n, n, 1) for n in range(4, 204)]
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     text = prose("text", 300)
     docs = documents(spark, [*ODD_ROWS, (20, text), (11, edited(text, 0, 1)), (None, text), (None, prose("no id", 30))])
